@@ -12,6 +12,10 @@ RATING_COLUMNS = (*PAIR, "rating", "ts")
 
 # The two sides of the rating matrix and their id columns.
 SIDES = {"user": "user_id", "movie": "movie_id"}
+OTHER_SIDE = {"user": "movie", "movie": "user"}
+
+# The key of tables that hold users and movies together.
+MEMBER = ("side", "id")
 
 
 def has_pair() -> Column:

@@ -12,10 +12,12 @@ def is_usable(vector: Column | str, length: int) -> Column:
     return (F.size(vector) == length) & F.forall(vector, is_finite)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is null."""
-    products = F.zip_with(left, right, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two named vectors of ``length`` values; null if either is null.
+
+    It is spelled out term by term because array lambdas run outside generated code.
+    """
+    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
 
 
 def scaled(vector: Column | str, factor: Column | float) -> Column:

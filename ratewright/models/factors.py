@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED
-from ratewright.functions.ratings import PAIR, SIDES
+from ratewright.functions.ratings import OTHER_SIDE, PAIR, SIDES
 from ratewright.functions.vectors import dot, is_usable, random_vector, scaled
 from ratewright.operators.joins import lookup, one_side, stack_sides
 from ratewright.operators.ranking import number_rows
@@ -16,7 +16,6 @@ from ratewright.operators.ridge import solve_per_key
 from ratewright.sources.workspace import Generations, materialize
 
 N_FACTORS = 30
-OTHER_SIDE = {"user": "movie", "movie": "user"}
 
 
 @dataclass(frozen=True)
@@ -54,16 +53,23 @@ class Factors:
 
     users: DataFrame
     movies: DataFrame
+    n_factors: int
 
-    def usable(self, n_factors: int = N_FACTORS) -> "Factors":
-        """Only the vectors of the right length with finite values, as imports need."""
-        return Factors(*(t.where(is_usable("factors", n_factors)) for t in (self.users, self.movies)))
+    @classmethod
+    def imported(cls, users: DataFrame, movies: DataFrame, n_factors: int = N_FACTORS) -> "Factors":
+        """The vectors of an outside model that have the right length and only finite values."""
+        usable = is_usable("factors", n_factors)
+        return cls(users.where(usable), movies.where(usable), n_factors)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``interaction``, the dot product of a pair's vectors; null if one is missing."""
-        rows = lookup(rows, self.movies.select("movie_id", F.col("factors").alias("_q")), "movie_id")
-        rows = lookup(rows, self.users.select("user_id", F.col("factors").alias("_p")), "user_id")
-        return rows.withColumn("interaction", dot("_p", "_q")).drop("_p", "_q")
+        """Add ``interaction``, the dot product of a pair's vectors; null if one is missing.
+
+        Any other columns of the two tables come along. Users are looked up first: theirs is the
+        join that most likely shuffles, and the rows carry no vector yet.
+        """
+        rows = lookup(rows, self.users.withColumnRenamed("factors", "_p"), "user_id")
+        rows = lookup(rows, self.movies.withColumnRenamed("factors", "_q"), "movie_id")
+        return rows.withColumn("interaction", dot("_p", "_q", self.n_factors)).drop("_p", "_q")
 
     def by_side(self) -> DataFrame:
         """Both tables as ``(side, id, factors)``."""
@@ -127,7 +133,7 @@ class Factorizer:
         rows = self.rows if rows is None else rows
         if rows.isEmpty():
             nothing = F.lit(None).cast("array<double>").alias("factors")
-            return Factors(*(rows.select(key, nothing) for key in PAIR))
+            return Factors(*(rows.select(key, nothing) for key in PAIR), settings.n_factors)
         if not self._fits_mllib:
             return _alternate_with_joins(rows, settings)
 
@@ -142,7 +148,7 @@ class Factorizer:
         if self._split_keys is not None:
             for side in ("movie", "user"):
                 vectors[side] = self._rejoin(rows, side, vectors, settings)
-        return Factors(vectors["user"], vectors["movie"])
+        return Factors(vectors["user"], vectors["movie"], settings.n_factors)
 
     def _fit_slots(self, rows: DataFrame, settings: FactorSettings) -> ALSModel:
         return ALS(
@@ -182,4 +188,5 @@ def _alternate_with_joins(rows: DataFrame, settings: FactorSettings) -> Factors:
     for _ in range(settings.iterations):
         movies = states.save(fit_vectors(rows, "movie", users, settings, scratch))
         users = states.save(fit_vectors(rows, "user", movies, settings, scratch))
-    return Factors(users.select("user_id", "factors"), movies.select("movie_id", "factors"))
+    users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
+    return Factors(users, movies, settings.n_factors)

@@ -1,16 +1,14 @@
 """The hybrid model: unregularized effects, plus latent factors of what they leave unexplained."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import rmse
 from ratewright.functions.ratings import PAIR, clamp
-from ratewright.functions.vectors import dot
 from ratewright.models.effects import EffectModel, fit_effects
 from ratewright.models.factors import Factorizer, Factors, FactorSettings, Limits
-from ratewright.operators.joins import lookup
 from ratewright.sources.store import Version
 
 
@@ -30,9 +28,8 @@ class HybridModel:
         """
         movies = self.effects.movies.join(self.factors.movies, "movie_id")
         users = self.effects.users.join(self.factors.users, "user_id")
-        rows = lookup(pairs, movies.selectExpr("movie_id", "b_i", "factors AS q"), "movie_id")
-        rows = lookup(rows, users.selectExpr("user_id", "b_u", "factors AS p"), "user_id")
-        rows = rows.withColumns({"baseline": self.effects.baseline, "interaction": dot("p", "q")})
+        rows = replace(self.factors, users=users, movies=movies).attach(pairs)
+        rows = rows.withColumn("baseline", self.effects.baseline)
         prediction = clamp(F.col("baseline") + F.col("interaction"))
         return rows.select(*pairs.columns, "baseline", prediction.alias("prediction"))
 
@@ -50,8 +47,9 @@ class HybridModel:
     @classmethod
     def load(cls, version: Version) -> "HybridModel":
         """The model saved in a version. It needs no training data."""
-        factors = Factors(version.read("user_factors"), version.read("movie_factors"))
-        return cls(EffectModel.load(version), factors, FactorSettings(**version.notes["settings"]))
+        settings = FactorSettings(**version.notes["settings"])
+        users, movies = version.read("user_factors"), version.read("movie_factors")
+        return cls(EffectModel.load(version), Factors(users, movies, settings.n_factors), settings)
 
 
 def fit_hybrid(

@@ -1,12 +1,24 @@
 """The ratings as a graph in which each rated pair links a user and a movie."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.ratings import PAIR, SIDES, both_sides
+from ratewright.functions.ratings import MEMBER, OTHER_SIDE, PAIR, SIDES, both_sides
 from ratewright.operators.joins import lookup, one_side, stack_sides
 from ratewright.sources.workspace import Generations, materialize
 
+_PASSES_BEFORE_SHORTCUT = 3
+_LINKS_PER_PIECE = 1_000_000
+
+
+def members_of(ratings: DataFrame) -> DataFrame:
+    """The distinct ``(side, id)`` of the ratings' users and movies."""
+    return ratings.select(both_sides()).distinct()
+
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """Every user and movie with its ``component``, the smallest movie id linked to it.
@@ -67,22 +79,62 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
     """
     links = materialize(ratings.select(*PAIR).distinct())
     states = Generations(ratings.sparkSession)
-    degrees = links.select(both_sides()).groupBy("side", "id").agg(F.count("*").alias("n_links"))
+    degrees = links.select(both_sides()).groupBy(*MEMBER).agg(F.count("*").alias("n_links"))
     is_weak = F.col("n_links") < min_links
 
-    def links_lost(leaving: DataFrame, side: str, to: str) -> DataFrame:
-        gone = one_side(leaving, to).select(SIDES[to])
-        return lookup(links, gone, SIDES[to], how="left_semi").groupBy(SIDES[side]).count()
-
-    members = states.save(degrees)
-    while not (weak := members.where(is_weak)).isEmpty():
-        lost = stack_sides(links_lost(weak, "user", to="movie"), links_lost(weak, "movie", to="user"))
-        staying = members.where(~is_weak).join(lost, ["side", "id"], "left")
+    members, n_passes = states.save(degrees), 0
+    while not members.where(is_weak).isEmpty():
+        if n_passes >= _PASSES_BEFORE_SHORTCUT:
+            members = states.save(_follow_chains(links, members, min_links))
+        weak = members.where(is_weak)
+        lost = stack_sides(*(_links_lost(links, weak, side) for side in SIDES))
+        staying = members.where(~is_weak).join(lost, list(MEMBER), "left")
         n_links = F.col("n_links") - F.zeroifnull("count")
-        members = states.save(staying.select("side", "id", n_links.alias("n_links")))
+        members = states.save(staying.select(*MEMBER, n_links.alias("n_links")))
+        n_passes += 1
     return members
 
 
+def _links_lost(links: DataFrame, leaving: DataFrame, side: str) -> DataFrame:
+    """How many links each member of one side has to the ``leaving`` members of the other."""
+    key = SIDES[OTHER_SIDE[side]]
+    gone = one_side(leaving, OTHER_SIDE[side]).select(key)
+    return lookup(links, gone, key, how="left_semi").groupBy(SIDES[side]).count()
+
+
+def _follow_chains(links: DataFrame, members: DataFrame, min_links: int) -> DataFrame:
+    """Zero the counts of members that a chain of removals is bound to reach.
+
+    A chain would cost a pass per step, but it runs through members with few links to spare. The
+    links among those are cut into bounded pieces, and each is peeled to its end inside a task.
+    A piece sees only some of the losses, so whoever falls there falls in the whole graph too.
+    """
+    fragile = members.where(F.col("n_links") < 2 * min_links)
+    n_pieces = math.ceil((fragile.agg(F.sum("n_links")).first()[0] + 1) / (2 * _LINKS_PER_PIECE))
+    for side, key in SIDES.items():
+        counts = one_side(fragile, side).withColumnRenamed("n_links", f"{side}_links")
+        links = lookup(links, counts, key, how="inner")
+    pieces = links.withColumn("piece", F.pmod(F.hash("movie_id"), F.lit(n_pieces))).groupBy("piece")
+    doomed = pieces.applyInArrow(lambda piece: _peel(piece, min_links), "side string, id long")
+    marked = members.join(doomed.distinct().withColumn("left", F.lit(0)), list(MEMBER), "left")
+    return marked.select(*MEMBER, F.coalesce("left", "n_links").alias("n_links"))
+
+
+def _peel(piece: pa.Table, min_links: int) -> pa.Table:
+    """The members of a piece of links that are weak, or become so as its links fall away."""
+    users, user_ends = np.unique(piece["user_id"].to_numpy(), return_inverse=True)
+    movies, movie_ends = np.unique(piece["movie_id"].to_numpy(), return_inverse=True)
+    ends = np.stack([user_ends, len(users) + movie_ends])
+    counts = np.empty(len(users) + len(movies), dtype=np.int64)
+    counts[ends] = [piece["user_links"].to_numpy(), piece["movie_links"].to_numpy()]
+    while (falling := (counts[ends] < min_links).any(axis=0)).any():
+        np.subtract.at(counts, ends[:, falling], 1)
+        ends = ends[:, ~falling]
+    sides = np.repeat(["user", "movie"], [len(users), len(movies)])
+    everyone = pa.table({"side": sides, "id": np.concatenate([users, movies])})
+    return everyone.filter(counts < min_links)
+
+
 def ratings_among(ratings: DataFrame, members: DataFrame) -> DataFrame:
     """The ratings whose user and movie both occur in a ``(side, id)`` table."""
     for side, key in SIDES.items():

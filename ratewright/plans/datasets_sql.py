@@ -8,6 +8,12 @@ from ratewright.plans.shared_sql import (
     three_sets,
 )
 
+STRATIFIED_DRAW = f"WITH {HISTORY}, {three_sets('history')} SELECT * FROM validation_candidates"
+
+TRAIN_AND_VALIDATION = f"""
+WITH {HISTORY}, {three_sets("history")}
+SELECT * EXCLUDE (held), if(held, 'validation', 'train') AS split FROM validation_draw"""
+
 THREE_SETS = f"WITH {HISTORY}, {three_sets('history')} SELECT * FROM sets"
 
 TITLED_SETS_FROM_LINES = f"""

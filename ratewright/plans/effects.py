@@ -12,7 +12,7 @@ from ratewright.models.joint_effects import fit_jointly
 from ratewright.operators.joins import union_all, with_titles
 from ratewright.operators.totals import rating_totals, with_offset
 from ratewright.sources.store import Store
-from ratewright.sources.tables import read_holdout, read_ratings, read_table, use_all_cores
+from ratewright.sources.tables import read_holdout, read_ratings, read_table
 from ratewright.sources.workspace import materialize
 
 
@@ -38,14 +38,13 @@ def rating_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Attach both effects and the residual to every distinct training and holdout rating."""
     datasets = {"train": read_ratings(spark, data_dir), "holdout": read_holdout(spark, data_dir)}
     distinct = union_all(
-        use_all_cores(ratings)
+        ratings
         .groupBy(F.lit(name).alias("dataset"), *PAIR, "rating")
         .agg(F.count("*").alias("n_rows"))
         for name, ratings in datasets.items()
     )
     residuals = fit_effects(datasets["train"]).materialized().residuals(distinct)
-    stored = Store(spark, out_dir).publish("residuals", residuals, partition_by="dataset")
-    return stored.select(*residuals.columns)
+    return Store(spark, out_dir).publish("residuals", residuals, partition_by="dataset")
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +59,7 @@ def genre_affinity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the holdout with the effects plus each user's liking for each genre."""
     ratings, movies = read_ratings(spark, data_dir), read_table(spark, data_dir, "movies")
     model = fit_effects(ratings).materialized()
-    affinities = genre_affinities(model, use_all_cores(ratings), movies)
+    affinities = genre_affinities(model, ratings, movies)
     return predict_with_genres(model, affinities, read_holdout(spark, data_dir), movies)
 
 
@@ -100,13 +99,24 @@ def joint_penalized_effects(
 
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the regularized model at 41 penalties, on its training rows and on the holdout."""
-    ratings = use_all_cores(read_ratings(spark, data_dir))
+    ratings = read_ratings(spark, data_dir)
     return penalties.sweep(ratings, read_holdout(spark, data_dir))
 
 
 def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among the 41 penalties by five-fold cross-validation."""
-    return penalties.cross_validate(use_all_cores(read_ratings(spark, data_dir)))
+    return penalties.cross_validate(read_ratings(spark, data_dir))
+
+
+def refit_at_best_penalty(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the effects at the cross-validated penalty, with the ``curve`` behind it."""
+    ratings = read_ratings(spark, data_dir)
+    with Store(spark, out_dir).draft("tuned_effects") as version:
+        best = version.write("curve", penalties.cross_validate(ratings)).where("chosen").first()
+        model = fit_effects(ratings, best.penalty).save(version)
+    return model.by_side().withColumn("penalty", F.lit(model.penalty))
 
 
 def two_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,13 @@ SELECT penalty, coalesce(n, 0) AS n_scored, rmse,
        row_number() OVER (ORDER BY round(rmse, 9), penalty) = 1 AS chosen
 FROM grid LEFT JOIN errors USING (penalty)"""
 
+EFFECTS_AT_BEST_PENALTY = f"""
+WITH {HISTORY},
+best AS MATERIALIZED (SELECT penalty FROM ({CROSS_VALIDATED_PENALTIES}) WHERE chosen),
+{effects("(FROM best)")}
+SELECT 'movie' AS side, movie_id AS id, movie_n AS n, b_i AS effect, (FROM best) AS penalty
+FROM by_movie UNION ALL SELECT 'user', *, (FROM best) FROM by_user"""
+
 TWO_PENALTY_ERRORS = f"""
 WITH {HISTORY}, {HOLDOUT},
 grid AS (

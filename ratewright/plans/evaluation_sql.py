@@ -17,6 +17,24 @@ predictions AS (
   SELECT team, user_id, movie_id, avg(prediction) AS prediction
   FROM submissions WHERE isfinite(prediction) GROUP BY ALL)"""
 
+_METHODS = {
+    "average": "mu",
+    "movie": "mu + b_i",
+    "movie_user": "mu + b_i + b_u",
+    "regularized": "mu + b_i3 + b_u3",
+}
+
+_METHOD_ROWS = " UNION ALL ".join(
+    f"""SELECT {step} AS step, '{method}' AS method, count(*) AS n, count({value}) AS n_scored,
+               {rmse(value)} AS rmse_scored FROM scored"""
+    for step, (method, value) in enumerate(_METHODS.items(), start=1)
+)
+
+ERROR_BY_METHOD = f"""
+WITH {HISTORY}, {HOLDOUT}, {effects(0)}, {effects(3, tag="3")},
+scored AS ({with_effects("holdout", "", "3")})
+SELECT *, if(n_scored = n, rmse_scored, NULL) AS rmse FROM ({_METHOD_ROWS})"""
+
 ERROR_BY_SUPPORT = f"""
 WITH {HISTORY}, {HOLDOUT}, {effects(0)}, {effects(3, tag="3")},
 sided AS (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.operators import matrix_views, profiling
 from ratewright.operators.totals import rating_totals
 from ratewright.sources.store import Store
-from ratewright.sources.tables import read_ratings, read_table, use_all_cores
+from ratewright.sources.tables import read_ratings, read_table
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count ratings, users and movies, and measure the rating range and the matrix's density."""
-    return profiling.profile(use_all_cores(read_ratings(spark, data_dir)))
+    return profiling.profile(read_ratings(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def popular_movie_crosstab(spark: SparkSession, data_dir: str, out_dir: str | No
     return grid
 
 
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 100 users repeatably, each with the same chance however active."""
+    return matrix_views.sample_keys(read_ratings(spark, data_dir), "user", matrix_views.BLOCK_SIZE)
+
+
 def sparsity_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Draw 100 users by 100 movies and mark the rated cells. It is also stored ``transposed``."""
     with Store(spark, out_dir).draft("sparsity_sample") as version:

@@ -93,11 +93,14 @@ SELECT user_id, movie_id, label, rating
 FROM (SELECT unnest((SELECT list(DISTINCT user_id) FROM cells)) AS user_id, * FROM labeled)
 LEFT JOIN cells USING (user_id, movie_id)"""
 
+SAMPLED_USERS = f"""
+WITH {HISTORY}
+SELECT user_id, (row_number() OVER (ORDER BY md5('1:users:' || user_id)))::INT AS place
+FROM (SELECT DISTINCT user_id FROM history) QUALIFY place <= 100"""
+
 SAMPLED_BLOCK = f"""
 WITH {HISTORY},
-drawn_users AS (
-  SELECT user_id, (row_number() OVER (ORDER BY md5('1:users:' || user_id)))::INT AS user_pos
-  FROM (SELECT DISTINCT user_id FROM history) QUALIFY user_pos <= 100),
+drawn_users AS (SELECT user_id, place AS user_pos FROM ({SAMPLED_USERS})),
 drawn_movies AS (
   SELECT movie_id, (row_number() OVER (ORDER BY md5('1:movies:' || movie_id)))::INT AS movie_pos
   FROM (SELECT DISTINCT movie_id FROM history SEMI JOIN drawn_users USING (user_id))

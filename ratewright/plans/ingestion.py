@@ -8,7 +8,7 @@ from ratewright.operators.quality import count_faults
 from ratewright.sources import delimited
 from ratewright.sources.archive import restore_text
 from ratewright.sources.store import Store
-from ratewright.sources.tables import read_ratings, read_table, use_all_cores
+from ratewright.sources.tables import read_ratings, read_table
 from ratewright.stages.ingest import ingest_movies, ingest_ratings
 
 
@@ -27,23 +27,23 @@ def ingest_movie_file(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def audit_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List a delivery's rejected lines, each with its first fault, for the sender to repair."""
-    parsed = delimited.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    return Store(spark, out_dir).publish("rejected_lines", delimited.rejected_lines(parsed))
+    rejected = delimited.rejected_lines(read_table(spark, data_dir, "rating_lines"))
+    return Store(spark, out_dir).publish("rejected_lines", rejected)
 
 
 def check_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, valid or not, that break each assumption the models make."""
-    ratings = use_all_cores(read_table(spark, data_dir, "ratings"))
+    ratings = read_table(spark, data_dir, "ratings")
     return count_faults(ratings, read_table(spark, data_dir, "movies"))
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach title and genres to every row, valid or not, without losing or doubling any."""
     ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    enriched = lookup(use_all_cores(ratings), movies, "movie_id")
+    enriched = lookup(ratings, movies, "movie_id")
     return Store(spark, out_dir).publish("enriched_ratings", enriched)
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the history to each user's newest rating of each movie."""
-    return latest_per_pair(use_all_cores(read_ratings(spark, data_dir)))
+    return latest_per_pair(read_ratings(spark, data_dir))

@@ -53,7 +53,7 @@ deciding AS (
     PARTITION BY user_id, movie_id ORDER BY event_time DESC, event_id DESC) = 1)"""
 
 
-def effects(penalty: float, source: str = "history", tag: str = "") -> str:
+def effects(penalty: float | str, source: str = "history", tag: str = "") -> str:
     """``overall(mu)``, ``by_movie(movie_n, b_i)`` and ``by_user(user_n, b_u)``, named with a tag."""
     return f"""
 overall{tag} AS (SELECT avg(rating) AS mu FROM {source}),

@@ -1,20 +1,29 @@
 """The raw delivery format: headerless UTF-8 text with ``::`` between fields and no quoting.
 
 A ratings line is ``user::movie::rating::seconds`` and a catalog line ``movie::title::genres``.
-The parsers take any DataFrame with a ``line`` column, batch or streaming, and keep its columns.
+The parsers take any DataFrame with a ``line`` column, batch or streaming.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.functions.ratings import RATING_COLUMNS, on_scale
+from ratewright.functions.ratings import on_scale
 
 SEPARATOR = "::"
 LINE_SCHEMA = "line string"
 
-# Eighteen digits always fit a bigint.
-_WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
-_DECIMAL_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
+
+class _Number(NamedTuple):
+    pattern: str
+    data_type: str
+
+
+# Numbers are ASCII digits, possibly padded with spaces. Eighteen digits always fit a bigint.
+_WHOLE = _Number(r" *[0-9]{1,18} *", "bigint")
+_DECIMAL = _Number(r" *[0-9]+(?:\.[0-9]+)? *", "double")
+_RATING_FIELDS = {"user_id": _WHOLE, "movie_id": _WHOLE, "rating": _DECIMAL, "ts": _WHOLE}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,43 +48,33 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
     return reader.text(path, lineSep="\n").select(_without_line_end())
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add the four typed fields and ``reason``: a line's first fault, or null if it is good.
+def good_ratings(lines: DataFrame) -> DataFrame:
+    """A typed row for each ratings line that has no fault. No line can raise an error."""
+    return lines.where(_is_good()).select(*map(_rating_field, _RATING_FIELDS))
 
-    Lines that are empty or all spaces are skipped. No line can raise an error.
-    """
-    fields = F.col("fields")
-    typed = (
-        lines.where(F.trim("line") != "")
-        .withColumn("fields", F.split("line", SEPARATOR))
-        .withColumns(
-            {
-                "user_id": _whole_number(F.get(fields, 0)),
-                "movie_id": _whole_number(F.get(fields, 1)),
-                "rating": _number(F.get(fields, 2), _DECIMAL_NUMBER, "double"),
-                "ts": _whole_number(F.get(fields, 3)),
-            }
-        )
-    )
-    reason = (
-        F.when(F.size(fields) != len(RATING_COLUMNS), "field_count")
-        .when(F.isnull("user_id"), "user_id")
-        .when(F.isnull("movie_id"), "movie_id")
-        .when(F.isnull("rating"), "rating")
-        .when(~on_scale(F.col("rating")), "off_scale")
-        .when(F.isnull("ts"), "ts")
-    )
-    return typed.withColumn("reason", reason).drop("fields")
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The other ratings lines, unchanged, each with its first fault as ``reason``.
 
-def good_ratings(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the parsed lines that have no fault."""
-    return parsed.where(F.isnull("reason")).select(*RATING_COLUMNS)
+    Lines that are empty or all spaces are neither good nor rejected.
+    """
+    fields = F.split("line", SEPARATOR)
 
+    def text(name: str) -> Column:
+        return F.get(fields, list(_RATING_FIELDS).index(name))
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that have a fault, unchanged, each with its ``reason``."""
-    return parsed.where(F.isnotnull("reason")).drop(*RATING_COLUMNS)
+    def is_malformed(name: str) -> Column:
+        return ~_matches(text(name), _RATING_FIELDS[name].pattern)
+
+    reason = (
+        F.when(F.size(fields) != len(_RATING_FIELDS), "field_count")
+        .when(is_malformed("user_id"), "user_id")
+        .when(is_malformed("movie_id"), "movie_id")
+        .when(is_malformed("rating"), "rating")
+        .when(~on_scale(text("rating").try_cast("double")), "off_scale")
+        .otherwise("ts")
+    )
+    return lines.where((F.trim("line") != "") & ~_is_good()).withColumn("reason", reason)
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -84,9 +83,10 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     Missing fields are empty, and ``genres`` keeps any further separators.
     """
     fields = F.split("line", SEPARATOR, 3)
+    movie_id = F.when(_matches(fields[0], _WHOLE.pattern), fields[0].try_cast(_WHOLE.data_type))
     return lines.withColumns(
         {
-            "movie_id": _whole_number(F.get(fields, 0)),
+            "movie_id": movie_id,
             "title": F.coalesce(F.get(fields, 1), F.lit("")),
             "genres": F.coalesce(F.get(fields, 2), F.lit("")),
         }
@@ -106,10 +106,18 @@ def _without_line_end() -> Column:
     return F.when(line.endswith("\r"), shortened).otherwise(line).alias("line")
 
 
-def _whole_number(field: Column) -> Column:
-    return _number(field, _WHOLE_NUMBER, "long")
+def _is_good() -> Column:
+    """One pattern decides for the whole line, so only faulty lines are ever split."""
+    shape = SEPARATOR.join(number.pattern for number in _RATING_FIELDS.values())
+    return _matches(F.col("line"), shape) & on_scale(_rating_field("rating"))
+
+
+def _rating_field(name: str) -> Column:
+    """A field of a line that has the right shape."""
+    up_to_field = F.substring_index("line", SEPARATOR, list(_RATING_FIELDS).index(name) + 1)
+    text = F.substring_index(up_to_field, SEPARATOR, -1)
+    return text.try_cast(_RATING_FIELDS[name].data_type).alias(name)
 
 
-def _number(field: Column, pattern: str, data_type: str) -> Column:
-    text = F.trim(field)
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

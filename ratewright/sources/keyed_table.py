@@ -60,7 +60,7 @@ class KeyedTable:
             return self._empty
         rows = self._layers()
         if only is not None:
-            rows = rows.join(only.select(*self._keys), self._keys, "left_semi")
+            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         if len(self.notes["layers"]) > 1:
             rows = self._newest(rows)
         return rows.select(*self._empty.columns)

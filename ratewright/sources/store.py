@@ -46,11 +46,10 @@ class Version:
         return StructType.fromJson(self.layouts[table]["schema"])
 
     def read(self, table: str = MAIN_TABLE) -> DataFrame:
-        """A scan of one table."""
-        layout = self.layouts[table]
-        return self.spark.read.load(
-            self.table_path(table), layout["format"], self.schema(table), **layout["options"]
-        )
+        """A scan of one table, with its columns in the order written."""
+        layout, schema = self.layouts[table], self.schema(table)
+        reader = self.spark.read.format(layout["format"]).options(**layout["options"])
+        return reader.schema(schema).load(self.table_path(table)).to(schema)
 
     def write(
         self,
@@ -62,7 +61,7 @@ class Version:
     ) -> DataFrame:
         """Add a table to a version that is still a draft, and return a scan of it."""
         rows.write.save(self.table_path(table), file_format, partitionBy=partition_by, **options)
-        schema = rows.schema.jsonValue()
+        schema = rows.schema.toNullable().jsonValue()
         self.layouts[table] = {"format": file_format, "options": options, "schema": schema}
         return self.read(table)
 
@@ -77,6 +76,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+        self._last_drafted: dict[str, int] = {}
 
     def version_path(self, name: str, number: int) -> str:
         """The folder of one version of a result."""
@@ -105,7 +105,7 @@ class Store:
     @contextmanager
     def draft(self, name: str) -> Iterator[Version]:
         """Open the next version. It becomes visible only if the block ends without an error."""
-        number = max(self._numbers_newest_first(name), default=0) + 1
+        number = self._next_number(name)
         version = Version(self.spark, self.version_path(name, number), number)
         yield version
         manifest = {"notes": version.notes, "tables": version.layouts}
@@ -130,6 +130,15 @@ class Store:
             build(version)
         return version
 
+    def _next_number(self, name: str) -> int:
+        """The first unused version number. A long-running stream lists its versions only once."""
+        last = self._last_drafted.get(name) or max(self._numbers_newest_first(name), default=0)
+        number = last + 1
+        while files.exists(self.spark, self.version_path(name, number)):
+            number += 1
+        self._last_drafted[name] = number
+        return number
+
     def _numbers_newest_first(self, name: str) -> list[int]:
         names = files.list_names(self.spark, f"{self.folder}/{name}")
         matches = filter(None, map(_VERSION_NAME.fullmatch, names))

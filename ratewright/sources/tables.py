@@ -52,16 +52,6 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_ratings").where(is_valid_rating())
 
 
-def use_all_cores(scan: DataFrame, key: str = "user_id") -> DataFrame:
-    """Spread a scan that would run as one task, ahead of costly work on each row.
-
-    Any larger scan is returned as it is, so this never adds a shuffle to a big table.
-    """
-    if scan.rdd.getNumPartitions() > 1:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of a few Python values that Spark can plan with and read without a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -52,9 +52,9 @@ CASES = {
         [(datetime(2024, 1, 7, 23, 59), date(2024, 1, 1)), (datetime(2024, 1, 8), date(2024, 1, 8))],
     ),
     "dot": (
-        lambda vector: vectors.dot(vector, F.lit([0.5, 2.0])),
+        lambda _: vectors.dot("x", "x", 2),
         "array<double>",
-        [([1.0, -0.5], -0.5), (None, None)],
+        [([1.0, -0.5], 1.25), (None, None)],
     ),
     "is_usable": (
         lambda vector: vectors.is_usable(vector, 2),

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ratewright.models import online
 from ratewright.models.effects import fit_effects
 from ratewright.models.factors import FactorSettings
 from ratewright.models.hybrid import fit_hybrid
+from ratewright.models.online import OnlineLearner
 from ratewright.plans import streams_sql
 from ratewright.sources.archive import replay
 from ratewright.sources.delimited import stream_lines
@@ -129,6 +129,7 @@ def test_online_updates_learn_newcomers_tastes_and_survive_a_restart(spark, stor
     counts = state.groupBy("side").agg(F.count("*"), F.sum("n_events"))
     assert rows_of(counts) == [("movie", 22, len(news)), ("user", 50, len(news))]
     # Without the updates every one of these ratings would be missed by a whole star.
-    assert online.errors(state, unseen, 3.0).selectExpr("sqrt(avg(error * error))").first()[0] < 0.4
+    errors = OnlineLearner.of(model).errors(state, unseen)
+    assert errors.selectExpr("sqrt(avg(error * error))").first()[0] < 0.4
     quiet = "side = 'user' AND id BETWEEN 20 AND 39"
     assert_same_rows(state.where(quiet).drop("n_events"), model.by_side().where(quiet))

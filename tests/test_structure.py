@@ -53,9 +53,10 @@ def test_components_of_the_history(spark, odd_dir):
 
 def test_a_chain_of_removals_is_followed_to_its_end(spark):
     square = [(user, movie, 3.0) for user in (-1, -2) for movie in (0, -1)]
-    tail = [(i, i + step, 3.0) for i in range(3) for step in (0, 1)] + [(2, 3, 4.0)]
-    core = graph.dense_core(ratings_frame(spark, square + tail), min_links=2)
-    assert_same_rows(core, peeled_core(square, 2))
+    tail = [(i, i + step, 3.0) for i in range(400) for step in (0, 1)] + [(399, 400, 4.0)]
+    ring = [(1000 + i, 1000 + (i + step) % 50, 3.0) for i in range(50) for step in (0, 1)]
+    core = graph.dense_core(ratings_frame(spark, square + tail + ring), min_links=2)
+    assert_same_rows(core, peeled_core(square + ring, 2))
 
 
 def test_the_core_of_the_history_and_its_ratings(spark, odd_dir, store):
