@@ -21,8 +21,8 @@ def dot(left: str, right: str, length: int) -> Column:
 
 
 def scaled(vector: Column | str, factor: Column | float) -> Column:
-    """A vector times a number."""
-    return F.transform(vector, lambda x: x * factor)
+    """A vector times a number, which is computed once per row rather than once per value."""
+    return F.zip_with(vector, F.array_repeat(F.lit(factor), F.size(vector)), lambda x, y: x * y)
 
 
 def random_vector(seed: int, key: str, length: int) -> Column:

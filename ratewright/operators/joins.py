@@ -6,21 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.ratings import SIDES
+from ratewright.functions.ratings import PAIR, SIDES
+from ratewright.sources.hot_keys import pieces_per_key
+
+_SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has each key once and no null key.
 
     Nothing is hinted: Spark broadcasts the table when it measures it as small, and otherwise
-    shuffles and cuts the partitions of hot keys into pieces. It makes that cut only in a join
-    that shares its shuffles with no aggregation, yet here the table usually comes from, or the
-    result goes into, an aggregation on the same key. Null-safe equality partitions the join by
-    expressions of its own, so the cut is always possible.
+    shuffles. Two things keep that shuffle even. Keys that ``mark_hot_keys`` found are salted.
+    Any other oversized partition is cut by adaptive execution, which only does so in a join that
+    shares its shuffles with no aggregation. Here the table usually comes from an aggregation on
+    the same key, so the join uses null-safe equality, which partitions by expressions of its own.
     """
+    rows, table, keys = _salted(rows, table, keys)
     aliases = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), same_key, how)
+    return joined.drop(_SALT, *aliases.values())
 
 
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -44,3 +49,18 @@ def stack_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
 def one_side(stacked: DataFrame, side: str) -> DataFrame:
     """The user or the movie rows of a ``(side, id)`` table, under that side's own id column."""
     return stacked.where(F.col("side") == side).drop("side").withColumnRenamed("id", SIDES[side])
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: tuple[str, ...]
+) -> tuple[DataFrame, DataFrame, tuple[str, ...]]:
+    """Deal each hot key's rows over its pieces, and repeat its table row for every piece."""
+    counts = [count for key in keys if (count := pieces_per_key(rows, key)) is not None]
+    if not counts:
+        return rows, table, keys
+    n_pieces = reduce(F.greatest, counts)
+    # The partition number parts even identical rows and, unlike a random draw, survives a retry.
+    spread = F.hash(F.spark_partition_id(), *(key for key in PAIR if key in rows.columns))
+    every_piece = F.explode(F.sequence(F.lit(0), n_pieces - 1))
+    salted_rows = rows.withColumn(_SALT, F.pmod(spread, n_pieces))
+    return salted_rows, table.withColumn(_SALT, every_piece), (*keys, _SALT)

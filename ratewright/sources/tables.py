@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratewright.functions.ratings import is_valid_rating
+from ratewright.functions.ratings import PAIR, is_valid_rating
+from ratewright.sources.hot_keys import mark_hot_keys
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
@@ -38,8 +39,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every row of a table, as stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Every row of a table, as stored. A table of pairs has its hot users and movies marked."""
+    scan = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return mark_hot_keys(scan) if set(PAIR) <= set(scan.columns) else scan
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright.functions.ratings import PAIR
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import top_k_per_group
 from ratewright.operators.totals import rating_totals
 from ratewright.plans import exploration
-from tests.support import session_settings
+from ratewright.sources import hot_keys
+from ratewright.sources.tables import read_table, table_path
+from ratewright.sources.workspace import materialize
+from tests.support import rows_of, session_settings
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,6 +40,42 @@ def test_a_lookup_between_aggregations_on_its_key_still_splits_the_hot_key(spark
         assert "skew=true" in final_plan(result, capsys)
 
 
+@pytest.fixture
+def marked_ratings(spark, tmp_path, monkeypatch):
+    """A third of the rows on one movie, a sixth on none, and a sixth copies of a single row."""
+    kind = F.col("id") % 6
+    user = F.when(kind == 3, 7).otherwise(F.col("id"))
+    movie = F.when(kind < 2, -1).when(kind == 3, 2**40).when(kind > 3, F.col("id") % 999)
+    rows = spark.range(0, 24_000, 1, 12).select(user.alias("user_id"), movie.alias("movie_id"))
+    folder = tmp_path / "100% odd name"
+    rows.write.parquet(table_path(folder, "ratings"))
+    monkeypatch.setattr(hot_keys, "MIN_BYTES", 1000)
+    without_help = AS_IF_HUGE | {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.files.minPartitionNum": "12",
+    }
+    with session_settings(spark, without_help):
+        yield materialize(read_table(spark, str(folder), "ratings").select(*PAIR))
+
+
+def test_marked_keys_are_salted_over_many_tasks(spark, marked_ratings):
+    movies = spark.range(-1, 500).toDF("movie_id").withColumn("title", F.lit("any"))
+    tasks = lookup(marked_ratings, movies, "movie_id").groupBy(F.spark_partition_id())
+    sizes = [n for _, n, _ in tasks.agg(F.count("*"), F.count("title")).collect()]
+    assert sum(sizes) == 24_000
+    assert max(sizes) < 24_000 / 8
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, marked_ratings, how):
+    movies = spark.range(-1, 500).selectExpr("id AS movie_id", "2 * id AS value")
+    expected = marked_ratings.join(movies, "movie_id", how)
+    found = lookup(marked_ratings, movies, "movie_id", how=how)
+    assert sorted(found.columns) == sorted(expected.columns)
+    assert rows_of(found.select(*expected.columns)) == rows_of(expected)
+
+
 def test_a_hot_group_is_cut_to_its_best_rows_before_the_shuffle(hot_movie_ratings, capsys):
     best = top_k_per_group(hot_movie_ratings, ["movie_id"], ["rating"], 2)
     assert "row_number(), 2, Partial" in final_plan(best, capsys)
