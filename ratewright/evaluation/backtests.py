@@ -23,17 +23,22 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
         rmse(family.mu).alias("rmse_average"),
         rmse(family.fallback_prediction(penalty)).alias("rmse_effects"),
     )
-    return _training_sizes(family).join(errors, "scenario").withColumnRenamed("scenario", "rating_year")
+    tested = _training_sizes(family).join(errors, "scenario")
+    return tested.withColumnRenamed("scenario", "rating_year")
 
 
 def error_by_training_size(
-    ratings: DataFrame, holdout: DataFrame, penalty: float = DEFAULT_PENALTY, seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    holdout: DataFrame,
+    penalty: float = DEFAULT_PENALTY,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Holdout error with and without ``penalty`` after fitting on 1, 2, ..., 10 nested tenths."""
     tenths = list(range(1, 11))
     sliced = ratings.withColumn("part", seeded_bucket(seed, "size", len(tenths), *PAIR))
     family = fit_scenarios(sliced, lambda size, part: part < size, [0, penalty], tenths)
-    sizes = family.attach(holdout.withColumn("scenario", F.explode(F.lit(tenths)))).groupBy("scenario")
+    at_every_size = holdout.withColumn("scenario", F.explode(F.lit(tenths)))
+    sizes = family.attach(at_every_size).groupBy("scenario")
     errors = sizes.agg(
         rmse(family.fallback_prediction(0)).alias("rmse_plain"),
         rmse(family.fallback_prediction(penalty)).alias("rmse_regularized"),

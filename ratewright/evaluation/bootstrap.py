@@ -29,7 +29,7 @@ def rmse_intervals(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``(method, n, rmse, lo, hi)``: each prediction's exact RMSE and its percentile interval."""
-    errors = [squared(F.col("rating") - value).alias(method) for method, value in predictions.items()]
+    errors = [squared(F.col("rating") - value).alias(name) for name, value in predictions.items()]
     # Numbering the rows gives copies of a rating their own draws, in a repeatable way.
     numbered = number_rows(rows.select(*PAIR, "rating", *errors), [*PAIR, "rating"], "row")
 

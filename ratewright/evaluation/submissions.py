@@ -20,14 +20,15 @@ MAX_BLENDED_TEAMS = 1_000
 
 def score_teams(submissions: DataFrame, holdout: DataFrame) -> DataFrame:
     """Each team's error on the rows it predicts. ``rmse`` is null unless it predicts them all."""
-    truth = _truth(holdout)
     rows = F.col("n_rows")
     squared_error = rows * (squared(F.col("rating") - F.col("prediction")) + F.col("variance"))
-    errors = _matched(submissions, truth).groupBy("team")
-    errors = errors.agg(
-        F.sum(rows).alias("n_scored"), F.sqrt(F.sum(squared_error) / F.sum(rows)).alias("rmse_scored")
+    by_team = _matched(submissions, holdout).groupBy("team")
+    errors = by_team.agg(
+        F.sum(rows).alias("n_scored"),
+        F.sqrt(F.sum(squared_error) / F.sum(rows)).alias("rmse_scored"),
     )
-    scores = _for_every_team(submissions, errors).withColumn("n", holdout.agg(F.count("*")).scalar())
+    n = holdout.agg(F.count("*")).scalar()
+    scores = _for_every_team(submissions, errors).withColumn("n", n)
     complete = F.when(F.col("n_scored") == F.col("n"), F.col("rmse_scored"))
     return scores.select("team", "n", "n_scored", "rmse_scored", complete.alias("rmse"))
 
@@ -36,7 +37,7 @@ def ranking_quality(submissions: DataFrame, holdout: DataFrame, k: int = 10) ->
     """Each team's mean NDCG at ``k`` over the users for whom it predicts at least two movies."""
     if k < 2:
         raise ValueError("a ranking needs at least two places")
-    matched = materialize(_matched(submissions, _truth(holdout)))
+    matched = materialize(_matched(submissions, holdout))
 
     def discounted_gain(order: Column, name: str) -> DataFrame:
         listed = top_k_per_group(matched, ["team", "user_id"], [order.desc(), "movie_id"], k)
@@ -62,10 +63,10 @@ def blend_teams(submissions: DataFrame, holdout: DataFrame, penalty: float = 1.0
         raise ValueError(f"at most {MAX_BLENDED_TEAMS} teams can be blended")
     n, mean, variance = holdout.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
     mean, team_names = F.lit(mean).cast("double"), F.lit(teams).cast("array<string>")
-    matched = materialize(_matched(submissions, _truth(holdout)))
+    matched = materialize(_matched(submissions, holdout))
 
-    offers = F.collect_list(F.struct("team", clamp(F.col("prediction")) - mean))
-    pairs = matched.groupBy(*PAIR, "n_rows", "rating").agg(F.map_from_entries(offers).alias("offers"))
+    offers = F.map_from_entries(F.collect_list(F.struct("team", clamp(F.col("prediction")) - mean)))
+    pairs = matched.groupBy(*PAIR, "n_rows", "rating").agg(offers.alias("offers"))
     features = F.transform(team_names, lambda team: F.zeroifnull(F.try_element_at("offers", team)))
     equation = scaled(F.array_append(features, F.col("rating") - mean), F.sqrt("n_rows"))
     products = gram(pairs, equation, len(teams) + 1)
@@ -91,11 +92,11 @@ def _truth(holdout: DataFrame) -> DataFrame:
     )
 
 
-def _matched(submissions: DataFrame, truth: DataFrame) -> DataFrame:
+def _matched(submissions: DataFrame, holdout: DataFrame) -> DataFrame:
     """Each team's mean finite prediction for each true pair that it predicts."""
     usable = submissions.where(has_pair() & is_finite(F.col("prediction")))
     predictions = usable.groupBy("team", *PAIR).agg(F.avg("prediction").alias("prediction"))
-    return predictions.join(truth, list(PAIR))
+    return predictions.join(_truth(holdout), list(PAIR))
 
 
 def _for_every_team(submissions: DataFrame, results: DataFrame) -> DataFrame:

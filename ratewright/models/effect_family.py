@@ -66,7 +66,7 @@ class EffectFamily:
         return sum(map(F.zeroifnull, effects), self.mu)
 
     def methods(self, penalty: float) -> dict[str, Column]:
-        """The four effect models by name, from the plainest to the one regularized at ``penalty``."""
+        """The four effect models by name; the last is regularized at ``penalty``."""
         return {
             "average": self.mu,
             "movie": self.mu + self.movie_effect(0),

@@ -87,7 +87,7 @@ class EffectModel:
 
 
 def fit_effects(ratings: DataFrame, penalty: float = 0.0) -> EffectModel:
-    """Fit the model in two scans. ``users`` also gets ``raw_offset``, with movie effects left in."""
+    """Fit the model in two scans. Users also get ``raw_offset``, with movie effects left in."""
     totals = materialize(rating_totals(ratings, "movie_id"))
     mu = overall_mean(totals).first().mu
     mean = F.lit(mu).cast("double")

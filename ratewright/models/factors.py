@@ -166,7 +166,8 @@ class Factorizer:
     def _by_key(self, side: str, by_slot: DataFrame, stretch: float) -> DataFrame:
         factors = scaled(F.col("features").cast("array<double>"), stretch).alias("factors")
         vectors = by_slot.select(F.col("id").cast("long").alias("slot"), factors)
-        return vectors.join(one_side(self._first_slots, side), "slot").select(SIDES[side], "factors")
+        owners = one_side(self._first_slots, side)
+        return vectors.join(owners, "slot").select(SIDES[side], "factors")
 
     def _rejoin(
         self, rows: DataFrame, side: str, vectors: dict[str, DataFrame], settings: FactorSettings

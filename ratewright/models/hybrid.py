@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import rmse
-from ratewright.functions.ratings import PAIR, clamp
+from ratewright.functions.ratings import MEMBER, PAIR, clamp
 from ratewright.models.effects import EffectModel, fit_effects
 from ratewright.models.factors import Factorizer, Factors, FactorSettings, Limits
 from ratewright.sources.store import Version
@@ -35,13 +35,14 @@ class HybridModel:
 
     def by_side(self) -> DataFrame:
         """The whole model but ``mu``, as ``(side, id, n, effect, factors)``."""
-        return self.effects.by_side().join(self.factors.by_side(), ["side", "id"])
+        return self.effects.by_side().join(self.factors.by_side(), list(MEMBER))
 
     def save(self, version: Version) -> "HybridModel":
         """Write the model into a draft version, and return the copy that reads from there."""
         version.notes["settings"] = asdict(self.settings)
         self.effects.save(version)
-        version.write_all({"user_factors": self.factors.users, "movie_factors": self.factors.movies})
+        tables = {"user_factors": self.factors.users, "movie_factors": self.factors.movies}
+        version.write_all(tables)
         return self.load(version)
 
     @classmethod
@@ -72,7 +73,10 @@ def accuracy(predicted: DataFrame) -> DataFrame:
 
 
 def train_and_judge(
-    version: Version, train: DataFrame, holdout: DataFrame, settings: FactorSettings = FactorSettings()
+    version: Version,
+    train: DataFrame,
+    holdout: DataFrame,
+    settings: FactorSettings = FactorSettings(),
 ) -> HybridModel:
     """Fill a draft version with a model of ``train`` and the evidence of how well it does.
 

@@ -76,9 +76,11 @@ def fit_jointly(
 
 
 def _weighted_pairs(ratings: DataFrame, start: EffectModel) -> DataFrame:
-    """Each pair's residual sums and its ``value`` in W, for the system ``diag - transpose(W) W``."""
+    """Each pair's residual sums, and its ``value`` in W of the system ``D - transpose(W) W``."""
     pairs = ratings.groupBy(*PAIR).agg(
-        F.count("*").alias("copies"), F.avg("rating").alias("rating"), F.var_pop("rating").alias("var")
+        F.count("*").alias("copies"),
+        F.avg("rating").alias("rating"),
+        F.var_pop("rating").alias("variance"),
     )
     pairs = lookup(pairs, start.movies.select("movie_id", "b_i"), "movie_id")
     pairs = lookup(pairs, start.users.select("user_id", "n", "b_u"), "user_id")
@@ -88,14 +90,15 @@ def _weighted_pairs(ratings: DataFrame, start: EffectModel) -> DataFrame:
             *PAIR,
             (copies / F.sqrt(F.col("n") + start.penalty)).alias("value"),
             (copies * residual).alias("residual"),
-            (copies * (squared(residual) + F.col("var"))).alias("squared_error"),
+            (copies * (squared(residual) + F.col("variance"))).alias("squared_error"),
         )
     )
 
 
 def _loss(pairs: DataFrame, start: EffectModel) -> float:
     penalties = start.by_side().select(start.penalty * squared(F.col("effect")))
-    return pairs.select("squared_error").union(penalties).agg(F.sum("squared_error")).first()[0] or 0.0
+    terms = pairs.select("squared_error").union(penalties)
+    return terms.agg(F.sum("squared_error")).first()[0] or 0.0
 
 
 def _first_state(pairs: DataFrame, start: EffectModel) -> DataFrame:
@@ -145,6 +148,7 @@ def _conjugate_gradients(
         if curvature <= 0:
             return state, Convergence(gap <= tolerance, iterations, gap)
         step = size / curvature
-        state = state.withColumns({"b_i": F.col("b_i") + step * direction, "pull": pull - step * push})
+        b_i = F.col("b_i") + step * direction
+        state = state.withColumns({"b_i": b_i, "pull": pull - step * push})
         gain = step * size
         iterations, previous_size, loss = iterations + 1, size, loss - gain

@@ -24,9 +24,10 @@ _GROUP_COLUMNS = ("user_group", "movie_group")
 def find_groups(model: HybridModel, n_groups: int = 8) -> DataFrame:
     """``(side, id, n, taste_group)``: k-means on each side's vectors, weighted by their rows."""
     members = materialize(model.by_side().drop("effect"))
+    members = members.withColumn("features", array_to_vector("factors"))
 
     def cluster(side: str) -> DataFrame:
-        points = members.where(F.col("side") == side).withColumn("features", array_to_vector("factors"))
+        points = members.where(F.col("side") == side)
         if points.isEmpty():
             return points.withColumn("prediction", F.lit(0))
         means = KMeans(k=n_groups, weightCol="n", maxIter=10, seed=model.settings.seed)
@@ -55,5 +56,6 @@ def predict_with_groups(
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     for (side, key), name in zip(SIDES.items(), _GROUP_COLUMNS):
-        rows = lookup(rows, one_side(groups, side).select(key, F.col("taste_group").alias(name)), key)
+        assignments = one_side(groups, side).select(key, F.col("taste_group").alias(name))
+        rows = lookup(rows, assignments, key)
     return rows

@@ -43,7 +43,8 @@ def gram(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
             total += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    partials = rows.select(vector.alias("vector")).mapInArrow(partial_sums, "cell long, value double")
+    vectors = rows.select(vector.alias("vector"))
+    partials = vectors.mapInArrow(partial_sums, "cell long, value double")
     result = np.zeros(width * width)
     for cell, value in partials.groupBy("cell").agg(F.sum("value")).collect():
         result[cell] = value

@@ -54,7 +54,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
 
         # Small star: a node's other parents move under its smallest parent too.
         linked = lookup(edges, _smallest_parents(edges), "node")
-        moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
+        moved = F.expr("if(parent = smallest, node, parent)")
         linked = linked.select(moved.alias("node"), F.col("smallest").alias("parent"))
         edges = states.save(linked.distinct())
     return edges

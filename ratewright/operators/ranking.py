@@ -20,11 +20,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     keys = {f"_key{i}": F.col(key) if isinstance(key, str) else key for i, key in enumerate(order)}
     keys["_source"] = F.spark_partition_id()
     in_order = rows.withColumns(keys).orderBy(*keys).drop(*keys)
-    placed = materialize(
-        in_order.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    position = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(position))
+    ranges = placed.groupBy("_range").agg(F.min(name), F.count("*"))
     shifts, next_number = [], 1
-    for part, first, size in sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect()):
+    for part, first, size in sorted(ranges.collect()):
         shifts.append((part, next_number - first))
         next_number += size
     one_row_per_range = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")

@@ -20,7 +20,7 @@ def overall_mean(totals: DataFrame) -> DataFrame:
 
 
 def shrunk_offset(mu: Column, penalty: float = 0.0) -> Column:
-    """A key's mean distance from ``mu``, as if it had ``penalty`` more ratings of exactly ``mu``."""
+    """A key's mean distance from ``mu``, as if it had ``penalty`` more ratings of ``mu``."""
     return (F.col("total") - F.col("n") * mu) / (F.col("n") + penalty)
 
 

@@ -28,7 +28,9 @@ def user_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Store(spark, out_dir).publish("user_effects", model.users)
 
 
-def regularized_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def regularized_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fit and save movie and user effects that shrink toward zero where ratings are few."""
     with Store(spark, out_dir).draft("regularized_effects") as version:
         return fit_effects(read_ratings(spark, data_dir), DEFAULT_PENALTY).save(version).by_side()
@@ -47,7 +49,9 @@ def rating_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Store(spark, out_dir).publish("residuals", residuals, partition_by="dataset")
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def holdout_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict every holdout pair with the four effect models; null where an effect is missing."""
     family = fit_family(read_ratings(spark, data_dir), [0, DEFAULT_PENALTY])
     pairs = family.attach(read_holdout(spark, data_dir).select(*PAIR).distinct())
@@ -75,7 +79,9 @@ def movie_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return regress_on_movies(read_ratings(spark, data_dir))
 
 
-def two_way_least_squares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def two_way_least_squares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fit movie and user effects jointly by least squares.
 
     The saved model's notes say whether the fit converged.

@@ -15,12 +15,16 @@ from ratewright.plans.shared_sql import (
 BOTH_PENALTIES = "penalty AS movie_penalty, penalty AS user_penalty"
 
 
-def error_by_penalty(rows: str) -> str:
-    """A query for ``(penalty, n, rmse)`` on ``rows`` of the ``grouped_effects`` by penalty."""
+def grouped_errors(rows: str, keys: str = "penalty", by: str | None = None) -> str:
+    """A query for ``n`` and ``rmse`` on ``rows`` of the ``grouped_effects`` with these ``keys``.
+
+    Outer joins fix the join order; a free one may pair every movie with every user.
+    """
     return f"""
-  SELECT penalty, count(*) AS n, {rmse("mu + b_i + b_u")} AS rmse
-  FROM {rows} JOIN movie_fits USING (movie_id) JOIN user_fits USING (penalty, user_id)
-  JOIN fits USING (penalty) GROUP BY penalty"""
+  SELECT {by or keys}, count(b_i + b_u) AS n, {rmse("mu + b_i + b_u")} AS rmse
+  FROM (FROM {rows}, grid) LEFT JOIN fits USING ({keys})
+  LEFT JOIN movie_fits USING ({keys}, movie_id) LEFT JOIN user_fits USING ({keys}, user_id)
+  GROUP BY ALL"""
 
 
 MOVIE_EFFECTS = f"""
@@ -86,7 +90,7 @@ FROM (SELECT *, movie_id = (SELECT movie_id FROM base) AS is_base FROM means)"""
 PENALTY_CURVES = f"""
 WITH {HISTORY}, {HOLDOUT}, grid AS ({PENALTY_GRID}),
 {grouped_effects(f"SELECT *, {BOTH_PENALTIES} FROM history, grid", "penalty")},
-on_train AS ({error_by_penalty("history")}), on_holdout AS ({error_by_penalty("holdout")})
+on_train AS ({grouped_errors("history")}), on_holdout AS ({grouped_errors("holdout")})
 SELECT penalty, on_train.rmse AS train_rmse, on_holdout.rmse AS holdout_rmse,
        row_number() OVER (ORDER BY round(on_train.rmse, 9), penalty) = 1 AS best_on_train,
        row_number() OVER (ORDER BY round(on_holdout.rmse, 9), penalty) = 1 AS best_on_holdout
@@ -100,10 +104,7 @@ CROSS_VALIDATED_PENALTIES = f"""
 WITH {HISTORY}, grid AS ({PENALTY_GRID}),
 folded AS (SELECT *, {bucket("fold", 5)} AS fold FROM history),
 {grouped_effects(_OTHER_FOLDS, "penalty, fold")},
-errors AS (
-  SELECT penalty, count(*) AS n, {rmse("mu + b_i + b_u")} AS rmse
-  FROM folded JOIN movie_fits USING (fold, movie_id) JOIN user_fits USING (penalty, fold, user_id)
-  JOIN fits USING (penalty, fold) GROUP BY penalty)
+errors AS ({grouped_errors("folded", "penalty, fold", by="penalty")})
 SELECT penalty, coalesce(n, 0) AS n_scored, rmse,
        row_number() OVER (ORDER BY round(rmse, 9), penalty) = 1 AS chosen
 FROM grid LEFT JOIN errors USING (penalty)"""
@@ -121,11 +122,7 @@ grid AS (
   SELECT (range // 6 * 2)::INT AS movie_penalty, (range % 6 * 2)::INT AS user_penalty
   FROM range(36)),
 {grouped_effects("SELECT * FROM history, grid", "movie_penalty, user_penalty")},
-errors AS (
-  SELECT movie_penalty, user_penalty, count(*) AS n, {rmse("mu + b_i + b_u")} AS rmse
-  FROM holdout JOIN movie_fits USING (movie_id)
-  JOIN user_fits USING (movie_penalty, user_penalty, user_id)
-  JOIN fits USING (movie_penalty, user_penalty) GROUP BY ALL)
+errors AS ({grouped_errors("holdout", "movie_penalty, user_penalty")})
 SELECT movie_penalty, user_penalty, coalesce(n, 0) AS n_scored, rmse,
        row_number() OVER (ORDER BY round(rmse, 9), movie_penalty, user_penalty) = 1 AS chosen
 FROM grid LEFT JOIN errors USING (movie_penalty, user_penalty)"""

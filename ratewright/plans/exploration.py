@@ -29,8 +29,10 @@ def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.most_rated(_totals(spark, data_dir, "movie_id"), movies)
 
 
-def popular_movie_crosstab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show how a few users rated the most-rated movies. The grid is also stored in ``wide`` form."""
+def popular_movie_crosstab(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Show how a few users rated the most-rated movies, and store the grid ``wide`` too."""
     grid = matrix_views.crosstab(read_ratings(spark, data_dir), most_rated_movies(spark, data_dir))
     with Store(spark, out_dir).draft("crosstab") as version:
         grid = version.write("cells", grid)
@@ -89,10 +91,13 @@ def genre_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.genre_profile(read_ratings(spark, data_dir), movies)
 
 
-def approx_yearly_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_yearly_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate users and movies per year and overall, from stored sketches that combine freely."""
     sketches = profiling.yearly_sketches(read_ratings(spark, data_dir))
-    return profiling.profile_from_sketches(Store(spark, out_dir).publish("yearly_sketches", sketches))
+    stored = Store(spark, out_dir).publish("yearly_sketches", sketches)
+    return profiling.profile_from_sketches(stored)
 
 
 def _totals(spark: SparkSession, data_dir: str, key: str) -> DataFrame:

@@ -26,7 +26,8 @@ UNION ALL SELECT 'repeated_pair', count(*) - count(DISTINCT (user_id, movie_id))
 UNION ALL SELECT 'unlisted_movie', count(movie_id) FROM ratings ANTI JOIN movies USING (movie_id)"""
 
 ENRICHED_RATINGS = """
-SELECT user_id, movie_id, rating, ts, title, genres FROM ratings LEFT JOIN movies USING (movie_id)"""
+SELECT user_id, movie_id, rating, ts, title, genres
+FROM ratings LEFT JOIN movies USING (movie_id)"""
 
 LATEST_RATINGS = f"""
 WITH {HISTORY}

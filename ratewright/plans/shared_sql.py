@@ -54,7 +54,7 @@ deciding AS (
 
 
 def effects(penalty: float | str, source: str = "history", tag: str = "") -> str:
-    """``overall(mu)``, ``by_movie(movie_n, b_i)`` and ``by_user(user_n, b_u)``, named with a tag."""
+    """``overall(mu)``, ``by_movie(movie_n, b_i)`` and ``by_user(user_n, b_u)``, each tagged."""
     return f"""
 overall{tag} AS (SELECT avg(rating) AS mu FROM {source}),
 by_movie{tag} AS (
@@ -77,7 +77,7 @@ def with_effects(rows: str, *tags: str) -> str:
 
 
 def grouped_effects(training: str, keys: str) -> str:
-    """``fits(mu)``, ``movie_fits(b_i)`` and ``user_fits(b_u)``: a separate fit for each of ``keys``.
+    """``fits(mu)``, ``movie_fits(b_i)`` and ``user_fits(b_u)``: one fit per value of ``keys``.
 
     ``training`` is a query for ratings with the keys, ``movie_penalty`` and ``user_penalty``.
     """

@@ -40,7 +40,8 @@ WITH {HISTORY}, {effects(3)}
 SELECT request_id,
        if(mu IS NULL, NULL, least(5, greatest(0.5, mu + coalesce(b_i, 0) + coalesce(b_u, 0))))
          AS prediction,
-       if(b_i IS NULL, if(b_u IS NULL, 'average', 'user'), if(b_u IS NULL, 'movie', 'both')) AS basis
+       if(b_i IS NULL, if(b_u IS NULL, 'average', 'user'),
+          if(b_u IS NULL, 'movie', 'both')) AS basis
 FROM ({with_effects("score_requests")})"""
 
 REQUESTS_WITH_FEEDBACK = f"""

@@ -1,6 +1,6 @@
 """The results of the study's stages that need no solver, in DuckDB SQL."""
 
-from ratewright.plans.effects_sql import BOTH_PENALTIES, error_by_penalty
+from ratewright.plans.effects_sql import BOTH_PENALTIES, grouped_errors
 from ratewright.plans.exploration_sql import extremes, histogram, most_rated, profile
 from ratewright.plans.shared_sql import (
     HISTORY,
@@ -32,7 +32,7 @@ EFFECT_MODEL_TEST_ERRORS = f"""
 WITH {HISTORY}, {three_sets("history")}, {effects(0, "train")}, grid AS ({PENALTY_GRID}),
 {grouped_effects(f"SELECT *, {BOTH_PENALTIES} FROM train, grid", "penalty")},
 chosen AS (
-  SELECT penalty FROM grid LEFT JOIN ({error_by_penalty("train")}) USING (penalty)
+  SELECT penalty FROM grid LEFT JOIN ({grouped_errors("train")}) USING (penalty)
   ORDER BY round(rmse, 9), penalty LIMIT 1),
 scored AS ({with_effects("test")})
 SELECT 1 AS step, 'average' AS method, NULL::DOUBLE AS penalty, count(*) AS n, {rmse("mu")} AS rmse
@@ -40,4 +40,4 @@ SELECT 1 AS step, 'average' AS method, NULL::DOUBLE AS penalty, count(*) AS n, {
 UNION ALL SELECT 2, 'movie', NULL, count(*), {rmse("mu + b_i")} FROM scored
 UNION ALL SELECT 3, 'movie_user', NULL, count(*), {rmse("mu + b_i + b_u")} FROM scored
 UNION ALL SELECT 4, 'regularized', penalty, coalesce(n, 0), rmse
-  FROM chosen LEFT JOIN ({error_by_penalty("test")}) USING (penalty)"""
+  FROM chosen LEFT JOIN ({grouped_errors("test")}) USING (penalty)"""

@@ -25,7 +25,8 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs of this package. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("ratewright").config(map=_SETTINGS | dict(settings or {}))
+    settings = _SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("ratewright").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

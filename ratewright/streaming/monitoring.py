@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import squared
-from ratewright.functions.ratings import both_sides
+from ratewright.functions.ratings import MEMBER, both_sides
 from ratewright.functions.times import week_start
 from ratewright.models.effects import EffectModel
+from ratewright.operators.graph import members_of
 from ratewright.operators.ranking import top_with_ties
 from ratewright.operators.totals import rating_totals
 from ratewright.sources.keyed_table import KeyedTable
@@ -55,26 +56,23 @@ def watch_weekly_leaders(store: Store, events: DataFrame, k: int = 5) -> DataFra
 
 
 def watch_unseen_keys(store: Store, events: DataFrame, known: DataFrame) -> DataFrame:
-    """The feed's users and movies that ``known``, a ``(side, id)`` table, lacks, with their dates."""
-    keys = ["side", "id"]
+    """The feed's users and movies that the ``(side, id)`` table ``known`` lacks, with dates."""
     schema = "side string, id bigint, n_events bigint, first_date date, last_date date"
-    unseen = KeyedTable(store, "unseen_keys", schema, keys)
+    unseen = KeyedTable(store, "unseen_keys", schema, MEMBER)
 
     def summarize(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*keys).agg(
+        return sightings.groupBy(*MEMBER).agg(
             F.sum("n_events").alias("n_events"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
 
     def revise(ratings: DataFrame) -> DataFrame:
-        day = F.col("event_time").cast("date")
-        sightings = ratings.select(
-            both_sides(), F.lit(1).alias("n_events"), day.alias("first_date"), day.alias("last_date")
-        )
+        dates = [F.col("event_time").cast("date").alias(f"{end}_date") for end in ("first", "last")]
+        sightings = ratings.select(both_sides(), F.lit(1).alias("n_events"), *dates)
         # Narrowing the known keys to the batch first means that they are scanned, not shuffled.
-        familiar = known.join(sightings, keys, "left_semi")
-        new = summarize(sightings).join(familiar, keys, "left_anti")
+        familiar = known.join(members_of(ratings), list(MEMBER), "left_semi")
+        new = summarize(sightings).join(familiar, list(MEMBER), "left_anti")
         return summarize(unseen.read(only=sightings).unionByName(new))
 
     return apply_once_per_batch(store, unseen, timed_ratings(events), revise)

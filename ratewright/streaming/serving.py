@@ -46,4 +46,5 @@ def match_feedback(
     in_time = rated.between(asked, asked + F.make_dt_interval(hours=F.lit(within_hours)))
     matches = waiting.join(ratings, [*PAIR, "day"]).where(in_time)
     delay = whole_seconds_between(asked, rated).alias("delay_seconds")
-    return append(store, {"feedback": matches.select("request_id", "event_id", "rating", delay)})["feedback"]
+    feedback = matches.select("request_id", "event_id", "rating", delay)
+    return append(store, {"feedback": feedback})["feedback"]

@@ -52,7 +52,8 @@ def test_the_sweep_finds_the_hand_computed_best_penalty(spark):
 
 
 def test_a_holdout_of_strangers_has_no_error_and_the_smallest_penalty_wins(spark):
-    curve = penalties.sweep(ratings_frame(spark, TRAIN), ratings_frame(spark, [(9, 9, 3.0)]), [2, 1])
+    strangers = ratings_frame(spark, [(9, 9, 3.0)])
+    curve = penalties.sweep(ratings_frame(spark, TRAIN), strangers, [2, 1])
     found = curve.select("penalty", "holdout_rmse", "best_on_holdout")
     assert_same_rows(found, [(1.0, None, True), (2.0, None, False)])
 
@@ -85,7 +86,7 @@ def test_an_unfinished_joint_fit_says_so(spark):
 def test_joint_fits_reach_the_dense_solution(spark, odd_dir, store, job, name, penalty, tolerance):
     fitted = job(spark, odd_dir, store.folder).toPandas().sort_values(["side", "id"])
     ratings = valid_ratings(odd_dir)
-    design = np.hstack([pd.get_dummies(ratings[key], dtype=float) for key in ("movie_id", "user_id")])
+    design = np.hstack([pd.get_dummies(ratings.movie_id), pd.get_dummies(ratings.user_id)]) * 1.0
     centered = (ratings.rating - ratings.rating.mean()).to_numpy()
     normal_matrix = design.T @ design + penalty * np.eye(design.shape[1])
     best = np.linalg.lstsq(normal_matrix, design.T @ centered, rcond=None)[0]

@@ -49,7 +49,7 @@ CASES = {
     "week_start": (
         times.week_start,
         "timestamp_ntz",
-        [(datetime(2024, 1, 7, 23, 59), date(2024, 1, 1)), (datetime(2024, 1, 8), date(2024, 1, 8))],
+        [(datetime(2024, 1, 7, 23), date(2024, 1, 1)), (datetime(2024, 1, 8), date(2024, 1, 8))],
     ),
     "dot": (
         lambda _: vectors.dot("x", "x", 2),

@@ -12,17 +12,20 @@ def test_good_skipped_and_rejected_lines_add_up(store, tmp_path):
     version = ingest_ratings(store, str(path))
 
     assert rows_of(version.read()) == [(1, 10, 5.0, 838985046)] * 2
-    assert rows_of(version.read("rejected")) == [(" 3::30", "field_count"), ("2::10::abc::1", "rating")]
+    rejected = rows_of(version.read("rejected"))
+    assert rejected == [(" 3::30", "field_count"), ("2::10::abc::1", "rating")]
 
 
 def test_a_second_run_adds_no_rows_and_a_new_delivery_replaces_the_old(spark, store, tmp_path):
-    data_dir = write_tables(tmp_path, rating_lines=[(1, "1::2::3::4")])
-    for _ in range(2):
-        assert rows_of(ingestion.ingest_rating_file(spark, data_dir, store.folder)) == [(1, 2, 3.0, 4)]
+    def ingest():
+        return rows_of(ingestion.ingest_rating_file(spark, str(tmp_path), store.folder))
+
+    write_tables(tmp_path, rating_lines=[(1, "1::2::3::4")])
+    assert ingest() == ingest() == [(1, 2, 3.0, 4)]
     assert store.current("ingested_ratings").number == 1
 
     write_tables(tmp_path, rating_lines=[(1, "50::60::0.5::70")])
-    assert rows_of(ingestion.ingest_rating_file(spark, data_dir, store.folder)) == [(50, 60, 0.5, 70)]
+    assert ingest() == [(50, 60, 0.5, 70)]
 
 
 def test_the_last_line_of_a_movie_wins_across_files_and_splits(spark, store, tmp_path):

@@ -33,7 +33,9 @@ def final_plan(result, capsys):
     return capsys.readouterr().out.split("Initial Plan")[0]
 
 
-def test_a_lookup_between_aggregations_on_its_key_still_splits_the_hot_key(spark, hot_movie_ratings, capsys):
+def test_a_lookup_between_aggregations_on_its_key_still_splits_the_hot_key(
+    spark, hot_movie_ratings, capsys
+):
     with session_settings(spark, AS_IF_HUGE):
         joined = lookup(hot_movie_ratings, rating_totals(hot_movie_ratings, "movie_id"), "movie_id")
         result = joined.groupBy("movie_id").agg(F.sum(F.col("rating") / F.col("total")))

@@ -19,7 +19,14 @@ from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.tables import SCHEMAS, read_ratings, small_table
 from ratewright.streaming import feeds, learning, monitoring, serving
 from tests.odd_rows import ASKED
-from tests.support import arrow_table, assert_same_rows, ratings_frame, rows_of, run_sql, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    ratings_frame,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 class Feed:
@@ -37,8 +44,8 @@ class Feed:
         pq.write_table(self._pending.pop(), self._folder / f"{len(self._pending)}.parquet")
 
 
-def run_with_a_crash(monkeypatch, feed, run):
-    """Fail after the first batch is stored but before the stream records it; then run to the end."""
+def run_with_a_crash(monkeypatch, keep, store, feed, *arguments):
+    """Fail after the first batch is stored but before the stream records it; then run again."""
     upsert = KeyedTable.upsert
 
     def upsert_and_fail(table, changes, **notes):
@@ -47,11 +54,12 @@ def run_with_a_crash(monkeypatch, feed, run):
             raise InterruptedError("stopped by the test")
 
     feed.deliver()
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "upsert", upsert_and_fail)
-        run()
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            keep(store, feed.stream, *arguments)
     feed.deliver()
-    return run()
+    return keep(store, feed.stream, *arguments)
 
 
 @pytest.fixture(scope="module")
@@ -75,13 +83,15 @@ def test_a_restart_loses_and_doubles_nothing(
     spark, odd_dir, store, tmp_path, monkeypatch, frozen, keep, arguments, statement
 ):
     feed = Feed(spark, tmp_path, "rating_events", run_sql(odd_dir, "FROM rating_events"))
-    table = run_with_a_crash(monkeypatch, feed, lambda: keep(store, feed.stream, *arguments(frozen)))
+    table = run_with_a_crash(monkeypatch, keep, store, feed, *arguments(frozen))
     if keep is learning.keep_user_effects:
         table = table.where("n_events > 0")
     assert_same_rows(table, run_sql(odd_dir, statement))
 
 
-def test_feedback_is_matched_across_restarts_whichever_side_comes_first(spark, odd_dir, store, tmp_path):
+def test_feedback_is_matched_across_restarts_whichever_side_comes_first(
+    spark, odd_dir, store, tmp_path
+):
     requests, events = (
         Feed(spark, tmp_path, name, run_sql(odd_dir, f"FROM {name}"))
         for name in ("score_requests", "rating_events")
@@ -113,23 +123,25 @@ def test_a_changed_archive_is_not_replayed_into_the_same_folder(store, tmp_path)
         replay(store, write_tables(tmp_path, rating_lines=[(1, ""), (2, " ")]), "rating_lines")
 
 
-def test_online_updates_learn_newcomers_tastes_and_survive_a_restart(spark, store, tmp_path, monkeypatch):
+def test_online_updates_learn_newcomers_tastes_and_survive_a_restart(
+    spark, store, tmp_path, monkeypatch
+):
     def tastes(users, movies):
         return [(user, movie, 3.0 + (-1) ** (user + movie)) for user in users for movie in movies]
 
     history = ratings_frame(spark, tastes(range(40), range(20)))
     model = fit_hybrid(history, FactorSettings(n_factors=2, iterations=4))
     news = tastes(range(40, 50), range(14)) + tastes(range(20), [20, 21])
-    unseen = ratings_frame(spark, tastes(range(40, 50), range(14, 20)) + tastes(range(20, 40), [20, 21]))
-    events = [(i, user, movie, "rate", rating, ASKED, ASKED) for i, (user, movie, rating) in enumerate(news)]
+    unseen = tastes(range(40, 50), range(14, 20)) + tastes(range(20, 40), [20, 21])
+    events = [(i, *pair, "rate", rating, ASKED, ASKED) for i, (*pair, rating) in enumerate(news)]
     feed = Feed(spark, tmp_path, "rating_events", arrow_table(events, SCHEMAS["rating_events"]))
 
-    state = run_with_a_crash(monkeypatch, feed, lambda: learning.keep_factors(store, feed.stream, model))
+    state = run_with_a_crash(monkeypatch, learning.keep_factors, store, feed, model)
 
     counts = state.groupBy("side").agg(F.count("*"), F.sum("n_events"))
     assert rows_of(counts) == [("movie", 22, len(news)), ("user", 50, len(news))]
     # Without the updates every one of these ratings would be missed by a whole star.
-    errors = OnlineLearner.of(model).errors(state, unseen)
+    errors = OnlineLearner.of(model).errors(state, ratings_frame(spark, unseen))
     assert errors.selectExpr("sqrt(avg(error * error))").first()[0] < 0.4
     quiet = "side = 'user' AND id BETWEEN 20 AND 39"
     assert_same_rows(state.where(quiet).drop("n_events"), model.by_side().where(quiet))

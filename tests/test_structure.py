@@ -77,9 +77,8 @@ def test_correlations_stay_exact_with_tiles_shards_and_heavy_users(spark):
     matrix[1] = matrix[1] * 0 + 2.5
     cells = [(*pair, value) for pair, value in matrix.stack().dropna().items()]
 
-    found = correlated_movies(
-        small_table(spark, cells, CELLS), k=40, min_common=5, products_per_task=100, heavy_user_movies=15
-    )
+    many_tasks = {"products_per_task": 100, "heavy_user_movies": 15}
+    found = correlated_movies(small_table(spark, cells, CELLS), k=40, min_common=5, **many_tasks)
 
     common = rated.T.astype(int) @ rated
     expected = []
@@ -94,8 +93,8 @@ def test_patterns_match_the_dense_decomposition(spark, odd_dir):
     patterns = structure.residual_principal_patterns(spark, odd_dir).toPandas()
 
     ratings = with_baseline(*[valid_ratings(odd_dir)] * 2)
-    residuals = (ratings.rating - ratings.baseline).groupby([ratings.user_id, ratings.movie_id]).mean()
-    matrix = residuals.unstack(fill_value=0).to_numpy()
+    residuals = (ratings.rating - ratings.baseline).groupby([ratings.user_id, ratings.movie_id])
+    matrix = residuals.mean().unstack(fill_value=0).to_numpy()
     vectors = patterns.pivot(index="movie_id", columns="pattern", values="loading").to_numpy()
     values = patterns.groupby("pattern").singular_value.first().to_numpy()
     assert values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=0.01)
