@@ -12,6 +12,7 @@ from ratewright.functions.ratings import PAIR, clamp, has_pair
 from ratewright.functions.vectors import scaled
 from ratewright.operators.arrays import gram
 from ratewright.operators.ranking import top_k_per_group
+from ratewright.operators.totals import rating_moments
 from ratewright.sources.workspace import materialize
 
 # The blend solves one dense system with a row and a column per team.
@@ -21,7 +22,7 @@ MAX_BLENDED_TEAMS = 1_000
 def score_teams(submissions: DataFrame, holdout: DataFrame) -> DataFrame:
     """Each team's error on the rows it predicts. ``rmse`` is null unless it predicts them all."""
     rows = F.col("n_rows")
-    squared_error = rows * (squared(F.col("rating") - F.col("prediction")) + F.col("variance"))
+    squared_error = rows * squared(F.col("rating") - F.col("prediction")) + F.col("scatter")
     by_team = _matched(submissions, holdout).groupBy("team")
     errors = by_team.agg(
         F.sum(rows).alias("n_scored"),
@@ -83,20 +84,16 @@ def blend_teams(submissions: DataFrame, holdout: DataFrame, penalty: float = 1.0
     )
 
 
-def _truth(holdout: DataFrame) -> DataFrame:
-    """One row per pair, so that copies of a pair cannot skew the join."""
-    return holdout.groupBy(*PAIR).agg(
-        F.count("*").alias("n_rows"),
-        F.avg("rating").alias("rating"),
-        F.var_pop("rating").alias("variance"),
-    )
-
-
 def _matched(submissions: DataFrame, holdout: DataFrame) -> DataFrame:
-    """Each team's mean finite prediction for each true pair that it predicts."""
+    """Each team's mean finite prediction beside each true pair's rows, mean rating and scatter.
+
+    Both sides are reduced to pairs first, so that copies of a pair cannot skew the join.
+    """
     usable = submissions.where(has_pair() & is_finite(F.col("prediction")))
     predictions = usable.groupBy("team", *PAIR).agg(F.avg("prediction").alias("prediction"))
-    return predictions.join(_truth(holdout), list(PAIR))
+    truth = rating_moments(holdout, *PAIR)
+    truth = truth.selectExpr(*PAIR, "n AS n_rows", "total / n AS rating", "scatter")
+    return predictions.join(truth, list(PAIR))
 
 
 def _for_every_team(submissions: DataFrame, results: DataFrame) -> DataFrame:

@@ -7,15 +7,18 @@ each penalty costs one more column per user rather than one more copy of the rat
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.operators.joins import lookup
-from ratewright.operators.totals import combine_totals, overall_mean, rating_totals
+from ratewright.operators.totals import combine_totals, overall_mean, rating_moments, rating_totals
 from ratewright.sources.workspace import materialize
 
+# The share of a sum of squares that subtracting from it may leave as rounding error.
+_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class EffectFamily:
@@ -74,16 +77,40 @@ class EffectFamily:
             "regularized": self.prediction(penalty),
         }
 
-    def materialized(self) -> "EffectFamily":
-        """The same family with its user sums computed now, for use in several actions."""
-        return replace(self, users=materialize(self.users))
+    def training_errors(self) -> DataFrame:
+        """One row: ``n_scored``, and the ``rmse`` on the training rows at each shared penalty.
+
+        An effect fitted to ``n`` values with sum ``s`` lowers their squared error by
+        ``s^2 (n + 2 penalty) / (n + penalty)^2``, so the ratings need not be read again. This is
+        for families without scenarios.
+        """
+
+        def gain(total: str, n: str, penalty: float) -> Column:
+            weight = f"({n} + {2.0 * penalty}D) / pow({n} + {float(penalty)}D, 2)"
+            return F.expr(f"sum({total} * {total} * {weight})")
+
+        numbered = list(enumerate(self.movie_penalties))
+        movie_gains = F.array(*(gain("movie_sum", "movie_n", value) for _, value in numbered))
+        user_gains = F.array(*(gain(f"user_sum_{i}", "user_n", value) for i, value in numbered))
+        sums = self.movies.agg(
+            F.zeroifnull(F.sum("movie_n")).alias("n_scored"),
+            F.sum(F.expr("movie_scatter + movie_sum * movie_sum / movie_n")).alias("total"),
+            movie_gains.alias("movie_gains"),
+        ).withColumn("user_gains", self.users.agg(user_gains).scalar())
+
+        def rmse(movie_gain: Column, user_gain: Column) -> Column:
+            left = F.col("total") - movie_gain - user_gain
+            is_exact = left < _NOISE * F.col("total")
+            return F.when(is_exact, 0.0).otherwise(F.sqrt(F.try_divide(left, "n_scored")))
+
+        return sums.select("n_scored", F.zip_with("movie_gains", "user_gains", rmse).alias("rmse"))
 
 
 def fit_family(ratings: DataFrame, movie_penalties: Sequence[float]) -> EffectFamily:
     """Fit on all of ``ratings`` at each penalty."""
-    totals = materialize(rating_totals(ratings, "movie_id"))
+    totals = materialize(rating_moments(ratings, "movie_id"))
     mu = F.lit(overall_mean(totals).first().mu).cast("double")
-    movies = _movie_sums(totals, mu)
+    movies = _movie_sums(totals, mu).withColumnRenamed("scatter", "movie_scatter")
     penalties = tuple(dict.fromkeys(movie_penalties))
     users = _user_sums(lookup(ratings, movies, "movie_id"), ["user_id"], mu, penalties)
     return EffectFamily(mu, movies, users, penalties)

@@ -13,7 +13,7 @@ from ratewright.functions.metrics import comparable
 from ratewright.functions.ratings import PAIR
 from ratewright.operators.joins import lookup, stack_sides
 from ratewright.operators.ranking import number_rows
-from ratewright.operators.totals import overall_mean, rating_totals, shrunk_offset
+from ratewright.operators.totals import overall_mean, rating_moments, rating_totals, shrunk_offset
 from ratewright.sources.store import Version
 from ratewright.sources.workspace import materialize
 
@@ -110,14 +110,9 @@ def regress_on_movies(ratings: DataFrame) -> DataFrame:
     The smallest movie id is the base level. The design is one-way, so the whole fit follows from
     each movie's count, mean and variance.
     """
-    movies = materialize(
-        ratings.groupBy("movie_id").agg(
-            F.count("*").alias("n"),
-            F.avg("rating").alias("fitted"),
-            (F.var_pop("rating") * F.count("*")).alias("squared_error"),
-        )
-    )
-    variance = F.try_divide(F.sum("squared_error"), F.sum("n") - F.count("*"))
+    movies = materialize(rating_moments(ratings, "movie_id"))
+    movies = movies.withColumn("fitted", F.col("total") / F.col("n"))
+    variance = F.try_divide(F.sum("scatter"), F.sum("n") - F.count("*"))
     base = F.min(F.struct("movie_id", "n", "fitted"))
     fit = movies.agg(F.struct(variance.alias("variance"), base.alias("base"))).scalar()
 

@@ -17,6 +17,9 @@ from ratewright.sources.workspace import Generations, materialize
 
 N_FACTORS = 30
 
+# A smaller block costs more to schedule than to solve.
+_MIN_ROWS_PER_BLOCK = 25_000
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -114,7 +117,8 @@ class Factorizer:
 
         cores = residuals.sparkSession.sparkContext.defaultParallelism
         needed_blocks = math.ceil(n_rows / limits.rows_per_block)
-        self._n_blocks = max(needed_blocks, min(cores, limits.blocks))
+        useful_blocks = min(cores, limits.blocks, int(n_rows // _MIN_ROWS_PER_BLOCK))
+        self._n_blocks = max(needed_blocks, useful_blocks)
         self._fits_mllib = n_slots <= limits.slots and needed_blocks <= limits.blocks
         self._split_keys = keys.where("n_slots > 1") if n_slots > n_keys else None
 

@@ -17,6 +17,7 @@ from ratewright.functions.ratings import PAIR
 from ratewright.models.effects import EffectModel, fit_effects
 from ratewright.operators.joins import lookup
 from ratewright.operators.sparse_matrix import normal_product
+from ratewright.operators.totals import rating_moments
 from ratewright.sources.store import Version
 from ratewright.sources.workspace import Generations, materialize
 
@@ -77,20 +78,17 @@ def fit_jointly(
 
 def _weighted_pairs(ratings: DataFrame, start: EffectModel) -> DataFrame:
     """Each pair's residual sums, and its ``value`` in W of the system ``D - transpose(W) W``."""
-    pairs = ratings.groupBy(*PAIR).agg(
-        F.count("*").alias("copies"),
-        F.avg("rating").alias("rating"),
-        F.var_pop("rating").alias("variance"),
-    )
+    pairs = rating_moments(ratings, *PAIR).withColumnRenamed("n", "copies")
     pairs = lookup(pairs, start.movies.select("movie_id", "b_i"), "movie_id")
     pairs = lookup(pairs, start.users.select("user_id", "n", "b_u"), "user_id")
-    copies, residual = F.col("copies"), F.col("rating") - start.baseline
+    copies = F.col("copies")
+    residual = F.col("total") - copies * start.baseline
     return materialize(
         pairs.select(
             *PAIR,
             (copies / F.sqrt(F.col("n") + start.penalty)).alias("value"),
-            (copies * residual).alias("residual"),
-            (copies * (squared(residual) + F.col("variance"))).alias("squared_error"),
+            residual.alias("residual"),
+            (squared(residual) / copies + F.col("scatter")).alias("squared_error"),
         )
     )
 

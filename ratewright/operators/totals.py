@@ -9,6 +9,15 @@ def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
 
+def rating_moments(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Like ``rating_totals``, plus ``scatter``: the squared distances from the key's own mean."""
+    return ratings.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.sum("rating").alias("total"),
+        (F.var_pop("rating") * F.count("*")).alias("scatter"),
+    )
+
+
 def combine_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
     """Add up the totals that share ``keys``."""
     return totals.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -1,11 +1,13 @@
 """Small file operations on whichever file system a path names (HDFS, object store, local)."""
 
 import json
+import random
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -27,6 +29,18 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def count_input_files(scan: DataFrame) -> int:
+    """How many files a scan reads."""
+    return len(scan._jdf.inputFiles())
+
+
+def sample_input_files(scan: DataFrame, limit: int) -> list[str]:
+    """Up to ``limit`` of a scan's files. Unlike ``inputFiles``, this fetches no other names."""
+    uris = scan._jdf.inputFiles()
+    chosen = random.Random(0).sample(range(len(uris)), min(len(uris), limit))
+    return [unquote(uris[index]) for index in chosen]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = resolve(spark, folder)

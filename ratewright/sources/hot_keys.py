@@ -6,9 +6,7 @@ id columns, which Spark carries through filters, joins, renames and stored copie
 """
 
 import math
-import random
 from collections import defaultdict
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +32,9 @@ def mark_hot_keys(scan: DataFrame) -> DataFrame:
     The sample only decides how joins are spread over tasks. It has no effect on any result.
     """
     spark = scan.sparkSession
-    paths = sorted(map(unquote, scan.inputFiles()))
-    sampled = random.Random(0).sample(paths, min(len(paths), _SAMPLED_FILES))
-    if len(sampled) == len(paths) and sum(files.size(spark, path) for path in paths) < MIN_BYTES:
+    sampled = files.sample_input_files(scan, _SAMPLED_FILES)
+    n_bytes = sum(files.size(spark, path) for path in sampled)
+    if len(sampled) < _SAMPLED_FILES and n_bytes < MIN_BYTES:
         return scan
 
     ids = spark.read.schema(scan.select(*PAIR).schema).parquet(*sampled)

@@ -116,18 +116,22 @@ class Store:
         with self.draft(name) as version:
             return version.write(MAIN_TABLE, rows, partition_by)
 
+    def finished(self, name: str, inputs: Any) -> Version | None:
+        """The result of a stage, if ``once`` last completed it for these inputs."""
+        version = self.latest(name)
+        is_current = version and version.notes.get("inputs") == json.loads(json.dumps(inputs))
+        return version if is_current else None
+
     def once(self, name: str, inputs: Any, build: Callable[[Version], object]) -> Version:
         """Run a resumable stage: ``build`` fills a draft, unless that was done for these inputs.
 
         ``inputs`` is any JSON value that identifies what the stage depends on.
         """
-        inputs = json.loads(json.dumps(inputs))
-        finished = self.latest(name)
-        if finished is not None and finished.notes.get("inputs") == inputs:
-            return finished
-        with self.draft(name) as version:
-            version.notes["inputs"] = inputs
-            build(version)
+        version = self.finished(name, inputs)
+        if version is None:
+            with self.draft(name) as version:
+                version.notes["inputs"] = inputs
+                build(version)
         return version
 
     def _next_number(self, name: str) -> int:

@@ -54,6 +54,12 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_ratings").where(is_valid_rating())
 
 
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+    """The rows of the Parquet files that arrive under ``path``, with the named table's columns."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of a few Python values that Spark can plan with and read without a Python worker."""
     struct = StructType.fromDDL(schema)
