@@ -3,21 +3,16 @@
 Predictions are matched to true ratings by pair, never by position. Team names match exactly.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import comparable, is_finite, squared
 from ratewright.functions.ratings import PAIR, clamp, has_pair
-from ratewright.functions.vectors import scaled
-from ratewright.operators.arrays import gram
+from ratewright.operators.linear_systems import sparse_ridge
 from ratewright.operators.ranking import top_k_per_group
 from ratewright.operators.totals import rating_moments
 from ratewright.sources.workspace import materialize
 
-# The blend solves one dense system with a row and a column per team.
-MAX_BLENDED_TEAMS = 1_000
-
 
 def score_teams(submissions: DataFrame, holdout: DataFrame) -> DataFrame:
     """Each team's error on the rows it predicts. ``rmse`` is null unless it predicts them all."""
@@ -56,32 +51,22 @@ def ranking_quality(submissions: DataFrame, holdout: DataFrame, k: int = 10) ->
 def blend_teams(submissions: DataFrame, holdout: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Ridge weights that combine the teams' clamped, centered predictions, and the blend's RMSE.
 
-    A missing prediction counts as the mean rating. The executors reduce all rows to one small
-    matrix of inner products, from which both the weights and the error follow.
+    A missing prediction counts as the mean rating.
     """
-    teams = [team for (team,) in submissions.select("team").distinct().take(MAX_BLENDED_TEAMS + 1)]
-    if len(teams) > MAX_BLENDED_TEAMS:
-        raise ValueError(f"at most {MAX_BLENDED_TEAMS} teams can be blended")
     n, mean, variance = holdout.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
-    mean, team_names = F.lit(mean).cast("double"), F.lit(teams).cast("array<string>")
-    matched = materialize(_matched(submissions, holdout))
 
-    offers = F.map_from_entries(F.collect_list(F.struct("team", clamp(F.col("prediction")) - mean)))
-    pairs = matched.groupBy(*PAIR, "n_rows", "rating").agg(offers.alias("offers"))
-    features = F.transform(team_names, lambda team: F.zeroifnull(F.try_element_at("offers", team)))
-    equation = scaled(F.array_append(features, F.col("rating") - mean), F.sqrt("n_rows"))
-    products = gram(pairs, equation, len(teams) + 1)
-
-    among_teams, with_rating = products[:-1, :-1], products[:-1, -1]
-    weights = np.linalg.solve(among_teams + penalty * np.eye(len(teams)), with_rating)
-    explained = 2 * weights @ with_rating - weights @ among_teams @ weights
-    blend_rmse = float(np.sqrt(max(variance - explained / n, 0.0))) if n else None
-
-    coverage = matched.groupBy("team").agg(F.sum("n_rows").alias("n_scored"))
-    weight = F.try_element_at(F.map_from_arrays(team_names, F.lit(weights)), F.col("team"))
-    return _for_every_team(submissions, coverage).withColumns(
-        {"weight": weight, "blend_rmse": F.lit(blend_rmse).cast("double")}
-    )
+    def centered(rating: Column) -> Column:
+        return (rating - F.lit(mean)) * F.sqrt("n_rows")
+
+    terms = {"value": centered(clamp(F.col("prediction"))), "target": centered(F.col("rating"))}
+    cells = materialize(_matched(submissions, holdout).withColumns(terms))
+    weights = sparse_ridge(cells, PAIR, "team", penalty)
+
+    explained = weights.agg(F.zeroifnull(F.sum("explained"))).scalar()
+    blend_rmse = F.sqrt(F.abs(F.lit(variance) - F.try_divide(explained, F.lit(n))))
+    coverage = cells.groupBy("team").agg(F.sum("n_rows").alias("n_scored"))
+    teams = _for_every_team(submissions, coverage.join(weights, "team")).fillna(0, "weight")
+    return teams.select("team", "n_scored", "weight", blend_rmse.alias("blend_rmse"))
 
 
 def _matched(submissions: DataFrame, holdout: DataFrame) -> DataFrame:

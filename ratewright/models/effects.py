@@ -87,11 +87,18 @@ class EffectModel:
 
 
 def fit_effects(ratings: DataFrame, penalty: float = 0.0) -> EffectModel:
-    """Fit the model in two scans. Users also get ``raw_offset``, with movie effects left in."""
+    """Fit the model in two scans: one for ``mu`` and the movies, one for the users."""
     totals = materialize(rating_totals(ratings, "movie_id"))
     mu = overall_mean(totals).first().mu
+    b_i = shrunk_offset(F.lit(mu).cast("double"), penalty)
+    return fit_users(ratings, mu, totals.select("movie_id", "n", b_i.alias("b_i")), penalty)
+
+
+def fit_users(
+    ratings: DataFrame, mu: float | None, movies: DataFrame, penalty: float = 0.0
+) -> EffectModel:
+    """Complete a model from its movie effects. A user's ``raw_offset`` leaves those in."""
     mean = F.lit(mu).cast("double")
-    movies = totals.select("movie_id", "n", shrunk_offset(mean, penalty).alias("b_i"))
     users = (
         lookup(ratings, movies.drop("n"), "movie_id")
         .groupBy("user_id")

@@ -1,40 +1,29 @@
 """Movie and user effects fitted jointly, where the one-pass model only approximates the fit.
 
 Given the movie effects, each user's best effect has a closed form. Substituting it leaves one
-linear system in the movie effects, solved here by conjugate gradients with a diagonal
-preconditioner. Its vectors are columns of a table with a row per movie, so no coefficient vector
-is ever gathered, and an iteration is two lookups and two map-side sums over the rated pairs.
+linear system in the movie effects, with matrix ``D - transpose(W) W``. D holds each movie's
+support, its rows plus the penalty, and W each pair's rows over the root of its user's support.
+An iteration on that system is two lookups and two map-side sums over the rated pairs.
 """
 
-import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import squared
 from ratewright.functions.ratings import PAIR
-from ratewright.models.effects import EffectModel, fit_effects
+from ratewright.models.effects import EffectModel, fit_effects, fit_users
 from ratewright.operators.joins import lookup
-from ratewright.operators.sparse_matrix import normal_product
+from ratewright.operators.linear_systems import (
+    EXACT,
+    Convergence,
+    conjugate_gradients,
+    with_normal_product,
+)
 from ratewright.operators.totals import rating_moments
 from ratewright.sources.store import Version
-from ratewright.sources.workspace import Generations, materialize
-
-logger = logging.getLogger(__name__)
-
-# The fit has settled once an iteration removes less than this share of the remaining loss.
-_MIN_GAIN = 1e-6
-_NOISE = 1e-11
-
-
-@dataclass(frozen=True)
-class Convergence:
-    """How a fit ended. ``largest_gap`` is how far any one effect is from its best value."""
-
-    converged: bool
-    iterations: int
-    largest_gap: float
+from ratewright.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -60,24 +49,23 @@ def fit_jointly(
     """
     start = fit_effects(ratings, penalty).materialized()
     pairs = _weighted_pairs(ratings, start)
-    state, convergence = _conjugate_gradients(
-        pairs.select(*PAIR, "value"),
-        _first_state(pairs, start),
-        _loss(pairs, start),
-        tolerance,
-        max_iterations,
-    )
-    logger.log(logging.INFO if convergence.converged else logging.WARNING, "%s", convergence)
+    support = F.col("n") + penalty
+
+    def times_matrix(movies: DataFrame) -> DataFrame:
+        push = support * F.col("direction") - F.col("product")
+        multiplied = with_normal_product(movies, pairs, ["user_id"], "movie_id")
+        return multiplied.withColumn("push", push).drop("product")
 
-    movies = state.select("movie_id", "n", "b_i")
-    b_u = F.sum(F.col("rating") - start.mean - F.col("b_i")) / (F.count("*") + penalty)
-    users = lookup(ratings, movies.drop("n"), "movie_id").groupBy("user_id")
-    users = users.agg(F.count("*").alias("n"), b_u.alias("b_u"))
-    return JointFit(EffectModel(start.mu, movies, users, penalty), convergence)
+    gap, loss = F.abs("pull") / support, _loss(pairs, start)
+    solved, convergence = conjugate_gradients(
+        _unknowns(pairs, start), times_matrix, gap, loss, tolerance, max_iterations
+    )
+    movies = solved.select("movie_id", "n", F.col("x").alias("b_i"))
+    return JointFit(fit_users(ratings, start.mu, movies, penalty), convergence)
 
 
 def _weighted_pairs(ratings: DataFrame, start: EffectModel) -> DataFrame:
-    """Each pair's residual sums, and its ``value`` in W of the system ``D - transpose(W) W``."""
+    """Each pair's ``value`` in W, and the sums of its residuals and of their squares."""
     pairs = rating_moments(ratings, *PAIR).withColumnRenamed("n", "copies")
     pairs = lookup(pairs, start.movies.select("movie_id", "b_i"), "movie_id")
     pairs = lookup(pairs, start.users.select("user_id", "n", "b_u"), "user_id")
@@ -99,54 +87,15 @@ def _loss(pairs: DataFrame, start: EffectModel) -> float:
     return terms.agg(F.sum("squared_error")).first()[0] or 0.0
 
 
-def _first_state(pairs: DataFrame, start: EffectModel) -> DataFrame:
-    """Per movie: ``pull``, the residual of the system, and ``scale``, its inverse diagonal."""
+def _unknowns(pairs: DataFrame, start: EffectModel) -> DataFrame:
     sums = pairs.groupBy("movie_id").agg(
         F.sum("residual").alias("residual"), F.sum(squared(F.col("value"))).alias("absorbed")
     )
     support = F.col("n") + start.penalty
     diagonal = support - F.col("absorbed")
     # Without a penalty, a movie whose raters rated nothing else has no equation and stays put.
-    scale = F.when(diagonal > _NOISE * support, 1 / diagonal).otherwise(0.0)
+    scale = F.when(diagonal > EXACT * support, 1 / diagonal).otherwise(0.0)
+    pull = F.col("residual") - start.penalty * F.col("b_i")
     return start.movies.join(sums, "movie_id").select(
-        "movie_id",
-        "n",
-        "b_i",
-        support.alias("support"),
-        scale.alias("scale"),
-        (F.col("residual") - start.penalty * F.col("b_i")).alias("pull"),
-        F.lit(0.0).alias("direction"),
+        "movie_id", "n", F.col("b_i").alias("x"), pull.alias("pull"), scale.alias("scale")
     )
-
-
-def _conjugate_gradients(
-    cells: DataFrame, state: DataFrame, loss: float, tolerance: float, max_iterations: int
-) -> tuple[DataFrame, Convergence]:
-    pull, scale, direction, push = map(F.col, ("pull", "scale", "direction", "push"))
-
-    def measure(*aggregates: Column) -> list[float]:
-        return [value or 0.0 for value in state.agg(*aggregates).first()]
-
-    states = Generations(cells.sparkSession)
-    state = states.save(state)
-    iterations, previous_size, gain = 0, float("inf"), float("inf")
-    while True:
-        size, gap = measure(F.sum(pull * pull * scale), F.max(F.abs(pull) / F.col("support")))
-        converged = gap <= _NOISE or (gap <= tolerance and gain <= _MIN_GAIN * loss)
-        if converged or iterations == max_iterations:
-            return state, Convergence(converged, iterations, gap)
-
-        state = state.withColumn("direction", pull * scale + size / previous_size * direction)
-        vectors = state.select("movie_id", F.array(direction).alias("vector"))
-        pushed = state.join(normal_product(cells, vectors, 1), "movie_id")
-        pushed = pushed.withColumn("push", F.col("support") * direction - F.col("product")[0])
-        state = states.save(pushed.drop("product"))
-
-        (curvature,) = measure(F.sum(direction * push))
-        if curvature <= 0:
-            return state, Convergence(gap <= tolerance, iterations, gap)
-        step = size / curvature
-        b_i = F.col("b_i") + step * direction
-        state = state.withColumns({"b_i": b_i, "pull": pull - step * push})
-        gain = step * size
-        iterations, previous_size, loss = iterations + 1, size, loss - gain

@@ -30,8 +30,9 @@ def find_groups(model: HybridModel, n_groups: int = 8) -> DataFrame:
         points = members.where(F.col("side") == side)
         if points.isEmpty():
             return points.withColumn("prediction", F.lit(0))
-        means = KMeans(k=n_groups, weightCol="n", maxIter=10, seed=model.settings.seed)
-        return means.fit(points).transform(points)
+        # Only the row solver copes with fewer distinct vectors than groups.
+        means = KMeans(k=n_groups, weightCol="n", maxIter=10, solver="row")
+        return means.setSeed(model.settings.seed).fit(points).transform(points)
 
     grouped = union_all(concurrently(members.sparkSession, [partial(cluster, s) for s in SIDES]))
     return grouped.select("side", "id", "n", (F.col("prediction") + 1).alias("taste_group"))

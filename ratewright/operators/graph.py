@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import MEMBER, OTHER_SIDE, PAIR, SIDES, both_sides
 from ratewright.operators.joins import lookup, one_side, stack_sides
+from ratewright.sources.hot_keys import mark_hot_keys
 from ratewright.sources.workspace import Generations, materialize
 
+_ENDS = ("node", "parent")
 _PASSES_BEFORE_SHORTCUT = 3
 _LINKS_PER_PIECE = 1_000_000
 
@@ -27,13 +29,15 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     smaller graph of movies.
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("node")))
+    anchors = mark_hot_keys(anchors, ["node"])
     ties = lookup(ratings, anchors, "user_id").selectExpr("movie_id AS node", "node AS parent")
-    ties = materialize(ties.distinct())
+    ties = mark_hot_keys(materialize(ties.distinct()), _ENDS)
     roots = _contract_to_stars(ties.where("node != parent"))
 
     movies = ties.select("node").distinct().withColumn("movie_id", F.col("node"))
     members = lookup(stack_sides(anchors, movies), roots, "node")
     members = members.select("side", "id", F.coalesce("parent", "node").alias("component"))
+    members = mark_hot_keys(materialize(members), ["component"])
     sizes = [F.count_if(F.col("side") == side).alias(f"n_{side}s") for side in SIDES]
     return lookup(members, members.groupBy("component").agg(*sizes), "component")
 
@@ -50,13 +54,13 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
         upward = _smallest_parents(edges).withColumnRenamed("node", "parent")
         lifted = lookup(edges, upward, "parent")
         lifted = lifted.select("node", F.coalesce("smallest", "parent").alias("parent"))
-        edges = states.save(lifted.distinct())
+        edges = mark_hot_keys(states.save(lifted.distinct()), _ENDS)
 
         # Small star: a node's other parents move under its smallest parent too.
         linked = lookup(edges, _smallest_parents(edges), "node")
         moved = F.expr("if(parent = smallest, node, parent)")
         linked = linked.select(moved.alias("node"), F.col("smallest").alias("parent"))
-        edges = states.save(linked.distinct())
+        edges = mark_hot_keys(states.save(linked.distinct()), _ENDS)
     return edges
 
 
@@ -66,7 +70,7 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a parent is on that one edge only."""
-    ends = edges.unpivot([], ["node", "parent"], "role", "id").groupBy("id")
+    ends = edges.unpivot([], list(_ENDS), "role", "id").groupBy("id")
     roles = ends.agg(F.max(F.col("role") == "node").alias("is_child"), F.count("*").alias("degree"))
     return roles.where("is_child AND degree > 1").isEmpty()
 

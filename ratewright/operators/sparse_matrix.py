@@ -1,5 +1,6 @@
 """A user-by-movie matrix held as ``cells``: ``(user_id, movie_id, value)``, zero elsewhere."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,17 +31,23 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
     return number_rows(rows.select(key).distinct(), [key], name)
 
 
-def normal_product(cells: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """``transpose(R) R V`` for ``vectors`` V given as ``(movie_id, vector)``; named ``product``.
+def normal_product(
+    cells: DataFrame,
+    vectors: DataFrame,
+    width: int,
+    row_keys: Sequence[str] = ("user_id",),
+    column_key: str = "movie_id",
+) -> DataFrame:
+    """``transpose(R) R V`` as ``product``, for V given as a ``vector`` per column of R.
 
-    Each half is a lookup and a map-side sum, so the movie-by-movie matrix is never formed.
+    Each half is a lookup and a map-side sum, so the square matrix is never formed.
     """
     names = [f"v{i}" for i in range(width)]
     sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
-    by_movie = vectors.selectExpr("movie_id", *(f"vector[{i}] AS v{i}" for i in range(width)))
-    by_user = lookup(cells, by_movie, "movie_id").groupBy("user_id").agg(*sums)
-    back = lookup(cells, by_user, "user_id").groupBy("movie_id").agg(*sums)
-    return back.select("movie_id", F.array(*names).alias("product"))
+    by_column = vectors.selectExpr(column_key, *(f"vector[{i}] AS v{i}" for i in range(width)))
+    by_row = lookup(cells, by_column, column_key).groupBy(*row_keys).agg(*sums)
+    back = lookup(cells, by_row, *row_keys).groupBy(column_key).agg(*sums)
+    return back.select(column_key, F.array(*names).alias("product"))
 
 
 @dataclass(frozen=True)

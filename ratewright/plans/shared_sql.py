@@ -1,6 +1,9 @@
 """Common table expressions that the DuckDB statements of several jobs start from."""
 
-VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5"
+# Parquet statistics leave out NaN, so DuckDB may skip a range test that NaN would fail.
+_ON_SCALE = "rating BETWEEN 0.5 AND 5 AND NOT isnan(rating)"
+
+VALID = f"user_id IS NOT NULL AND movie_id IS NOT NULL AND {_ON_SCALE}"
 
 HISTORY = f"history AS (SELECT * FROM ratings WHERE {VALID})"
 
@@ -44,11 +47,11 @@ movie_genres AS (
   FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS label FROM movies)
   WHERE trim(label, ' ') <> '')"""
 
-DECIDING_EVENTS = """
+DECIDING_EVENTS = f"""
 deciding AS (
   SELECT * FROM rating_events
   WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND event_time IS NOT NULL
-    AND (kind = 'delete' OR (kind = 'rate' AND rating BETWEEN 0.5 AND 5))
+    AND (kind = 'delete' OR (kind = 'rate' AND {_ON_SCALE}))
   QUALIFY row_number() OVER (
     PARTITION BY user_id, movie_id ORDER BY event_time DESC, event_id DESC) = 1)"""
 

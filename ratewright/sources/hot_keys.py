@@ -7,6 +7,7 @@ id columns, which Spark carries through filters, joins, renames and stored copie
 
 import math
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ _MIN_SIGHTINGS = 20
 _PIECE_SIZE = 0.25
 
 
-def mark_hot_keys(scan: DataFrame) -> DataFrame:
-    """The same scan of Parquet files, with its hot users and movies noted on their columns.
+def mark_hot_keys(scan: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """The same scan of Parquet files, with the hot values of its integer ``keys`` noted.
 
     The sample only decides how joins are spread over tasks. It has no effect on any result.
     """
@@ -37,14 +38,14 @@ def mark_hot_keys(scan: DataFrame) -> DataFrame:
     if len(sampled) < _SAMPLED_FILES and n_bytes < MIN_BYTES:
         return scan
 
-    ids = spark.read.schema(scan.select(*PAIR).schema).parquet(*sampled)
+    ids = spark.read.schema(scan.select(*keys).schema).parquet(*sampled)
     n_rows = max(ids.count(), 1)
     n_sampled = min(n_rows, _SAMPLED_ROWS)
     piece = _PIECE_SIZE * n_sampled / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sightings = ids.sample(n_sampled / n_rows, seed=0).unpivot([], list(PAIR), "key", "id")
+    sightings = ids.sample(n_sampled / n_rows, seed=0).unpivot([], list(keys), "key", "id")
     counts = sightings.groupBy("key", "id").count()
 
-    marks = {key: defaultdict(list) for key in PAIR}
+    marks = {key: defaultdict(list) for key in keys}
     for key, value, count in counts.where(F.col("count") > max(piece, _MIN_SIGHTINGS)).collect():
         n_pieces = 2 ** math.ceil(math.log2(count / piece))
         marks[key][str(n_pieces)].append(value)

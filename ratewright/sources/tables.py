@@ -40,8 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every row of a table, as stored. A table of pairs has its hot users and movies marked."""
-    scan = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return mark_hot_keys(scan) if set(PAIR) <= set(scan.columns) else scan
+    return _scan(spark, table_path(data_dir, name), name)
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +54,12 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that arrive under ``path``, with the named table's columns."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The rows of the Parquet files that arrive under ``path``, with the named table's columns.
+
+    Hot users and movies are marked from the files that are already there.
+    """
+    reader = spark.readStream.schema(_scan(spark, path, name).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -65,3 +67,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return mark_hot_keys(scan) if set(PAIR) <= set(scan.columns) else scan

@@ -52,6 +52,15 @@ def with_baseline(train, rows):
     return rows.dropna(subset="baseline")
 
 
+def vectors_by_id(table):
+    """The usable vectors of a two-column table of ids and factors."""
+    return {
+        key: vector
+        for key, vector in table.itertuples(index=False)
+        if vector is not None and len(vector) == 30 and np.isfinite(vector).all()
+    }
+
+
 def root_mean_square(errors):
     return float(np.sqrt(np.mean(np.square(errors))))
 
