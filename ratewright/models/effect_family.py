@@ -146,9 +146,9 @@ def fit_scenarios(
     # A rating meets all its movie's scenarios in one row, and fans out only after the join.
     fits = F.collect_list(F.struct("scenario", "movie_n", "movie_sum")).alias("fits")
     joined = lookup(ratings, movies.groupBy("movie_id").agg(fits), "movie_id")
-    training_rows = joined.select("user_id", "rating", "part", F.inline("fits")).where(learns)
+    rows = joined.select("user_id", "rating", "part", F.inline_outer("fits")).where(learns)
     penalties = tuple(dict.fromkeys(movie_penalties))
-    users = _user_sums(training_rows, ["user_id", "scenario"], mu, penalties)
+    users = _user_sums(rows, ["user_id", "scenario"], mu, penalties)
     return EffectFamily(mu, movies, users, penalties)
 
 

@@ -28,11 +28,14 @@ def preview(ratings: DataFrame, movies: DataFrame, n_rows: int = 10) -> DataFram
 
 def profile(ratings: DataFrame) -> DataFrame:
     """One row of exact counts, the range and spread of the ratings, and the matrix's density."""
+    # Several distinct counts in one aggregation would multiply every row before the shuffle.
+    counts = F.struct(F.count_distinct("user_id").alias("users"), F.count("*").alias("pairs"))
+    distinct = ratings.select(*PAIR).distinct().agg(counts).scalar()
     summary = ratings.agg(
         F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
+        distinct["users"].alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
-        F.count_distinct(*PAIR).alias("n_pairs"),
+        distinct["pairs"].alias("n_pairs"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
         F.avg("rating").alias("mean_rating"),

@@ -1,7 +1,6 @@
 """Small file operations on whichever file system a path names (HDFS, object store, local)."""
 
 import json
-import random
 import uuid
 from typing import Any
 from urllib.parse import unquote
@@ -23,22 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = resolve(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def count_input_files(scan: DataFrame) -> int:
-    """How many files a scan reads."""
+    """How many files a scan reads. Unlike ``inputFiles``, this fetches none of their names."""
     return len(scan._jdf.inputFiles())
 
 
-def sample_input_files(scan: DataFrame, limit: int) -> list[str]:
-    """Up to ``limit`` of a scan's files. Unlike ``inputFiles``, this fetches no other names."""
-    uris = scan._jdf.inputFiles()
-    chosen = random.Random(0).sample(range(len(uris)), min(len(uris), limit))
-    return [unquote(uris[index]) for index in chosen]
+def input_bytes(scan: DataFrame) -> int:
+    """The total length of the files of a scan that has only a few."""
+    places = (resolve(scan.sparkSession, unquote(uri)) for uri in scan.inputFiles())
+    return sum(system.getFileStatus(location).getLen() for system, location in places)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -18,9 +18,10 @@ from ratewright.sources import files
 # One task gets through a smaller table in moments, however its keys are spread.
 MIN_BYTES = 8 * 2**20
 
+SAMPLED_FILES = 200
+SAMPLED_ROWS = 200_000
+
 _MARK = "hot_keys"
-_SAMPLED_FILES = 200
-_SAMPLED_ROWS = 200_000
 _MIN_SIGHTINGS = 20
 
 # A hot key is cut until each piece is at most this share of an average shuffle partition.
@@ -28,19 +29,20 @@ _PIECE_SIZE = 0.25
 
 
 def mark_hot_keys(scan: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """The same scan of Parquet files, with the hot values of its integer ``keys`` noted.
+    """The same file scan, with the hot values of its integer ``keys`` noted on those columns.
 
     The sample only decides how joins are spread over tasks. It has no effect on any result.
     """
     spark = scan.sparkSession
-    sampled = files.sample_input_files(scan, _SAMPLED_FILES)
-    n_bytes = sum(files.size(spark, path) for path in sampled)
-    if len(sampled) < _SAMPLED_FILES and n_bytes < MIN_BYTES:
+    n_files = files.count_input_files(scan)
+    if n_files < SAMPLED_FILES and files.input_bytes(scan) <= MIN_BYTES:
         return scan
 
-    ids = spark.read.schema(scan.select(*keys).schema).parquet(*sampled)
+    # A filter on the file's path keeps the other files from being opened at all.
+    file_lot = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(n_files))
+    ids = scan.where(file_lot < SAMPLED_FILES).select(*keys)
     n_rows = max(ids.count(), 1)
-    n_sampled = min(n_rows, _SAMPLED_ROWS)
+    n_sampled = min(n_rows, SAMPLED_ROWS)
     piece = _PIECE_SIZE * n_sampled / int(spark.conf.get("spark.sql.shuffle.partitions"))
     sightings = ids.sample(n_sampled / n_rows, seed=0).unpivot([], list(keys), "key", "id")
     counts = sightings.groupBy("key", "id").count()

@@ -51,7 +51,7 @@ def marked_ratings(spark, tmp_path, monkeypatch):
     rows = spark.range(0, 24_000, 1, 12).select(user.alias("user_id"), movie.alias("movie_id"))
     folder = tmp_path / "100% odd name"
     rows.write.parquet(table_path(folder, "ratings"))
-    monkeypatch.setattr(hot_keys, "MIN_BYTES", 1000)
+    monkeypatch.setattr(hot_keys, "SAMPLED_FILES", 9)
     without_help = AS_IF_HUGE | {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": "20",
