@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     with start_session(arguments.master) as spark:
         try:
             execute(spark, arguments).show(truncate=60)

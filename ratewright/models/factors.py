@@ -45,7 +45,7 @@ class Limits:
     """How much MLlib's ALS is given: rows per slot and per block, and slots and blocks in all."""
 
     rows_per_slot: int = 100_000
-    rows_per_block: int = 4_000_000
+    rows_per_block: int = 2_000_000
     slots: int = 2**31 - 1
     blocks: int = 4096
 

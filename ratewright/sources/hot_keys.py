@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from ratewright.functions.ratings import PAIR
 from ratewright.sources import files
 
-# One task gets through a smaller table in moments, however its keys are spread.
-MIN_BYTES = 8 * 2**20
-
 SAMPLED_FILES = 200
 SAMPLED_ROWS = 200_000
 
@@ -31,11 +28,13 @@ _PIECE_SIZE = 0.25
 def mark_hot_keys(scan: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The same file scan, with the hot values of its integer ``keys`` noted on those columns.
 
-    The sample only decides how joins are spread over tasks. It has no effect on any result.
+    The sample only decides how joins are spread over tasks. It has no effect on any result. A
+    table small enough to broadcast is not sampled, since no share of it can burden a task.
     """
     spark = scan.sparkSession
     n_files = files.count_input_files(scan)
-    if n_files < SAMPLED_FILES and files.input_bytes(scan) <= MIN_BYTES:
+    broadcast_bytes = max(spark._jconf.autoBroadcastJoinThreshold(), 0)
+    if n_files < SAMPLED_FILES and files.input_bytes(scan) <= broadcast_bytes:
         return scan
 
     # A filter on the file's path keeps the other files from being opened at all.

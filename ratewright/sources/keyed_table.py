@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.sources.store import MAIN_TABLE, Store
+from ratewright.sources.store import MAIN_TABLE, Store, Version
 from ratewright.sources.tables import small_table
 
 _WRITTEN_IN = "_written_in"
@@ -66,9 +66,9 @@ class KeyedTable:
         return rows.select(*self._empty.columns)
 
     def _layers(self) -> DataFrame:
-        folders = [self._store.version_path(self.name, number) for number in self.notes["layers"]]
+        layers = [Version(self._store, self.name, number) for number in self.notes["layers"]]
         reader = self._store.spark.read.schema(self._version.schema())
-        return reader.parquet(*(f"{folder}/{MAIN_TABLE}" for folder in folders))
+        return reader.parquet(*(layer.table_path() for layer in layers))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]

@@ -7,6 +7,7 @@ One job writes to a result at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from ratewright.session import concurrently
 from ratewright.sources import files
 from ratewright.sources.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 MAIN_TABLE = "rows"
 
 _MANIFEST = "_manifest.json"
@@ -31,12 +34,27 @@ _VERSION_NAME = re.compile(r"v(\d+)")
 class Version:
     """The tables of one version, and ``notes`` for the scalars and settings that go with them."""
 
-    spark: SparkSession
-    path: str
+    store: "Store"
+    name: str
     number: int
     notes: dict[str, Any] = field(default_factory=dict)
     layouts: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    @property
+    def id(self) -> str:
+        """What identifies the version within its store, however the folder is spelled."""
+        return f"{self.name}/v{self.number:06d}"
+
+    @property
+    def path(self) -> str:
+        """The version's folder."""
+        return f"{self.store.folder}/{self.id}"
+
+    @property
+    def spark(self) -> SparkSession:
+        """The store's session."""
+        return self.store.spark
+
     def table_path(self, table: str = MAIN_TABLE) -> str:
         """The folder of a table's files."""
         return f"{self.path}/{table}"
@@ -78,17 +96,13 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
         self._last_drafted: dict[str, int] = {}
 
-    def version_path(self, name: str, number: int) -> str:
-        """The folder of one version of a result."""
-        return f"{self.folder}/{name}/v{number:06d}"
-
     def latest(self, name: str) -> Version | None:
         """The newest complete version of a result, if there is one."""
         for number in self._numbers_newest_first(name):
-            path = self.version_path(name, number)
-            if files.exists(self.spark, f"{path}/{_MANIFEST}"):
-                manifest = files.read_json(self.spark, f"{path}/{_MANIFEST}")
-                return Version(self.spark, path, number, manifest["notes"], manifest["tables"])
+            path = f"{Version(self, name, number).path}/{_MANIFEST}"
+            if files.exists(self.spark, path):
+                manifest = files.read_json(self.spark, path)
+                return Version(self, name, number, manifest["notes"], manifest["tables"])
         return None
 
     def current(self, name: str) -> Version:
@@ -105,11 +119,11 @@ class Store:
     @contextmanager
     def draft(self, name: str) -> Iterator[Version]:
         """Open the next version. It becomes visible only if the block ends without an error."""
-        number = self._next_number(name)
-        version = Version(self.spark, self.version_path(name, number), number)
+        version = Version(self, name, self._next_number(name))
         yield version
         manifest = {"notes": version.notes, "tables": version.layouts}
         files.write_json(self.spark, f"{version.path}/{_MANIFEST}", manifest)
+        logger.info("published %s", version.path)
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store one table as the next version of a result, and return a scan of it."""
@@ -127,18 +141,19 @@ class Store:
 
         ``inputs`` is any JSON value that identifies what the stage depends on.
         """
-        version = self.finished(name, inputs)
-        if version is None:
-            with self.draft(name) as version:
-                version.notes["inputs"] = inputs
-                build(version)
+        if version := self.finished(name, inputs):
+            logger.info("kept %s", version.path)
+            return version
+        with self.draft(name) as version:
+            version.notes["inputs"] = inputs
+            build(version)
         return version
 
     def _next_number(self, name: str) -> int:
         """The first unused version number. A long-running stream lists its versions only once."""
         last = self._last_drafted.get(name) or max(self._numbers_newest_first(name), default=0)
         number = last + 1
-        while files.exists(self.spark, self.version_path(name, number)):
+        while files.exists(self.spark, Version(self, name, number).path):
             number += 1
         self._last_drafted[name] = number
         return number

@@ -7,11 +7,11 @@ from ratewright.functions.ratings import PAIR
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import top_k_per_group
 from ratewright.operators.totals import rating_totals
-from ratewright.plans import exploration
+from ratewright.plans import exploration, factors, factors_sql, ingestion, ingestion_sql
 from ratewright.sources import hot_keys
 from ratewright.sources.tables import read_table, table_path
 from ratewright.sources.workspace import materialize
-from tests.support import rows_of, session_settings
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -78,6 +78,19 @@ def test_salting_changes_no_result(spark, marked_ratings, how):
     assert rows_of(found.select(*expected.columns)) == rows_of(expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (ingestion.enrich_ratings, ingestion_sql.ENRICHED_RATINGS),
+        (factors.residual_triplets, factors_sql.INDEXED_RESIDUALS),
+    ],
+    ids=["enrich", "triplets"],
+)
+def test_jobs_give_the_same_rows_when_every_join_is_salted(spark, odd_dir, job, statement):
+    with session_settings(spark, AS_IF_HUGE):
+        assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, statement))
+
+
 def test_a_hot_group_is_cut_to_its_best_rows_before_the_shuffle(hot_movie_ratings, capsys):
     best = top_k_per_group(hot_movie_ratings, ["movie_id"], ["rating"], 2)
     assert "row_number(), 2, Partial" in final_plan(best, capsys)

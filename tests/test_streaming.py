@@ -1,5 +1,6 @@
 """Streams fed in a shuffled order, with repeats, and stopped at the worst moment."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from ratewright.plans import streams_sql
 from ratewright.sources.archive import replay
 from ratewright.sources.delimited import stream_lines
 from ratewright.sources.keyed_table import KeyedTable
-from ratewright.sources.tables import SCHEMAS, read_ratings, small_table
+from ratewright.sources.tables import SCHEMAS, read_ratings, small_table, stream_table
 from ratewright.streaming import feeds, learning, monitoring, serving
 from tests.odd_rows import ASKED
 from tests.support import (
@@ -103,6 +104,20 @@ def test_feedback_is_matched_across_restarts_whichever_side_comes_first(
     assert_same_rows(matches, run_sql(odd_dir, streams_sql.REQUESTS_WITH_FEEDBACK))
 
 
+def test_a_watermark_on_arrival_still_counts_late_events_once(spark, store, tmp_path):
+    def event(event_id, days_later):
+        return (event_id, 1, 7, "rate", 3.0, ASKED, ASKED + timedelta(days=days_later))
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    events = stream_table(spark, str(inbox), "rating_events", files_per_batch=1)
+    for number, rows in enumerate([[event(1, 0), event(2, 90)], [event(1, 0), event(3, 91)]]):
+        pq.write_table(arrow_table(rows, SCHEMAS["rating_events"]), inbox / f"{number}.parquet")
+        effects = learning.keep_movie_effects(store, feeds.forget_after(events, "1 day"))
+
+    assert rows_of(effects) == [(7, 3, 3.0, 0.0)]
+
+
 def test_each_arriving_file_is_appended_once(spark, store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
