@@ -20,6 +20,9 @@ N_FACTORS = 30
 # A smaller block costs more to schedule than to solve.
 _MIN_ROWS_PER_BLOCK = 25_000
 
+# A checkpoint limits what a lost executor costs, and frees the earlier iterations' shuffle files.
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -165,6 +168,7 @@ class Factorizer:
             ratingCol="residual",
             numUserBlocks=self._n_blocks,
             numItemBlocks=self._n_blocks,
+            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
         ).fit(rows)
 
     def _by_key(self, side: str, by_slot: DataFrame, stretch: float) -> DataFrame:
