@@ -32,7 +32,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     anchors = mark_hot_keys(anchors, ["node"])
     ties = lookup(ratings, anchors, "user_id").selectExpr("movie_id AS node", "node AS parent")
     ties = mark_hot_keys(materialize(ties.distinct()), _ENDS)
-    roots = _contract_to_stars(ties.where("node != parent"))
+    roots = contract_to_stars(ties.where("node != parent"))
 
     movies = ties.select("node").distinct().withColumn("movie_id", F.col("node"))
     members = lookup(stack_sides(anchors, movies), roots, "node")
@@ -42,7 +42,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, members.groupBy("component").agg(*sizes), "component")
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire ``node > parent`` edges until every node's only parent is its component's minimum.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), so a chain
