@@ -1,28 +1,20 @@
 """Latent factors: a vector per user and per movie whose dot products fit the residuals."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED
 from ratewright.functions.ratings import OTHER_SIDE, PAIR, SIDES
-from ratewright.functions.vectors import dot, is_usable, random_vector, scaled
-from ratewright.operators.joins import lookup, one_side, stack_sides
-from ratewright.operators.ranking import number_rows
+from ratewright.functions.vectors import dot, is_usable
+from ratewright.models.effects import EffectModel
+from ratewright.operators.alternating import BlockedMatrix, Limits
+from ratewright.operators.joins import lookup, stack_sides
 from ratewright.operators.ridge import solve_per_key
-from ratewright.sources.workspace import Generations, materialize
 
 N_FACTORS = 30
 
-# A smaller block costs more to schedule than to solve.
-_MIN_ROWS_PER_BLOCK = 25_000
-
-# A checkpoint limits what a lost executor costs, and frees the earlier iterations' shuffle files.
-_ITERATIONS_PER_CHECKPOINT = 5
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -43,16 +35,6 @@ class FactorSettings:
         return self.user_penalty if side == "user" else self.movie_penalty
 
 
-@dataclass(frozen=True)
-class Limits:
-    """How much MLlib's ALS is given: rows per slot and per block, and slots and blocks in all."""
-
-    rows_per_slot: int = 100_000
-    rows_per_block: int = 2_000_000
-    slots: int = 2**31 - 1
-    blocks: int = 4096
-
-
 @dataclass(frozen=True)
 class Factors:
     """``users`` as ``(user_id, factors)`` and ``movies`` as ``(movie_id, factors)``."""
@@ -83,11 +65,7 @@ class Factors:
 
 
 def fit_vectors(
-    residuals: DataFrame,
-    side: str,
-    others: DataFrame,
-    settings: FactorSettings = FactorSettings(),
-    scratch: Generations | None = None,
+    residuals: DataFrame, side: str, others: DataFrame, settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
     """The best vectors for one side while the other side's vectors, ``others``, stay fixed.
 
@@ -98,104 +76,27 @@ def fit_vectors(
     targets = residuals.select(*PAIR, F.col("residual").alias("target"))
     rows = lookup(targets, features, other_key, how="inner")
     penalty = settings.penalty(side) * F.col("n")
-    solved = solve_per_key(rows, [key], settings.n_factors, penalty, scratch=scratch)
+    solved = solve_per_key(rows, [key], settings.n_factors, penalty)
     fit_rmse = F.sqrt(F.col("squared_error") / F.col("n"))
     return solved.select(key, "n", F.col("solution").alias("factors"), fit_rmse.alias("fit_rmse"))
 
 
-class Factorizer:
-    """Residuals prepared for alternating least squares, to be fitted once or many times.
-
-    MLlib's ALS wants 32-bit ids and keeps all ratings of an id in one task. So users and movies
-    are mapped to dense *slots*, and one with very many rows is dealt over several slots. After the
-    fit, such a key's one vector is solved exactly from all its rows. Beyond what MLlib can hold at
-    all, the same alternation runs as DataFrame joins: slower, but without any limit on size.
-    """
-
-    def __init__(self, residuals: DataFrame, counts: DataFrame, limits: Limits = Limits()):
-        """``residuals`` has both ids and ``residual``; ``counts`` is its ``(side, id, n)``."""
-        keys = counts.withColumn("n_slots", F.ceil(F.col("n") / limits.rows_per_slot))
-        census = keys.agg(F.count("*"), F.sum("n_slots"), F.sum("n") / 2).first()
-        n_keys, n_slots, n_rows = (value or 0 for value in census)
-
-        cores = residuals.sparkSession.sparkContext.defaultParallelism
-        needed_blocks = math.ceil(n_rows / limits.rows_per_block)
-        useful_blocks = min(cores, limits.blocks, int(n_rows // _MIN_ROWS_PER_BLOCK))
-        self._n_blocks = max(needed_blocks, useful_blocks)
-        self._fits_mllib = n_slots <= limits.slots and needed_blocks <= limits.blocks
-        self._split_keys = keys.where("n_slots > 1") if n_slots > n_keys else None
-
-        if self._fits_mllib:
-            pieces = keys.withColumn("piece", F.explode(F.sequence(F.lit(1), "n_slots")))
-            slots = number_rows(pieces, ["side", "id", "piece"], "slot")
-            self._first_slots = slots.where("piece = 1").select("side", "id", "n_slots", "slot")
-            for number, (side, key) in enumerate(SIDES.items()):
-                slot = F.col("slot") + F.floor(F.rand(seed=number) * F.col("n_slots"))
-                residuals = lookup(residuals, one_side(self._first_slots, side), key)
-                residuals = residuals.withColumn(f"{side}_slot", slot).drop("slot", "n_slots")
-        self.rows = materialize(residuals)
-
-    def fit(self, settings: FactorSettings, rows: DataFrame | None = None) -> Factors:
-        """Learn a vector for every user and movie of ``self.rows``, or of a subset of them."""
-        rows = self.rows if rows is None else rows
-        if rows.isEmpty():
-            nothing = F.lit(None).cast("array<double>").alias("factors")
-            return Factors(*(rows.select(key, nothing) for key in PAIR), settings.n_factors)
-        if not self._fits_mllib:
-            return _alternate_with_joins(rows, settings)
-
-        model = self._fit_slots(rows, settings)
-        # Stretching user vectors by c and movie vectors by 1/c keeps every dot product, and
-        # turns MLlib's single penalty, the geometric mean, into the two that were asked for.
-        stretch = (settings.movie_penalty / settings.user_penalty) ** 0.25
-        vectors = {
-            "user": self._by_key("user", model.userFactors, stretch),
-            "movie": self._by_key("movie", model.itemFactors, 1 / stretch),
-        }
-        if self._split_keys is not None:
-            for side in ("movie", "user"):
-                vectors[side] = self._rejoin(rows, side, vectors, settings)
-        return Factors(vectors["user"], vectors["movie"], settings.n_factors)
-
-    def _fit_slots(self, rows: DataFrame, settings: FactorSettings) -> ALSModel:
-        return ALS(
-            rank=settings.n_factors,
-            regParam=math.sqrt(settings.user_penalty * settings.movie_penalty),
-            maxIter=settings.iterations,
-            seed=settings.seed,
-            userCol="user_slot",
-            itemCol="movie_slot",
-            ratingCol="residual",
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
-            checkpointInterval=_ITERATIONS_PER_CHECKPOINT,
-        ).fit(rows)
-
-    def _by_key(self, side: str, by_slot: DataFrame, stretch: float) -> DataFrame:
-        factors = scaled(F.col("features").cast("array<double>"), stretch).alias("factors")
-        vectors = by_slot.select(F.col("id").cast("long").alias("slot"), factors)
-        owners = one_side(self._first_slots, side)
-        return vectors.join(owners, "slot").select(SIDES[side], "factors")
-
-    def _rejoin(
-        self, rows: DataFrame, side: str, vectors: dict[str, DataFrame], settings: FactorSettings
-    ) -> DataFrame:
-        key = SIDES[side]
-        split = one_side(self._split_keys, side).select(key)
-        if split.isEmpty():
-            return vectors[side]
-        theirs = lookup(rows, split, key, how="left_semi")
-        solved = fit_vectors(theirs, side, vectors[OTHER_SIDE[side]], settings)
-        whole = vectors[side].join(split, key, "left_anti")
-        return whole.unionByName(materialize(solved.select(key, "factors")))
-
-
-def _alternate_with_joins(rows: DataFrame, settings: FactorSettings) -> Factors:
-    states, scratch = Generations(rows.sparkSession, keep=2), Generations(rows.sparkSession)
-    start = random_vector(settings.seed, "user_id", settings.n_factors)
-    users = rows.select("user_id").distinct().withColumn("factors", start)
-    for _ in range(settings.iterations):
-        movies = states.save(fit_vectors(rows, "movie", users, settings, scratch))
-        users = states.save(fit_vectors(rows, "user", movies, settings, scratch))
-    users, movies = users.select("user_id", "factors"), movies.select("movie_id", "factors")
+def blocked_residuals(
+    ratings: DataFrame, effects: EffectModel, fold: Column | int = 0, limits: Limits = Limits()
+) -> BlockedMatrix:
+    """The residuals of the ratings that ``effects`` was fitted to, laid out for ``fit_factors``."""
+    target, fold = F.col("residual").alias("target"), F.lit(fold).alias("fold")
+    rows = effects.residuals(ratings).select(*PAIR, target, fold)
+    return BlockedMatrix(rows, effects.by_side(), limits)
+
+
+def fit_factors(
+    residuals: BlockedMatrix, settings: FactorSettings, without_fold: int | None = None
+) -> Factors:
+    """Learn a vector for every user and movie, from all rows or from those outside one fold."""
+    penalties = {side: settings.penalty(side) for side in SIDES}
+    vectors = residuals.alternate(
+        settings.n_factors, penalties, settings.iterations, settings.seed, without_fold
+    )
+    users, movies = (vectors[side].toDF(key, "factors") for side, key in SIDES.items())
     return Factors(users, movies, settings.n_factors)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ratewright.functions.metrics import rmse
 from ratewright.functions.ratings import MEMBER, PAIR, clamp
 from ratewright.models.effects import EffectModel, fit_effects
-from ratewright.models.factors import Factorizer, Factors, FactorSettings, Limits
+from ratewright.models.factors import Factors, FactorSettings, blocked_residuals, fit_factors
+from ratewright.operators.alternating import Limits
+from ratewright.operators.joins import one_side
 from ratewright.sources.store import Version
 
 
@@ -23,16 +25,19 @@ class HybridModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the effects' ``baseline`` and the full, clamped ``prediction`` to each row.
 
-        Both are null for an unseen user or movie. Each side's effect and vector are joined
-        first, so the pairs are looked up twice rather than four times.
+        Both are null for an unseen user or movie.
         """
-        movies = self.effects.movies.join(self.factors.movies, "movie_id")
-        users = self.effects.users.join(self.factors.users, "user_id")
-        rows = replace(self.factors, users=users, movies=movies).attach(pairs)
-        rows = rows.withColumn("baseline", self.effects.baseline)
+        rows = self._attach(pairs).withColumn("baseline", self.effects.baseline)
         prediction = clamp(F.col("baseline") + F.col("interaction"))
         return rows.select(*pairs.columns, "baseline", prediction.alias("prediction"))
 
+    def predict_with_fallback(self, pairs: DataFrame) -> DataFrame:
+        """Like ``predict``, but an unseen user or movie counts as zeros and makes its row ``cold``."""
+        rows = self._attach(pairs).withColumn("baseline", self.effects.fallback_baseline)
+        prediction = clamp(F.col("baseline") + F.zeroifnull("interaction")).alias("prediction")
+        cold = F.isnull("interaction").alias("cold")
+        return rows.select(*pairs.columns, "baseline", prediction, cold)
+
     def by_side(self) -> DataFrame:
         """The whole model but ``mu``, as ``(side, id, n, effect, factors)``."""
         return self.effects.by_side().join(self.factors.by_side(), list(MEMBER))
@@ -52,15 +57,31 @@ class HybridModel:
         users, movies = version.read("user_factors"), version.read("movie_factors")
         return cls(EffectModel.load(version), Factors(users, movies, settings.n_factors), settings)
 
+    def with_values(self, values: DataFrame) -> "HybridModel":
+        """The model with the same ``mu`` and settings whose ``by_side`` table is ``values``."""
+        users, movies = one_side(values, "user"), one_side(values, "movie")
+        effects = replace(
+            self.effects,
+            users=users.selectExpr("user_id", "n", "effect AS b_u"),
+            movies=movies.selectExpr("movie_id", "n", "effect AS b_i"),
+        )
+        vectors = users.select("user_id", "factors"), movies.select("movie_id", "factors")
+        return HybridModel(effects, Factors(*vectors, self.settings.n_factors), self.settings)
+
+    def _attach(self, pairs: DataFrame) -> DataFrame:
+        """Each side's effect and vector are joined first, so the pairs are looked up only twice."""
+        movies = self.effects.movies.join(self.factors.movies, "movie_id")
+        users = self.effects.users.join(self.factors.users, "user_id")
+        return replace(self.factors, users=users, movies=movies).attach(pairs)
+
 
 def fit_hybrid(
     ratings: DataFrame, settings: FactorSettings = FactorSettings(), limits: Limits = Limits()
 ) -> HybridModel:
     """Fit the effects, then factorize their residuals."""
     effects = fit_effects(ratings).materialized()
-    residuals = effects.residuals(ratings).select(*PAIR, "residual")
-    factors = Factorizer(residuals, effects.by_side(), limits).fit(settings)
-    return HybridModel(effects, factors, settings)
+    with blocked_residuals(ratings, effects, limits=limits) as residuals:
+        return HybridModel(effects, fit_factors(residuals, settings), settings)
 
 
 def accuracy(predicted: DataFrame) -> DataFrame:

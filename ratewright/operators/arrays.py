@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long vectors as a matrix with one row per vector."""
@@ -33,6 +37,27 @@ def positions_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal values begins."""
+    begins = np.ones(len(values), dtype=bool)
+    begins[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(begins)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers in which every bit depends on all the others."""
+    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
+    values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
+    return values ^ (values >> np.uint64(31))
+
+
+def ridge_inverse(products: np.ndarray, penalty: float) -> np.ndarray:
+    """The inverse of a matrix of inner products with ``penalty`` added to its diagonal."""
+    # Not by LU: in some OpenBLAS builds its threads hang in a process that has started a JVM.
+    values, axes = np.linalg.eigh(products)
+    return axes / (values + penalty) @ axes.T
+
+
 def gram(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
     """The ``width`` by ``width`` sum of each row's vector times its own transpose."""
 

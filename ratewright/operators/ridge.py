@@ -90,14 +90,14 @@ def _solutions(keys: list[str], width: int, batches: Batches) -> Batches:
         for size in np.unique(sizes):
             alike = np.flatnonzero(sizes == size)
             stack = equations[starts[alike, None] + np.arange(size)]
-            solutions[alike], errors[alike] = _solve_stack(stack, penalties[alike])
+            solutions[alike], errors[alike] = solve_stack(stack, penalties[alike])
         yield pa.record_batch(
             {name: batch[name] for name in (*keys, "n")}
             | {"solution": to_vectors(solutions), "squared_error": errors}
         )
 
 
-def _solve_stack(stack: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def solve_stack(stack: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Solve equally tall problems together, in the dual form when that is the smaller system."""
     features, targets = stack[..., :-1], stack[..., -1:]
     transposed = features.transpose(0, 2, 1)

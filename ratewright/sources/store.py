@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.session import concurrently
 from ratewright.sources import files
-from ratewright.sources.workspace import new_folder
+from ratewright.sources.workspace import new_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,10 @@ class Version:
         """The store's session."""
         return self.store.spark
 
+    def was_built_from(self, inputs: Any) -> bool:
+        """Whether the notes name these ``inputs``, as ``Store.once`` records them."""
+        return self.notes.get("inputs") == json.loads(json.dumps(inputs))
+
     def table_path(self, table: str = MAIN_TABLE) -> str:
         """The folder of a table's files."""
         return f"{self.path}/{table}"
@@ -96,14 +100,17 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
         self._last_drafted: dict[str, int] = {}
 
-    def latest(self, name: str) -> Version | None:
-        """The newest complete version of a result, if there is one."""
+    def versions(self, name: str) -> Iterator[Version]:
+        """The complete versions of a result, newest first."""
         for number in self._numbers_newest_first(name):
             path = f"{Version(self, name, number).path}/{_MANIFEST}"
             if files.exists(self.spark, path):
                 manifest = files.read_json(self.spark, path)
-                return Version(self, name, number, manifest["notes"], manifest["tables"])
-        return None
+                yield Version(self, name, number, manifest["notes"], manifest["tables"])
+
+    def latest(self, name: str) -> Version | None:
+        """The newest complete version of a result, if there is one."""
+        return next(self.versions(name), None)
 
     def current(self, name: str) -> Version:
         """The newest complete version of a result that must exist."""
@@ -118,9 +125,13 @@ class Store:
 
     @contextmanager
     def draft(self, name: str) -> Iterator[Version]:
-        """Open the next version. It becomes visible only if the block ends without an error."""
+        """Open the next version. It becomes visible only if the block ends without an error.
+
+        Scratch tables that are written inside the block are removed at its end.
+        """
         version = Version(self, name, self._next_number(name))
-        yield version
+        with scratch_scope():
+            yield version
         manifest = {"notes": version.notes, "tables": version.layouts}
         files.write_json(self.spark, f"{version.path}/{_MANIFEST}", manifest)
         logger.info("published %s", version.path)
@@ -133,8 +144,7 @@ class Store:
     def finished(self, name: str, inputs: Any) -> Version | None:
         """The result of a stage, if ``once`` last completed it for these inputs."""
         version = self.latest(name)
-        is_current = version and version.notes.get("inputs") == json.loads(json.dumps(inputs))
-        return version if is_current else None
+        return version if version and version.was_built_from(inputs) else None
 
     def once(self, name: str, inputs: Any, build: Callable[[Version], object]) -> Version:
         """Run a resumable stage: ``build`` fills a draft, unless that was done for these inputs.

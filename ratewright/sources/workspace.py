@@ -8,6 +8,9 @@ import tempfile
 import threading
 import uuid
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +23,9 @@ _folder_lock = threading.Lock()
 # The scratch tables that this process wrote. Nothing else is ever removed.
 _own_tables: set[str] = set()
 
+# Those of them that belong to the innermost open ``scratch_scope``.
+_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every executor can reach. Only in local mode may it be a temporary one."""
@@ -51,6 +57,22 @@ def release_scratch(spark: SparkSession) -> None:
         _remove_scratch(spark, path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables written inside a block, or a decorated function, when it ends.
+
+    Whatever outlives the block must have been stored elsewhere by then.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    outer = _in_scope.set(written)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        for spark, path in written:
+            _remove_scratch(spark, path)
+
+
 class Generations:
     """Materializes the successive states of a loop and keeps only the newest."""
 
@@ -71,6 +93,7 @@ def _write_scratch(rows: DataFrame) -> str:
     path = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
     _own_tables.add(path)
+    _in_scope.get([]).append((rows.sparkSession, path))
     return path
 
 

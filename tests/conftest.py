@@ -31,16 +31,28 @@ def spark(tmp_path_factory):
         yield session
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Sample tables with enough ratings to judge a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest sample tables."""
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

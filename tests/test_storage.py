@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from ratewright.session import concurrently
 from ratewright.sources import files, workspace
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.store import MAIN_TABLE
@@ -84,6 +85,19 @@ def test_scratch_tables_lie_in_the_configured_folder_and_old_generations_go(spar
     assert not first_file.exists()
 
 
+def test_a_stage_frees_its_own_scratch_tables_and_no_others(spark, store):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    earlier = workspace.materialize(spark.range(3))
+    with store.draft("numbers") as version:
+        (own,) = concurrently(spark, [lambda: workspace.materialize(earlier)])
+        version.write(MAIN_TABLE, own)
+
+    assert (exists(earlier), exists(own)) == (True, False)
+    assert store.read("numbers").count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
