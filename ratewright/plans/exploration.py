@@ -36,7 +36,7 @@ def popular_movie_crosstab(
     grid = matrix_views.crosstab(read_ratings(spark, data_dir), most_rated_movies(spark, data_dir))
     with Store(spark, out_dir).draft("crosstab") as version:
         grid = version.write("cells", grid)
-        version.write("wide", matrix_views.widen_crosstab(grid))
+        version.write_series("wide", matrix_views.widen_crosstab(grid))
     return grid
 
 

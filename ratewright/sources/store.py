@@ -9,10 +9,11 @@ One job writes to a result at a time.
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched, chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ logger = logging.getLogger(__name__)
 MAIN_TABLE = "rows"
 
 _MANIFEST = "_manifest.json"
+_TABLES_AT_ONCE = 8
 _VERSION_NAME = re.compile(r"v(\d+)")
 
 
@@ -91,6 +93,12 @@ class Version:
         """Add several Parquet tables at once."""
         concurrently(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
 
+    def write_series(self, table: str, parts: Iterable[DataFrame]) -> None:
+        """Add any number of Parquet tables, named ``table``, ``table_2``, ``table_3`` and so on."""
+        names = chain([table], (f"{table}_{number}" for number in count(2)))
+        for some in batched(zip(names, parts), _TABLES_AT_ONCE):
+            self.write_all(dict(some))
+
 
 class Store:
     """The results kept under ``folder``, by default a new folder in the cluster's shared one."""
@@ -100,13 +108,16 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
         self._last_drafted: dict[str, int] = {}
 
+    def version(self, name: str, number: int) -> Version:
+        """A given complete version of a result."""
+        manifest = files.read_json(self.spark, f"{Version(self, name, number).path}/{_MANIFEST}")
+        return Version(self, name, number, manifest["notes"], manifest["tables"])
+
     def versions(self, name: str) -> Iterator[Version]:
         """The complete versions of a result, newest first."""
         for number in self._numbers_newest_first(name):
-            path = f"{Version(self, name, number).path}/{_MANIFEST}"
-            if files.exists(self.spark, path):
-                manifest = files.read_json(self.spark, path)
-                yield Version(self, name, number, manifest["notes"], manifest["tables"])
+            if files.exists(self.spark, f"{Version(self, name, number).path}/{_MANIFEST}"):
+                yield self.version(name, number)
 
     def latest(self, name: str) -> Version | None:
         """The newest complete version of a result, if there is one."""

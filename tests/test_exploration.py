@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from ratewright.operators import matrix_views
@@ -5,7 +6,7 @@ from ratewright.operators.histograms import histogram
 from ratewright.plans import exploration
 from ratewright.plans.shared_sql import HISTORY
 from ratewright.sources.tables import small_table
-from tests.support import assert_same_rows, ratings_frame, rows_of, run_sql
+from tests.support import assert_same_rows, ratings_frame, rows_of, run_sql, write_tables
 
 
 @pytest.mark.parametrize(
@@ -32,13 +33,28 @@ def test_any_titles_make_storable_crosstab_columns(spark, store):
     rows = [(13, movie, 2.0) for movie in range(7)] + [(13, 0, 4.0), (20, 1, 1.0), (21, 1, 5.0)]
 
     grid = matrix_views.crosstab(ratings_frame(spark, rows), movies)
-    wide = store.publish("wide", matrix_views.widen_crosstab(grid))
+    wide = store.publish("wide", *matrix_views.widen_crosstab(grid))
 
     labels = ["Road #0", "Road #1", "Mr. `X`", "MR. `x` #3", " #4", "#5", "user_id #6"]
     assert wide.columns == ["user_id", *labels]
     assert rows_of(wide) == [(13, 4.0, *[2.0] * 6), (20, None, 1.0, *[None] * 5)]
 
 
+def test_any_number_of_tied_movies_keep_their_cells_and_labels(spark, store, tmp_path):
+    n_movies = 10_001
+    rows = [(13, movie, 1.0 + movie % 5, None) for movie in range(n_movies)]
+
+    data_dir = write_tables(tmp_path, ratings=rows)
+    grid = exploration.popular_movie_crosstab(spark, data_dir, store.folder)
+
+    assert grid.count() == n_movies
+    version, wide = store.current("crosstab"), {}
+    for table in version.layouts.keys() - {"cells"}:
+        (row,) = pq.read_table(version.table_path(table)).to_pylist()
+        wide |= row
+    assert wide == {"user_id": 13} | {f"#{movie}": rating for _, movie, rating, _ in rows}
+
+
 def test_the_transposed_block_has_a_row_per_movie_and_a_column_per_user(spark):
     ratings = ratings_frame(spark, [(1, 10, 3.0), (1, 10, 4.0), (2, 10, 3.0), (2, 20, 3.0)])
     transposed = matrix_views.transpose_block(matrix_views.sample_block(ratings))
