@@ -15,12 +15,8 @@ from ratewright.functions.metrics import squared
 from ratewright.functions.ratings import PAIR
 from ratewright.models.effects import EffectModel, fit_effects, fit_users
 from ratewright.operators.joins import lookup
-from ratewright.operators.linear_systems import (
-    EXACT,
-    Convergence,
-    conjugate_gradients,
-    with_normal_product,
-)
+from ratewright.operators.linear_systems import EXACT, Convergence, conjugate_gradients
+from ratewright.operators.sparse_matrix import NotConverged, SparseMatrix
 from ratewright.operators.totals import rating_moments
 from ratewright.sources.store import Version
 from ratewright.sources.workspace import materialize
@@ -34,13 +30,21 @@ class JointFit:
     convergence: Convergence
 
     def save(self, version: Version) -> EffectModel:
-        """Write both into a draft version, and return the model that reads from there."""
+        """Write both into a draft version, and return the model that reads from there.
+
+        An unfinished fit raises ``NotConverged``, so that it never becomes the current model.
+        """
+        if not self.convergence.converged:
+            raise NotConverged(f"the joint fit is unfinished: {self.convergence}")
         version.notes.update(asdict(self.convergence))
         return self.model.save(version)
 
 
 def fit_jointly(
-    ratings: DataFrame, penalty: float = 0.0, tolerance: float = 1e-4, max_iterations: int = 500
+    ratings: DataFrame,
+    penalty: float = 0.0,
+    tolerance: float = 1e-4,
+    max_iterations: int | None = None,
 ) -> JointFit:
     """Minimize the squared residuals plus ``penalty`` times all squared effects, with ``mu`` fixed.
 
@@ -52,14 +56,16 @@ def fit_jointly(
     support = F.col("n") + penalty
 
     def times_matrix(movies: DataFrame) -> DataFrame:
-        push = support * F.col("direction") - F.col("product")
-        multiplied = with_normal_product(movies, pairs, ["user_id"], "movie_id")
+        directions = movies.select("movie_id", F.array("direction").alias("vector"))
+        multiplied = movies.join(matrix.normal_product(directions, 1), "movie_id")
+        push = support * F.col("direction") - F.col("product")[0]
         return multiplied.withColumn("push", push).drop("product")
 
     gap, loss = F.abs("pull") / support, _loss(pairs, start)
-    solved, convergence = conjugate_gradients(
-        _unknowns(pairs, start), times_matrix, gap, loss, tolerance, max_iterations
-    )
+    with SparseMatrix(pairs) as matrix:
+        solved, convergence = conjugate_gradients(
+            _unknowns(pairs, start), times_matrix, gap, loss, tolerance, max_iterations
+        )
     movies = solved.select("movie_id", "n", F.col("x").alias("b_i"))
     return JointFit(fit_users(ratings, start.mu, movies, penalty), convergence)
 

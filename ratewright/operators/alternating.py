@@ -26,6 +26,10 @@ from ratewright.sources.workspace import Generations, materialize
 
 # A smaller block costs more to schedule than to solve.
 _MIN_ROWS_PER_BLOCK = 50_000
+
+# Spark does not trust a single partition to be small, and would shuffle it again at every step.
+_MIN_BLOCKS = 2
+
 _ROWS_PER_SOLVE = 8_192
 _KEYS_PER_PACKET = 4_096
 
@@ -74,7 +78,7 @@ class BlockedMatrix:
         n_ends, most = (n or 0 for n in counts.agg(F.sum("n"), F.max("n")).first())
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, n_ends // 2 // _MIN_ROWS_PER_BLOCK)
-        self._n_blocks = max(math.ceil(n_ends / 2 / limits.rows_per_block), worthwhile, 1)
+        self._n_blocks = max(math.ceil(n_ends / 2 / limits.rows_per_block), worthwhile, _MIN_BLOCKS)
 
         # A split key's vector goes to every block, so it must have at least a row per block.
         piece_rows = max(limits.rows_per_piece, self._n_blocks)

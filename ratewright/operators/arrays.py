@@ -1,6 +1,6 @@
 """Dense linear algebra on ``array<double>`` columns, one Arrow batch at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,23 @@ def ridge_inverse(products: np.ndarray, penalty: float) -> np.ndarray:
     return axes / (values + penalty) @ axes.T
 
 
+def nonzero_cells(total: np.ndarray) -> pa.RecordBatch:
+    """A task's share of a sum, in the form that ``sum_cells`` adds up."""
+    cells = np.flatnonzero(total)
+    return pa.record_batch({"cell": cells, "value": total.flat[cells]})
+
+
+def sum_cells(
+    rows: DataFrame, partial_sums: Callable[[Batches], Batches], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the small arrays that ``partial_sums`` yields for each partition of ``rows``."""
+    partials = rows.mapInArrow(partial_sums, "cell long, value double")
+    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    result = np.zeros(shape)
+    result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return result
+
+
 def gram(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
     """The ``width`` by ``width`` sum of each row's vector times its own transpose."""
 
@@ -66,14 +83,9 @@ def gram(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
         for batch in batches:
             matrix = to_matrix(batch["vector"], width)
             total += matrix.T @ matrix
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    vectors = rows.select(vector.alias("vector"))
-    partials = vectors.mapInArrow(partial_sums, "cell long, value double")
-    result = np.zeros(width * width)
-    for cell, value in partials.groupBy("cell").agg(F.sum("value")).collect():
-        result[cell] = value
-    return result.reshape(width, width)
+        yield nonzero_cells(total)
+
+    return sum_cells(rows.select(vector.alias("vector")), partial_sums, (width, width))
 
 
 def multiply(rows: DataFrame, key: str, vector: Column, matrix: np.ndarray) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR, SIDES
@@ -28,6 +28,28 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop(_SALT, *aliases.values())
 
 
+class PinnedRows:
+    """Rows cached in the order of a salted key, so that repeated lookups move only the tables.
+
+    Parts that a lost executor held are rebuilt from ``rows``, which should be a stored table.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._keys = [key, _SALT]
+        n_pieces = pieces_per_key(rows, key)
+        self._n_pieces = F.lit(1) if n_pieces is None else n_pieces
+        dealt = rows.withColumn(_SALT, _piece_of(rows, self._n_pieces)).repartition(*self._keys)
+        self._rows = dealt.sortWithinPartitions(*self._keys).persist()
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """The rows whose key is in ``table``, with its columns."""
+        return self._rows.join(table.withColumn(_SALT, _every_piece(self._n_pieces)), self._keys)
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._rows.unpersist()
+
+
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add each row's catalog ``title``, null for a movie that the catalog lacks."""
     return lookup(rows, movies.select("movie_id", "title"), "movie_id")
@@ -59,8 +81,15 @@ def _salted(
     if not counts:
         return rows, table, keys
     n_pieces = reduce(F.greatest, counts)
+    salted_rows = rows.withColumn(_SALT, _piece_of(rows, n_pieces))
+    return salted_rows, table.withColumn(_SALT, _every_piece(n_pieces)), (*keys, _SALT)
+
+
+def _piece_of(rows: DataFrame, n_pieces: Column) -> Column:
     # The partition number parts even identical rows and, unlike a random draw, survives a retry.
     spread = F.hash(F.spark_partition_id(), *(key for key in PAIR if key in rows.columns))
-    every_piece = F.explode(F.sequence(F.lit(0), n_pieces - 1))
-    salted_rows = rows.withColumn(_SALT, F.pmod(spread, n_pieces))
-    return salted_rows, table.withColumn(_SALT, every_piece), (*keys, _SALT)
+    return F.pmod(spread, n_pieces)
+
+
+def _every_piece(n_pieces: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_pieces - 1))

@@ -1,24 +1,20 @@
-"""Least-squares systems whose unknowns are the rows of a table, however many there are."""
+"""Least-squares systems: iterated for a table of unknowns, and direct for a few features."""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.metrics import squared
-from ratewright.operators.arrays import gram
-from ratewright.operators.sparse_matrix import NotConverged, normal_product
+from ratewright.operators.arrays import gram, ridge_inverse
 from ratewright.sources.tables import small_table
-from ratewright.sources.workspace import Generations, materialize
+from ratewright.sources.workspace import Generations
 
 logger = logging.getLogger(__name__)
 
-# Up to this many unknowns, a ridge regression is solved from one dense matrix of inner products.
-MAX_DENSE_UNKNOWNS = 500
-
 # A gap this small is rounding error, and the system is solved.
 EXACT = 1e-11
 
@@ -41,14 +37,14 @@ def conjugate_gradients(
     gap: Column,
     loss: float,
     tolerance: float,
-    max_iterations: int,
+    max_iterations: int | None = None,
 ) -> tuple[DataFrame, Convergence]:
     """Minimize a quadratic ``loss`` by conjugate gradients with a diagonal preconditioner.
 
     ``unknowns`` has the start ``x``, the system's residual there, ``pull``, and the inverse of its
     diagonal, ``scale``. ``times_matrix`` adds ``push``, the matrix times column ``direction``.
     Only sums of these columns leave the executors. It stops once the loss has settled and no
-    row's ``gap`` exceeds ``tolerance``.
+    row's ``gap`` exceeds ``tolerance``, or earlier only if ``max_iterations`` is given.
     """
     x, pull, scale, direction, push = map(F.col, ("x", "pull", "scale", "direction", "push"))
 
@@ -58,7 +54,7 @@ def conjugate_gradients(
     states = Generations(unknowns.sparkSession)
     state = states.save(unknowns).withColumn("direction", F.lit(0.0))
     previous_size = gain = float("inf")
-    for iterations in range(max_iterations + 1):
+    for iterations in count():
         size, largest_gap = measure(F.sum(pull * pull * scale), F.max(gap))
         converged = largest_gap <= EXACT or (largest_gap <= tolerance and gain <= _MIN_GAIN * loss)
         if converged or iterations == max_iterations:
@@ -78,69 +74,24 @@ def conjugate_gradients(
     return state, convergence
 
 
-def with_normal_product(
-    unknowns: DataFrame, cells: DataFrame, row_keys: Sequence[str], column_key: str
-) -> DataFrame:
-    """Add ``product``: ``transpose(R) R`` times column ``direction``, for the matrix R of cells."""
-    vectors = unknowns.select(column_key, F.array("direction").alias("vector"))
-    products = normal_product(cells, vectors, 1, row_keys, column_key)
-    return unknowns.join(products, column_key).withColumn("product", F.col("product")[0])
-
-
 def sparse_ridge(
-    cells: DataFrame,
-    row_keys: Sequence[str],
-    column_key: str,
-    penalty: float,
-    max_dense: int = MAX_DENSE_UNKNOWNS,
+    cells: DataFrame, row_keys: Sequence[str], column_key: str, penalty: float
 ) -> DataFrame:
     """One ridge regression on sparse features: a ``weight`` for each value of ``column_key``.
 
     A cell holds one feature's ``value`` in one row, and that row's ``target``. Column ``explained``
-    sums to the squared error that the weights remove.
+    sums to the squared error that the weights remove. Spark sums the products of the features over
+    any number of rows; the system that is left has one equation per feature.
     """
-    columns = cells.groupBy(column_key).agg(
-        F.sum(F.col("value") * F.col("target")).alias("with_target"),
-        F.sum(squared(F.col("value"))).alias("with_itself"),
-    )
-    columns = materialize(columns)
-    if columns.count() <= max_dense:
-        weights = _dense_weights(cells, columns, row_keys, column_key, penalty)
-    else:
-        weights = _iterated_weights(cells, columns, row_keys, column_key, penalty)
-    explained = F.col("weight") * (F.col("with_target") + penalty * F.col("weight"))
-    return weights.select(column_key, "weight", explained.alias("explained"))
-
-
-def _dense_weights(
-    cells: DataFrame, columns: DataFrame, row_keys: Sequence[str], column_key: str, penalty: float
-) -> DataFrame:
-    listed = columns.collect()
-    keys, key_type = [row[column_key] for row in listed], dict(columns.dtypes)[column_key]
+    moments = dict(cells.groupBy(column_key).agg(F.sum(F.expr("value * target"))).collect())
+    keys, key_type = list(moments), dict(cells.dtypes)[column_key]
     values = F.map_from_entries(F.collect_list(F.struct(column_key, "value"))).alias("values")
     in_order = F.lit(keys).cast(f"array<{key_type}>")
     features = F.transform(in_order, lambda key: F.zeroifnull(F.try_element_at("values", key)))
     products = gram(cells.groupBy(*row_keys).agg(values), features, len(keys))
 
-    right_side = np.array([row.with_target for row in listed])
-    weights = np.linalg.solve(products + penalty * np.eye(len(keys)), right_side)
-    schema = f"{column_key} {key_type}, weight double"
-    return columns.join(small_table(cells.sparkSession, zip(keys, weights), schema), column_key)
-
-
-def _iterated_weights(
-    cells: DataFrame, columns: DataFrame, row_keys: Sequence[str], column_key: str, penalty: float
-) -> DataFrame:
-    def times_matrix(unknowns: DataFrame) -> DataFrame:
-        push = penalty * F.col("direction") + F.col("product")
-        multiplied = with_normal_product(unknowns, cells, row_keys, column_key)
-        return multiplied.withColumn("push", push).drop("product")
-
-    scale = 1 / (F.col("with_itself") + penalty)
-    start = columns.withColumns({"x": F.lit(0.0), "pull": F.col("with_target"), "scale": scale})
-    solved, convergence = conjugate_gradients(
-        start, times_matrix, F.abs("pull") / penalty, loss=0.0, tolerance=EXACT, max_iterations=2000
-    )
-    if not convergence.converged:
-        raise NotConverged(f"the ridge weights did not settle: {convergence}")
-    return solved.withColumnRenamed("x", "weight")
+    right_side = np.array(list(moments.values()))
+    weights = ridge_inverse(products, penalty) @ right_side
+    explained = weights * (right_side + penalty * weights)
+    schema = f"{column_key} {key_type}, weight double, explained double"
+    return small_table(cells.sparkSession, zip(keys, weights, explained), schema)

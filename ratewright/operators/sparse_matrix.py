@@ -1,7 +1,7 @@
 """A user-by-movie matrix held as ``cells``: ``(user_id, movie_id, value)``, zero elsewhere."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.hashing import DEFAULT_SEED
 from ratewright.functions.vectors import random_vector
 from ratewright.operators.arrays import gram, multiply
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import PinnedRows
 from ratewright.operators.ranking import number_rows
 from ratewright.sources.workspace import Generations
 
@@ -31,23 +31,35 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
     return number_rows(rows.select(key).distinct(), [key], name)
 
 
-def normal_product(
-    cells: DataFrame,
-    vectors: DataFrame,
-    width: int,
-    row_keys: Sequence[str] = ("user_id",),
-    column_key: str = "movie_id",
-) -> DataFrame:
-    """``transpose(R) R V`` as ``product``, for V given as a ``vector`` per column of R.
+class SparseMatrix:
+    """Stored cells, laid out once by movie and once by user, to be multiplied many times.
 
-    Each half is a lookup and a map-side sum, so the square matrix is never formed.
+    Use it in a ``with`` block, which frees the layouts.
     """
-    names = [f"v{i}" for i in range(width)]
-    sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
-    by_column = vectors.selectExpr(column_key, *(f"vector[{i}] AS v{i}" for i in range(width)))
-    by_row = lookup(cells, by_column, column_key).groupBy(*row_keys).agg(*sums)
-    back = lookup(cells, by_row, *row_keys).groupBy(column_key).agg(*sums)
-    return back.select(column_key, F.array(*names).alias("product"))
+
+    def __init__(self, cells: DataFrame):
+        cells = cells.select("user_id", "movie_id", "value")
+        self._by_movie, self._by_user = PinnedRows(cells, "movie_id"), PinnedRows(cells, "user_id")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._by_movie.close()
+        self._by_user.close()
+
+    def normal_product(self, vectors: DataFrame, width: int) -> DataFrame:
+        """``transpose(R) R V`` as ``product``, for V given as a ``vector`` per movie.
+
+        Each half is a lookup and a map-side sum. The square matrix is never formed, and only
+        vectors are shuffled.
+        """
+        names = [f"v{i}" for i in range(width)]
+        sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
+        by_movie = vectors.selectExpr("movie_id", *(f"vector[{i}] AS v{i}" for i in range(width)))
+        by_user = self._by_movie.lookup(by_movie).groupBy("user_id").agg(*sums)
+        back = self._by_user.lookup(by_user).groupBy("movie_id").agg(*sums)
+        return back.select("movie_id", F.array(*names).alias("product"))
 
 
 @dataclass(frozen=True)
@@ -79,19 +91,20 @@ def principal_patterns(
     n_kept, n_new = 0, block
     start = random_vector(seed, "movie_id", block).alias("vector")
     vectors = cells.select("movie_id").distinct().select("movie_id", start)
-    for _ in range(max_iterations):
-        state = states.save(_extend(cells, states.save(vectors), n_kept, n_new))
-        size = n_kept + n_new
-        estimate = _estimate(gram(state, both, 2 * size), size)
-        largest = estimate.values.max(initial=0.0)
-        is_open = estimate.residuals > _RESIDUAL_NOISE * largest
-        if not (is_open & (estimate.residuals > tolerance * estimate.values))[:k].any():
-            break
-        n_kept, followed = min(2 * block, len(estimate.values)), np.flatnonzero(is_open[:block])
-        n_new = len(followed)
-        vectors = multiply(state, "movie_id", both, _restart(estimate, n_kept, followed))
-    else:
-        raise NotConverged(f"the singular vectors did not settle in {max_iterations} iterations")
+    with SparseMatrix(cells) as matrix:
+        for _ in range(max_iterations):
+            state = states.save(_extend(matrix, states.save(vectors), n_kept, n_new))
+            size = n_kept + n_new
+            estimate = _estimate(gram(state, both, 2 * size), size)
+            largest = estimate.values.max(initial=0.0)
+            is_open = estimate.residuals > _RESIDUAL_NOISE * largest
+            if not (is_open & (estimate.residuals > tolerance * estimate.values))[:k].any():
+                break
+            followed = np.flatnonzero(is_open[:block])
+            n_kept, n_new = min(2 * block, len(estimate.values)), len(followed)
+            vectors = multiply(state, "movie_id", both, _restart(estimate, n_kept, followed))
+        else:
+            raise NotConverged(f"singular vectors did not settle in {max_iterations} iterations")
 
     floor = max(MIN_SINGULAR_VALUE**2, _EIGENVALUE_NOISE * largest)
     n_found = int((estimate.values[:k] >= floor).sum())
@@ -105,10 +118,10 @@ def principal_patterns(
     )
 
 
-def _extend(cells: DataFrame, vectors: DataFrame, n_kept: int, n_new: int) -> DataFrame:
+def _extend(matrix: SparseMatrix, vectors: DataFrame, n_kept: int, n_new: int) -> DataFrame:
     """From rows of ``[kept basis, its image, new directions]``, a longer basis and its image."""
     new = F.slice("vector", 2 * n_kept + 1, n_new)
-    images = normal_product(cells, vectors.withColumn("vector", new), n_new)
+    images = matrix.normal_product(vectors.withColumn("vector", new), n_new)
     return vectors.join(images, "movie_id").select(
         "movie_id",
         F.concat(F.slice("vector", 1, n_kept), new).alias("basis"),

@@ -7,6 +7,7 @@ from ratewright.functions.ratings import clamp
 from ratewright.models import penalties
 from ratewright.models.effects import EffectModel, fit_effects, regress_on_movies
 from ratewright.models.joint_effects import fit_jointly
+from ratewright.operators.sparse_matrix import NotConverged
 from ratewright.plans import effects
 from tests.support import assert_same_rows, ratings_frame, root_mean_square, rows_of, valid_ratings
 
@@ -70,10 +71,14 @@ def test_joint_least_squares_matches_hand_computed_predictions(spark):
     assert_same_rows(predicted.select(fit.model.baseline), zip([1.6, 2.1, 92 / 15, 8 / 3]))
 
 
-def test_an_unfinished_joint_fit_says_so(spark):
+def test_an_unfinished_joint_fit_says_so_and_is_not_published(spark, store):
     chain = [(i, i + step, 1.0 + 3 * step) for i in range(12) for step in (0, 1)]
-    convergence = fit_jointly(ratings_frame(spark, chain), max_iterations=1).convergence
-    assert (convergence.converged, convergence.iterations) == (False, 1)
+    fit = fit_jointly(ratings_frame(spark, chain), max_iterations=1)
+    assert (fit.convergence.converged, fit.convergence.iterations) == (False, 1)
+
+    with pytest.raises(NotConverged), store.draft("effects") as version:
+        fit.save(version)
+    assert store.latest("effects") is None
 
 
 @pytest.mark.parametrize(

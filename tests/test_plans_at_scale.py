@@ -1,13 +1,25 @@
 """What the physical plans do when nothing is small enough to broadcast and one key is hot."""
 
+import re
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR
 from ratewright.operators.joins import lookup
 from ratewright.operators.ranking import top_k_per_group
+from ratewright.operators.sparse_matrix import SparseMatrix
 from ratewright.operators.totals import rating_totals
-from ratewright.plans import exploration, factors, factors_sql, ingestion, ingestion_sql
+from ratewright.plans import (
+    exploration,
+    factors,
+    factors_sql,
+    ingestion,
+    ingestion_sql,
+    streams,
+    streams_sql,
+)
 from ratewright.sources import hot_keys
 from ratewright.sources.tables import read_table, table_path
 from ratewright.sources.workspace import materialize
@@ -83,14 +95,26 @@ def test_salting_changes_no_result(spark, marked_ratings, how):
     [
         (ingestion.enrich_ratings, ingestion_sql.ENRICHED_RATINGS),
         (factors.residual_triplets, factors_sql.INDEXED_RESIDUALS),
+        (streams.stream_ingest_rating_lines, streams_sql.TITLED_RATING_LINES),
     ],
-    ids=["enrich", "triplets"],
+    ids=["enrich", "triplets", "stream"],
 )
 def test_jobs_give_the_same_rows_when_every_join_is_salted(spark, odd_dir, job, statement):
     with session_settings(spark, AS_IF_HUGE):
         assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, statement))
 
 
+def test_multiplying_by_a_laid_out_matrix_shuffles_no_cell(spark, marked_ratings, capsys):
+    cells = materialize(marked_ratings.dropna().withColumn("value", F.lit(1.0)))
+    vectors = spark.range(-1, 500).selectExpr("id AS movie_id", "array(1D) AS vector")
+    with SparseMatrix(cells) as matrix:
+        plan = final_plan(matrix.normal_product(vectors, 1), capsys)
+
+    steps = re.findall(r"Exchange|SortMergeJoin|InMemoryTableScan|InMemoryRelation", plan)
+    above_the_cells = [above for above, step in pairwise(steps) if step == "InMemoryTableScan"]
+    assert above_the_cells == ["SortMergeJoin"] * 2
+
+
 def test_a_hot_group_is_cut_to_its_best_rows_before_the_shuffle(hot_movie_ratings, capsys):
     best = top_k_per_group(hot_movie_ratings, ["movie_id"], ["rating"], 2)
     assert "row_number(), 2, Partial" in final_plan(best, capsys)
