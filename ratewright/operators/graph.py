@@ -1,20 +1,25 @@
 """The ratings as a graph in which each rated pair links a user and a movie."""
 
+import logging
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.functions.ratings import MEMBER, OTHER_SIDE, PAIR, SIDES, both_sides
+from ratewright.functions.ratings import MEMBER, PAIR, SIDES, both_sides
 from ratewright.operators.joins import lookup, one_side, stack_sides
 from ratewright.sources.hot_keys import mark_hot_keys
 from ratewright.sources.workspace import Generations, materialize
 
+logger = logging.getLogger(__name__)
+
 _ENDS = ("node", "parent")
 _PASSES_BEFORE_SHORTCUT = 3
 _LINKS_PER_PIECE = 1_000_000
+_WORTHWHILE_SHRINKAGE = 0.9
 
 
 def members_of(ratings: DataFrame) -> DataFrame:
@@ -75,53 +80,75 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("is_child AND degree > 1").isEmpty()
 
 
-def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
+def dense_core(
+    ratings: DataFrame, min_links: int = 10, links_per_piece: int = _LINKS_PER_PIECE
+) -> DataFrame:
     """The largest set of users and movies that each have ``min_links`` links inside the set.
 
-    Weak members are peeled off until none is left, however long that takes. The links are
-    written once; a pass finds those of the members that just left and lowers the others' counts.
+    Weak members are peeled off with their links until none is left, however long that takes, so
+    each pass reads only what the one before left. The last argument only divides the work.
     """
-    links = materialize(ratings.select(*PAIR).distinct())
-    states = Generations(ratings.sparkSession)
-    degrees = links.select(both_sides()).groupBy(*MEMBER).agg(F.count("*").alias("n_links"))
-    is_weak = F.col("n_links") < min_links
-
-    members, n_passes = states.save(degrees), 0
-    while not members.where(is_weak).isEmpty():
+    link_states, member_states = (Generations(ratings.sparkSession) for _ in range(2))
+    links, neighborhoods = link_states.save(ratings.select(*PAIR).distinct()), None
+    regroup_at = _PASSES_BEFORE_SHORTCUT
+    for n_passes in count():
+        degrees = links.select(both_sides()).groupBy(*MEMBER).agg(F.count("*").alias("n_links"))
+        members = member_states.save(degrees)
+        if members.where(F.col("n_links") < min_links).isEmpty():
+            logger.info("the core settled after %d passes", n_passes)
+            return members
+        staying = members.where(F.col("n_links") >= min_links)
         if n_passes >= _PASSES_BEFORE_SHORTCUT:
-            members = states.save(_follow_chains(links, members, min_links))
-        weak = members.where(is_weak)
-        lost = stack_sides(*(_links_lost(links, weak, side) for side in SIDES))
-        staying = members.where(~is_weak).join(lost, list(MEMBER), "left")
-        n_links = F.col("n_links") - F.zeroifnull("count")
-        members = states.save(staying.select(*MEMBER, n_links.alias("n_links")))
-        n_passes += 1
-    return members
-
+            fragile = _fragile_links(links, members, min_links)
+            if n_passes == regroup_at:
+                neighborhoods, regroup_at = _neighborhoods(fragile, links_per_piece), 8 * n_passes
+            doomed = _follow_chains(fragile, neighborhoods, min_links)
+            staying = member_states.save(staying.join(doomed, list(MEMBER), "left_anti"))
+        links = link_states.save(ratings_among(links, staying))
 
-def _links_lost(links: DataFrame, leaving: DataFrame, side: str) -> DataFrame:
-    """How many links each member of one side has to the ``leaving`` members of the other."""
-    key = SIDES[OTHER_SIDE[side]]
-    gone = one_side(leaving, OTHER_SIDE[side]).select(key)
-    return lookup(links, gone, key, how="left_semi").groupBy(SIDES[side]).count()
 
-
-def _follow_chains(links: DataFrame, members: DataFrame, min_links: int) -> DataFrame:
-    """Zero the counts of members that a chain of removals is bound to reach.
-
-    A chain would cost a pass per step, but it runs through members with few links to spare. The
-    links among those are cut into bounded pieces, and each is peeled to its end inside a task.
-    A piece sees only some of the losses, so whoever falls there falls in the whole graph too.
-    """
+def _fragile_links(links: DataFrame, members: DataFrame, min_links: int) -> DataFrame:
+    """The links between members that have few to spare, with the counts of both ends."""
     fragile = members.where(F.col("n_links") < 2 * min_links)
-    n_pieces = math.ceil((fragile.agg(F.sum("n_links")).first()[0] + 1) / (2 * _LINKS_PER_PIECE))
     for side, key in SIDES.items():
         counts = one_side(fragile, side).withColumnRenamed("n_links", f"{side}_links")
         links = lookup(links, counts, key, how="inner")
-    pieces = links.withColumn("piece", F.pmod(F.hash("movie_id"), F.lit(n_pieces))).groupBy("piece")
-    doomed = pieces.applyInArrow(lambda piece: _peel(piece, min_links), "side string, id long")
-    marked = members.join(doomed.distinct().withColumn("left", F.lit(0)), list(MEMBER), "left")
-    return marked.select(*MEMBER, F.coalesce("left", "n_links").alias("n_links"))
+    return links
+
+
+def _neighborhoods(fragile: DataFrame, links_per_piece: int) -> DataFrame:
+    """A ``piece`` of bounded size for each movie, such that linked movies tend to share one.
+
+    Each movie starts as a cluster. Again and again, every cluster joins whichever of its neighbors
+    draws the lowest lot, unless too many would. Whole clusters are then dealt into the pieces.
+    """
+    states = Generations(fragile.sparkSession)
+    links = states.save(fragile.select(*PAIR, F.xxhash64("movie_id").alias("cluster")))
+    n_links, n_clusters = links.agg(F.count("*"), F.count_distinct("cluster")).first()
+    n_pieces = max(math.ceil(n_links / links_per_piece), 1)
+
+    n_before = math.inf
+    while n_pieces > 1 and n_clusters < _WORTHWHILE_SHRINKAGE * n_before:
+        nearby = links.withColumn("lowest", F.min("cluster").over(Window.partitionBy("user_id")))
+        asking = nearby.withColumn("wanted", F.min("lowest").over(Window.partitionBy("cluster")))
+        sized = lookup(asking, asking.groupBy("wanted").count(), "wanted")
+        fits = F.col("count") <= links_per_piece
+        cluster = F.xxhash64(fits, F.when(fits, F.col("wanted")).otherwise(F.col("cluster")))
+        links = states.save(sized.select(*PAIR, cluster.alias("cluster")))
+        n_before, n_clusters = n_clusters, links.select("cluster").distinct().count()
+    return links.select("movie_id", F.pmod("cluster", F.lit(n_pieces)).alias("piece")).distinct()
+
+
+def _follow_chains(fragile: DataFrame, neighborhoods: DataFrame, min_links: int) -> DataFrame:
+    """The members that a chain of removals is bound to reach.
+
+    A chain would cost a pass per step, but it runs through fragile links. Each piece of those is
+    peeled to its end inside a task. A piece sees only some of the losses, so whoever falls there
+    falls in the whole graph too. A movie that has only just become fragile is a piece by itself.
+    """
+    placed = lookup(fragile, neighborhoods, "movie_id")
+    pieces = placed.withColumn("piece", F.coalesce("piece", "movie_id")).groupBy("piece")
+    return pieces.applyInArrow(lambda piece: _peel(piece, min_links), "side string, id long")
 
 
 def _peel(piece: pa.Table, min_links: int) -> pa.Table:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratewright.operators import graph
+from ratewright.operators import correlations, graph
 from ratewright.operators.correlations import correlated_movies
 from ratewright.operators.sparse_matrix import principal_patterns
 from ratewright.plans import structure
@@ -51,12 +51,16 @@ def test_components_of_the_history(spark, odd_dir):
     assert_same_rows(structure.rating_graph_components(spark, odd_dir), expected)
 
 
-def test_a_chain_of_removals_is_followed_to_its_end(spark):
+@pytest.mark.parametrize("links_per_piece", [10_000, 250], ids=["one piece", "several"])
+def test_a_chain_of_removals_is_followed_to_its_end_in_few_passes(spark, caplog, links_per_piece):
     square = [(user, movie, 3.0) for user in (-1, -2) for movie in (0, -1)]
     tail = [(i, i + step, 3.0) for i in range(400) for step in (0, 1)] + [(399, 400, 4.0)]
     ring = [(1000 + i, 1000 + (i + step) % 50, 3.0) for i in range(50) for step in (0, 1)]
-    core = graph.dense_core(ratings_frame(spark, square + tail + ring), min_links=2)
+    with caplog.at_level("INFO", graph.__name__):
+        core = graph.dense_core(ratings_frame(spark, square + tail + ring), 2, links_per_piece)
     assert_same_rows(core, peeled_core(square + ring, 2))
+    (n_passes,) = caplog.records[-1].args
+    assert n_passes <= 12
 
 
 def test_the_core_of_the_history_and_its_ratings(spark, odd_dir, store):
@@ -77,8 +81,7 @@ def test_correlations_stay_exact_with_tiles_shards_and_heavy_users(spark):
     matrix[1] = matrix[1] * 0 + 2.5
     cells = [(*pair, value) for pair, value in matrix.stack().dropna().items()]
 
-    many_tasks = {"products_per_task": 100, "heavy_user_movies": 15}
-    found = correlated_movies(small_table(spark, cells, CELLS), k=40, min_common=5, **many_tasks)
+    found = correlated_movies(small_table(spark, cells, CELLS), 40, 5, products_per_task=100)
 
     common = rated.T.astype(int) @ rated
     expected = []
@@ -89,6 +92,24 @@ def test_correlations_stay_exact_with_tiles_shards_and_heavy_users(spark):
     assert_same_rows(found, expected)
 
 
+def test_pairs_that_only_very_active_users_share_never_leave_their_task(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    raters = [(user, movie) for user in range(19) for movie in range(300)]
+    cells = [(*pair, random.normal()) for pair in [*raters, (99, 0), (99, 1)]]
+    emitted, multiply = spark.sparkContext.accumulator(0), correlations._multiply
+
+    def counting(key, block, min_common):
+        sums = multiply(key, block, min_common)
+        emitted.add(sums.num_rows)
+        return sums
+
+    monkeypatch.setattr(correlations, "_multiply", counting)
+    found = correlated_movies(small_table(spark, cells, CELLS), products_per_task=200_000)
+
+    assert_same_rows(found.drop("correlation"), [(0, 1, 1, 20), (1, 1, 0, 20)])
+    assert emitted.value == 1
+
+
 def test_patterns_match_the_dense_decomposition(spark, odd_dir):
     patterns = structure.residual_principal_patterns(spark, odd_dir).toPandas()
 
