@@ -1,24 +1,41 @@
 """A stored table that takes upserts at the cost of the change rather than of the table."""
 
+import math
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.sources import files
 from ratewright.sources.store import MAIN_TABLE, Store, Version
 from ratewright.sources.tables import small_table
 
 _WRITTEN_IN = "_written_in"
+_BUCKET = "bucket"
+_BUCKETED_TABLE = "buckets"
+
+# A layer joins a fold only if it is at most this many times the size of the newer ones.
+_FOLD_RATIO = 2
+
+
+class _Layer(NamedTuple):
+    """The rows of a version: as they were given if ``n_buckets`` is 0, or else in buckets."""
+
+    number: int
+    n_rows: int
+    n_buckets: int
 
 
 class KeyedTable:
     """One row per key, kept as a few layers of changes that readers merge.
 
-    Each upsert writes only its own rows, as a new version. Once there are ``max_layers`` layers
-    the next upsert folds them into one, which bounds the cost of reading. A key's current row is
-    the one with the greatest ``newest_by`` columns, or else the one written last. Either way,
-    repeating an upsert changes nothing.
+    Each upsert writes only its own rows, as a new version. Beyond ``max_layers`` the newest layers
+    are folded into one, and a large old layer is left alone until the newer ones rival its size. A
+    large layer is cut by key hash into buckets, so fetching some keys reads only their buckets.
+
+    A key's current row is the one with the greatest ``newest_by`` columns, or else the one written
+    last. Either way, repeating an upsert changes nothing.
     """
 
     def __init__(
@@ -29,13 +46,16 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         max_layers: int = 16,
+        rows_per_bucket: int = 1_000_000,
     ):
         self._store = store
         self.name = name
         self._empty = small_table(store.spark, [], schema)
+        self._stored_schema = f"{schema}, {_WRITTEN_IN} int"
         self._keys = list(keys)
         self._newest_by = [*newest_by, _WRITTEN_IN]
         self._max_layers = max_layers
+        self._rows_per_bucket = rows_per_bucket
         self._version = store.latest(name)
 
     @property
@@ -45,32 +65,63 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Insert or replace rows, given once per key, and store ``notes`` in the same step."""
-        layers = self.notes.get("layers", [])
         with self._store.draft(self.name) as version:
-            rows = changes.select(*self._empty.columns, F.lit(version.number).alias(_WRITTEN_IN))
-            if len(layers) >= self._max_layers:
-                rows, layers = self._newest(self._layers().unionByName(rows)), []
-            version.write(MAIN_TABLE, rows)
-            version.notes.update(notes, layers=[*layers, version.number])
+            rows = changes.to(self._empty.schema).withColumn(_WRITTEN_IN, F.lit(version.number))
+            kept = self._layers()
+            newest = [_Layer(version.number, version.write(MAIN_TABLE, rows).count(), 0)]
+            if len(kept) >= self._max_layers:
+                newest.append(kept.pop())
+                while kept and kept[-1].n_rows <= _FOLD_RATIO * _total_rows(newest):
+                    newest.append(kept.pop())
+            if len(newest) > 1 or _total_rows(newest) > self._rows_per_bucket:
+                newest = [self._fold(newest, version)]
+            version.notes.update(notes, layers=[layer._asdict() for layer in kept + newest])
         self._version = version
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose keys occur in ``only``."""
-        if self._version is None:
-            return self._empty
-        rows = self._layers()
+        layers, touched = self._layers(), None
+        n_buckets = max((layer.n_buckets for layer in layers), default=0)
+        if only is not None and n_buckets > 1:
+            touched = {row[0] for row in only.select(self._bucket(n_buckets)).distinct().collect()}
+        rows = self._scan(layers, touched)
         if only is not None:
             rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
-        if len(self.notes["layers"]) > 1:
-            rows = self._newest(rows)
-        return rows.select(*self._empty.columns)
+        return (self._newest(rows) if len(layers) > 1 else rows).select(*self._empty.columns)
 
-    def _layers(self) -> DataFrame:
-        layers = [Version(self._store, self.name, number) for number in self.notes["layers"]]
-        reader = self._store.spark.read.schema(self._version.schema())
-        return reader.parquet(*(layer.table_path() for layer in layers))
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(**layer) for layer in self.notes.get("layers", [])]
+
+    def _fold(self, layers: list[_Layer], version: Version) -> _Layer:
+        # With powers of two, a key's bucket among many tells its bucket among fewer.
+        n_buckets = 2 ** math.ceil(math.log2(max(_total_rows(layers) / self._rows_per_bucket, 1)))
+        rows = self._newest(self._scan(layers)).withColumn(_BUCKET, self._bucket(n_buckets))
+        written = version.write(_BUCKETED_TABLE, rows.repartition(_BUCKET), partition_by=_BUCKET)
+        return _Layer(version.number, written.count(), n_buckets)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        keys = [F.col(key).cast(self._empty.schema[key].dataType) for key in self._keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+
+    def _scan(self, layers: list[_Layer], touched: set[int] | None = None) -> DataFrame:
+        spark, paths = self._store.spark, []
+        for layer in layers:
+            version = Version(self._store, self.name, layer.number)
+            if not layer.n_buckets:
+                paths.append(version.table_path())
+                continue
+            folder = version.table_path(_BUCKETED_TABLE)
+            numbers = range(layer.n_buckets) if touched is None else touched
+            wanted = {f"{_BUCKET}={number % layer.n_buckets}" for number in numbers}
+            present = wanted.intersection(files.list_names(spark, folder))
+            paths.extend(f"{folder}/{name}" for name in sorted(present))
+        return spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
         newest = F.max_by(F.struct(*values), F.struct(*self._newest_by)).alias("newest")
         return rows.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+
+
+def _total_rows(layers: list[_Layer]) -> int:
+    return sum(layer.n_rows for layer in layers)

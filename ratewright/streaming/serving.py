@@ -29,22 +29,25 @@ def answer_requests(store: Store, requests: DataFrame, model: EffectModel) -> Da
 
 
 def match_feedback(
-    store: Store, requests: DataFrame, events: DataFrame, within_hours: int = 24
+    store: Store, requests: DataFrame, events: DataFrame, within_hours: int = 24, n_salts: int = 8
 ) -> DataFrame:
     """Append each request with each rating of its pair that follows ``within_hours``.
 
     Either side may arrive first and arbitrarily late, so both stay in the join's state. The
-    day is part of the join key: a row is compared only with its pair's rows of nearby days, and a
-    pair that is asked for again and again spreads over the partitions.
+    day is part of the join key: a row is compared only with its pair's rows of nearby days. A hot
+    pair's requests of one day are dealt over ``n_salts`` keys, and each rating is offered to all
+    of them. Keep that number the same for the life of a checkpoint.
     """
     first_day = F.col("requested_at").cast("date")
     days = F.array(*(F.date_add(first_day, i) for i in range(math.ceil(within_hours / 24) + 1)))
     waiting = requests.where(has_pair()).withColumn("day", F.explode(days))
     ratings = timed_ratings(events).withColumn("day", F.col("event_time").cast("date"))
+    waiting = waiting.withColumn("salt", F.pmod(F.hash("request_id"), F.lit(n_salts)))
+    ratings = ratings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
 
     asked, rated = F.col("requested_at"), F.col("event_time")
     in_time = rated.between(asked, asked + F.make_dt_interval(hours=F.lit(within_hours)))
-    matches = waiting.join(ratings, [*PAIR, "day"]).where(in_time)
+    matches = waiting.join(ratings, [*PAIR, "day", "salt"]).where(in_time)
     delay = whole_seconds_between(asked, rated).alias("delay_seconds")
     feedback = matches.select("request_id", "event_id", "rating", delay)
     return append(store, {"feedback": feedback})["feedback"]

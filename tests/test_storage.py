@@ -63,11 +63,24 @@ def test_upserts_survive_folding_and_reopening(spark, store):
     for changes in [[(1, "a"), (2, "a")], [(2, None)], [(3, "c")], [(1, "d")]]:
         reopen().upsert(small_table(spark, changes, SCHEMA))
 
-    assert reopen().notes["layers"] == [3, 4]
+    assert [layer["number"] for layer in reopen().notes["layers"]] == [3, 4]
     assert rows_of(reopen().read()) == [(1, "d"), (2, None), (3, "c")]
     assert rows_of(reopen().read(only=small_table(spark, [(1, "")] * 2, SCHEMA))) == [(1, "d")]
 
 
+def test_small_batches_neither_rewrite_nor_read_the_whole_table(spark, store):
+    table = KeyedTable(store, "table", SCHEMA, ["key"], max_layers=3, rows_per_bucket=100)
+    table.upsert(spark.range(1500).selectExpr("id AS key", "'old' AS value"))
+    for key in range(5):
+        table.upsert(small_table(spark, [(key, "new")], SCHEMA))
+
+    assert table.notes["layers"][0] == {"number": 1, "n_rows": 1500, "n_buckets": 16}
+    some = table.read(only=small_table(spark, [(3,), (700,)], "key int"))
+    assert rows_of(some) == [(3, "new"), (700, "old")]
+    assert sum("/v000001/" in path for path in some.inputFiles()) <= 2
+    assert rows_of(table.read().groupBy("value").count()) == [("new", 5), ("old", 1495)]
+
+
 def test_a_late_upsert_loses_to_a_newer_row(spark, store):
     table = KeyedTable(store, "table", SCHEMA, ["key"], newest_by=["value"])
     for value in "ba":

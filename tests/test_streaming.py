@@ -104,6 +104,21 @@ def test_feedback_is_matched_across_restarts_whichever_side_comes_first(
     assert_same_rows(matches, run_sql(odd_dir, streams_sql.REQUESTS_WITH_FEEDBACK))
 
 
+def test_requests_are_answered_once_though_a_batch_is_replayed(
+    spark, odd_dir, store, tmp_path, frozen
+):
+    requests = Feed(spark, tmp_path, "score_requests", run_sql(odd_dir, "FROM score_requests"))
+    requests.deliver()
+    serving.answer_requests(store, requests.stream, frozen)
+    # As if the stream had stopped after writing its first batch but before recording that.
+    for record in Path(store.folder, "checkpoints/predictions/commits").iterdir():
+        record.unlink()
+
+    requests.deliver()
+    answers = serving.answer_requests(store, requests.stream, frozen)
+    assert_same_rows(answers, run_sql(odd_dir, streams_sql.ANSWERED_REQUESTS))
+
+
 def test_a_watermark_on_arrival_still_counts_late_events_once(spark, store, tmp_path):
     def event(event_id, days_later):
         return (event_id, 1, 7, "rate", 3.0, ASKED, ASKED + timedelta(days=days_later))
