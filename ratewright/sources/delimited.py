@@ -14,6 +14,8 @@ from ratewright.functions.ratings import on_scale
 SEPARATOR = "::"
 LINE_SCHEMA = "line string"
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 class _Number(NamedTuple):
     pattern: str
@@ -48,6 +50,20 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
     return reader.text(path, lineSep="\n").select(_without_line_end())
 
 
+def as_file_lines(lines: DataFrame) -> DataFrame:
+    """What to write as text, a file per partition, so that the readers return each line unchanged.
+
+    They drop one CR from a line's end and one byte-order mark from a file's start. A line that has
+    one of its own in such a place therefore gets a second.
+    """
+    line = F.col("line")
+    # The low 33 bits of this id count the rows of a partition.
+    starts_file = F.monotonically_increasing_id() % 2**33 == 0
+    mark = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    line_end = F.when(line.endswith("\r"), "\r")
+    return lines.select(F.concat_ws("", mark, line, line_end).alias("line"))
+
+
 def good_ratings(lines: DataFrame) -> DataFrame:
     """A typed row for each ratings line that has no fault. No line can raise an error."""
     return lines.where(_is_good()).select(*map(_rating_field, _RATING_FIELDS))

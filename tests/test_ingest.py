@@ -28,6 +28,18 @@ def test_a_second_run_adds_no_rows_and_a_new_delivery_replaces_the_old(spark, st
     assert ingest() == [(50, 60, 0.5, 70)]
 
 
+def test_ingest_and_audit_agree_on_lines_with_a_stray_return_or_mark(spark, store, tmp_path):
+    # The damaged lines are made up for the test.
+    damaged = ["\N{ZERO WIDTH NO-BREAK SPACE}1::2::3::4", "5::6::3::4\r"]
+    lines = enumerate([*damaged, "7::8::3::4", damaged[0]])
+    data_dir = write_tables(tmp_path, rating_lines=lines, movie_lines=[(1, "1::One::Drama\r")])
+
+    assert rows_of(ingestion.ingest_rating_file(spark, data_dir, store.folder)) == [(7, 8, 3.0, 4)]
+    audited = ingestion.audit_rating_lines(spark, data_dir).drop("line_id")
+    assert rows_of(store.read("ingested_ratings", "rejected")) == rows_of(audited)
+    assert rows_of(ingestion.ingest_movie_file(spark, data_dir)) == [(1, "One", "Drama\r")]
+
+
 def test_the_last_line_of_a_movie_wins_across_files_and_splits(spark, store, tmp_path):
     folder = tmp_path / "catalog"
     folder.mkdir()
