@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the whole study on two raw files."""
+"""The command line: list or run the jobs, run the whole study, tune a model, or score pairs."""
 
 import argparse
 import inspect
@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.hashing import DEFAULT_SEED
+from ratewright.models.factors import FactorSettings
+from ratewright.models.tuning import FACTOR_COUNTS, FACTOR_PENALTIES
 from ratewright.plans.catalog import jobs, stores_results
+from ratewright.plans.study import tune_train_and_validate
 from ratewright.session import start_session
 from ratewright.sources.store import Store
 from ratewright.sources.workspace import release_scratch
+from ratewright.stages.serving import score_delivery
 from ratewright.stages.study import run_study
 
 
@@ -23,23 +27,46 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'list'")
-    run.add_argument("--data", required=True, help="the folder that holds NAME.parquet tables")
 
     study = commands.add_parser("study", help="go from raw files to the results table")
     study.add_argument("--ratings", required=True, help="user::movie::rating::seconds lines")
     study.add_argument("--movies", required=True, help="movie::title::genres lines")
-    study.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    study.add_argument("--factors", type=int, default=FactorSettings.n_factors)
+    study.add_argument("--user-penalty", type=float, default=FactorSettings.user_penalty)
+    study.add_argument("--movie-penalty", type=float, default=FactorSettings.movie_penalty)
 
-    for command in (run, study):
+    tune = commands.add_parser("tune", help="tune the factors, then train and validate the winner")
+    tune.add_argument("--factors", type=int, nargs="+", default=FACTOR_COUNTS)
+    tune.add_argument("--penalties", type=float, nargs="+", default=FACTOR_PENALTIES)
+    tune.add_argument("--movie-penalties", type=float, nargs="+", help="if not the same as users'")
+
+    score = commands.add_parser("score", help="predict pairs from a stored model")
+    score.add_argument("--model", required=True, help="the output folder that holds the model")
+    score.add_argument("--pairs", required=True, help="Parquet files with user_id and movie_id")
+    score.add_argument("--delivery", default="pairs", help="a name for these predictions")
+
+    for command in (run, tune):
+        command.add_argument("--data", required=True, help="the folder of NAME.parquet tables")
+    for command in (study, tune):
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for command in (run, study, tune, score):
         command.add_argument("--out", required=True, help="where to store results; reuse to resume")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     return parser.parse_args(argv)
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Do a ``run`` or ``study`` command, and return its result, which is stored under ``--out``."""
+    """Do any command but ``list``, and return its result, which is stored under ``--out``."""
     if arguments.command == "study":
-        return run_study(spark, arguments.ratings, arguments.movies, arguments.out, arguments.seed)
+        penalties = arguments.user_penalty, arguments.movie_penalty
+        settings = FactorSettings(arguments.factors, *penalties, seed=arguments.seed)
+        return run_study(spark, arguments.ratings, arguments.movies, arguments.out, settings)
+    if arguments.command == "tune":
+        grid = arguments.factors, arguments.penalties, arguments.movie_penalties
+        return tune_train_and_validate(spark, arguments.data, arguments.out, *grid, arguments.seed)
+    if arguments.command == "score":
+        pairs = spark.read.parquet(arguments.pairs)
+        return score_delivery(spark, arguments.model, pairs, arguments.out, arguments.delivery)
     job = jobs()[arguments.job]
     if stores_results(job):
         return job(spark, arguments.data, arguments.out)

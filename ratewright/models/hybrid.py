@@ -32,7 +32,7 @@ class HybridModel:
         return rows.select(*pairs.columns, "baseline", prediction.alias("prediction"))
 
     def predict_with_fallback(self, pairs: DataFrame) -> DataFrame:
-        """Like ``predict``, but an unseen user or movie counts as zeros and makes its row ``cold``."""
+        """Like ``predict``, but an unseen user or movie counts as zeros, and as ``cold``."""
         rows = self._attach(pairs).withColumn("baseline", self.effects.fallback_baseline)
         prediction = clamp(F.col("baseline") + F.zeroifnull("interaction")).alias("prediction")
         cold = F.isnull("interaction").alias("cold")

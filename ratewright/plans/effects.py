@@ -13,7 +13,7 @@ from ratewright.operators.joins import union_all, with_titles
 from ratewright.operators.totals import rating_totals, with_offset
 from ratewright.sources.store import Store
 from ratewright.sources.tables import read_holdout, read_ratings, read_table
-from ratewright.sources.workspace import materialize
+from ratewright.sources.workspace import materialize, scratch_scope
 
 
 def movie_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,6 +22,7 @@ def movie_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return Store(spark, out_dir).publish("movie_effects", with_offset(totals, "b_i"))
 
 
+@scratch_scope()
 def user_effects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit how harsh or generous each user is, given the movies that they rated."""
     model = fit_effects(read_ratings(spark, data_dir))
@@ -36,6 +37,7 @@ def regularized_effects(
         return fit_effects(read_ratings(spark, data_dir), DEFAULT_PENALTY).save(version).by_side()
 
 
+@scratch_scope()
 def rating_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Attach both effects and the residual to every distinct training and holdout rating."""
     datasets = {"train": read_ratings(spark, data_dir), "holdout": read_holdout(spark, data_dir)}
@@ -49,6 +51,7 @@ def rating_residuals(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Store(spark, out_dir).publish("residuals", residuals, partition_by="dataset")
 
 
+@scratch_scope()
 def holdout_predictions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +82,7 @@ def movie_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return regress_on_movies(read_ratings(spark, data_dir))
 
 
+@scratch_scope()
 def two_way_least_squares(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -91,6 +95,7 @@ def two_way_least_squares(
         return fit.save(version).by_side()
 
 
+@scratch_scope()
 def joint_penalized_effects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

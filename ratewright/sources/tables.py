@@ -17,6 +17,7 @@ RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 SCHEMAS = {
     "ratings": RATING_SCHEMA,
     "holdout_ratings": RATING_SCHEMA,
+    "later_ratings": RATING_SCHEMA,
     "movies": "movie_id bigint, title string, genres string",
     "rating_lines": "line_id bigint, line string",
     "movie_lines": "line_id bigint, line string",
@@ -53,6 +54,11 @@ def read_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holdout_ratings").where(is_valid_rating())
 
 
+def read_later_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows of the ratings that were given after the history and the feed."""
+    return read_table(spark, data_dir, "later_ratings").where(is_valid_rating())
+
+
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that arrive under ``path``, with the named table's columns.
 

@@ -144,6 +144,7 @@ _EVENTS = [(i, *event, IN_CLOCK_GAP) for i, event in enumerate(EVENTS, FIRST_ID)
 ODD_ROWS = {
     "ratings": RATINGS,
     "holdout_ratings": HOLDOUT_RATINGS,
+    "later_ratings": HOLDOUT_RATINGS,
     "movies": MOVIES,
     "rating_lines": list(enumerate(RATING_LINES, FIRST_ID)),
     "movie_lines": list(enumerate(MOVIE_LINES, FIRST_ID))[::-1],
