@@ -22,6 +22,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_PRIOR_DOCS = 2.0
 MAX_PRIOR_DOCS = 1000.0
 
+_ROUNDING = 1e-12
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
 _SPACING_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -119,22 +120,36 @@ def apply_host_rules(
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The prior's mean, and its weight in documents, by the method of moments (Kleinman, 1973).
 
+    The first estimate weighs hosts by their documents. The second weighs them by how much they
+    tell about hosts in general, so that one huge host does not set the prior for all.
+    """
+    _, correlation = _moments(hosts, correlation=0.0)
+    mean, correlation = _moments(hosts, correlation)
+    return mean, 1 / correlation - 1
+
+
+def _moments(hosts: DataFrame, correlation: float) -> tuple[float, float]:
+    """The mean failure rate, and the correlation between the outcomes of one host's documents.
+
     Whatever spread of the hosts' rates sampling cannot explain is spread of their true rates.
     """
-    n_hosts, n_docs, n_failed, squared_sizes, squared_rates = hosts.selectExpr(
-        "count(*)",
-        "sum(n_docs)",
-        "sum(n_failed)",
-        "sum(pow(n_docs, 2))",
-        "sum(pow(n_failed, 2) / n_docs)",
+    n_docs, rate = F.col("n_docs"), F.col("n_failed") / F.col("n_docs")
+    weight = n_docs / (1 + correlation * (n_docs - 1))
+
+    def average(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def expected_spread(variance: Column) -> Column:
+        return average(variance) - average(weight * variance) / F.sum(weight)
+
+    mean, mean_square, by_chance, at_most = hosts.agg(
+        average(rate), average(rate * rate), expected_spread(1 / n_docs), expected_spread(F.lit(1))
     ).first()
-    mean = n_failed / n_docs if n_hosts else 0.0
-    if n_hosts < 2 or n_docs == n_hosts or mean in (0, 1):
-        return mean, MAX_PRIOR_DOCS
-    excess = (squared_rates - n_failed * mean) / (mean * (1 - mean)) - (n_hosts - 1)
-    correlation = excess / (n_docs - squared_sizes / n_docs - (n_hosts - 1))
-    weight = 1 / correlation - 1 if correlation > 0 else MAX_PRIOR_DOCS
-    return mean, min(max(weight, MIN_PRIOR_DOCS), MAX_PRIOR_DOCS)
+    lowest, highest = 1 / (1 + MAX_PRIOR_DOCS), 1 / (1 + MIN_PRIOR_DOCS)
+    if mean is None or min(mean, 1 - mean, at_most - by_chance) < _ROUNDING:
+        return mean or 0.0, lowest
+    spread = (mean_square - mean**2) / (mean * (1 - mean))
+    return mean, min(max((spread - by_chance) / (at_most - by_chance), lowest), highest)
 
 
 def _count(text: bytes) -> tuple[int, ...]:
