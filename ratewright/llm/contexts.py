@@ -15,8 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from ratewright.llm.kernels import GOLDEN_GAMMA, run_starts, scramble
-from ratewright.operators.arrays import positions_in_runs, to_lists
+from ratewright.operators.arrays import (
+    GOLDEN_GAMMA,
+    positions_in_runs,
+    run_starts,
+    scramble,
+    to_lists,
+)
 
 ROOT = 0
 

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Mapping
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +20,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def sum_cells(partials: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up the ``(cell, value)`` rows of all tasks into one small array of the given shape."""
-    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return result
-
-
 def whole_row() -> Column:
     """All columns as the one struct ``ROW``."""
     return F.struct("*").alias(ROW)

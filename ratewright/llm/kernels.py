@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 2 << 20
+from ratewright.operators.arrays import run_starts
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+SLICE_BYTES = 2 << 20
 
 Kernel = Callable[..., pa.Array]
 
@@ -38,7 +36,9 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
 
 
-def sliced_udf(new_kernel: Callable[[], Kernel], result_type: str) -> Callable[..., Column]:
+def sliced_udf(
+    new_kernel: Callable[[], Kernel], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that builds one kernel per task and feeds it bounded slices of rows.
 
     Slices are measured on the first argument, which must hold byte strings or lists.
@@ -48,7 +48,7 @@ def sliced_udf(new_kernel: Callable[[], Kernel], result_type: str) -> Callable[.
         kernel = new_kernel()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in slices(columns[0]):
+            for rows in slices(columns[0], slice_bytes):
                 yield kernel(*(column[rows] for column in columns))
 
     # The mark keeps the optimizer from copying the call into every filter that uses its result.
@@ -63,17 +63,3 @@ def per_text(function: Callable[[bytes], Any], result_type: str, text: Column |
         return pa.array([function(value) for value in texts.to_pylist()], arrow_type)
 
     return sliced_udf(lambda: kernel, result_type)(utf8(text))
-
-
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal values begins."""
-    begins = np.ones(len(values), dtype=bool)
-    begins[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(begins)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit numbers in which every bit depends on all the others."""
-    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
-    return values ^ (values >> np.uint64(31))

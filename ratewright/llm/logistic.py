@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_L1_PENALTY = 0.5
+_L1_PENALTY = 0.1
 _L2_PENALTY = 0.02
 _MAX_STEPS = 2_000
 _TOLERANCE = 1e-5

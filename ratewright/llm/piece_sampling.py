@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ratewright.functions.hashing import DEFAULT_SEED
-from ratewright.llm.kernels import GOLDEN_GAMMA, Kernel, run_starts, scramble, sliced_udf
-from ratewright.operators.arrays import positions_in_runs
+from ratewright.llm.kernels import Kernel, sliced_udf
+from ratewright.operators.arrays import GOLDEN_GAMMA, positions_in_runs, run_starts, scramble
 
 # How SentencePiece writes a space inside a piece.
 _SPACE_MARK = "▁"

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED
-from ratewright.llm.frames import sum_cells
 from ratewright.llm.kernels import per_text, sliced_udf
-from ratewright.operators.arrays import Batches, to_matrix
+from ratewright.operators.arrays import Batches, nonzero_cells, ridge_inverse, sum_cells, to_matrix
 from ratewright.sources.workspace import materialize
 
 # The kinds of byte whose shares of a text are measured.
@@ -132,8 +131,7 @@ def fit_quality_model(
     features = FourierFeatures(np.array(center), directions / (bandwidth * np.c_[spread]))
 
     products, moments = _normal_equations(rows, features, intercept)
-    # Not ``inv``: threaded LU in some OpenBLAS builds hangs in a process that has started a JVM.
-    inverse = np.linalg.pinv(products + penalty * np.eye(features.width), hermitian=True)
+    inverse = ridge_inverse(products, penalty)
     weights = inverse @ moments
     tallies = _leave_one_out_tallies(rows, features, intercept, weights, inverse)
     return QualityModel(features, intercept, weights, isotonic_curve(tallies or [(0.0, 1, 1.0)]))
@@ -166,10 +164,9 @@ def _normal_equations(
         for batch in batches:
             mapped = features(batch["statistics"])
             total += mapped.T @ np.column_stack([mapped, batch["label"].to_numpy() - intercept])
-        cells = np.flatnonzero(np.triu(total))
-        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+        yield nonzero_cells(np.triu(total))
 
-    system = sum_cells(rows.mapInArrow(partial_sums, "cell long, value double"), shape)
+    system = sum_cells(rows, partial_sums, shape)
     upper = system[:, :-1]
     return upper + np.triu(upper, 1).T, system[:, -1]
 

@@ -31,9 +31,8 @@ from ratewright.llm.contexts import (
     pack,
     unpack,
 )
-from ratewright.llm.frames import sum_cells
 from ratewright.llm.kernels import slices, utf8
-from ratewright.operators.arrays import Batches, to_lists
+from ratewright.operators.arrays import Batches, nonzero_cells, sum_cells, to_lists
 from ratewright.sources.workspace import materialize
 
 _PAIRS_SCHEMA = "bucket long, words array<long>, states array<int>"
@@ -250,11 +249,9 @@ def _sum_by_state(
             for row in range(batch.num_rows):
                 table = unpack(batch.slice(row, 1))
                 total += [np.bincount(table.states, values, n_states) for values in measure(table)]
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
+        yield nonzero_cells(total)
 
-    partials = transitions.mapInArrow(partial_sums, "cell long, value double")
-    return sum_cells(partials, (n_sums, n_states))
+    return sum_cells(transitions, partial_sums, (n_sums, n_states))
 
 
 def _needs(states: States, rows: pa.Table) -> tuple[Transitions, np.ndarray, np.ndarray]:
