@@ -1,5 +1,6 @@
 """Latent factors: a vector per user and per movie whose dot products fit the residuals."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from ratewright.functions.ratings import OTHER_SIDE, PAIR, SIDES
 from ratewright.functions.vectors import dot, is_usable
 from ratewright.models.effects import EffectModel
 from ratewright.operators.alternating import BlockedMatrix, Limits
-from ratewright.operators.joins import lookup, stack_sides
+from ratewright.operators.joins import lookup, one_side, stack_sides
 from ratewright.operators.ridge import solve_per_key
 
 N_FACTORS = 30
@@ -91,12 +92,14 @@ def blocked_residuals(
 
 
 def fit_factors(
-    residuals: BlockedMatrix, settings: FactorSettings, without_fold: int | None = None
-) -> Factors:
-    """Learn a vector for every user and movie, from all rows or from those outside one fold."""
+    residuals: BlockedMatrix,
+    settings: FactorSettings,
+    without_folds: Sequence[int | None] = (None,),
+) -> list[Factors]:
+    """For each of ``without_folds``, the vectors learned from the rows outside that fold."""
     penalties = {side: settings.penalty(side) for side in SIDES}
     vectors = residuals.alternate(
-        settings.n_factors, penalties, settings.iterations, settings.seed, without_fold
-    )
-    users, movies = (vectors[side].toDF(key, "factors") for side, key in SIDES.items())
-    return Factors(users, movies, settings.n_factors)
+        settings.n_factors, penalties, settings.iterations, settings.seed, without_folds
+    ).withColumnRenamed("vector", "factors")
+    fits = (vectors.where(F.col("fit") == fit).drop("fit") for fit in range(len(without_folds)))
+    return [Factors(*(one_side(fit, side) for side in SIDES), settings.n_factors) for fit in fits]

@@ -81,7 +81,8 @@ def fit_hybrid(
     """Fit the effects, then factorize their residuals."""
     effects = fit_effects(ratings).materialized()
     with blocked_residuals(ratings, effects, limits=limits) as residuals:
-        return HybridModel(effects, fit_factors(residuals, settings), settings)
+        (factors,) = fit_factors(residuals, settings)
+    return HybridModel(effects, factors, settings)
 
 
 def accuracy(predicted: DataFrame) -> DataFrame:

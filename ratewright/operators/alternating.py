@@ -7,7 +7,7 @@ up, so each key has exactly one vector in every half-step however the work is di
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratewright.functions.ratings import OTHER_SIDE, PAIR, SIDES
 from ratewright.operators.arrays import GOLDEN_GAMMA, run_starts, scramble, to_vectors
-from ratewright.operators.joins import lookup, one_side
+from ratewright.operators.joins import lookup, one_side, union_all
 from ratewright.operators.ridge import solve_stack
 from ratewright.sources.workspace import Generations, materialize
 
@@ -33,9 +33,18 @@ _MIN_BLOCKS = 2
 _ROWS_PER_SOLVE = 8_192
 _KEYS_PER_PACKET = 4_096
 
-# A packet holds, for some ids, either their vectors or their partial normal equations.
+# Storing the vectors limits what a lost executor costs, and frees earlier shuffle files.
+_ITERATIONS_PER_SAVE = 2
+
+# A packet holds, for some ids in one of the fits, their vectors or partial normal equations.
 _PACKETS = pa.schema(
-    {"block": pa.int32(), "is_partial": pa.bool_(), "ids": pa.binary(), "values": pa.binary()}
+    {
+        "block": pa.int32(),
+        "fit": pa.int32(),
+        "is_partial": pa.bool_(),
+        "ids": pa.binary(),
+        "values": pa.binary(),
+    }
 )
 
 # The arrays of a block. Row ``i`` links ``keys[own[i]]`` with ``others[other[i]]``. ``homes`` is -1
@@ -58,7 +67,7 @@ _ROUTES = ("route_keys", "route_blocks")
 class Limits:
     """The most rows of a block, and of one key in a block. They change no result."""
 
-    rows_per_block: int = 1_000_000
+    rows_per_block: int = 500_000
     rows_per_piece: int = 50_000
 
 
@@ -109,31 +118,31 @@ class BlockedMatrix:
         penalties: dict[str, float],
         iterations: int,
         seed: int,
-        without_fold: int | None = None,
-    ) -> dict[str, DataFrame]:
-        """Each side's ``(id, vector)`` after solving for movies and then users, again and again.
+        without_folds: Sequence[int | None] = (None,),
+    ) -> DataFrame:
+        """``(side, fit, id, vector)`` after solving for movies and then users, again and again.
 
-        Users start from vectors that depend only on their ids and the seed. A key all of whose
-        rows are in ``without_fold`` gets no vector. Each iteration is stored, which limits what a
-        lost executor costs.
+        There is one ``fit``, from 0, for each of ``without_folds``. They share their passes, and
+        each ignores the rows of its fold; a key that has no others gets no vector. Users start from
+        vectors that depend only on their ids and the seed.
         """
-        steps = {side: _Step(width, penalties[side], without_fold) for side in SIDES}
+        steps = {
+            side: [_Step(width, penalties[side], fold) for fold in without_folds] for side in SIDES
+        }
         states = Generations(self.rows.sparkSession)
 
         def from_random_users(block: pa.Table) -> pa.Table:
             start = _random_vectors(_array(block, "others"), width, seed)
-            return _packets(_solve_block(block, start, steps["movie"]))
+            return _to_table(_solve_block(block, start, step) for step in steps["movie"])
 
         first_blocks = self._blocks["movie"].groupBy("block")
         movies = first_blocks.applyInArrow(from_random_users, from_arrow_schema(_PACKETS))
-        for _ in range(iterations - 1):
-            users = self._half_step("user", movies, steps)
-            movies = states.save(self._half_step("movie", users, steps))
-        users = self._half_step("user", movies, steps)
-        return {
-            "user": self._vectors(users, steps["user"]),
-            "movie": self._vectors(movies, steps["movie"]),
-        }
+        for n_left in reversed(range(iterations - 1)):
+            movies = self._half_step("movie", self._half_step("user", movies, steps), steps)
+            if n_left % _ITERATIONS_PER_SAVE == 0:
+                movies = states.save(movies)
+        solved = {"user": self._half_step("user", movies, steps), "movie": movies}
+        return materialize(union_all(self._vectors(side, solved[side], steps) for side in SIDES))
 
     def _lay_out(self, side: str) -> DataFrame:
         other = OTHER_SIDE[side]
@@ -150,35 +159,39 @@ class BlockedMatrix:
         packed = self._by_block(rows).applyInArrow(_pack_block, schema)
         return packed.repartitionById(self._n_blocks, "block")
 
-    def _half_step(self, side: str, solved: DataFrame, steps: dict[str, _Step]) -> DataFrame:
+    def _half_step(self, side: str, solved: DataFrame, steps: dict[str, list[_Step]]) -> DataFrame:
         """The packets of ``side``, from those of the other side."""
         other, n_blocks = OTHER_SIDE[side], self._n_blocks
         schema = from_arrow_schema(_PACKETS)
 
         def send(packets: pa.Table, routes: pa.Table) -> pa.Table:
-            return _packets(_route(packets, routes, n_blocks, steps[other]))
+            fits = _by_fit(packets, steps[other])
+            return _to_table(_route(own, routes, n_blocks, step) for own, step in fits)
 
         def solve(packets: pa.Table, block: pa.Table) -> pa.Table:
-            ids, vectors = _contents(packets, steps[side].width, is_partial=False)
-            others = _array(block, "others")
-            features = np.zeros((len(others), steps[side].width))
-            _, received, needed = np.intersect1d(ids, others, True, return_indices=True)
-            features[needed] = vectors[received]
-            return _packets(_solve_block(block, features, steps[side]))
+            return _to_table(
+                _solve_block(block, _features(received, block, step.width), step)
+                for received, step in _by_fit(packets, steps[side])
+            )
 
         routes = self._blocks[other].select("block", *_ROUTES).groupBy("block")
         sent = self._by_block(solved).cogroup(routes).applyInArrow(send, schema)
         blocks = self._blocks[side].drop(*_ROUTES).groupBy("block")
         return self._by_block(sent).cogroup(blocks).applyInArrow(solve, schema)
 
-    def _vectors(self, solved: DataFrame, step: _Step) -> DataFrame:
+    def _vectors(self, side: str, solved: DataFrame, steps: dict[str, list[_Step]]) -> DataFrame:
         def listed(packets: pa.Table) -> pa.Table:
-            parts = _contents(packets, step.width, is_partial=False), _complete(packets, step)
-            ids, vectors = (np.concatenate(part) for part in zip(*parts))
-            return pa.table({"id": ids, "vector": to_vectors(vectors)})
-
-        schema = "id long, vector array<double>"
-        return materialize(self._by_block(solved).applyInArrow(listed, schema))
+            tables = []
+            for fit, (own, step) in enumerate(_by_fit(packets, steps[side])):
+                parts = _contents(own, step.width, is_partial=False), _complete(own, step)
+                ids, vectors = (np.concatenate(part) for part in zip(*parts))
+                fits = np.full(len(ids), fit)
+                tables.append(pa.table({"fit": fits, "id": ids, "vector": to_vectors(vectors)}))
+            return pa.concat_tables(tables)
+
+        schema = "fit long, id long, vector array<double>"
+        rows = self._by_block(solved).applyInArrow(listed, schema)
+        return rows.select(F.lit(side).alias("side"), "*")
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         """One block per partition, in the same place as in the cached layouts."""
@@ -272,16 +285,32 @@ def _route(packets: pa.Table, routes: pa.Table, n_blocks: int, step: _Step) -> I
         yield from (_Packet(block, False, split_keys, split_vectors) for block in range(n_blocks))
 
 
-def _packets(packets: Iterable[_Packet]) -> pa.Table:
+def _features(packets: pa.Table, block: pa.Table, width: int) -> np.ndarray:
+    """The vectors that a block received, in the order of its ``others``."""
+    ids, vectors = _contents(packets, width, is_partial=False)
+    others = _array(block, "others")
+    features = np.zeros((len(others), width))
+    _, received, needed = np.intersect1d(ids, others, assume_unique=True, return_indices=True)
+    features[needed] = vectors[received]
+    return features
+
+
+def _to_table(packets_by_fit: Iterable[Iterable[_Packet]]) -> pa.Table:
     rows = []
-    for block, is_partial, ids, values in packets:
-        for first in range(0, len(ids), _KEYS_PER_PACKET):
-            some = slice(first, first + _KEYS_PER_PACKET)
-            fields = int(block), is_partial, ids[some].tobytes(), values[some].tobytes()
-            rows.append(dict(zip(_PACKETS.names, fields)))
+    for fit, packets in enumerate(packets_by_fit):
+        for block, is_partial, ids, values in packets:
+            for first in range(0, len(ids), _KEYS_PER_PACKET):
+                some = slice(first, first + _KEYS_PER_PACKET)
+                fields = int(block), fit, is_partial, ids[some].tobytes(), values[some].tobytes()
+                rows.append(dict(zip(_PACKETS.names, fields)))
     return pa.Table.from_pylist(rows, _PACKETS)
 
 
+def _by_fit(packets: pa.Table, steps: list[_Step]) -> Iterator[tuple[pa.Table, _Step]]:
+    fits = packets["fit"].to_numpy()
+    return ((packets.filter(fits == fit), step) for fit, step in enumerate(steps))
+
+
 def _contents(packets: pa.Table, width: int, is_partial: bool) -> tuple[np.ndarray, np.ndarray]:
     chosen = packets.filter(packets["is_partial"].to_numpy() == is_partial)
     ids, values = (b"".join(chosen[name].to_pylist()) for name in ("ids", "values"))
