@@ -1,12 +1,15 @@
 """Turning documents into pieces of token ids that fit a model's context."""
 
 import os
+import string
 from collections.abc import Callable
-from itertools import batched, chain, pairwise
+from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,12 +19,14 @@ from ratewright.llm.kernels import Kernel, sliced_udf, utf8
 # Ids are stored as little-endian unsigned 32-bit numbers, as trainers map them from disk.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-_DIVIDER = "\x00"
-_SPACING_PROBE = " It's\ttwo  words,\r\n12 \x0b\x0c more. "
+_SLICE_BYTES = 8 << 20
+_REMEMBERED_RUNS = 1_000_000
+_RUNS_PER_CALL = 128
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = " It's\tTWO  Wörds,\r\n12 \x0b\x0c more... (x) ?!"
 
-Encoder = Callable[[list[bytes]], list[bytes]]
+# From a column of strings to a column with the ids of each, as bytes.
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def token_pieces(
@@ -50,13 +55,14 @@ def token_pieces(
         encode = _encoder(definition)
 
         def cut(texts: pa.Array) -> pa.Array:
-            documents = (ids + end for ids in encode(texts.to_pylist()))
+            documents = (ids + end for ids in encode(texts.view(pa.string())).to_pylist())
             pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
             return pa.array(pieces, pa.list_(pa.binary()))
 
         return cut
 
-    pieces = sliced_udf(new_kernel, "array<binary>")(utf8(text_col))
+    text = utf8(F.make_valid_utf8(text_col))
+    pieces = sliced_udf(new_kernel, "array<binary>", _SLICE_BYTES)(text)
     listed = docs.select(id_col, pieces.alias("pieces"))
     return listed.select(id_col, F.posexplode("pieces").alias("piece", "ids")).select(
         id_col,
@@ -68,50 +74,78 @@ def token_pieces(
 
 
 def _encoder(definition: str) -> Encoder:
-    """Encodes texts word by word if the tokenizer ignores spacing, and otherwise whole."""
+    """Encodes texts word by word if the tokenizer allows that, and otherwise whole."""
     # Spark has already given every core a task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> list[int]:
-        decoded = text.decode(errors="replace")
-        return tokenizer.encode_batch_fast([decoded], add_special_tokens=False)[0].ids
-
-    probe = _SPACING_PROBE.encode()
-    ignores_spacing = encode(probe) == list(chain.from_iterable(map(encode, probe.split())))
-    if ignores_spacing and len(encode(_DIVIDER.encode())) == 1:
-        return _WordEncoder(encode)
-    return lambda texts: [_as_bytes(encode(text)) for text in texts]
+    whole, probe = partial(_encode_each, tokenizer), pa.array([_PROBE])
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        by_word = _WordEncoder(tokenizer)
+        if by_word(probe) == whole(probe):
+            return by_word
+    return whole
 
 
 class _WordEncoder:
-    """Sends each distinct word through the tokenizer once, which saves most of its work."""
-
-    def __init__(self, encode: Callable[[bytes], list[int]]):
-        self._encode = encode
-        (self._divider_id,) = encode(_DIVIDER.encode())
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        documents = [text.split() for text in texts]
-        new_words = set(chain.from_iterable(documents)).difference(self._known)
-        for words in batched(new_words, _WORDS_PER_CALL):
-            self._known.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in documents]
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[bytes]:
-        """One call encodes many words with dividers between, unless a word holds a divider."""
-        ids = np.array(self._encode(f" {_DIVIDER} ".encode().join(words)), ID_TYPE)
-        dividers = np.flatnonzero(ids == self._divider_id).tolist()
-        if len(dividers) != len(words) - 1:
-            return [_as_bytes(self._encode(word)) for word in words]
-        packed, width = ids.tobytes(), ID_TYPE.itemsize
-        bounds = pairwise([-1, *dividers, len(ids)])
-        return [packed[(before + 1) * width : after * width] for before, after in bounds]
+    """For a tokenizer that marks word ends, ignores case and spacing, and splits off punctuation.
+
+    Most of its work would go into words that it has seen before. So it is given each distinct word
+    only once, and a plain word as its run of letters and its run of trailing marks.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
+        self._known_runs = {"": b""}
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        ids = _once_each(self._encode_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        letters = pc.ascii_lower(pc.ascii_rtrim(words, string.punctuation))
+        marks = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        covered = pc.add(pc.binary_length(letters), pc.binary_length(marks))
+        is_other = pc.not_equal(covered, pc.binary_length(words))
+        runs = (pc.if_else(is_other, "", run) for run in (letters, marks))
+        plain = pc.binary_join_element_wise(*(_once_each(self._encode_runs, x) for x in runs), b"")
+        others = _encode_each(self._tokenizer, words.filter(is_other))
+        return pc.replace_with_mask(plain, is_other, others)
+
+    def _encode_runs(self, column: pa.Array) -> pa.Array:
+        if len(self._known_runs) > _REMEMBERED_RUNS:
+            self._known_runs = {"": b""}
+        runs, known = column.to_numpy(zero_copy_only=False), self._known_runs
+        for new_runs in batched([run for run in runs if run not in known], _RUNS_PER_CALL):
+            known.update(zip(new_runs, self._encode_together(new_runs), strict=True))
+        return pa.array(list(map(known.__getitem__, runs)), pa.binary())
+
+    def _encode_together(self, runs: tuple[str, ...]) -> list[bytes]:
+        """One call encodes many runs. Each is one word to the tokenizer, so word ends part them."""
+        ids = _encode(self._tokenizer, " ".join(runs))
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+        if len(ends) != len(runs):
+            return [_encode(self._tokenizer, run) for run in runs]
+        return [ids[low:high] for low, high in pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])]
+
+
+def _once_each(encode: Encoder, strings: pa.Array) -> pa.Array:
+    distinct = strings.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_encode(tokenizer, text) for text in texts.to_pylist()], pa.binary())
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 def _as_bytes(ids: list[int]) -> bytes:
