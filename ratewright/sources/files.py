@@ -2,11 +2,12 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,14 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def count_input_files(scan: DataFrame) -> int:
-    """How many files a scan reads. Unlike ``inputFiles``, this fetches none of their names."""
-    return len(scan._jdf.inputFiles())
-
-
-def input_bytes(scan: DataFrame) -> int:
-    """The total length of the files of a scan that has only a few."""
-    places = (resolve(scan.sparkSession, unquote(uri)) for uri in scan.inputFiles())
+def total_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The total length of a few files, named as ``DataFrame.inputFiles`` names them."""
+    places = (resolve(spark, unquote(uri)) for uri in uris)
     return sum(system.getFileStatus(location).getLen() for system, location in places)
 
 

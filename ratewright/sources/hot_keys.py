@@ -1,15 +1,18 @@
 """Finding the users and movies that hold so many rows that a join must split them.
 
-A large table is sampled once, when it is opened. What the sample shows is kept as metadata of the
-id columns, which Spark carries through filters, joins, renames and stored copies. So every later
-``lookup`` on those columns knows which keys to salt, without looking at the data again.
+A large table is sampled once. What the sample shows is kept as metadata of the id columns, which
+Spark carries through filters, joins, renames and scratch copies. So every later ``lookup`` on those
+columns knows which keys to salt, without looking at the data again.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+import re
+import uuid
+from collections import OrderedDict, defaultdict
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR
@@ -19,8 +22,13 @@ SAMPLED_FILES = 200
 SAMPLED_ROWS = 200_000
 
 _MARK = "hot_keys"
+_PENDING_MARK = "hot_keys_pending"
 _MIN_SIGHTINGS = 20
 
+# The samples that may yet be needed, oldest first. Forgetting one only leaves its joins unsalted.
+_pending: OrderedDict[str, Callable[[], DataFrame]] = OrderedDict()
+_MAX_PENDING = 1_000
+
 # A hot key is cut until each piece is at most this share of an average shuffle partition.
 _PIECE_SIZE = 0.25
 
@@ -32,9 +40,9 @@ def mark_hot_keys(scan: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     table small enough to broadcast is not sampled, since no share of it can burden a task.
     """
     spark = scan.sparkSession
-    n_files = files.count_input_files(scan)
-    broadcast_bytes = max(spark._jconf.autoBroadcastJoinThreshold(), 0)
-    if n_files < SAMPLED_FILES and files.input_bytes(scan) <= broadcast_bytes:
+    paths = scan.inputFiles()
+    n_files = len(paths)
+    if n_files < SAMPLED_FILES and files.total_bytes(spark, paths) <= _broadcast_bytes(spark):
         return scan
 
     # A filter on the file's path keeps the other files from being opened at all.
@@ -57,10 +65,26 @@ def mark_hot_keys(scan: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return scan
 
 
+def mark_when_needed(scan: DataFrame) -> DataFrame:
+    """Like ``mark_hot_keys`` for a lasting table, which is sampled only once a join asks.
+
+    A table that has no pairs is returned as it is.
+    """
+    if not set(PAIR) <= set(scan.columns):
+        return scan
+    ticket = uuid.uuid4().hex
+    _pending[ticket] = cache(partial(mark_hot_keys, scan))
+    if len(_pending) > _MAX_PENDING:
+        _pending.popitem(last=False)
+    for key in PAIR:
+        scan = scan.withMetadata(key, {_PENDING_MARK: [ticket, key]})
+    return scan
+
+
 def pieces_per_key(rows: DataFrame, key: str) -> Column | None:
     """Into how many pieces a join should cut each value of ``key``; None if none is hot."""
     cases = []
-    for n_pieces, group in rows.schema[key].metadata.get(_MARK, {}).items():
+    for n_pieces, group in _marks(rows, key).items():
         if group["ids"]:
             cases.append(f"WHEN {key} IN ({', '.join(map(str, group['ids']))}) THEN {n_pieces}")
         if group["null"]:
@@ -68,5 +92,19 @@ def pieces_per_key(rows: DataFrame, key: str) -> Column | None:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
+def _marks(rows: DataFrame, key: str) -> dict[str, dict[str, object]]:
+    metadata = rows.schema[key].metadata
+    ticket, column = metadata.get(_PENDING_MARK, (None, None))
+    if sampled := _pending.get(ticket):
+        metadata = sampled().schema[column].metadata
+    return metadata.get(_MARK, {})
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return max(int(number), 0) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def _group(values: list[int | None]) -> dict[str, object]:
     return {"ids": sorted(value for value in values if value is not None), "null": None in values}

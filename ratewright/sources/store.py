@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.session import concurrently
 from ratewright.sources import files
+from ratewright.sources.hot_keys import mark_when_needed
 from ratewright.sources.workspace import new_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -70,10 +71,10 @@ class Version:
         return StructType.fromJson(self.layouts[table]["schema"])
 
     def read(self, table: str = MAIN_TABLE) -> DataFrame:
-        """A scan of one table, with its columns in the order written."""
+        """A scan of one table, with its columns in the order written and its hot keys marked."""
         layout, schema = self.layouts[table], self.schema(table)
         reader = self.spark.read.format(layout["format"]).options(**layout["options"])
-        return reader.schema(schema).load(self.table_path(table)).to(schema)
+        return mark_when_needed(reader.schema(schema).load(self.table_path(table)).to(schema))
 
     def write(
         self,

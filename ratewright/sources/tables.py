@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ratewright.functions.ratings import PAIR, is_valid_rating
-from ratewright.sources.hot_keys import mark_hot_keys
+from ratewright.functions.ratings import is_valid_rating
+from ratewright.sources.hot_keys import mark_when_needed
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
@@ -76,5 +76,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    scan = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return mark_hot_keys(scan) if set(PAIR) <= set(scan.columns) else scan
+    return mark_when_needed(spark.read.schema(SCHEMAS[name]).parquet(path))

@@ -81,6 +81,18 @@ def test_marked_keys_are_salted_over_many_tasks(spark, marked_ratings):
     assert max(sizes) < 24_000 / 8
 
 
+def test_a_table_is_sampled_only_when_a_join_asks_and_only_once(spark, small_dir, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(hot_keys, "mark_hot_keys", lambda scan: sampled.append(scan) or scan)
+    ratings, movies = (read_table(spark, small_dir, name) for name in ("ratings", "movies"))
+
+    rating_totals(ratings, "movie_id")
+    assert not sampled
+    for _ in range(2):
+        lookup(ratings, movies, "movie_id")
+    assert len(sampled) == 1
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, marked_ratings, how):
     movies = spark.range(-1, 500).selectExpr("id AS movie_id", "2 * id AS value")
