@@ -53,9 +53,10 @@ def test_a_year_is_predicted_from_the_one_before(spark, tmp_path):
 
 
 def test_genre_affinities_are_averaged_over_a_movies_genres(spark, tmp_path):
+    opposite_tastes = [(1, 10, 5.0, 0), (1, 20, 1.0, 0), (2, 10, 1.0, 0), (2, 20, 5.0, 0)]
     data_dir = write_tables(
         tmp_path,
-        ratings=[(1, 10, 5.0, 0), (1, 20, 1.0, 0), (2, 10, 1.0, 0), (2, 20, 5.0, 0), (2, 30, 3.0, 0)],
+        ratings=[*opposite_tastes, (2, 30, 3.0, 0)],
         movies=[(10, "", "War"), (20, "", "Drama"), (30, "", " war |Musical|WAR")],
         holdout_ratings=[(1, 30, 4.0, 0)],
     )
@@ -111,7 +112,7 @@ def test_the_stored_curve_pools_the_errors_of_five_separate_fits(spark, data_dir
 def test_the_stored_preview_and_block_show_the_training_rows(spark, data_dir, store):
     study.exploration_report(spark, data_dir, store.folder)
 
-    train = sorted(rows_of(store.read("sets").where("split = 'train'").select("user_id", "movie_id")))
+    train = sorted(row[:2] for row in store.read("sets").where("split = 'train'").collect())
     preview = store.read("exploration", "preview").select("user_id", "movie_id")
     assert sorted(rows_of(preview)) == train[:10]
     block = store.read("exploration", "sparsity_block").collect()
@@ -124,6 +125,8 @@ def test_a_stream_sets_each_unusable_event_aside_once(spark, store, tmp_path):
     events = [(1, 1, 1, "rate", 4.0, ASKED, ASKED), unusable, unusable]
     data_dir = write_tables(tmp_path, rating_events=events)
 
-    assert rows_of(streams.stream_current_ratings(spark, data_dir, store.folder)) == [(1, 1, 4.0, 1)]
+    current = streams.stream_current_ratings(spark, data_dir, store.folder)
+
+    assert rows_of(current) == [(1, 1, 4.0, 1)]
     rejected = KeyedTable(store, "rejected_events", SCHEMAS["rating_events"], ["event_id"])
     assert rows_of(rejected.read()) == [unusable]
