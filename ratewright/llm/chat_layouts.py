@@ -99,13 +99,11 @@ def _exchange(name: str, prompt: str, reply: str, *context: str) -> Layout:
 _SYSTEM = Turn("system", optional=("system",))
 
 # The field and speaker names of widely used public chat and instruction datasets.
+_SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 LAYOUTS = (
     Layout("messages", (_SYSTEM, Messages("messages", "role", "content"))),
-    Layout(
-        "conversations",
-        (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
-    ),
-    Layout("dialog", (Messages("dialog.turns", "speaker.name", "utterance", {"bot": "assistant"}),)),
+    Layout("conversations", (_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS))),
+    Layout("dialog", (Messages("dialog.turns", "speaker.name", "utterance", _SPEAKERS),)),
     _exchange("instruction", "instruction", "output", "input"),
     _exchange("instruction_response", "instruction", "response", "context"),
     _exchange("completion", "prompt", "completion"),
@@ -166,8 +164,8 @@ def field_paths(record: Column, depth: int) -> Column:
 
         fields = F.map_entries(parent["value"].try_cast("map<string, variant>"))
         elements = parent["value"].try_cast("array<variant>")
-        found = F.coalesce(F.transform(fields, of_field), F.transform(elements, of_element), no_nodes)
-        return F.filter(found, lambda child: ~F.is_variant_null(child["value"]))
+        found = F.transform(fields, of_field), F.transform(elements, of_element), no_nodes
+        return F.filter(F.coalesce(*found), lambda child: ~F.is_variant_null(child["value"]))
 
     def descend(levels: Column, _: Column) -> Column:
         return F.concat(levels, F.array(F.flatten(F.transform(F.element_at(levels, -1), children))))
@@ -188,7 +186,9 @@ def gather_turns(
 
     A null role or text is empty. Turns without a position come last, turns that share one are
     ordered by role and text, and repeated rows are repeated turns. Rows without an id belong to no
-    conversation and are left out. Other columns are ignored.
+    conversation and are left out. Other columns are ignored, and an empty table stays empty.
+
+    A conversation becomes one training text, so like any text it must fit in one row.
     """
     turn = _turn(F.col(role_col), F.col(text_col)).alias("turn")
     placed = F.struct(F.isnull(order_col), F.col(order_col).alias("position"), turn)

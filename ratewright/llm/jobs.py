@@ -77,7 +77,9 @@ def sampled_segmentations(
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Say where each piece of each document goes in the packed sequences, with its checksum."""
     pieces = _pieces(read_corpus_table(spark, data_dir), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)

@@ -31,7 +31,7 @@ _BYTE_KINDS = {
     "sentence_marks": ".,;:",
     "other_marks": "".join(mark for mark in string.punctuation if mark not in ".,;:"),
 }
-_KIND_MATRIX = np.array([[chr(byte) in kind for byte in range(256)] for kind in _BYTE_KINDS.values()])
+_KIND_MATRIX = np.array([np.isin(range(256), list(kind.encode())) for kind in _BYTE_KINDS.values()])
 
 STATISTICS = (
     *_BYTE_KINDS,

@@ -188,7 +188,7 @@ def _candidate_tree(texts: DataFrame, settings: TreeSettings) -> tuple[ContextTr
     n_tokens = sums.agg(F.max("count")).first()[0] or 0
     frequent = sums.where((F.col("depth") > 0) & (F.col("count") >= half_share * n_tokens))
     nodes = frequent.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
-    keys, parents, depths = (np.r_[0, nodes[name].to_numpy()] for name in ("key", "parent", "depth"))
+    keys, parents, depths, _ = (np.r_[0, column.to_numpy()] for column in nodes.columns)
     return ContextTree(keys.view(np.uint64), pd.Index(keys).get_indexer(parents), depths), n_tokens
 
 

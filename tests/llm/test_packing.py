@@ -105,9 +105,13 @@ def test_pieces_that_cannot_be_packed_are_reported(spark):
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, tokenizer_dir, name):
-    docs = with_clashing_columns(texts_frame(spark, ODD_ROWS))
+    chance = random.Random(5)
+    alphabet = [*"aAsStd'.,!|<> \t\n\x1c\xa0ÉéßØ×İ\u0301 12漢", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    jumbles = ["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(3000)]
+    rows = [*ODD_ROWS, *enumerate(jumbles)]
+    docs = with_clashing_columns(texts_frame(spark, rows))
     found = token_pieces(docs, str(tokenizer_dir / name), max_tokens=201, end_id=0)
-    assert rows_of(found) == rows_of(pieces_by_the_library(tokenizer_dir / name, ODD_ROWS, 201))
+    assert rows_of(found) == rows_of(pieces_by_the_library(tokenizer_dir / name, rows, 201))
 
 
 def test_sequences_are_assembled_in_order_of_offset(spark):

@@ -99,7 +99,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     docs = with_clashing_columns(texts_frame(spark, rows))
     kept = drop_near_duplicates(docs)
 
-    leaders = {(doc_id, value) for doc_id, value, first, _ in grouped_plainly(rows) if doc_id == first}
+    groups = grouped_plainly(rows)
+    leaders = {(doc_id, value) for doc_id, value, first, _ in groups if doc_id == first}
     found = [(row.doc_id, f"{plain_simhash(row.text):016x}") for row in kept.collect()]
     assert Counter(found) == Counter(leaders)
     assert kept.columns == docs.columns

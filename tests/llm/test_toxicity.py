@@ -59,8 +59,8 @@ def test_later_links_see_the_probabilities_of_earlier_ones(spark, chain):
     n_terms = len(chain.terms)
     assert [len(chain.weights[name]) - n_terms for name in CATEGORIES] == [1, 2, 3]
 
-    only_the_first = np.r_[np.zeros(n_terms), 4.0, -2.0]
-    relay = toxicity.ClassifierChain(chain.terms, {"a": chain.weights["insult"], "b": only_the_first})
+    links = {"insult": chain.weights["insult"], "echo": np.r_[np.zeros(n_terms), 4.0, -2.0]}
+    relay = toxicity.ClassifierChain(chain.terms, links)
     docs = texts_frame(spark, [(1, "zwomp"), (2, "calm")])
     for ((first, second),) in docs.select(relay.probabilities("text")).collect():
         assert second == pytest.approx(1 / (1 + np.exp(2 - 4 * first)))
