@@ -1,13 +1,19 @@
 """Sparse logistic regression on a bounded sample, for the links of a classifier chain."""
 
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 _L1_PENALTY = 0.1
 _L2_PENALTY = 0.02
-_MAX_STEPS = 2_000
-_TOLERANCE = 1e-5
+_REMEMBERED_STEPS = 10
+_MAX_HALVINGS = 40
+
+# The fit has settled once a step removes less than this share of the loss.
+_MIN_GAIN = 1e-6
 
 # Half a negative example is always assumed, so that a model without evidence accuses no text.
 _PRIOR_NEGATIVES = 0.5
@@ -50,32 +56,66 @@ def fit_logistic(inputs: SparseRows, targets: np.ndarray) -> np.ndarray:
     """Elastic-net weights, then the intercept, from the rows whose target is not NaN.
 
     Weights may not be negative, so padding a text with harmless words cannot lower its score.
-    The method is accelerated projected gradient descent with a safe step for each weight.
     """
     known = (~np.isnan(targets)).astype(float)
-    targets = np.nan_to_num(targets)
-    row_sums = known * (inputs.times(np.ones(inputs.shape[1])) + 1)
-    curvature = np.append(inputs.transposed_times(row_sums), row_sums.sum() + _PRIOR_NEGATIVES) / 4
-    step = 1 / (curvature + _L2_PENALTY)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        errors = known * (predict(inputs, weights) - targets)
-        of_intercept = errors.sum() + _PRIOR_NEGATIVES * _sigmoid(weights[-1])
-        of_inputs = inputs.transposed_times(errors) + _L1_PENALTY
-        return np.append(of_inputs, of_intercept) + _L2_PENALTY * weights
-
-    weights = ahead = np.zeros(inputs.shape[1] + 1)
-    run = 0
-    for _ in range(_MAX_STEPS):
-        moved = ahead - step * gradient(ahead)
-        moved[:-1] = np.maximum(moved[:-1], 0)
-        change = moved - weights
-        overshot = ((ahead - moved) / step) @ change > 0
-        run = 0 if overshot else run + 1
-        weights, ahead = moved, moved + run / (run + 3) * change
-        if np.abs(change).max() < _TOLERANCE:
-            break
-    return weights
+    targets, squares = np.nan_to_num(targets), replace(inputs, values=inputs.values**2)
+
+    def evaluate(weights: np.ndarray) -> _Point:
+        margins, intercept = inputs.times(weights) + weights[-1], weights[-1]
+        loss = known @ (np.logaddexp(0, margins) - targets * margins)
+        loss += _PRIOR_NEGATIVES * np.logaddexp(0, intercept)
+        loss += _L1_PENALTY * weights[:-1].sum() + _L2_PENALTY * weights @ weights / 2
+
+        chances = _sigmoid(margins)
+        errors, variances = known * (chances - targets), known * chances * (1 - chances)
+        of_intercept = errors.sum() + _PRIOR_NEGATIVES * _sigmoid(intercept)
+        slope = np.append(inputs.transposed_times(errors) + _L1_PENALTY, of_intercept)
+        curvature = np.append(squares.transposed_times(variances), variances.sum())
+        return _Point(weights, loss, slope + _L2_PENALTY * weights, curvature + _L2_PENALTY)
+
+    return _minimize(evaluate, lowest=np.append(np.zeros(inputs.shape[1]), -np.inf))
+
+
+class _Point(NamedTuple):
+    weights: np.ndarray
+    loss: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
+def _minimize(evaluate: Callable[[np.ndarray], _Point], lowest: np.ndarray) -> np.ndarray:
+    """L-BFGS from zero, over the weights that are not pressed against their ``lowest`` value."""
+    point, history = evaluate(np.zeros(len(lowest))), deque(maxlen=_REMEMBERED_STEPS)
+    while True:
+        free = (point.weights > lowest) | (point.slope < 0)
+        direction = _direction(point, [(step * free, turn * free) for step, turn in history], free)
+        lengths = 0.5 ** np.arange(_MAX_HALVINGS)
+        trials = (evaluate(np.maximum(point.weights - x * direction, lowest)) for x in lengths)
+        better = next((trial for trial in trials if trial.loss < point.loss), point)
+        if point.loss - better.loss > _MIN_GAIN * point.loss:
+            history.append((better.weights - point.weights, better.slope - point.slope))
+        elif history:
+            history.clear()
+        else:
+            return better.weights
+        point = better
+
+
+def _direction(
+    point: _Point, history: Sequence[tuple[np.ndarray, np.ndarray]], free: np.ndarray
+) -> np.ndarray:
+    """The slope times an inverse Hessian, estimated from recent steps and their change of slope."""
+    pairs = [(step, turn) for step, turn in history if step @ turn > 0]
+    direction, shares = point.slope * free, []
+    for step, turn in reversed(pairs):
+        shares.append(step @ direction / (step @ turn))
+        direction = direction - shares[-1] * turn
+    direction = direction / point.curvature
+    for step, turn in pairs[-1:]:
+        direction *= step @ turn / (turn @ (turn / point.curvature))
+    for (step, turn), share in zip(pairs, reversed(shares)):
+        direction += (share - turn @ direction / (step @ turn)) * step
+    return direction
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
