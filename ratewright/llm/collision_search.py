@@ -2,8 +2,8 @@
 
 Unit vectors are projected onto many random lines, and each line keeps its own sorted array. A
 vector collides with a query on a line if it falls in a window centred on the query. Widening the
-windows stands in for rehashing at a larger radius, and only the newly covered entries are counted.
-A vector that collides on enough lines is verified by its exact cosine.
+windows stands in for rehashing at a larger radius. A vector that collides on enough lines is
+verified by its exact cosine.
 
 The search ends once ``k`` verified vectors lie within the current radius. The threshold is set so
 that a vector within that radius falls short with probability at most ``miss_rate``, which bounds
@@ -27,7 +27,10 @@ from ratewright.operators.ranking import top_k_per_group
 # A window reaches this many radii to each side, which about best tells near vectors from far ones.
 _REACH = 1.3
 _FIRST_RADIUS = 1 / 16
-_GROWTH = 1.5
+_GROWTH = 2.0
+
+# Visiting one entry of a sorted array costs about as much as comparing this many ranks.
+_RANKS_PER_VISIT = 8
 
 # No two unit vectors are further apart.
 _DIAMETER = 2.0
@@ -113,30 +116,29 @@ class CollisionIndex:
         order = projections.argsort(axis=1)
         self._positions = np.take_along_axis(projections, order, axis=1).ravel()
         self._members = order.ravel()
+        self._ranks = order.argsort(axis=1).astype(np.min_scalar_type(len(ids)))
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of all vectors verified on the way to the ``k`` nearest."""
         (query,), (norm,) = _with_norms(query[None])
         centres = self._lines @ query / norm + self._shifts
-        low = high = np.searchsorted(self._positions, centres)
+        windows = np.searchsorted(self._positions, [centres, centres])
         collisions = np.zeros(len(self._ids), dtype=np.int64)
         unverified = self._ids != query_id
         found, scores = np.empty(0, dtype=np.int64), np.empty(0)
 
         radius = _FIRST_RADIUS
         while True:
-            new_low = np.searchsorted(self._positions, centres - _REACH * radius)
-            new_high = np.searchsorted(self._positions, centres + _REACH * radius)
-            for start, stop in np.r_[np.c_[new_low, low], np.c_[high, new_high]].tolist():
-                np.add.at(collisions, self._members[start:stop], 1)
-            low, high = new_low, new_high
+            reach = _REACH * radius
+            wider = np.searchsorted(self._positions, [centres - reach, centres + reach])
+            collisions, windows = self._widen(collisions, windows, wider), wider
 
             threshold = self._min_collisions if radius < _DIAMETER else 0
             rows = np.flatnonzero(unverified & (collisions >= threshold))
             unverified[rows] = False
             # A row-wise sum, unlike a matrix product, gives equal vectors exactly equal scores.
             cosines = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * norm)
-            found, scores = np.r_[found, self._ids[rows]], np.r_[scores, cosines]
+            found, scores = np.append(found, self._ids[rows]), np.append(scores, cosines)
 
             kth_score = np.partition(scores, -k)[-k] if len(scores) >= k else -1.0
             kth_distance = min(math.sqrt(max(2 - 2 * kth_score, 0)), _DIAMETER)
@@ -144,6 +146,21 @@ class CollisionIndex:
                 return found, scores
             radius = min(radius * _GROWTH, kth_distance)
 
+    def _widen(self, collisions: np.ndarray, windows: np.ndarray, wider: np.ndarray) -> np.ndarray:
+        """The collision counts once the ``windows``, rows of starts and stops, are ``wider``.
+
+        A few newly covered entries are visited. For many, comparing ranks gives the same sooner.
+        """
+        n_lines, n_vectors = self._ranks.shape
+        starts, stops = np.append(wider[0], windows[1]), np.append(windows[0], wider[1])
+        if (stops - starts).sum() * _RANKS_PER_VISIT < self._ranks.size:
+            covered = [self._members[part] for part in map(slice, starts.tolist(), stops.tolist())]
+            return collisions + np.bincount(np.concatenate(covered), minlength=n_vectors)
+        low, high = (wider - n_vectors * np.arange(n_lines)).astype(self._ranks.dtype)[..., None]
+        # Ranks are unsigned, so those before a window wrap around and fail the test as well.
+        is_inside = self._ranks - low < high - low
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(n_lines))
+
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ratewright.llm import jobs
+from ratewright.llm import collision_search, jobs
 from ratewright.llm.collision_search import CollisionIndex, SearchSettings, nearest_neighbours
 from ratewright.sources.tables import small_table
 from tests.llm.corpus import read_rows, with_clashing_columns
@@ -42,6 +42,18 @@ def test_few_vectors_are_verified_when_neighbours_are_close():
     assert set(verified) <= set(range(1, 10))
 
 
+@pytest.mark.parametrize("n_vectors", [255, 256, 3000])
+def test_both_ways_of_counting_verify_the_same_vectors(monkeypatch, n_vectors):
+    vectors = np.random.default_rng(8).normal(size=(n_vectors, 16))
+    index = CollisionIndex(np.arange(n_vectors), vectors, SearchSettings())
+
+    def verified(ranks_per_visit):
+        monkeypatch.setattr(collision_search, "_RANKS_PER_VISIT", ranks_per_visit)
+        return [list(index.search(query, vectors[query], 5)[0]) for query in range(20)]
+
+    assert verified(0) == verified(10**9)
+
+
 def test_odd_rows_ties_and_short_lists(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
