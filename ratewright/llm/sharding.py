@@ -56,7 +56,8 @@ def assign_shards(
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write ``path/shard=S/part=P/``; reading a shard's parts by number gives its slots in order.
 
-    A task writes one part at a time, so a shard may be far larger than a task could hold.
+    A task writes one part at a time, so a shard may be far larger than a task could hold. A
+    column that is already named ``part`` is replaced.
     """
     parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
     in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")

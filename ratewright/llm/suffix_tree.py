@@ -35,6 +35,9 @@ from ratewright.llm.kernels import slices, utf8
 from ratewright.operators.arrays import Batches, nonzero_cells, sum_cells, to_lists
 from ratewright.sources.workspace import materialize
 
+# A generous guess, which only divides the work.
+_BYTES_PER_TOKEN = 10
+
 _PAIRS_SCHEMA = "bucket long, words array<long>, states array<int>"
 _TRANSITIONS_SCHEMA = f"{_PAIRS_SCHEMA}, counts array<long>"
 
@@ -135,7 +138,12 @@ class SuffixTreeModel:
         questions = blocks.applyInArrow(
             lambda rows: _ask(states, n_buckets, rows), f"{_PAIRS_SCHEMA}, asker long"
         )
-        asked = questions.groupBy("bucket").cogroup(self.transitions.groupBy("bucket"))
+        # If far more text is scored than was learned from, several tasks answer for each bucket.
+        bytes_per_lane = _BYTES_PER_TOKEN * states.settings.bucket_tokens * n_buckets
+        n_lanes = math.ceil(n_bytes / bytes_per_lane)
+        questions = questions.withColumn("lane", F.col("asker") % n_lanes)
+        stored = self.transitions.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
+        asked = questions.groupBy("bucket", "lane").cogroup(stored.groupBy("bucket", "lane"))
         answers = asked.applyInArrow(
             lambda rows, stored: _answer(states.tree, rows, stored),
             "asker long, bucket long, counts array<long>",

@@ -102,6 +102,13 @@ def test_scores_equal_the_plain_model_however_the_work_is_divided(spark, setting
     assert_scored_like(plain, model, texts_frame(spark, rows), rows)
 
 
+def test_a_small_model_scores_a_much_larger_corpus(spark):
+    rows = [(i, invented_text(i)) for i in range(600)]
+    model = fit_suffix_tree(texts_frame(spark, rows[:40]), MANY_TASKS)
+    plain = PlainTree([text for _, text in rows[:40]], MANY_TASKS)
+    assert_scored_like(plain, model, texts_frame(spark, rows), rows)
+
+
 def test_every_state_has_a_proper_distribution():
     plain = PlainTree(map(invented_text, range(100)), SETTINGS)
     vocabulary = [*plain.after[()], "unknown"]
