@@ -50,6 +50,8 @@ def sliced_udf(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], slice_bytes):
                 yield kernel(*(column[rows] for column in columns))
+        # The worker outlives the task, and would otherwise sit on this memory.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from copying the call into every filter that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

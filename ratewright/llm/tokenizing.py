@@ -2,9 +2,9 @@
 
 import os
 import string
+import struct
 from collections.abc import Callable
 from functools import partial
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,10 @@ from ratewright.llm.kernels import Kernel, sliced_udf, utf8
 # Ids are stored as little-endian unsigned 32-bit numbers, as trainers map them from disk.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _REMEMBERED_RUNS = 1_000_000
-_RUNS_PER_CALL = 128
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = " It's\tTWO  Wörds,\r\n12 \x0b\x0c more... (x) ?!"
+_PROBE = " It's\tTWO  WÖrds,\r\n12 \x0b\x0c more... (x) ?!"
 
 # From a column of strings to a column with the ids of each, as bytes.
 Encoder = Callable[[pa.Array], pa.Array]
@@ -81,8 +80,9 @@ def _encoder(definition: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    whole, probe = partial(_encode_each, tokenizer), pa.array([_PROBE])
-    if getattr(tokenizer.model, "end_of_word_suffix", None):
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    whole, probe = partial(_encode_each, tokenizer), pa.array([_PROBE, *added])
+    if tokenizer.normalizer and tokenizer.pre_tokenizer:
         by_word = _WordEncoder(tokenizer)
         if by_word(probe) == whole(probe):
             return by_word
@@ -90,18 +90,21 @@ def _encoder(definition: str) -> Encoder:
 
 
 class _WordEncoder:
-    """For a tokenizer that marks word ends, ignores case and spacing, and splits off punctuation.
+    """For a tokenizer that ignores case and spacing, and splits punctuation off words.
 
-    Most of its work would go into words that it has seen before. So it is given each distinct word
-    only once, and a plain word as its run of letters and its run of trailing marks.
+    Most of its work would go into words that it has seen before, so each distinct word is encoded
+    once. A plain word is a run of Latin letters and a run of marks. Such a run is one word to the
+    tokenizer's model and goes straight there, spelled as the steps before the model would spell it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known_runs = {"": b""}
+        self._spelling = {}
+        for character in _LATIN_LETTERS + string.punctuation:
+            normalized = tokenizer.normalizer.normalize_str(character)
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+            self._spelling[ord(character)] = "".join(part for part, _ in parts)
+        self._runs, self._ids = pa.array([""]), pa.array([b""])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)
@@ -109,30 +112,26 @@ class _WordEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        letters = pc.ascii_lower(pc.ascii_rtrim(words, string.punctuation))
+        letters = pc.ascii_rtrim(words, string.punctuation)
         marks = pc.utf8_ltrim(words, _LATIN_LETTERS)
         covered = pc.add(pc.binary_length(letters), pc.binary_length(marks))
         is_other = pc.not_equal(covered, pc.binary_length(words))
-        runs = (pc.if_else(is_other, "", run) for run in (letters, marks))
-        plain = pc.binary_join_element_wise(*(_once_each(self._encode_runs, x) for x in runs), b"")
+        runs = pa.concat_arrays([pc.if_else(is_other, "", run) for run in (letters, marks)])
+        ids = _once_each(self._encode_runs, pc.utf8_lower(runs))
+        plain = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
         others = _encode_each(self._tokenizer, words.filter(is_other))
         return pc.replace_with_mask(plain, is_other, others)
 
-    def _encode_runs(self, column: pa.Array) -> pa.Array:
-        if len(self._known_runs) > _REMEMBERED_RUNS:
-            self._known_runs = {"": b""}
-        runs, known = column.to_numpy(zero_copy_only=False), self._known_runs
-        for new_runs in batched([run for run in runs if run not in known], _RUNS_PER_CALL):
-            known.update(zip(new_runs, self._encode_together(new_runs), strict=True))
-        return pa.array(list(map(known.__getitem__, runs)), pa.binary())
-
-    def _encode_together(self, runs: tuple[str, ...]) -> list[bytes]:
-        """One call encodes many runs. Each is one word to the tokenizer, so word ends part them."""
-        ids = _encode(self._tokenizer, " ".join(runs))
-        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
-        if len(ends) != len(runs):
-            return [_encode(self._tokenizer, run) for run in runs]
-        return [ids[low:high] for low, high in pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])]
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        ids = self._ids.take(pc.index_in(runs, self._runs))
+        new_runs, tokenize = runs.filter(ids.is_null()), self._tokenizer.model.tokenize
+        spelled = (run.translate(self._spelling) for run in new_runs.to_numpy(zero_copy_only=False))
+        encoded = [_as_bytes([token.id for token in tokenize(run)]) for run in spelled]
+        new_ids = pa.array(encoded, pa.binary())
+        if len(self._runs) < _REMEMBERED_RUNS:
+            self._runs = pa.concat_arrays([self._runs, new_runs])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
 
 
 def _once_each(encode: Encoder, strings: pa.Array) -> pa.Array:
@@ -141,12 +140,9 @@ def _once_each(encode: Encoder, strings: pa.Array) -> pa.Array:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    return pa.array([_encode(tokenizer, text) for text in texts.to_pylist()], pa.binary())
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _as_bytes(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return pa.array([_as_bytes(encode([text])[0].ids) for text in texts.to_pylist()], pa.binary())
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
