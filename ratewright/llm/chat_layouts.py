@@ -18,6 +18,7 @@ from ratewright.llm.frames import let, unwrap, whole_row
 TURNS_TYPE = "array<struct<role string, text string>>"
 
 _NODES_TYPE = "array<struct<path string, value variant>>"
+_USUAL_STRING_LIMIT = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -119,8 +120,9 @@ def canonical_turns(
 
     The fingerprint covers the paths that some layout reads, so metadata beside them does no harm.
     A field that is null counts as absent, and a message without role or text gets an empty one.
-    A record that is null, is no valid JSON or matches no layout keeps its row, with a null layout
-    and null turns; group those rows by ``field_paths`` to see which layout to add.
+    A record that is null, is no valid JSON, exceeds Spark's size limit for a variant or matches no
+    layout keeps its row, with a null layout and null turns. Group those rows by ``field_paths`` to
+    see which layout to add.
 
     Rows are converted one by one, repeats included, and an empty table stays empty. Other columns
     are kept, except those with the new names.
@@ -129,7 +131,7 @@ def canonical_turns(
     known = sorted({path for layout in layouts for paths in layout.path_sets() for path in paths})
     depth = max(path.count(".") + path.count("[]") + 1 for path in known)
 
-    parsed = records.select(whole_row(), F.try_parse_json(record_col).alias("parsed"))
+    parsed = records.select(whole_row(), _parse(record_col).alias("parsed"))
     listed = parsed.withColumn("field_paths", field_paths(F.col("parsed"), depth))
     read_paths = F.array_join(F.array_intersect(F.lit(known), "field_paths"), "\n")
     marked = listed.withColumn("schema_fingerprint", F.md5(read_paths))
@@ -196,6 +198,13 @@ def gather_turns(
     return rows.where(F.isnotnull(id_col)).groupBy(id_col).agg(turns)
 
 
+def _parse(record_col: str) -> Column:
+    """A record as a variant. Only ``from_json`` can be told to accept very long strings."""
+    unlimited = F.from_json(record_col, "variant", {"maxStringLen": str(2**31 - 1)})
+    is_long = F.octet_length(record_col) > _USUAL_STRING_LIMIT
+    return F.when(is_long, unlimited).otherwise(F.try_parse_json(record_col))
+
+
 def _turn(role: Column, text: Column) -> Column:
     role, text = (F.coalesce(value, F.lit("")) for value in (role, text))
     return F.struct(role.alias("role"), text.alias("text"))

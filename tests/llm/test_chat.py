@@ -89,6 +89,14 @@ def test_a_new_layout_is_only_data_and_may_not_be_ambiguous(spark):
         canonical_turns(records, layouts=[*LAYOUTS, Layout("again", LAYOUTS[0].parts)])
 
 
+def test_a_text_beyond_the_json_parsers_usual_limit_is_converted_whole(spark):
+    start = F.lit('{"prompt": "", "completion": "')
+    text, end = F.expr("repeat('x', 21000000 + id)"), F.when(F.col("id") == 0, '"}')
+    records = spark.range(2).withColumn("record", F.concat_ws("", start, text, end))
+    found = canonical_turns(records, layouts=LAYOUTS[5:6]).selectExpr("id", "length(turns[1].text)")
+    assert sorted(found.collect()) == [(0, 21_000_000), (1, None)]
+
+
 def test_other_columns_survive_and_no_rows_stay_none(spark):
     records = with_clashing_columns(records_frame(spark, [json.dumps(RECORDS[0][0])]))
     row = canonical_turns(records, layouts=LAYOUTS[5:6]).first().asDict()
