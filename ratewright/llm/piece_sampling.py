@@ -28,6 +28,9 @@ from ratewright.operators.arrays import GOLDEN_GAMMA, positions_in_runs, run_sta
 # How SentencePiece writes a space inside a piece.
 _SPACE_MARK = "▁"
 
+# A lattice takes about a hundred times the memory of its text.
+_SLICE_BYTES = 1 << 19
+
 
 @dataclass(frozen=True)
 class PieceVocabulary:
@@ -76,7 +79,7 @@ def sample_pieces(
     included, is spelled in bytes. So ``decode_pieces`` restores every text exactly.
     """
     text = F.col(text) if isinstance(text, str) else text
-    encode = sliced_udf(lambda: _Sampler(vocabulary, alpha), "array<int>")
+    encode = sliced_udf(lambda: _Sampler(vocabulary, alpha), "array<int>", _SLICE_BYTES)
     return encode(text.cast("binary"), F.xxhash64(F.lit(seed), key))
 
 
@@ -100,7 +103,7 @@ def decode_pieces(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
 
         return decode
 
-    return sliced_udf(new_kernel, "binary")(ids).cast("string")
+    return sliced_udf(new_kernel, "binary", _SLICE_BYTES)(ids).cast("string")
 
 
 class _Lattice(NamedTuple):
