@@ -32,6 +32,9 @@ _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 # The likelihood-ratio statistic that chance exceeds once in a thousand terms.
 _MIN_EVIDENCE = 10.83
 
+# A term must be this many times as common in positives. That keeps everyday words out.
+_MIN_LIFT = 3
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -84,7 +87,7 @@ def fit_chain(
     It learns from a seeded sample of at most ``max_examples`` labelled documents, and from the
     ``max_terms`` terms per category that are most clearly more frequent in its positive examples.
 
-    A null label leaves the document out of that category's fit only. An id that repeats is one
+    A null label leaves the document out of that category's fit only. Copies of a text are one
     example, positive if any of its labels is, and a null id is none. A category without positive
     examples gets a probability near zero. Other columns are ignored.
     """
@@ -93,11 +96,10 @@ def fit_chain(
     sample = _labelled_sample(docs, labels, categories, id_col, text_col, max_examples, seed)
     terms = {term: at for at, term in enumerate(_telling_terms(sample, len(categories), max_terms))}
 
-    # Copies of a text share a fold, or else they would predict each other.
-    fold = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(n_folds)).alias("fold")
-    found = _known_terms("text", terms).alias("found")
-    examples = sample.select("id", "labels", fold, found).toArrow().sort_by("id")
-    folds = examples["fold"].to_numpy()
+    lot, found = F.xxhash64(F.lit(seed), "text"), _known_terms("text", terms)
+    examples = sample.select("labels", lot, found).toDF("labels", "lot", "found")
+    examples = examples.toArrow().sort_by("lot")
+    folds = examples["lot"].to_numpy() % n_folds
     flat_labels = examples["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
     inputs, weights = _term_rows(examples["found"].combine_chunks(), len(terms)), {}
@@ -127,15 +129,16 @@ def _labelled_sample(
     max_examples: int,
     seed: int,
 ) -> DataFrame:
-    """``(id, labels, text)``. Ids are drawn first, so only the texts drawn are ever shuffled."""
+    """``(text, labels)``. Ids are drawn first, so only the texts drawn are ever shuffled."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("labels")
     labelled = labels.groupBy(F.col(id_col).alias("id")).agg(marks)
     usable = labelled.where(F.exists("labels", F.isnotnull))
     present = usable.join(texts.select("id").distinct(), "id", "left_semi")
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_examples)
-    examples = texts.join(F.broadcast(drawn), "id")
-    return materialize(examples.groupBy("id", "labels").agg(F.min("text").alias("text")))
+    copies = texts.join(F.broadcast(drawn), "id").groupBy("text")
+    merged = F.array(*(F.max(F.col("labels")[at]) for at in range(len(categories))))
+    return materialize(copies.agg(merged.alias("labels")))
 
 
 def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> list[str]:
@@ -164,7 +167,7 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> list
 def _likelihood_ratio(
     negatives: Column, positives: Column, n_negative: int, n_positive: int
 ) -> Column:
-    """The G statistic of a term's two-by-two table; zero unless the term favours the positives."""
+    """The G statistic of a term's two-by-two table; zero unless it clearly favours positives."""
 
     def log_likelihood(hits: Column, n_rows: int) -> Column:
         parts = (hits, n_rows - hits)
@@ -172,7 +175,7 @@ def _likelihood_ratio(
 
     apart = log_likelihood(negatives, n_negative) + log_likelihood(positives, n_positive)
     together = log_likelihood(negatives + positives, n_negative + n_positive)
-    favours_positives = positives * n_negative > negatives * n_positive
+    favours_positives = positives * n_negative > _MIN_LIFT * negatives * n_positive
     return F.when(favours_positives, 2 * (apart - together)).otherwise(0.0)
 
 
