@@ -17,7 +17,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED
@@ -26,7 +26,7 @@ from ratewright.operators.ranking import top_k_per_group
 
 # A window reaches this many radii to each side, which about best tells near vectors from far ones.
 _REACH = 1.3
-_FIRST_RADIUS = 1 / 16
+_FIRST_RADIUS = 1 / 8
 _GROWTH = 2.0
 
 # Visiting one entry of a sorted array costs about as much as comparing this many ranks.
@@ -78,18 +78,22 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     n_shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
     n_blocks = max(math.ceil(queries.count() / settings.block_size), 1)
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return _usable(rows, id_col, vector_col).select(
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        placed = _usable(rows, id_col, vector_col).select(
             "*",
             F.size("vector").alias("width"),
             F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
         )
+        # A meeting is few bytes but much work, so Spark must not merge them by size.
+        meeting = F.col("shard").cast("long") * n_blocks + F.col("block")
+        tasks = placed.withColumn("task", (meeting % n_tasks).cast("int"))
+        return tasks.repartitionById(n_tasks, "task").groupBy("task", "shard", "block", "width")
 
-    cell = ["width", "shard", "block"]
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy(*cell)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(*cell)
+    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
+    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
     search = partial(_search_shard, k=k, settings=settings)
     matches = shards.cogroup(blocks).applyInArrow(
         lambda shard, block: search(shard, block), "query_id long, vec_id long, score double"
@@ -117,6 +121,7 @@ class CollisionIndex:
         self._positions = np.take_along_axis(projections, order, axis=1).ravel()
         self._members = order.ravel()
         self._ranks = order.argsort(axis=1).astype(np.min_scalar_type(len(ids)))
+        self._offsets, self._is_inside = np.empty_like(self._ranks), np.empty(order.shape, bool)
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of all vectors verified on the way to the ``k`` nearest."""
@@ -158,8 +163,8 @@ class CollisionIndex:
             return collisions + np.bincount(np.concatenate(covered), minlength=n_vectors)
         low, high = (wider - n_vectors * np.arange(n_lines)).astype(self._ranks.dtype)[..., None]
         # Ranks are unsigned, so those before a window wrap around and fail the test as well.
-        is_inside = self._ranks - low < high - low
-        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(n_lines))
+        np.less(np.subtract(self._ranks, low, out=self._offsets), high - low, out=self._is_inside)
+        return self._is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(n_lines))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
