@@ -2,14 +2,15 @@
 
 Every user and movie has a home block, which holds its rows and solves for its vector. In a
 half-step only vectors move, each once to every block that needs it. A key with very many rows has
-them dealt over several blocks. Those send partial normal equations to its home, which adds them
-up, so each key has exactly one vector in every half-step however the work is divided.
+them dealt over several blocks. Their partial normal equations are added up along a tree that ends
+at its home, so each key has exactly one vector in every half-step however the work is divided.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -36,19 +37,24 @@ _KEYS_PER_PACKET = 4_096
 # Storing the vectors limits what a lost executor costs, and frees earlier shuffle files.
 _ITERATIONS_PER_SAVE = 2
 
-# A packet holds, for some ids in one of the fits, their vectors or partial normal equations.
+# Stands in for the home of a key that is not split, whose vector is solved where its rows are.
+_WHOLE = -1
+
+# A packet belongs to one of the fits. It holds either the vectors of some ids, or one split key's
+# partial normal equations on the way to their ``home``.
 _PACKETS = pa.schema(
     {
         "block": pa.int32(),
         "fit": pa.int32(),
-        "is_partial": pa.bool_(),
+        "home": pa.int32(),
         "ids": pa.binary(),
         "values": pa.binary(),
     }
 )
+_PACKET_ROWS = from_arrow_schema(_PACKETS)
 
-# The arrays of a block. Row ``i`` links ``keys[own[i]]`` with ``others[other[i]]``. ``homes`` is -1
-# unless the key is split. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]``.
+# The arrays of a block. Row ``i`` links ``keys[own[i]]`` with ``others[other[i]]``, and ``homes``
+# goes with ``keys``. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]``.
 _ARRAY_TYPES = {
     "keys": np.int64,
     "homes": np.int32,
@@ -65,10 +71,22 @@ _ROUTES = ("route_keys", "route_blocks")
 
 @dataclass(frozen=True)
 class Limits:
-    """The most rows of a block, and of one key in a block. They change no result."""
+    """How much one task handles. The limits change no result.
+
+    They count a block's rows, one key's rows in it, and the pieces of one key added at once.
+    """
 
     rows_per_block: int = 500_000
     rows_per_piece: int = 50_000
+    pieces_per_sum: int = 1_024
+
+    def __post_init__(self) -> None:
+        if min(self.rows_per_block, self.rows_per_piece) < 1 or self.pieces_per_sum < 2:
+            raise ValueError(f"a task must take at least one row and add two pieces: {self}")
+
+    def levels_to_add(self, n_pieces: int) -> int:
+        """How many levels of sums make one piece of ``n_pieces``."""
+        return next(levels for levels in count() if self.pieces_per_sum**levels >= n_pieces)
 
 
 class _Step(NamedTuple):
@@ -84,16 +102,22 @@ class BlockedMatrix:
 
     def __init__(self, rows: DataFrame, counts: DataFrame, limits: Limits = Limits()):
         """``rows`` has both ids, ``target`` and ``fold``; ``counts`` is its ``(side, id, n)``."""
-        n_ends, most = (n or 0 for n in counts.agg(F.sum("n"), F.max("n")).first())
+        largest = (F.max(F.when(F.col("side") == side, F.col("n"))) for side in SIDES)
+        n_ends, *most = (n or 0 for n in counts.agg(F.sum("n"), *largest).first())
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, n_ends // 2 // _MIN_ROWS_PER_BLOCK)
         self._n_blocks = max(math.ceil(n_ends / 2 / limits.rows_per_block), worthwhile, _MIN_BLOCKS)
 
         # A split key's vector goes to every block, so it must have at least a row per block.
         piece_rows = max(limits.rows_per_piece, self._n_blocks)
-        split = counts.where(F.col("n") > piece_rows).select("side", "id", "n")
-        split = split if most > piece_rows else split.limit(0)
+        self._pieces_per_sum = limits.pieces_per_sum
+        self._n_levels = {
+            side: limits.levels_to_add(min(math.ceil(n / piece_rows), self._n_blocks))
+            for side, n in zip(SIDES, most)
+        }
         for side, key in SIDES.items():
+            split = one_side(counts.where(F.col("n") > piece_rows).select("side", "id", "n"), side)
+            split = split if self._n_levels[side] else split.limit(0)
             n_pieces = F.ceil(F.col("n") / piece_rows)
             piece = F.zeroifnull(F.pmod(F.hash(F.spark_partition_id(), *PAIR), n_pieces))
             home = F.pmod(F.hash(key), F.lit(self._n_blocks))
@@ -101,7 +125,7 @@ class BlockedMatrix:
                 f"{side}_block": ((home + piece) % self._n_blocks).cast("int"),
                 f"{side}_home": F.when(F.isnotnull("n"), home),
             }
-            rows = lookup(rows, one_side(split, side), key).withColumns(placement).drop("n")
+            rows = lookup(rows, split, key).withColumns(placement).drop("n")
         self.rows = materialize(rows)
         self._blocks = {side: self._lay_out(side).persist() for side in SIDES}
 
@@ -136,13 +160,17 @@ class BlockedMatrix:
             return _to_table(_solve_block(block, start, step) for step in steps["movie"])
 
         first_blocks = self._blocks["movie"].groupBy("block")
-        movies = first_blocks.applyInArrow(from_random_users, from_arrow_schema(_PACKETS))
+        movies = first_blocks.applyInArrow(from_random_users, _PACKET_ROWS)
         for n_left in reversed(range(iterations - 1)):
-            movies = self._half_step("movie", self._half_step("user", movies, steps), steps)
+            to_users = self._send("movie", movies, steps["movie"])
+            to_movies = self._solve_and_send("user", to_users, steps["user"])
+            movies = self._solve("movie", to_movies, steps["movie"])
             if n_left % _ITERATIONS_PER_SAVE == 0:
                 movies = states.save(movies)
-        solved = {"user": self._half_step("user", movies, steps), "movie": movies}
-        return materialize(union_all(self._vectors(side, solved[side], steps) for side in SIDES))
+        users = self._solve("user", self._send("movie", movies, steps["movie"]), steps["user"])
+        solved = {"user": users, "movie": movies}
+        vectors = (self._vectors(side, solved[side], steps[side]) for side in SIDES)
+        return materialize(union_all(vectors))
 
     def _lay_out(self, side: str) -> DataFrame:
         other = OTHER_SIDE[side]
@@ -159,30 +187,35 @@ class BlockedMatrix:
         packed = self._by_block(rows).applyInArrow(_pack_block, schema)
         return packed.repartitionById(self._n_blocks, "block")
 
-    def _half_step(self, side: str, solved: DataFrame, steps: dict[str, list[_Step]]) -> DataFrame:
-        """The packets of ``side``, from those of the other side."""
-        other, n_blocks = OTHER_SIDE[side], self._n_blocks
-        schema = from_arrow_schema(_PACKETS)
-
-        def send(packets: pa.Table, routes: pa.Table) -> pa.Table:
-            fits = _by_fit(packets, steps[other])
-            return _to_table(_route(own, routes, n_blocks, step) for own, step in fits)
-
-        def solve(packets: pa.Table, block: pa.Table) -> pa.Table:
-            return _to_table(
-                _solve_block(block, _features(received, block, step.width), step)
-                for received, step in _by_fit(packets, steps[side])
-            )
-
-        routes = self._blocks[other].select("block", *_ROUTES).groupBy("block")
-        sent = self._by_block(solved).cogroup(routes).applyInArrow(send, schema)
+    def _solve(self, side: str, received: DataFrame, steps: list[_Step]) -> DataFrame:
+        """The packets that the blocks of ``side`` work out from the vectors sent to them."""
         blocks = self._blocks[side].drop(*_ROUTES).groupBy("block")
-        return self._by_block(sent).cogroup(blocks).applyInArrow(solve, schema)
+        met = self._by_block(received).cogroup(blocks)
+        return met.applyInArrow(lambda packets, block: _solved(packets, block, steps), _PACKET_ROWS)
+
+    def _send(self, side: str, solved: DataFrame, steps: list[_Step]) -> DataFrame:
+        """The vectors of ``side``, addressed to the other side's blocks that need them."""
+        n_blocks, routes = self._n_blocks, self._blocks[side].select("block", *_ROUTES)
+        met = self._at_home(side, solved).cogroup(routes.groupBy("block"))
+        return met.applyInArrow(
+            lambda packets, block: _routed(packets, block, n_blocks, steps), _PACKET_ROWS
+        )
 
-    def _vectors(self, side: str, solved: DataFrame, steps: dict[str, list[_Step]]) -> DataFrame:
+    def _solve_and_send(self, side: str, received: DataFrame, steps: list[_Step]) -> DataFrame:
+        """Both steps. With no pieces to add, vectors are solved at home and sent on at once."""
+        if self._n_levels[side]:
+            return self._send(side, self._solve(side, received, steps), steps)
+        n_blocks = self._n_blocks
+        met = self._by_block(received).cogroup(self._blocks[side].groupBy("block"))
+        return met.applyInArrow(
+            lambda packets, block: _routed(_solved(packets, block, steps), block, n_blocks, steps),
+            _PACKET_ROWS,
+        )
+
+    def _vectors(self, side: str, solved: DataFrame, steps: list[_Step]) -> DataFrame:
         def listed(packets: pa.Table) -> pa.Table:
             tables = []
-            for fit, (own, step) in enumerate(_by_fit(packets, steps[side])):
+            for fit, (own, step) in enumerate(_by_fit(packets, steps)):
                 parts = _contents(own, step.width, is_partial=False), _complete(own, step)
                 ids, vectors = (np.concatenate(part) for part in zip(*parts))
                 fits = np.full(len(ids), fit)
@@ -190,9 +223,19 @@ class BlockedMatrix:
             return pa.concat_tables(tables)
 
         schema = "fit long, id long, vector array<double>"
-        rows = self._by_block(solved).applyInArrow(listed, schema)
+        rows = self._at_home(side, solved).applyInArrow(listed, schema)
         return rows.select(F.lit(side).alias("side"), "*")
 
+    def _at_home(self, side: str, solved: DataFrame) -> GroupedData:
+        """The packets of ``side`` by home block. Each level brings a key's pieces nearer."""
+        piece = F.pmod(F.col("block") - F.col("home"), F.lit(self._n_blocks))
+        nearer = (F.col("home") + F.floor(piece / self._pieces_per_sum)) % self._n_blocks
+        block = F.when(F.col("home") == _WHOLE, F.col("block")).otherwise(nearer.cast("int"))
+        for _ in range(self._n_levels[side] - 1):
+            gathered = self._by_block(solved.withColumn("block", block))
+            solved = gathered.applyInArrow(_add_pieces, _PACKET_ROWS)
+        return self._by_block(solved.withColumn("block", block))
+
     def _by_block(self, rows: DataFrame) -> GroupedData:
         """One block per partition, in the same place as in the cached layouts."""
         return rows.repartitionById(self._n_blocks, "block").groupBy("block")
@@ -200,7 +243,7 @@ class BlockedMatrix:
 
 class _Packet(NamedTuple):
     block: int
-    is_partial: bool
+    home: int
     ids: np.ndarray
     values: np.ndarray
 
@@ -227,6 +270,17 @@ def _pack_block(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows["block"][:1]} | packed)
 
 
+def _solved(packets: pa.Table, block: pa.Table, steps: list[_Step]) -> pa.Table:
+    return _to_table(
+        _solve_block(block, _features(received, block, step.width), step)
+        for received, step in _by_fit(packets, steps)
+    )
+
+
+def _routed(packets: pa.Table, block: pa.Table, n_blocks: int, steps: list[_Step]) -> pa.Table:
+    return _to_table(_route(own, block, n_blocks, step) for own, step in _by_fit(packets, steps))
+
+
 def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> Iterator[_Packet]:
     """The vectors of a block's whole keys, and the partial normal equations of its split ones."""
     keys, homes = _array(block, "keys"), _array(block, "homes")
@@ -243,7 +297,7 @@ def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> Iterator
         sums = stacked.T @ stacked
         # The corner is not part of the equations, so it carries the row count.
         sums[-1, -1] = sizes[key]
-        yield _Packet(homes[key], True, keys[[key]], sums.reshape(1, -1))
+        yield _Packet(block["block"][0].as_py(), homes[key], keys[[key]], sums.reshape(1, -1))
 
     whole = np.flatnonzero((homes < 0) & (sizes > 0))
     whole = whole[np.argsort(sizes[whole], kind="stable")]
@@ -256,7 +310,18 @@ def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> Iterator
             stack = equations(starts[whole[alike], None] + np.arange(size))
             vectors[alike], _ = solve_stack(stack, np.full(len(stack), step.penalty * size))
     if len(whole):
-        yield _Packet(block["block"][0].as_py(), False, keys[whole], vectors)
+        yield _Packet(block["block"][0].as_py(), _WHOLE, keys[whole], vectors)
+
+
+def _add_pieces(packets: pa.Table) -> pa.Table:
+    """The same packets, but with only one for each split key of each fit."""
+    is_whole, sums = packets["home"].to_numpy() == _WHOLE, defaultdict(float)
+    for piece in packets.filter(~is_whole).to_pylist():
+        values = np.frombuffer(piece.pop("values"))
+        sums[tuple(piece.items())] += values
+    added = [dict(address, values=total.tobytes()) for address, total in sums.items()]
+    vectors = packets.filter(is_whole).cast(_PACKETS)
+    return pa.concat_tables([vectors, pa.Table.from_pylist(added, _PACKETS)])
 
 
 def _complete(packets: pa.Table, step: _Step) -> tuple[np.ndarray, np.ndarray]:
@@ -278,11 +343,11 @@ def _route(packets: pa.Table, routes: pa.Table, n_blocks: int, step: _Step) -> I
     order = np.argsort(ids)
     rows = order[np.searchsorted(ids[order], wanted)]
     for low, high in pairwise([*run_starts(blocks), len(blocks)]):
-        yield _Packet(blocks[low], False, wanted[low:high], vectors[rows[low:high]])
+        yield _Packet(blocks[low], _WHOLE, wanted[low:high], vectors[rows[low:high]])
 
     split_keys, split_vectors = _complete(packets, step)
     if len(split_keys):
-        yield from (_Packet(block, False, split_keys, split_vectors) for block in range(n_blocks))
+        yield from (_Packet(block, _WHOLE, split_keys, split_vectors) for block in range(n_blocks))
 
 
 def _features(packets: pa.Table, block: pa.Table, width: int) -> np.ndarray:
@@ -298,10 +363,10 @@ def _features(packets: pa.Table, block: pa.Table, width: int) -> np.ndarray:
 def _to_table(packets_by_fit: Iterable[Iterable[_Packet]]) -> pa.Table:
     rows = []
     for fit, packets in enumerate(packets_by_fit):
-        for block, is_partial, ids, values in packets:
+        for block, home, ids, values in packets:
             for first in range(0, len(ids), _KEYS_PER_PACKET):
                 some = slice(first, first + _KEYS_PER_PACKET)
-                fields = int(block), fit, is_partial, ids[some].tobytes(), values[some].tobytes()
+                fields = int(block), fit, int(home), ids[some].tobytes(), values[some].tobytes()
                 rows.append(dict(zip(_PACKETS.names, fields)))
     return pa.Table.from_pylist(rows, _PACKETS)
 
@@ -312,7 +377,7 @@ def _by_fit(packets: pa.Table, steps: list[_Step]) -> Iterator[tuple[pa.Table, _
 
 
 def _contents(packets: pa.Table, width: int, is_partial: bool) -> tuple[np.ndarray, np.ndarray]:
-    chosen = packets.filter(packets["is_partial"].to_numpy() == is_partial)
+    chosen = packets.filter((packets["home"].to_numpy() != _WHOLE) == is_partial)
     ids, values = (b"".join(chosen[name].to_pylist()) for name in ("ids", "values"))
     return np.frombuffer(ids, np.int64), np.frombuffer(values).reshape(-1, width)
 
