@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
             "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
         ),
     }
-    with start_session("local[*]", settings) as session:
+    # Each task gets a second attempt, so that tests can make the first one fail.
+    with start_session("local[*,2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
