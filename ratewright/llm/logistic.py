@@ -55,7 +55,7 @@ def predict(inputs: SparseRows, weights: np.ndarray) -> np.ndarray:
 def fit_logistic(inputs: SparseRows, targets: np.ndarray) -> np.ndarray:
     """Elastic-net weights, then the intercept, from the rows whose target is not NaN.
 
-    Weights may not be negative, so padding a text with harmless words cannot lower its score.
+    Weights may not be negative, so no harmless word can be added to outweigh a toxic one.
     """
     known = (~np.isnan(targets)).astype(float)
     targets, squares = np.nan_to_num(targets), replace(inputs, values=inputs.values**2)

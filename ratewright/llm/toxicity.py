@@ -5,12 +5,14 @@ the categories before it. In training those probabilities are out-of-fold predic
 ones would look better than they are on new text, and later models would lean on them too much.
 
 A text is described by its terms: its words, its runs of marks, and their beginnings, through which
-unseen inflections of a known word still count. No word list is built in.
+unseen inflections of a known word still count. No word list is built in. One more input is the
+text's brevity, since a telling term is less likely to be an accident in a short text.
 """
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -35,10 +37,13 @@ _MIN_EVIDENCE = 10.83
 # A term must be this many times as common in positives. That keeps everyday words out.
 _MIN_LIFT = 3
 
+# Brevity falls to zero between these numbers of distinct tokens, which limits what padding can do.
+_FEW_TOKENS, _MANY_TOKENS = 10, 1_000
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """One weight vector per category: over the ``terms``, then over the earlier categories."""
+    """One weight vector per category: over the ``terms``, brevity and the earlier categories."""
 
     terms: Mapping[str, int]
     weights: Mapping[str, np.ndarray]
@@ -47,14 +52,14 @@ class ClassifierChain:
         """A struct with each category's probability, from the whole text. Null counts as empty."""
 
         def kernel(found: pa.Array) -> pa.Array:
-            inputs, columns = _term_rows(found, len(self.terms)), []
+            inputs, columns = _input_rows(found, len(self.terms)), []
             for weights in self.weights.values():
                 columns.append(predict(inputs, weights))
                 inputs = inputs.with_column(columns[-1])
             return pa.StructArray.from_arrays(columns, list(self.weights))
 
         fields = ", ".join(f"`{category}` double" for category in self.weights)
-        return sliced_udf(lambda: kernel, f"struct<{fields}>")(_known_terms(text, self.terms))
+        return sliced_udf(lambda: kernel, f"struct<{fields}>")(_text_inputs(text, self.terms))
 
     def keep_harmless(
         self, docs: DataFrame, limits: Mapping[str, float], text_col: str = "text"
@@ -96,13 +101,13 @@ def fit_chain(
     sample = _labelled_sample(docs, labels, categories, id_col, text_col, max_examples, seed)
     terms = {term: at for at, term in enumerate(_telling_terms(sample, len(categories), max_terms))}
 
-    lot, found = F.xxhash64(F.lit(seed), "text"), _known_terms("text", terms)
+    lot, found = F.xxhash64(F.lit(seed), "text"), _text_inputs("text", terms)
     examples = sample.select("labels", lot, found).toDF("labels", "lot", "found")
     examples = examples.toArrow().sort_by("lot")
     folds = examples["lot"].to_numpy() % n_folds
     flat_labels = examples["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
-    inputs, weights = _term_rows(examples["found"].combine_chunks(), len(terms)), {}
+    inputs, weights = _input_rows(examples["found"].combine_chunks(), len(terms)), {}
     for category, targets in zip(categories, flat_labels.reshape(-1, len(categories)).T):
         weights[category] = fit_logistic(inputs, targets)
         if category != categories[-1]:
@@ -146,8 +151,8 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> list
     cells = [(category, label) for category in range(n_categories) for label in (0, 1)]
     tallies = [F.count_if(F.col("labels")[c] == y).alias(f"n_{c}_{y}") for c, y in cells]
     totals = dict(zip(cells, sample.agg(*tallies).first()))
-    distinct_terms = per_text(lambda text: list(set(_terms(text))), "array<string>", "text")
-    listed = sample.select("labels", distinct_terms.alias("terms"))
+    distinct = per_text(lambda text: list(set(_terms(_tokens(text)))), "array<string>", "text")
+    listed = sample.select("labels", distinct.alias("terms"))
     counts = listed.select("labels", F.explode("terms").alias("term")).groupBy("term").agg(*tallies)
 
     def evidence(category: int) -> Column:
@@ -179,25 +184,31 @@ def _likelihood_ratio(
     return F.when(favours_positives, 2 * (apart - together)).otherwise(0.0)
 
 
-def _terms(text: bytes) -> Iterator[str]:
-    """Each distinct token, and each of its beginnings, so a shared beginning comes repeatedly."""
-    tokens = set(_TOKEN.findall(text.decode(errors="replace").lower()))
+def _tokens(text: bytes) -> set[str]:
+    return set(_TOKEN.findall(text.decode(errors="replace").lower()))
+
+
+def _terms(tokens: Set[str]) -> Iterator[str]:
+    """Each token, and each of its beginnings, so a shared beginning comes repeatedly."""
     beginnings = ([token[:n] for token in tokens if len(token) > n] for n in _PREFIX_LENGTHS)
     return chain(tokens, *beginnings)
 
 
-def _count_known(terms: Mapping[str, int], text: bytes) -> list[tuple[int, int]]:
-    counts = Counter(filter(terms.__contains__, _terms(text)))
-    return sorted((terms[term], count) for term, count in counts.items())
+def _describe(terms: Mapping[str, int], text: bytes) -> list[tuple[int, float]]:
+    """``(input, value)``. A term counts 1 if found once, and grows slowly from there."""
+    tokens = _tokens(text)
+    counts = Counter(filter(terms.__contains__, _terms(tokens)))
+    found = sorted((terms[term], math.log2(1 + count)) for term, count in counts.items())
+    brevity = math.log10(_MANY_TOKENS / min(max(len(tokens), _FEW_TOKENS), _MANY_TOKENS))
+    return [*found, (len(terms), brevity)]
 
 
-def _known_terms(text: Column | str, terms: Mapping[str, int]) -> Column:
-    return per_text(partial(_count_known, terms), "array<struct<term int, count int>>", text)
+def _text_inputs(text: Column | str, terms: Mapping[str, int]) -> Column:
+    return per_text(partial(_describe, terms), "array<struct<input int, value double>>", text)
 
 
-def _term_rows(found: pa.Array, n_terms: int) -> SparseRows:
-    """One row per text. A term counts 1 if found once, and grows slowly from there."""
-    entries, lengths = found.flatten(), found.value_lengths().to_numpy()
-    rows = np.repeat(np.arange(len(found)), lengths)
-    values = np.log2(1 + entries.field("count").to_numpy())
-    return SparseRows(rows, entries.field("term").to_numpy(), values, (len(found), n_terms))
+def _input_rows(found: pa.Array, n_terms: int) -> SparseRows:
+    """A column of ``_text_inputs`` as a matrix with one row per text."""
+    inputs, values = (field.to_numpy() for field in found.flatten().flatten())
+    rows = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+    return SparseRows(rows, inputs, values, (len(found), n_terms + 1))

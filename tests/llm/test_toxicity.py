@@ -56,16 +56,25 @@ def test_every_category_is_predicted_on_new_texts(spark, chain):
 
 
 def test_later_links_see_the_probabilities_of_earlier_ones(spark, chain):
-    n_terms = len(chain.terms)
-    assert [len(chain.weights[name]) - n_terms for name in CATEGORIES] == [1, 2, 3]
+    n_inputs = len(chain.terms) + 1
+    assert [len(chain.weights[name]) - n_inputs for name in CATEGORIES] == [1, 2, 3]
 
-    links = {"insult": chain.weights["insult"], "echo": np.r_[np.zeros(n_terms), 4.0, -2.0]}
+    links = {"insult": chain.weights["insult"], "echo": np.r_[np.zeros(n_inputs), 4.0, -2.0]}
     relay = toxicity.ClassifierChain(chain.terms, links)
     docs = texts_frame(spark, [(1, "zwomp"), (2, "calm")])
     for ((first, second),) in docs.select(relay.probabilities("text")).collect():
         assert second == pytest.approx(1 / (1 + np.exp(2 - 4 * first)))
 
 
+def test_brevity_is_bounded_and_repeating_a_word_does_not_lower_it(spark):
+    by_brevity = toxicity.ClassifierChain({}, {"toxic": np.array([1.0, 0.0])})
+    texts = [None, "calm " * 5_000, *(" ".join(map(str, range(n))) for n in (100, 1_000, 50_000))]
+    docs = texts_frame(spark, list(enumerate(texts)))
+    scored = docs.select("doc_id", by_brevity.probabilities("text")["toxic"])
+    chances = np.array([chance for _, chance in sorted(scored.collect())])
+    assert np.log(chances / (1 - chances)) == pytest.approx([2, 2, 1, 0, 0])
+
+
 def test_out_of_fold_predictions_cannot_recall_their_own_labels():
     n = 60
     own_term = SparseRows(np.arange(n), np.arange(n), np.full(n, 10.0), (n, n))
@@ -99,7 +108,8 @@ def test_the_sample_and_the_terms_are_bounded(training, monkeypatch):
 
     monkeypatch.setattr(toxicity, "fit_logistic", recording)
     fit_chain(*training, ["toxic"], max_examples=90, max_terms=2)
-    assert shapes == [(90, 2)]
+    terms_and_brevity = 3
+    assert shapes == [(90, terms_and_brevity)]
 
 
 def test_without_labels_no_text_is_accused(spark):
@@ -122,4 +132,4 @@ def test_the_job_is_accurate_on_labels_that_it_never_saw(spark, large_dir, tmp_p
     flagged_share = flags[unseen.index].groupby(unseen).mean()
     assert len(flags) == len(docs)
     assert flagged_share[0] <= 0.01
-    assert flagged_share[1] >= 0.85
+    assert flagged_share[1] >= 0.9
