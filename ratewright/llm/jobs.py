@@ -143,24 +143,40 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a chain fitted on their labels does not find toxic."""
+    """Keep the documents that a chain fitted on their labels does not find toxic.
+
+    Each row is judged by its whole text, null as empty, and keeps all its columns. Repeated rows
+    share their fate. Without labels all rows stay, and an empty table stays empty.
+    """
     return _fit_toxicity(spark, docs, data_dir).keep_harmless(docs, {"toxic": MAX_TOXICITY})
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that a classifier fitted on their labels finds good."""
+    """Keep the documents that a classifier fitted on their labels finds good.
+
+    Each row is judged by its whole text, null as empty, and keeps all its columns. Repeated rows
+    share their fate. Without labels all rows stay, and an empty table stays empty.
+    """
     return _fit_quality(spark, _measure(docs), data_dir).keep_good(docs, MIN_QUALITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Exactly one row of a group stays, with all its columns, also if rows repeat; null ids come last.
+    Null and wordless texts are one group, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def pack_documents(
     spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Tokenize and pack the documents: a row per piece, with its token ids and its place."""
+    """Tokenize and pack the documents: a row per piece, with its token ids and its place.
+
+    Every row is packed, repeated or without an id. A null or empty text is one end token, and only
+    a text longer than a sequence is cut. Other columns are ignored, and no rows give no pieces.
+    """
     return pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
 
 

@@ -1,9 +1,13 @@
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, read_rows, write_corpus
+from ratewright.llm.jobs import read_corpus_table
+from ratewright.sources.workspace import materialize
+from tests.llm.corpus import ODD_ROWS, read_rows, texts_frame, with_clashing_columns, write_corpus
 from tests.llm.test_packing import sequences_of
 from tests.llm.test_simhash import grouped_plainly
+from tests.support import assert_same_rows
 
 
 def test_each_stage_removes_what_it_is_there_for_and_the_rest_is_packed(spark, medium_dir, store):
@@ -36,3 +40,28 @@ def test_without_labels_only_near_duplicates_go(spark, tmp_path, rows):
     data_dir = write_corpus(tmp_path, documents=[(*row, None, None, None) for row in rows])
     first_pieces = corpus_pipeline.run(spark, data_dir).where("piece = 0")
     assert first_pieces.count() == len({value for _, value, _, _ in grouped_plainly(rows)})
+
+
+def failing_at_first(rows, failure_mark):
+    """The same rows, from tasks whose first attempt fails after it has handed all of them on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            failure_mark.touch()
+            raise OSError("made up for the test: the task was lost")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_neither_lost_tasks_nor_clashing_columns_change_a_stage(spark, small_dir, tmp_path, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    sample = read_corpus_table(spark, small_dir).select("doc_id", "text")
+    docs = materialize(sample.union(texts_frame(spark, ODD_ROWS)).repartition(2))
+    troubled = with_clashing_columns(failing_at_first(docs, tmp_path / "failed"))
+
+    found, expected = (stage(spark, rows, small_dir) for rows in (troubled, docs))
+
+    assert_same_rows(found, expected if name == "packing" else with_clashing_columns(expected))
+    assert (tmp_path / "failed").exists()
