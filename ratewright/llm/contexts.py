@@ -4,6 +4,7 @@ Words and contexts are known by 64-bit hashes. Among a billion distinct words, t
 two share one is about 3%, and those two would then be counted as one word.
 """
 
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,6 +29,8 @@ ROOT = 0
 # No word is empty, so the empty string can stand for the end of a text.
 END = np.uint64(xxh64_intdigest(b""))
 
+_HEADER = "<3sQ"
+
 
 class Tokens(NamedTuple):
     """The tokens of several texts in a row. ``codes`` index the distinct ``words``."""
@@ -191,3 +194,25 @@ def unpack(rows: pa.Table | pa.RecordBatch) -> Transitions:
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a column of arrays, end to end."""
     return np.asarray(pc.list_flatten(lists))
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Numbers as their type, their count and their bytes, with bytes of the same place together."""
+    if values.dtype.kind == "i" and np.array_equal(narrow := values.astype(np.int32), values):
+        values = narrow
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    header = struct.pack(_HEADER, values.dtype.str.encode(), len(values))
+    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def expand(data: bytes) -> np.ndarray:
+    """The numbers that ``compress`` was given."""
+    name, length = struct.unpack_from(_HEADER, data)
+    kind = np.dtype(name.decode())
+    planes = pa.decompress(data[struct.calcsize(_HEADER) :], length * kind.itemsize, "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(kind.itemsize, length).T.flatten().view(kind)
+
+
+def expand_rows(rows: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Rows of compressed arrays: all first arrays end to end, all second ones, and so on."""
+    return [np.concatenate([*map(expand, column)]) for column in zip(*rows.to_pylist())]

@@ -1,17 +1,18 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-The model predicts each word from a context of variable length. A context is a candidate if it is
-frequent, and is retained if its next-word distribution diverges from that of its next shorter
+The model predicts each word from a context of variable length. A context is a candidate if it
+recurs, and is retained if its next-word distribution diverges from that of its next shorter
 suffix. A word is scored in the longest retained context that the text before it ends with.
 
-The tree's shape is small: at most ``2 * max_depth / min_share`` contexts can be candidates, so it
-travels with the tasks. The next-word counts cover the whole vocabulary, are never pruned and grow
-with the corpus, so they stay in a table. To score, a block of documents asks the table's buckets
-for its distinct transitions, and however often a word occurs in the block it is asked for once.
+The contexts and their next-word counts grow with the corpus, so they stay in a table of branches,
+bucketed by context hash. The few contexts too common for one task form the trunk: its shape travels
+with the tasks, and its counts are bucketed by word. Trunk and branches follow the same rules, so
+where one ends only divides the work. A block of documents first asks the trunk for its distinct
+transitions, and then sends each token on to its branch.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,50 +22,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm.branches import NO_WORD, Branches, Occurrences, TreeSettings, grow_branches
 from ratewright.llm.contexts import (
     ROOT,
     ContextTree,
     Tokens,
     Transitions,
+    compress,
+    expand,
+    expand_rows,
     flat_values,
     frequent_contexts,
     pack,
     unpack,
 )
 from ratewright.llm.kernels import slices, utf8
-from ratewright.operators.arrays import Batches, nonzero_cells, sum_cells, to_lists
-from ratewright.sources.workspace import materialize
-
-# A generous guess, which only divides the work.
-_BYTES_PER_TOKEN = 10
+from ratewright.operators.arrays import (
+    Batches,
+    nonzero_cells,
+    positions_in_runs,
+    run_starts,
+    sum_cells,
+    to_lists,
+)
+from ratewright.sources.workspace import Generations, materialize, short_lived_shuffles
 
 _PAIRS_SCHEMA = "bucket long, words array<long>, states array<int>"
 _TRANSITIONS_SCHEMA = f"{_PAIRS_SCHEMA}, counts array<long>"
+_PARCELS_SCHEMA = "block long, bucket long, arrays array<binary>"
 
+# A block's scores in the trunk pass the branches untouched, in a parcel for this bucket.
+_NO_BUCKET = -1
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """What the tree retains, how it smooths, and how much one task handles at a time.
-
-    A candidate precedes at least ``min_share`` of all tokens, and is retained if it gains
-    ``min_divergence`` nats per token. The empty context adds ``pseudo_count`` to every word and to
-    one unknown word. Any other takes ``discount`` off each count, and hands that mass plus
-    ``concentration`` tokens to its parent's distribution. The last two sizes change no result.
-    """
-
-    max_depth: int = 4
-    min_share: float = 1e-4
-    min_divergence: float = 0.02
-    pseudo_count: float = 0.1
-    discount: float = 0.8
-    concentration: float = 100.0
-    block_bytes: int = 8 << 20
-    bucket_tokens: int = 2_000_000
+# Compressed arrays on their way between a block and a bucket.
+_Parcel = tuple[int, int, list[bytes]]
 
 
 @dataclass(frozen=True)
 class States:
-    """For each context: the tokens after it, the distinct ones, and whether it is retained."""
+    """For each trunk context: the tokens after it, the distinct ones, and if it is retained."""
 
     settings: TreeSettings
     tree: ContextTree
@@ -91,7 +87,6 @@ class States:
 
         With ``left_out`` 1, both are what the model would say had it not seen one occurrence.
         """
-        discount, concentration = self.settings.discount, self.settings.concentration
         own, inherited = plain.copy(), plain.copy()
         depths = self.tree.depths[table.states]
         above = self.tree.find(table, table.words, self.tree.parents[table.states])
@@ -99,22 +94,26 @@ class States:
             at = np.flatnonzero(depths == depth)
             if depth > 1:
                 inherited[at] = own[above[at]]
-            nodes, counts = table.states[at], table.counts[at] - left_out
-            n_words = self.n_words[nodes] - left_out * (counts == 0)
-            mass = np.maximum(counts - discount, 0)
-            mass += (concentration + discount * n_words) * inherited[at]
-            own[at] = mass / (self.n_tokens[nodes] - left_out + concentration)
+            sizes = self.n_tokens[table.states[at]], self.n_words[table.states[at]]
+            own[at] = self.settings.smoothed(table.counts[at], *sizes, inherited[at], left_out)
         return own, inherited
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree, and the stored table of its ``transitions``, a row of arrays per bucket."""
+    """The trunk, and stored tables of its ``transitions`` and ``branches``, a row per bucket."""
 
     states: States
     transitions: DataFrame
+    branches: DataFrame
     n_buckets: int
 
+    @property
+    def n_contexts(self) -> int:
+        """How many contexts are retained, the empty one included."""
+        in_branches = self.branches.agg(F.sum("n_contexts")).first()[0] or 0
+        return int(self.states.retained.sum()) + in_branches
+
     @property
     def train_tokens(self) -> int:
         """How many tokens the model learned from."""
@@ -130,26 +129,21 @@ class SuffixTreeModel:
         """
         states, n_buckets = self.states, self.n_buckets
         texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-        n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-        n_blocks = math.ceil(n_bytes / states.settings.block_bytes)
-        block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
-        blocks = texts.withColumn("block", block).groupBy("block")
+        blocks = materialize(_token_blocks(texts, states.settings.block_bytes))
+        questions = _visit_trunk(blocks, states, self.transitions, n_buckets, _scoring_parcels)
 
-        questions = blocks.applyInArrow(
-            lambda rows: _ask(states, n_buckets, rows), f"{_PAIRS_SCHEMA}, asker long"
-        )
         # If far more text is scored than was learned from, several tasks answer for each bucket.
-        bytes_per_lane = _BYTES_PER_TOKEN * states.settings.bucket_tokens * n_buckets
-        n_lanes = math.ceil(n_bytes / bytes_per_lane)
-        questions = questions.withColumn("lane", F.col("asker") % n_lanes)
-        stored = self.transitions.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
-        asked = questions.groupBy("bucket", "lane").cogroup(stored.groupBy("bucket", "lane"))
-        answers = asked.applyInArrow(
-            lambda rows, stored: _answer(states.tree, rows, stored),
-            "asker long, bucket long, counts array<long>",
+        n_lanes = max(round(_n_tokens(blocks) / (states.settings.bucket_tokens * n_buckets)), 1)
+        lane = F.pmod(F.xxhash64("block"), F.lit(n_lanes))
+        lane = F.when(F.col("bucket") == _NO_BUCKET, F.col("block")).otherwise(lane)
+        asked = questions.withColumn("lane", lane).groupBy("bucket", "lane")
+        stored = self.branches.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
+        answers = asked.cogroup(stored.groupBy("bucket", "lane")).applyInArrow(
+            lambda rows, stored: _branch_gains(states, rows, stored), _PARCELS_SCHEMA
         )
-        scores = blocks.cogroup(answers.groupBy("asker")).applyInArrow(
-            lambda rows, replies: _score_block(states, n_buckets, rows, replies),
+        ids = blocks.select(F.col("block").alias("asker"), "ids").groupBy("asker")
+        scores = ids.cogroup(answers.groupBy("block")).applyInArrow(
+            _score_block,
             f"id {texts.schema['id'].dataType.simpleString()}, "
             "n_tokens long, n_known long, base_score double, score double",
         )
@@ -164,65 +158,104 @@ def fit_suffix_tree(
     Tokens are a text's words, with A to Z lower-cased, and one end token. A null text counts as
     empty, and a repeated row as often as it occurs. A model of no rows scores every text 0.
     """
-    texts = docs.select(utf8(text_col).alias("text"))
-    tree, n_tokens = _candidate_tree(texts, settings)
-    n_buckets = max(math.ceil(n_tokens / settings.bucket_tokens), 1)
-    transitions = materialize(_count_transitions(texts, tree, n_buckets, settings.block_bytes))
+    texts = docs.select(F.lit(0).alias("id"), utf8(text_col).alias("text"))
+    scratch = Generations(docs.sparkSession)
+    blocks = scratch.save(_token_blocks(texts, settings.block_bytes).drop("ids"))
+    n_buckets = max(math.ceil(_n_tokens(blocks) / settings.bucket_tokens), 1)
+    tree = _trunk(blocks, settings.max_depth, share=0.5 / n_buckets)
+    with short_lived_shuffles(docs.sparkSession):
+        transitions = materialize(_count_transitions(blocks, tree, n_buckets))
 
     def sizes(table: Transitions) -> tuple[np.ndarray, ...]:
         return table.counts, np.ones(len(table.counts))
 
     totals, n_words = _sum_by_state(transitions, len(tree), sizes, n_sums=2)
     candidates = States(settings, tree, totals, n_words, np.ones(len(tree), dtype=bool))
-    retained = _retained_contexts(candidates, transitions)
-    return SuffixTreeModel(replace(candidates, retained=retained), transitions, n_buckets)
+    parcels = _visit_trunk(blocks, candidates, transitions, n_buckets, _training_parcels)
+    grown = parcels.groupBy("bucket").applyInArrow(
+        lambda rows: _grow_bucket(candidates, rows),
+        "bucket long, n_contexts long, anchors array<long>, arrays array<binary>",
+    )
+    with short_lived_shuffles(docs.sparkSession):
+        branches = scratch.save(grown)
+    states = replace(candidates, retained=_retained_contexts(candidates, transitions, branches))
+    return SuffixTreeModel(states, transitions, branches, n_buckets)
+
+
+def _token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """A row of ids and tokens per block of texts. Store it, so that the blocks' numbers hold."""
+
+    def tokenize(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in slices(batch["text"], block_bytes):
+                tokens = Tokens.of(batch["text"][rows])
+                yield pa.record_batch(
+                    {
+                        "ids": to_lists(batch["id"][rows], [len(tokens.lengths)]),
+                        "n_tokens": [len(tokens.codes)],
+                        "tokens": [[*map(compress, tokens)]],
+                    }
+                )
+
+    ids = f"ids array<{texts.schema['id'].dataType.simpleString()}>"
+    blocks = texts.mapInArrow(tokenize, f"{ids}, n_tokens long, tokens array<binary>")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _n_tokens(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("n_tokens")).first()[0] or 0
 
 
-def _candidate_tree(texts: DataFrame, settings: TreeSettings) -> tuple[ContextTree, int]:
-    """A tree that is sure to hold every frequent context, and the number of tokens.
+def _each_block(batches: Batches) -> Iterator[tuple[int, Tokens]]:
+    for batch in batches:
+        for block, arrays in zip(batch["block"], batch["tokens"]):
+            words, codes, lengths = map(expand, arrays.as_py())
+            yield block.as_py(), Tokens(words, codes.astype(np.int64), lengths)
 
-    Each slice of text reports only the contexts that reach half of ``min_share`` in it. What goes
-    unreported is then under half of ``min_share`` overall, so the other half always shows.
+
+def _trunk(blocks: DataFrame, max_depth: int, share: float) -> ContextTree:
+    """A tree that is sure to hold every context that precedes ``share`` of the tokens.
+
+    Each block reports only the contexts that reach half of ``share`` in it. What goes unreported
+    is then under half of ``share`` overall, so the other half always shows.
     """
-    half_share, max_depth = settings.min_share / 2, settings.max_depth
 
     def report(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                yield from frequent_contexts(Tokens.of(batch["text"][rows]), max_depth, half_share)
+        for _, tokens in _each_block(batches):
+            yield from frequent_contexts(tokens, max_depth, share / 2)
 
-    reports = texts.mapInArrow(report, "key long, parent long, depth long, count long")
-    sums = materialize(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")))
-    n_tokens = sums.agg(F.max("count")).first()[0] or 0
-    frequent = sums.where((F.col("depth") > 0) & (F.col("count") >= half_share * n_tokens))
+    reports = blocks.mapInArrow(report, "key long, parent long, depth long, count long")
+    sums = reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count"))
+    frequent = sums.where((F.col("depth") > 0) & (F.col("count") >= share / 2 * _n_tokens(blocks)))
     nodes = frequent.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
     keys, parents, depths, _ = (np.r_[0, column.to_numpy()] for column in nodes.columns)
-    return ContextTree(keys.view(np.uint64), pd.Index(keys).get_indexer(parents), depths), n_tokens
+    return ContextTree(keys.view(np.uint64), pd.Index(keys).get_indexer(parents), depths)
 
 
-def _count_transitions(
-    texts: DataFrame, tree: ContextTree, n_buckets: int, block_bytes: int
-) -> DataFrame:
-    """The exact count of every word after every candidate context."""
+def _count_transitions(blocks: DataFrame, tree: ContextTree, n_buckets: int) -> DataFrame:
+    """The exact count of every word after every context of the trunk."""
 
     def count(batches: Batches) -> Batches:
         everywhere = np.ones(len(tree), dtype=bool)
-        for batch in batches:
-            for rows in slices(batch["text"], block_bytes):
-                tokens = Tokens.of(batch["text"][rows])
-                table, _ = tree.count(tokens, tree.longest_suffixes(tokens, everywhere))
-                yield pa.record_batch(pack(table, tree.buckets(table, n_buckets)))
+        for _, tokens in _each_block(batches):
+            table, _ = tree.count(tokens, tree.longest_suffixes(tokens, everywhere))
+            yield pa.record_batch(pack(table, tree.buckets(table, n_buckets)))
 
     def merge(rows: pa.Table) -> pa.Table:
         table = tree.merge(unpack(rows))
+        # A word is numbered by the place of its plain count, so common words get small numbers.
+        order = np.lexsort((-table.counts, table.states))
+        table = Transitions(*(column[order] for column in table))
         return pa.table(pack(table, np.full(len(table.words), rows["bucket"][0].as_py())))
 
-    partial_counts = texts.mapInArrow(count, _TRANSITIONS_SCHEMA)
+    partial_counts = blocks.mapInArrow(count, _TRANSITIONS_SCHEMA)
     return partial_counts.groupBy("bucket").applyInArrow(merge, _TRANSITIONS_SCHEMA)
 
 
-def _retained_contexts(candidates: States, transitions: DataFrame) -> np.ndarray:
-    """The contexts that pass the divergence test, and the shorter ones on the way to them.
+def _retained_contexts(
+    candidates: States, transitions: DataFrame, branches: DataFrame
+) -> np.ndarray:
+    """The trunk contexts that pass the divergence test, or lie on the way to any that does.
 
     With a large vocabulary the plain Kullback-Leibler divergence passes everything, because each
     word seen once looks typical of its context. So each occurrence is judged with itself left out.
@@ -235,8 +268,9 @@ def _retained_contexts(candidates: States, transitions: DataFrame) -> np.ndarray
         return (table.counts * np.log(own / inherited),)
 
     (gain,) = _sum_by_state(transitions, len(tree), gains, n_sums=1)
-    is_frequent = candidates.n_tokens >= settings.min_share * candidates.n_tokens[ROOT]
-    retained = is_frequent & (gain >= settings.min_divergence * candidates.n_tokens)
+    retained = settings.passes(candidates.n_tokens, gain)
+    anchors = branches.select(F.explode("anchors").alias("state")).distinct().toArrow()
+    retained[anchors["state"].to_numpy()] = True
     for depth in reversed(tree.levels()):
         retained[tree.parents[retained & (tree.depths == depth)]] = True
     retained[ROOT] = True
@@ -262,49 +296,167 @@ def _sum_by_state(
     return sum_cells(transitions, partial_sums, (n_sums, n_states))
 
 
-def _needs(states: States, rows: pa.Table) -> tuple[Transitions, np.ndarray, np.ndarray]:
-    """A block's distinct transitions, the entry of each of its tokens, and its texts' lengths.
-
-    The rows must be in a fixed order, so that asking and scoring list the same entries.
-    """
-    tokens = Tokens.of(rows["text"].combine_chunks())
-    longest = states.tree.longest_suffixes(tokens, states.retained)
-    return *states.tree.count(tokens, longest), tokens.lengths.astype(np.int64)
+def _visit_trunk(
+    blocks: DataFrame,
+    states: States,
+    transitions: DataFrame,
+    n_buckets: int,
+    send: Callable[[States, "_Visit", int], Iterator[_Parcel]],
+) -> DataFrame:
+    """The parcels that ``send`` makes of each block, once the trunk has answered it."""
+
+    def ask(batches: Batches) -> Batches:
+        for block, tokens in _each_block(batches):
+            table, _ = _needs(states, tokens)
+            packed = pa.record_batch(pack(table, states.tree.buckets(table, n_buckets)))
+            yield packed.drop_columns("counts").append_column("asker", [block] * packed.num_rows)
+
+    def forward(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _parcel_table(send(states, _Visit.of(states, n_buckets, rows, answers), n_buckets))
+
+    blocks = blocks.select("block", "tokens")
+    questions = blocks.mapInArrow(ask, f"{_PAIRS_SCHEMA}, asker long").groupBy("bucket")
+    answers = questions.cogroup(transitions.groupBy("bucket")).applyInArrow(
+        lambda rows, stored: _answer(states.tree, rows, stored),
+        "asker long, bucket long, counts array<long>, places array<int>",
+    )
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
+    return answered.applyInArrow(forward, _PARCELS_SCHEMA)
 
 
-def _ask(states: States, n_buckets: int, rows: pa.Table) -> pa.Table:
-    table, _, _ = _needs(states, rows.sort_by("text"))
-    packed = pa.table(pack(table, states.tree.buckets(table, n_buckets))).drop_columns("counts")
-    return packed.append_column("asker", pa.repeat(rows["block"][0], packed.num_rows))
+def _needs(states: States, tokens: Tokens) -> tuple[Transitions, np.ndarray]:
+    """A block's distinct transitions in the trunk, and the entry of each of its tokens."""
+    return states.tree.count(tokens, states.tree.longest_suffixes(tokens, states.retained))
 
 
 def _answer(tree: ContextTree, questions: pa.Table, stored: pa.Table) -> pa.Table:
     table = unpack(stored)
     words, nodes = flat_values(questions["words"]), flat_values(questions["states"])
-    counts = np.append(table.counts, 0)[tree.find(table, words.view(np.uint64), nodes)]
+    places = tree.find(table, words.view(np.uint64), nodes).astype(np.int32)
     lengths = pc.list_value_length(questions["words"]).to_numpy()
-    return questions.select(["asker", "bucket"]).append_column("counts", to_lists(counts, lengths))
+    counts = to_lists(np.append(table.counts, 0)[places], lengths)
+    answers = questions.select(["asker", "bucket"]).append_column("counts", counts)
+    return answers.append_column("places", to_lists(places, lengths))
 
 
-def _score_block(states: States, n_buckets: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-    rows = rows.sort_by("text")
-    table, entries, lengths = _needs(states, rows)
-    as_asked = np.argsort(states.tree.buckets(table, n_buckets), kind="stable")
-    table.counts[as_asked] = flat_values(answers.sort_by("bucket")["counts"])
-
-    word_counts = states.word_counts(table)
-    plain = states.plain_probabilities(word_counts)
-    in_context, _ = states.probabilities(table, plain)
+@dataclass(frozen=True)
+class _Visit:
+    """A block with its transitions in the trunk. ``entries`` says which is each token's."""
+
+    block: int
+    tokens: Tokens
+    entries: np.ndarray
+    table: Transitions
+    word_counts: np.ndarray
+    word_numbers: np.ndarray
+
+    @classmethod
+    def of(cls, states: States, n_buckets: int, rows: pa.Table, answers: pa.Table) -> "_Visit":
+        ((block, tokens),) = _each_block(rows.to_batches())
+        table, entries = _needs(states, tokens)
+        buckets, answers = states.tree.buckets(table, n_buckets), answers.sort_by("bucket")
+        as_asked, places = np.argsort(buckets, kind="stable"), np.empty_like(table.counts)
+        table.counts[as_asked] = flat_values(answers["counts"])
+        places[as_asked] = flat_values(answers["places"])
+        numbers = np.where(places >= 0, places * n_buckets + buckets + 1, NO_WORD)
+        plain = states.tree.find(table, table.words, np.full(len(places), ROOT))
+        return cls(block, tokens, entries, table, table.counts[plain], numbers[plain])
+
+    def parcels(
+        self, states: States, n_buckets: int, chances: np.ndarray, *extras: np.ndarray
+    ) -> Iterator[_Parcel]:
+        """By bucket, the ``extras`` and the occurrences of the tokens that can reach a branch."""
+        tree, tokens, entries = states.tree, self.tokens, self.entries
+        nodes, words = self.table.states[entries], self.word_numbers[entries]
+        # No context is more common than its rarest word.
+        usable = np.where(self.word_counts[entries] >= states.settings.min_count, words, NO_WORD)
+        reach = np.minimum(positions_in_runs(tokens.lengths) + 1, states.settings.max_depth)
+        depths, steps = tree.depths[nodes], range(1, states.settings.max_depth + 1)
+        oldest = np.arange(len(nodes)) - depths
+        older = [
+            np.where(depths + step <= reach, usable.take(oldest - step, mode="wrap"), NO_WORD)
+            for step in steps
+        ]
+
+        at_edge = nodes == tree.longest_suffixes(tokens, np.ones(len(tree), dtype=bool))
+        at = np.flatnonzero(at_edge & np.any(older[:1], axis=0))
+        for nearer, farther in zip(older, older[1:]):
+            farther[nearer == NO_WORD] = NO_WORD
+        # Equal transitions in a row compress to almost nothing.
+        at = at[np.argsort(nodes[at] * (words.max() + 1) + words[at])]
+        buckets = tokens.extend(tree.keys[nodes[at]], at, depths[at] + 1) % np.uint64(n_buckets)
+        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+        firsts = run_starts(buckets[order])
+        columns = *extras, nodes, words, chances[entries], *older
+        for bucket, part in zip(buckets[order[firsts]].tolist(), np.split(at[order], firsts[1:])):
+            yield self.block, bucket, [compress(column[part]) for column in columns]
+
+
+def _parcel_table(parcels: Iterator[_Parcel]) -> pa.Table:
+    kind = pa.struct({"block": pa.int64(), "bucket": pa.int64(), "arrays": pa.list_(pa.binary())})
+    return pa.Table.from_struct_array(pa.array(list(parcels), kind))
+
+
+def _training_parcels(states: States, visit: _Visit, n_buckets: int) -> Iterator[_Parcel]:
+    plain = states.plain_probabilities(visit.word_counts, left_out=1)
+    chances, _ = states.probabilities(visit.table, plain, left_out=1)
+    return visit.parcels(states, n_buckets, chances)
+
+
+def _grow_bucket(states: States, rows: pa.Table) -> pa.Table:
+    nodes, words, inherited, *older = expand_rows(rows["arrays"])
+    seen = Occurrences(nodes, words, inherited, older)
+    branches, anchors = grow_branches(seen, states.tree, states.settings)
+    return pa.table(
+        {
+            "bucket": rows["bucket"][:1],
+            "n_contexts": [len(branches.keys)],
+            "anchors": to_lists(anchors, [len(anchors)]),
+            "arrays": [[*map(compress, branches)]],
+        }
+    )
 
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[entries], np.cumsum(lengths) - lengths)
 
+def _scoring_parcels(states: States, visit: _Visit, n_buckets: int) -> Iterator[_Parcel]:
+    plain, lengths = states.plain_probabilities(visit.word_counts), visit.tokens.lengths
+    chances, _ = states.probabilities(visit.table, plain)
+    measures = (visit.word_counts > 0).astype(np.int64), np.log10(plain), np.log10(chances)
+    starts = np.cumsum(lengths) - lengths
+    sums = (np.add.reduceat(values[visit.entries], starts) for values in measures)
+    yield visit.block, _NO_BUCKET, [*map(compress, (lengths, *sums))]
+    yield from visit.parcels(states, n_buckets, chances, np.arange(len(lengths)).repeat(lengths))
+
+
+def _branch_gains(states: States, rows: pa.Table, stored: pa.Table) -> pa.Table:
+    """For each block that asks, its texts and what a bucket's branches add to their scores."""
+    if not (rows.num_rows and stored.num_rows):
+        return rows.drop_columns("lane").filter(pc.equal(rows["bucket"], _NO_BUCKET))
+    texts = [expand(arrays[0].as_py()) for arrays in rows["arrays"]]
+    _, nodes, words, inherited, *older = expand_rows(rows["arrays"])
+    seen = Occurrences(nodes, words, inherited, older)
+    branches = Branches(*expand_rows(stored["arrays"]))
+    gains = np.log10(branches.probabilities(seen, states.tree, states.settings) / inherited)
+
+    def reply(block: int, owners: np.ndarray, values: np.ndarray) -> _Parcel:
+        sums = np.bincount(owners, values)
+        at = np.flatnonzero(sums)
+        return block, rows["bucket"][0].as_py(), [compress(at), compress(sums[at])]
+
+    by_block = np.split(gains, np.cumsum([len(owners) for owners in texts]))
+    return _parcel_table(map(reply, rows["block"].to_pylist(), texts, by_block))
+
+
+def _score_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    in_trunk, *in_branches = answers.sort_by("bucket")["arrays"].to_pylist()
+    lengths, n_known, base_score, score = map(expand, in_trunk)
+    for texts, gains in in_branches:
+        score[expand(texts)] += expand(gains)
     return pa.table(
         {
-            "id": rows["id"],
-            "n_tokens": lengths,
-            "n_known": per_text((word_counts > 0).astype(np.int64)),
-            "base_score": per_text(np.log10(plain)),
-            "score": per_text(np.log10(in_context)),
+            "id": pc.list_flatten(rows["ids"]),
+            "n_tokens": lengths.astype(np.int64),
+            "n_known": n_known.astype(np.int64),
+            "base_score": base_score,
+            "score": score,
         }
     )

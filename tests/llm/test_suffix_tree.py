@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 )
 from tests.support import rows_of
 
-SETTINGS = TreeSettings(max_depth=3, min_share=0.002, concentration=2.0)
+SETTINGS = TreeSettings(max_depth=3, concentration=2.0)
 MANY_TASKS = replace(SETTINGS, block_bytes=4_000, bucket_tokens=700)
 
 
@@ -52,7 +52,7 @@ class PlainTree:
         return mass / (total + settings.concentration)
 
     def diverges(self, context):
-        if self.totals[context] < self.settings.min_share * self.totals[()]:
+        if self.totals[context] < self.settings.min_count:
             return False
         gain = sum(
             count * math.log(self.chance(context, word, 1) / self.chance(context[1:], word, 1))
@@ -97,11 +97,25 @@ def test_scores_equal_the_plain_model_however_the_work_is_divided(spark, setting
 
     assert ("red", "big") in plain.retained
     assert ("green", "old") not in plain.retained
-    assert model.states.retained.sum() == len(plain.retained)
+    assert model.n_contexts == len(plain.retained)
     assert model.train_tokens == plain.totals[()]
     assert_scored_like(plain, model, texts_frame(spark, rows), rows)
 
 
+def test_a_rare_telling_context_is_retained_however_much_other_text_there_is(spark):
+    phrase = [(i, "quiet harbour") for i in range(3)]
+    rows = phrase + [(i, "tick tock " * 500) for i in range(3, 103)]
+
+    model = fit_suffix_tree(texts_frame(spark, rows))
+
+    scored = model.score(texts_frame(spark, [(0, "tick quiet harbour"), (1, "tick harbour quiet")]))
+    in_order, swapped = (row[-1] for row in rows_of(scored))
+    assert in_order > swapped + 2
+    plain = PlainTree([text for _, text in rows], TreeSettings())
+    assert model.n_contexts == len(plain.retained)
+    assert_scored_like(plain, model, texts_frame(spark, rows[:5]), rows[:5])
+
+
 def test_a_small_model_scores_a_much_larger_corpus(spark):
     rows = [(i, invented_text(i)) for i in range(600)]
     model = fit_suffix_tree(texts_frame(spark, rows[:40]), MANY_TASKS)
