@@ -19,6 +19,7 @@ TURNS_TYPE = "array<struct<role string, text string>>"
 
 _NODES_TYPE = "array<struct<path string, value variant>>"
 _USUAL_STRING_LIMIT = 20_000_000
+_NO_VARIANT = "a chat record of %d bytes exceeds the 128 MiB of a variant, or repeats a field name"
 
 
 @dataclass(frozen=True)
@@ -120,9 +121,9 @@ def canonical_turns(
 
     The fingerprint covers the paths that some layout reads, so metadata beside them does no harm.
     A field that is null counts as absent, and a message without role or text gets an empty one.
-    A record that is null, is no valid JSON, exceeds Spark's size limit for a variant or matches no
-    layout keeps its row, with a null layout and null turns. Group those rows by ``field_paths`` to
-    see which layout to add.
+    A record that is null, is no valid JSON or matches no layout keeps its row, with a null layout
+    and null turns. Group those rows by ``field_paths`` to see which layout to add. A valid record
+    beyond Spark's 128 MiB for a variant raises an error, so that its turns are not lost unnoticed.
 
     Rows are converted one by one, repeats included, and an empty table stays empty. Other columns
     are kept, except those with the new names.
@@ -200,9 +201,14 @@ def gather_turns(
 
 def _parse(record_col: str) -> Column:
     """A record as a variant. Only ``from_json`` can be told to accept very long strings."""
-    unlimited = F.from_json(record_col, "variant", {"maxStringLen": str(2**31 - 1)})
+    options = {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "_malformed"}
+    # A variant is null for broken and oversized records alike. Skipping all fields has no limit.
+    skimmed = F.from_json(record_col, "_unused string, _malformed string", options)
+    is_valid = F.col(record_col).rlike(r"^\s*\{") & F.isnull(skimmed["_malformed"])
+    refusal = F.raise_error(F.format_string(_NO_VARIANT, F.octet_length(record_col)))
+    long_record = F.coalesce(F.from_json(record_col, "variant", options), F.when(is_valid, refusal))
     is_long = F.octet_length(record_col) > _USUAL_STRING_LIMIT
-    return F.when(is_long, unlimited).otherwise(F.try_parse_json(record_col))
+    return F.when(is_long, long_record).otherwise(F.try_parse_json(record_col))
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ratewright.llm.chat_layouts import (
@@ -97,6 +98,13 @@ def test_a_text_beyond_the_json_parsers_usual_limit_is_converted_whole(spark):
     assert sorted(found.collect()) == [(0, 21_000_000), (1, None)]
 
 
+def test_a_record_too_large_for_a_variant_is_an_error_and_not_null_turns(spark):
+    start, text = F.lit('{"prompt": "", "completion": "'), F.expr(f"repeat('x', {2**27} + id)")
+    records = spark.range(1).select(F.concat(start, text, F.lit('"}')).alias("record"))
+    with pytest.raises(SparkRuntimeException, match="exceeds the 128 MiB"):
+        canonical_turns(records, layouts=LAYOUTS[5:6]).select("layout").collect()
+
+
 def test_other_columns_survive_and_no_rows_stay_none(spark):
     records = with_clashing_columns(records_frame(spark, [json.dumps(RECORDS[0][0])]))
     row = canonical_turns(records, layouts=LAYOUTS[5:6]).first().asDict()
