@@ -52,12 +52,15 @@ def predict(inputs: SparseRows, weights: np.ndarray) -> np.ndarray:
     return _sigmoid(inputs.times(weights) + weights[-1])
 
 
-def fit_logistic(inputs: SparseRows, targets: np.ndarray) -> np.ndarray:
+def fit_logistic(
+    inputs: SparseRows, targets: np.ndarray, shares: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Elastic-net weights, then the intercept, from the rows whose target is not NaN.
 
     Weights may not be negative, so no harmless word can be added to outweigh a toxic one.
+    ``shares`` says how much of an example each row is.
     """
-    known = (~np.isnan(targets)).astype(float)
+    known = np.where(np.isnan(targets), 0.0, shares)
     targets, squares = np.nan_to_num(targets), replace(inputs, values=inputs.values**2)
 
     def evaluate(weights: np.ndarray) -> _Point:

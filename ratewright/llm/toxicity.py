@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from ratewright.functions.hashing import DEFAULT_SEED
 from ratewright.llm.kernels import per_text, sliced_udf
 from ratewright.llm.logistic import SparseRows, fit_logistic, predict
-from ratewright.operators.joins import union_all
+from ratewright.llm.near_copies import SIGNATURE_WIDTH, near_copy_groups, signature
+from ratewright.operators.arrays import to_matrix, to_vectors
 from ratewright.sources.workspace import materialize
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -83,48 +84,64 @@ def fit_chain(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_examples: int = 30_000,
-    max_terms: int = 2_000,
     n_folds: int = 5,
     seed: int = DEFAULT_SEED,
 ) -> ClassifierChain:
     """Fit a chain over ``categories``, in that order; each is a column of 0 and 1 in ``labels``.
 
-    It learns from a seeded sample of at most ``max_examples`` labelled documents, and from the
-    ``max_terms`` terms per category that are most clearly more frequent in its positive examples.
+    It learns from a seeded sample of at most ``max_examples`` labelled documents, and from every
+    term that is clearly more frequent in some category's positive examples.
 
     A null label leaves the document out of that category's fit only. Copies of a text are one
-    example, positive if any of its labels is, and a null id is none. A category without positive
-    examples gets a probability near zero. Other columns are ignored.
+    example, positive if any of its labels is, and a null id is none. Near copies are all learned
+    from, but share a fold, and those with the same label together count as one example. A category
+    without positive examples gets a probability near zero. Other columns are ignored.
     """
     if n_folds < 2:
         raise ValueError("out-of-fold predictions need at least two folds")
     sample = _labelled_sample(docs, labels, categories, id_col, text_col, max_examples, seed)
-    terms = {term: at for at, term in enumerate(_telling_terms(sample, len(categories), max_terms))}
-
-    lot, found = F.xxhash64(F.lit(seed), "text"), _text_inputs("text", terms)
-    examples = sample.select("labels", lot, found).toDF("labels", "lot", "found")
-    examples = examples.toArrow().sort_by("lot")
-    folds = examples["lot"].to_numpy() % n_folds
-    flat_labels = examples["labels"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-
-    inputs, weights = _input_rows(examples["found"].combine_chunks(), len(terms)), {}
-    for category, targets in zip(categories, flat_labels.reshape(-1, len(categories)).T):
-        weights[category] = fit_logistic(inputs, targets)
+    signed = sample.select("lot", "labels", signature("text").alias("signature"))
+    signed = signed.toArrow().sort_by("lot")
+    groups = near_copy_groups(to_matrix(signed["signature"], SIGNATURE_WIDTH))
+    folds = signed["lot"].to_numpy()[groups] % n_folds
+    all_targets = to_matrix(signed["labels"], len(categories)).T
+    all_shares = np.array([_shares(groups, targets) for targets in all_targets])
+
+    by_lot = pa.table({"lot": signed["lot"], "shares": to_vectors(all_shares.T)})
+    shared = sample.join(F.broadcast(sample.sparkSession.createDataFrame(by_lot)), "lot")
+    terms = {term: at for at, term in enumerate(_telling_terms(shared, len(categories)))}
+    examples = sample.select("lot", _text_inputs("text", terms).alias("found"))
+    found = examples.toArrow().sort_by("lot")["found"].combine_chunks()
+
+    inputs, weights = _input_rows(found, len(terms)), {}
+    for category, targets, shares in zip(categories, all_targets, all_shares):
+        weights[category] = fit_logistic(inputs, targets, shares)
         if category != categories[-1]:
-            inputs = inputs.with_column(out_of_fold(inputs, targets, folds))
+            inputs = inputs.with_column(out_of_fold(inputs, targets, folds, shares))
     return ClassifierChain(terms, weights)
 
 
-def out_of_fold(inputs: SparseRows, targets: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(
+    inputs: SparseRows, targets: np.ndarray, folds: np.ndarray, shares: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Each row's probability under a model whose weights were fitted without the row's fold."""
     predictions = np.zeros(len(targets))
     for fold in np.unique(folds):
         hidden = folds == fold
-        weights = fit_logistic(inputs, np.where(hidden, np.nan, targets))
+        weights = fit_logistic(inputs, np.where(hidden, np.nan, targets), shares)
         predictions[hidden] = predict(inputs, weights)[hidden]
     return predictions
 
 
+def _shares(groups: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """How much of an example each row is.
+
+    Labels are counted apart, since the small edit may be the very thing that makes a copy toxic.
+    """
+    kinds = 3 * groups + np.where(np.isnan(targets), 2, targets > 0)
+    return 1 / np.bincount(kinds)[kinds]
+
+
 def _labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -134,7 +151,7 @@ def _labelled_sample(
     max_examples: int,
     seed: int,
 ) -> DataFrame:
-    """``(text, labels)``. Ids are drawn first, so only the texts drawn are ever shuffled."""
+    """``(text, labels, lot)``. Ids are drawn first, so only the texts drawn are ever shuffled."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("labels")
     labelled = labels.groupBy(F.col(id_col).alias("id")).agg(marks)
@@ -143,38 +160,37 @@ def _labelled_sample(
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_examples)
     copies = texts.join(F.broadcast(drawn), "id").groupBy("text")
     merged = F.array(*(F.max(F.col("labels")[at]) for at in range(len(categories))))
-    return materialize(copies.agg(merged.alias("labels")))
+    lot = F.xxhash64(F.lit(seed), "text")
+    return materialize(copies.agg(merged.alias("labels")).withColumn("lot", lot))
 
 
-def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, n_categories: int) -> list[str]:
     """The terms that a likelihood-ratio test finds more often in some category's positives."""
     cells = [(category, label) for category in range(n_categories) for label in (0, 1)]
-    tallies = [F.count_if(F.col("labels")[c] == y).alias(f"n_{c}_{y}") for c, y in cells]
-    totals = dict(zip(cells, sample.agg(*tallies).first()))
+    parts = (F.when(F.col("labels")[c] == y, F.col("shares")[c]).otherwise(0.0) for c, y in cells)
+    names = [f"n_{category}_{label}" for category, label in cells]
+    tallied = sample.select("text", *parts).toDF("text", *names)
+    tallies = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names]
+    totals = dict(zip(cells, tallied.agg(*tallies).first()))
     distinct = per_text(lambda text: list(set(_terms(_tokens(text)))), "array<string>", "text")
-    listed = sample.select("labels", distinct.alias("terms"))
-    counts = listed.select("labels", F.explode("terms").alias("term")).groupBy("term").agg(*tallies)
+    listed = tallied.select(*names, distinct.alias("terms"))
+    counts = listed.select(*names, F.explode("terms").alias("term")).groupBy("term").agg(*tallies)
 
     def evidence(category: int) -> Column:
         negatives, positives = (F.col(f"n_{category}_{label}") for label in (0, 1))
         return _likelihood_ratio(negatives, positives, totals[category, 0], totals[category, 1])
 
     weighed = counts.select("term", F.array(*map(evidence, range(n_categories))).alias("evidence"))
-    weighed = materialize(weighed.where(F.array_max("evidence") >= _MIN_EVIDENCE))
-    strengths = (F.col("evidence")[category] for category in range(n_categories))
-    leading = union_all(
-        weighed.where(strength >= _MIN_EVIDENCE).orderBy(-strength, "term").limit(max_terms)
-        for strength in strengths
-    )
-    return sorted({row.term for row in leading.collect()})
+    telling = weighed.where(F.array_max("evidence") >= _MIN_EVIDENCE).select("term")
+    return sorted(telling.toArrow()["term"].to_pylist())
 
 
 def _likelihood_ratio(
-    negatives: Column, positives: Column, n_negative: int, n_positive: int
+    negatives: Column, positives: Column, n_negative: float, n_positive: float
 ) -> Column:
     """The G statistic of a term's two-by-two table; zero unless it clearly favours positives."""
 
-    def log_likelihood(hits: Column, n_rows: int) -> Column:
+    def log_likelihood(hits: Column, n_rows: float) -> Column:
         parts = (hits, n_rows - hits)
         return sum(F.when(n > 0, n * F.log(n / max(n_rows, 1))).otherwise(0.0) for n in parts)
 

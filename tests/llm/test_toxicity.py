@@ -99,19 +99,60 @@ def test_only_toxic_rows_go_even_if_the_word_is_new_or_far_into_the_text(spark,
     assert chain.keep_harmless(docs.limit(0), {"toxic": 0.5}).isEmpty()
 
 
-def test_the_sample_and_the_terms_are_bounded(training, monkeypatch):
+def test_the_sample_is_bounded(training, monkeypatch):
     shapes = []
 
-    def recording(inputs, targets):
+    def recording(inputs, targets, shares):
         shapes.append(inputs.shape)
-        return fit_logistic(inputs, targets)
+        return fit_logistic(inputs, targets, shares)
 
     monkeypatch.setattr(toxicity, "fit_logistic", recording)
-    fit_chain(*training, ["toxic"], max_examples=90, max_terms=2)
-    terms_and_brevity = 3
+    fitted = fit_chain(*training, ["toxic"], max_examples=90)
+    terms_and_brevity = len(fitted.terms) + 1
     assert shapes == [(90, terms_and_brevity)]
 
 
+def fit_with(spark, added):
+    """A chain fitted on the usual examples and on the ``added`` pairs of text and label."""
+    docs, labels = map(list, zip(*map(example, range(1000, 1300))))
+    docs += [(doc_id, text) for doc_id, (text, _) in enumerate(added)]
+    labels += [(doc_id, 0, 0, label) for doc_id, (_, label) in enumerate(added)]
+    return fit_chain(texts_frame(spark, docs), small_table(spark, labels, LABELS), ["toxic"])
+
+
+def near_copy(text, seed):
+    chance = random.Random(seed)
+    return " ".join(word for word in text.split() if chance.random() > 0.03)
+
+
+def test_every_term_with_enough_evidence_is_kept(spark):
+    insults, chance = [f"vex{number:04}" for number in range(2_500)], random.Random(0)
+    fitted = fit_with(spark, [(" ".join(chance.sample(insults, 2_000)), 1) for _ in range(40)])
+    assert {*insults, "zwomp", "qraxx"} <= set(fitted.terms)
+
+
+def test_many_near_copies_of_a_long_toxic_text_count_as_one_example(spark):
+    ordinary = [f"{number:04}plain" for number in range(1_500)]
+    copies = [(near_copy(" ".join(ordinary), seed) + " zwomp", 1) for seed in range(200)]
+
+    fitted = fit_with(spark, copies)
+
+    assert {"zwomp", "qraxx"} <= set(fitted.terms)
+    assert not set(ordinary) & set(fitted.terms)
+    docs, labels = zip(*map(example, range(2000, 2100)))
+    harmless = [doc for doc, label in zip(docs, labels) if not label[-1]]
+    excerpt = (0, " ".join(ordinary[:300]))
+    kept = fitted.keep_harmless(texts_frame(spark, [*docs, excerpt]), {"toxic": 0.5})
+    assert_same_rows(kept, [*harmless, excerpt])
+
+
+def test_near_copies_with_different_labels_teach_what_sets_them_apart(spark):
+    clean = [(prose(seed), 0) for seed in range(30)]
+    fitted = fit_with(spark, clean + [(f"{text} blarg", 1) for text, _ in clean])
+    docs = [(1, prose("new")), (2, f"{prose('new')} blarg")]
+    assert_same_rows(fitted.keep_harmless(texts_frame(spark, docs), {"toxic": 0.5}), docs[:1])
+
+
 def test_without_labels_no_text_is_accused(spark):
     docs = texts_frame(spark, [(1, "zwomp"), (2, None)])
     untaught = fit_chain(docs, small_table(spark, [], LABELS), CATEGORIES)
