@@ -1,5 +1,6 @@
 """Dense linear algebra on ``array<double>`` columns, one Arrow batch at a time."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
+CELLS_SCHEMA = "cell long, value double"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -32,6 +35,21 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Cut an array into consecutive byte strings, each with the given number of its rows."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    offsets = pa.array(np.concatenate(([0], np.cumsum(lengths))) * row_bytes, pa.int32())
+    data = pa.py_buffer(np.ascontiguousarray(values).ravel().view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], data])
+
+
+def from_bytes(strings: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values in a column of byte strings, end to end."""
+    chunks = strings.chunks if isinstance(strings, pa.ChunkedArray) else [strings]
+    joined = pa.concat_arrays([pa.array([], strings.type), *chunks])
+    return np.frombuffer(joined.buffers()[2], np.uint8, joined.total_values_length).view(kind)
+
+
 def positions_in_runs(lengths: np.ndarray) -> np.ndarray:
     """``0, 1, ..., length - 1`` for each length in turn."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -68,7 +86,11 @@ def sum_cells(
     rows: DataFrame, partial_sums: Callable[[Batches], Batches], shape: tuple[int, ...]
 ) -> np.ndarray:
     """The sum of the small arrays that ``partial_sums`` yields for each partition of ``rows``."""
-    partials = rows.mapInArrow(partial_sums, "cell long, value double")
+    return add_cells(rows.mapInArrow(partial_sums, CELLS_SCHEMA), shape)
+
+
+def add_cells(partials: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The small array whose parts are the rows of ``nonzero_cells`` in ``partials``."""
     sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     result = np.zeros(shape)
     result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()

@@ -31,6 +31,11 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, by which a cluster's size is known."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4
 ) -> list[T]:

@@ -47,9 +47,12 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/ratewright/{kind}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return a scan of the result."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows))
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` now, once, and return a scan of the result.
+
+    With ``free_shuffles``, their shuffle files go at once and not at a later garbage collection.
+    """
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows, free_shuffles))
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -93,22 +96,36 @@ class Generations:
         self._keep = keep
         self._paths: deque[str] = deque()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
         """Materialize the next state. States older than the last ``keep`` become unreadable."""
-        self._paths.append(_write_scratch(rows))
+        self._paths.append(_write_scratch(rows, free_shuffles))
         if len(self._paths) > self._keep:
             _remove_scratch(self._spark, self._paths.popleft())
         return self._spark.read.schema(rows.schema).parquet(self._paths[-1])
 
 
-def _write_scratch(rows: DataFrame) -> str:
+def _write_scratch(rows: DataFrame, free_shuffles: bool) -> str:
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    (_with_shuffle_cleanup(rows) if free_shuffles else rows).write.parquet(path)
     _own_tables.add(path)
     _in_scope.get([]).append((rows.sparkSession, path))
     return path
 
 
+def _with_shuffle_cleanup(rows: DataFrame) -> DataFrame:
+    """The same query in a session of its own, so that the setting reaches no other thread's."""
+    spark, view = rows.sparkSession, f"ratewright_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    wanted = spark.conf.getAll | {_SHUFFLE_CLEANUP_SETTING: "true"}
+    for key, value in wanted.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _remove_scratch(spark: SparkSession, path: str) -> None:
     if path in _own_tables:
         _own_tables.discard(path)
