@@ -1,8 +1,8 @@
-"""The branches of a suffix tree: the contexts beyond its trunk, a bucket at a time.
+"""The arithmetic of a suffix tree: its trunk of common contexts, and the branches beyond it.
 
 A branch starts at a context whose parent is in the trunk, and holds all longer ones that end with
-it. It lies whole in the bucket of that context's hash, so one task can count, judge and search it.
-Words are known here by their numbers, which compress far better than their hashes.
+it. Every token that reaches a branch goes to the same bucket, so one task can count, judge and
+score it. Words are known here by their numbers, which are far shorter than their hashes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from ratewright.llm.contexts import ContextTree, longer_context
+from ratewright.llm.contexts import ROOT, ContextTree
+from ratewright.llm.parcels import examples_of
 
 # The number of no word: a context cannot grow past it.
 NO_WORD = 0
@@ -20,13 +21,16 @@ NO_WORD = 0
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """What the tree retains, how it smooths, and how much one task handles at a time.
+    """What the tree retains, how it smooths, and how the work is divided.
 
     A candidate precedes at least ``min_count`` tokens, and is retained if it gains
     ``min_divergence`` nats per token. A context seen once gains nothing, so by default the
     divergence alone decides. The empty context adds ``pseudo_count`` to every word and to one
     unknown word. Any other takes ``discount`` off each count, and hands that mass plus
-    ``concentration`` tokens to its parent's distribution. The last two sizes change no result.
+    ``concentration`` tokens to its parent's distribution.
+
+    The last three change no result. They are the text and the tokens that a task handles at a
+    time, and the number of parts in which the tokens are shuffled, one after another.
     """
 
     max_depth: int = 4
@@ -36,7 +40,12 @@ class TreeSettings:
     discount: float = 0.8
     concentration: float = 100.0
     block_bytes: int = 8 << 20
-    bucket_tokens: int = 2_000_000
+    bucket_tokens: int = 750_000
+    n_waves: int = 3
+
+    def __post_init__(self) -> None:
+        if min(self.max_depth, self.min_count, self.pseudo_count, self.concentration) <= 0:
+            raise ValueError(f"depth, counts and concentration must be positive: {self}")
 
     def smoothed(
         self,
@@ -44,9 +53,12 @@ class TreeSettings:
         n_tokens: np.ndarray,
         n_words: np.ndarray,
         inherited: np.ndarray,
-        left_out: int = 0,
+        left_out: np.ndarray | int = 0,
     ) -> np.ndarray:
-        """The probabilities of words in contexts whose parents give them ``inherited``."""
+        """The probabilities of words in contexts whose parents give them ``inherited``.
+
+        Where ``left_out`` is 1, they are what the model would say had it not seen one occurrence.
+        """
         counts = counts - left_out
         spare = self.concentration + self.discount * (n_words - left_out * (counts == 0))
         mass = np.maximum(counts - self.discount, 0) + spare * inherited
@@ -57,79 +69,99 @@ class TreeSettings:
         return (n_tokens >= self.min_count) & (gain >= self.min_divergence * n_tokens)
 
 
+@dataclass(frozen=True)
+class Trunk:
+    """The contexts too common for one task, with the tokens and the distinct words after each."""
+
+    settings: TreeSettings
+    tree: ContextTree
+    n_tokens: np.ndarray
+    n_words: np.ndarray
+
+    def probabilities(
+        self, states: np.ndarray, counts: Sequence[np.ndarray], left_out: np.ndarray | int = 0
+    ) -> np.ndarray:
+        """The probabilities of words that followed their state's last d tokens ``counts[d]`` times."""
+        left_out, extra = np.broadcast_to(left_out, len(states)), self.settings.pseudo_count
+        total = self.n_tokens[ROOT] + extra * (self.n_words[ROOT] + 1)
+        chances = (counts[0] - left_out + extra) / (total - left_out)
+        depths = self.tree.depths[states]
+        for depth in self.tree.levels():
+            at = np.flatnonzero(depths >= depth)
+            nodes = self.tree.suffixes(states[at], self.tree.depths <= depth)
+            sizes = counts[depth][at], self.n_tokens[nodes], self.n_words[nodes]
+            chances[at] = self.settings.smoothed(*sizes, chances[at], left_out[at])
+        return chances
+
+    def retained(self, gains: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """The contexts that pass the test, or lead to one that does or to a branch's anchor."""
+        retained = self.settings.passes(self.n_tokens, gains)
+        retained[[ROOT, *anchors]] = True
+        for depth in reversed(self.tree.levels()):
+            retained[self.tree.parents[retained & (self.tree.depths == depth)]] = True
+        return retained
+
+
 class Occurrences(NamedTuple):
-    """Tokens with their trunk state, their probability there, and the words before that state."""
+    """Tokens with their trunk state, their ``counts`` there, and the words before that state."""
 
+    is_learned: np.ndarray
     states: np.ndarray
     words: np.ndarray
-    inherited: np.ndarray
+    counts: Sequence[np.ndarray]
     older: Sequence[np.ndarray]
 
 
 class Branches(NamedTuple):
-    """A bucket's retained contexts, and for each in turn its ``n_words`` words and their counts."""
+    """What branches add to each token's log10 probability, and where and how many are retained."""
 
-    keys: np.ndarray
-    n_tokens: np.ndarray
-    n_words: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
+    gains: np.ndarray
+    anchors: np.ndarray
+    n_contexts: int
 
-    def probabilities(
-        self, seen: Occurrences, trunk: ContextTree, settings: TreeSettings
-    ) -> np.ndarray:
-        """Each token's probability in its longest retained context."""
-        contexts, counts = pd.Index(self.keys), np.append(self.counts, 0)
-        pairs = pd.Index(_joined(np.repeat(self.keys, self.n_words), self.words))
-        chances, keys = seen.inherited.copy(), trunk.keys[seen.states]
-        at = np.arange(len(keys))
-        for older in seen.older:
-            nodes = contexts.get_indexer(_joined(keys, older[at]))
-            at, nodes = at[nodes >= 0], nodes[nodes >= 0]
-            keys = self.keys[nodes]
-            found = counts[pairs.get_indexer(_joined(keys, seen.words[at]))]
-            sizes = self.n_tokens[nodes], self.n_words[nodes]
-            chances[at] = settings.smoothed(found, *sizes, chances[at])
-        return chances
 
+def grow_and_score(seen: Occurrences, trunk: Trunk) -> Branches:
+    """Grow a bucket's branches from the tokens that are learned from, and score all its tokens.
+
+    With a large vocabulary the plain Kullback-Leibler divergence passes everything, because each
+    word seen once looks typical of its context. So each occurrence is judged with itself left out.
+    """
+    settings, in_trunk = trunk.settings, trunk.probabilities(seen.states, seen.counts)
+    chances = in_trunk.copy()
+    unseen_chances = trunk.probabilities(seen.states, seen.counts, seen.is_learned)
+    radix = max(numbers.max(initial=0) for numbers in (seen.words, *seen.older)) + 1
 
-def grow_branches(
-    seen: Occurrences, trunk: ContextTree, settings: TreeSettings
-) -> tuple[Branches, np.ndarray]:
-    """What is retained of a bucket's branches, and the trunk states from which that grows."""
-    at, parents, parent_keys = np.arange(len(seen.words)), seen.states, trunk.keys
-    chances, levels = seen.inherited.copy(), []
+    at, parents, levels = np.arange(len(chances)), seen.states, []
     for older in seen.older:
-        nodes, keys = pd.factorize(_joined(parent_keys[parents], older[at]))
-        goes_on = (np.bincount(nodes)[nodes] >= settings.min_count) & (older[at] != NO_WORD)
-        at, parents = at[goes_on], parents[goes_on]
-        nodes, candidates = pd.factorize(nodes[goes_on])
-        keys = keys[candidates]
-
-        entries, pairs = pd.factorize(_joined(keys[nodes], seen.words[at]))
-        examples = np.empty(len(pairs), dtype=np.int64)
-        examples[entries] = np.arange(len(at))
-        owners, counts, inherited = nodes[examples], np.bincount(entries), chances[at[examples]]
-        n_tokens, n_words = np.bincount(nodes), np.bincount(owners)
-        own = settings.smoothed(counts, n_tokens[owners], n_words[owners], inherited, left_out=1)
-        retained = settings.passes(n_tokens, np.bincount(owners, counts * np.log(own / inherited)))
-
-        above = np.empty(len(keys), dtype=np.int64)
-        above[nodes] = parents
-        level = Branches(keys, n_tokens, n_words, seen.words[at[examples]], counts)
-        levels.append((level, owners, above, retained))
-        chances[at], parents, parent_keys = own[entries], nodes, keys
-
-    parts, needed = [], np.empty(0, dtype=np.int64)
-    for level, owners, above, retained in reversed(levels):
+        nodes, contexts = pd.factorize(parents * radix + older[at])
+        above, oldest = np.divmod(contexts, radix)
+        n_tokens = np.bincount(nodes, seen.is_learned[at]) * (oldest != NO_WORD)
+        goes_on = np.flatnonzero((n_tokens >= settings.min_count)[nodes])
+        at, parents = at[goes_on], nodes[goes_on]
+
+        is_learned = seen.is_learned[at]
+        entries, pairs = pd.factorize(parents * radix + seen.words[at])
+        owners, counts = pairs // radix, np.bincount(entries, is_learned)
+        # A pair's example is a token that is learned from, if it has one.
+        examples, learned = examples_of(entries, len(pairs)), np.flatnonzero(is_learned)
+        examples[entries[learned]] = learned
+        examples, is_known = at[examples], counts > 0
+        sizes = counts, n_tokens[owners], np.bincount(owners, is_known)[owners]
+        inherited = unseen_chances[examples]
+        unseen = settings.smoothed(*sizes, inherited, left_out=is_known)
+        own = settings.smoothed(*sizes, chances[examples])[entries]
+
+        gains = np.bincount(owners, counts * np.log(unseen / inherited), len(contexts))
+        levels.append((at, parents, own, above, settings.passes(n_tokens, gains)))
+        chances[at], unseen_chances[at] = own, unseen[entries]
+
+    needed = np.empty(0, dtype=np.int64)
+    for *_, above, retained in reversed(levels):
         retained[needed] = True
-        needed, kept = above[retained], np.flatnonzero(retained[owners])
-        kept = kept[np.lexsort((level.words[kept], owners[kept]))]
-        contexts = level.keys[retained], level.n_tokens[retained], level.n_words[retained]
-        parts.append((*contexts, level.words[kept], level.counts[kept]))
-    return Branches(*map(np.concatenate, zip(*parts))), np.unique(needed)
-
-
-def _joined(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A hash of each context together with a word's number."""
-    return longer_context(keys.astype(np.uint64), words.astype(np.uint64)).view(np.int64)
+        needed = above[retained]
+    chances = in_trunk.copy()
+    for at, nodes, own, _, retained in levels:
+        inside = np.flatnonzero(retained[nodes])
+        chances[at[inside]] = own[inside]
+    n_contexts = sum(int(retained.sum()) for *_, retained in levels)
+    return Branches(np.log10(chances / in_trunk), np.unique(needed), n_contexts)

@@ -16,13 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from ratewright.operators.arrays import (
-    GOLDEN_GAMMA,
-    positions_in_runs,
-    run_starts,
-    scramble,
-    to_lists,
-)
+from ratewright.llm.parcels import examples_of
+from ratewright.operators.arrays import GOLDEN_GAMMA, scramble
 
 ROOT = 0
 
@@ -57,15 +52,24 @@ class Tokens(NamedTuple):
 
         The token before a text's first is an ``END``, which thereby marks the start too.
         """
-        return longer_context(contexts, self.words[self.codes[at - depth]])
+        return longer_context(contexts, self.before(at, depth))
+
+    def before(self, at: np.ndarray, distance: int) -> np.ndarray:
+        """The words that stand ``distance`` places before the tokens ``at``."""
+        return self.words[self.codes.take(at - distance, mode="wrap")]
 
 
 class Transitions(NamedTuple):
-    """How often each word followed each context."""
+    """The distinct pairs of a context and the word after it in some tokens.
 
-    words: np.ndarray
+    The first pairs are the words in the empty context. ``parents`` gives each pair that of the
+    same word in the next shorter context, and ``entries`` each token its pair in the longest.
+    """
+
+    keys: np.ndarray
     states: np.ndarray
-    counts: np.ndarray
+    parents: np.ndarray
+    entries: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -85,63 +89,38 @@ class ContextTree:
 
     def levels(self) -> range:
         """The depths below the root."""
-        return range(1, self.depths.max() + 1)
-
-    def node_after(self, words: np.ndarray) -> np.ndarray:
-        """The context that consists of each word alone, or -1."""
-        return self._index.get_indexer(longer_context(self.keys[[ROOT]], words))
+        return range(1, self.depths[-1] + 1)
 
-    def longest_suffixes(self, tokens: Tokens, allowed: np.ndarray) -> np.ndarray:
-        """For each token, the deepest ``allowed`` context with which the text before it ends."""
-        states = np.full(len(tokens.codes), ROOT, dtype=np.int32)
-        offsets, at = positions_in_runs(tokens.lengths), np.arange(len(states))
-        for depth in self.levels():
-            at = at[offsets[at] >= depth - 1]
-            nodes = self._index.get_indexer(tokens.extend(self.keys[states[at]], at, depth))
-            found = (nodes >= 0) & allowed[nodes]
-            at = at[found]
-            states[at] = nodes[found]
-        return states
-
-    def count(self, tokens: Tokens, states: np.ndarray) -> tuple[Transitions, np.ndarray]:
-        """Count each token under its state and all shorter ones; also give each token's entry."""
-        token_pairs, pairs = pd.factorize(tokens.codes * len(self) + states)
-        levels = [(pairs, np.bincount(token_pairs))]
-        for _ in self.levels():
-            pairs, counts = levels[-1]
-            nodes = pairs % len(self)
-            levels.append(((pairs - nodes + self.parents[nodes])[nodes > 0], counts[nodes > 0]))
-        all_pairs, all_counts = (np.concatenate(column) for column in zip(*levels))
-        pairs, entries = np.unique(all_pairs, return_inverse=True)
-        codes, nodes = np.divmod(pairs, len(self))
-        counts = np.bincount(entries, all_counts).astype(np.int64)
-        return Transitions(tokens.words[codes], nodes, counts), entries[token_pairs]
-
-    def buckets(self, table: Transitions, n_buckets: int) -> np.ndarray:
-        """Where each transition is stored, always beside those of its shorter contexts.
-
-        A rare word's transitions stay together. A frequent word's are spread by the word before
-        it, apart from its plain count, which the tree itself knows.
-        """
-        branches = np.arange(len(self))
+    def suffixes(self, states: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """The longest ``allowed`` suffix of each context."""
         for _ in self.levels():
-            branches = np.where(self.depths[branches] > 1, self.parents[branches], branches)
-        salts = np.where(self.node_after(table.words) >= 0, branches[table.states], 0)
-        routes = scramble(table.words + salts.astype(np.uint64))
-        return (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-
-    def find(self, table: Transitions, words: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """The entry of ``table`` for each word and state, or -1."""
-        codes, _ = pd.factorize(np.concatenate([table.words, words]))
-        pairs = codes * len(self) + np.concatenate([table.states, states])
-        return pd.Index(pairs[: len(table.words)]).get_indexer(pairs[len(table.words) :])
+            states = np.where(allowed[states], states, self.parents[states])
+        return states
 
-    def merge(self, table: Transitions) -> Transitions:
-        """Add up the entries that share a word and a state."""
-        codes, words = pd.factorize(table.words)
-        pairs, entries = np.unique(codes * len(self) + table.states, return_inverse=True)
-        codes, nodes = np.divmod(pairs, len(self))
-        return Transitions(words[codes], nodes, np.bincount(entries, table.counts).astype(np.int64))
+    def transitions(self, tokens: Tokens) -> Transitions:
+        """Pair every token with each context of the tree that the text before it ends with."""
+        n_pairs, entries = len(tokens.words), tokens.codes.astype(np.int64)
+        alone = longer_context(self.keys[[ROOT]], tokens.words)
+        levels = [(alone, np.full(n_pairs, ROOT), np.arange(n_pairs))]
+        at, nodes = np.arange(len(entries)), np.roll(self._index.get_indexer(alone)[entries], 1)
+        for depth in self.levels():
+            found = np.flatnonzero(nodes >= 0)
+            at, nodes = at[found], nodes[found]
+            codes, pairs = pd.factorize(entries[at] * len(self) + nodes)
+            parents, states = np.divmod(pairs, len(self))
+            words = tokens.words[tokens.codes[at[examples_of(codes, len(pairs))]]]
+            levels.append((longer_context(self.keys[states], words), states, parents))
+            entries[at], n_pairs = n_pairs + codes, n_pairs + len(pairs)
+            nodes = self._index.get_indexer(tokens.extend(self.keys[nodes], at, depth + 1))
+        return Transitions(*map(np.concatenate, zip(*levels)), entries)
+
+    def count(self, table: Transitions, is_counted: np.ndarray) -> np.ndarray:
+        """How many of the tokens that ``is_counted`` marks each pair has."""
+        counts, depths = np.bincount(table.entries, is_counted), self.depths[table.states]
+        for depth in reversed(self.levels()):
+            at = np.flatnonzero(depths == depth)
+            counts += np.bincount(table.parents[at], counts[at], len(counts))
+        return counts.astype(np.int64)
 
 
 def longer_context(contexts: np.ndarray, older_words: np.ndarray) -> np.ndarray:
@@ -149,53 +128,17 @@ def longer_context(contexts: np.ndarray, older_words: np.ndarray) -> np.ndarray:
     return scramble(contexts * GOLDEN_GAMMA + older_words)
 
 
-def frequent_contexts(tokens: Tokens, max_depth: int, share: float) -> Iterator[pa.RecordBatch]:
-    """``(key, parent, depth, count)`` of each context that precedes ``share`` of the tokens."""
-    n_tokens = len(tokens.codes)
-    yield pa.record_batch({"key": [0], "parent": [0], "depth": [0], "count": [n_tokens]})
-    offsets, at = positions_in_runs(tokens.lengths), np.arange(n_tokens)
-    shorter = np.zeros(n_tokens, dtype=np.uint64)
+def contexts_at(tokens: Tokens, at: np.ndarray, max_depth: int) -> Iterator[pa.RecordBatch]:
+    """``(key, parent, depth)`` of every context, but the empty one, of the tokens ``at``."""
+    shorter = np.zeros(len(at), dtype=np.uint64)
     for depth in range(1, max_depth + 1):
         longer = tokens.extend(shorter, at, depth)
-        codes, keys = pd.factorize(longer)
-        counts, parents = np.bincount(codes), np.empty_like(keys)
-        parents[codes] = shorter
-        is_frequent = counts >= share * n_tokens
-        columns = {
-            "key": keys.view(np.int64),
-            "parent": parents.view(np.int64),
-            "depth": np.full(len(keys), depth),
-            "count": counts,
-        }
-        yield pa.record_batch(columns).filter(is_frequent)
-        goes_on = is_frequent[codes] & (offsets[at] >= depth)
+        columns = longer.view(np.int64), shorter.view(np.int64), np.full(len(at), depth)
+        yield pa.record_batch(list(columns), ["key", "parent", "depth"])
+        goes_on = tokens.before(at, depth) != END
         at, shorter = at[goes_on], longer[goes_on]
 
 
-def pack(table: Transitions, buckets: np.ndarray) -> dict[str, pa.Array]:
-    """One row of arrays per bucket, which Spark shuffles far more cheaply than a row per entry."""
-    order = np.argsort(buckets, kind="stable")
-    firsts = run_starts(buckets[order])
-    lengths = np.diff(firsts, append=len(order))
-    return {
-        "bucket": pa.array(buckets[order[firsts]].astype(np.int64)),
-        "words": to_lists(table.words[order].view(np.int64), lengths),
-        "states": to_lists(table.states[order].astype(np.int32), lengths),
-        "counts": to_lists(table.counts[order], lengths),
-    }
-
-
-def unpack(rows: pa.Table | pa.RecordBatch) -> Transitions:
-    """The entries of packed rows, in order."""
-    words, states, counts = (flat_values(rows[name]) for name in Transitions._fields)
-    return Transitions(words.view(np.uint64), states, counts)
-
-
-def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The values of a column of arrays, end to end."""
-    return np.asarray(pc.list_flatten(lists))
-
-
 def compress(values: np.ndarray) -> bytes:
     """Numbers as their type, their count and their bytes, with bytes of the same place together."""
     if values.dtype.kind == "i" and np.array_equal(narrow := values.astype(np.int32), values):
@@ -211,8 +154,3 @@ def expand(data: bytes) -> np.ndarray:
     kind = np.dtype(name.decode())
     planes = pa.decompress(data[struct.calcsize(_HEADER) :], length * kind.itemsize, "zstd")
     return np.frombuffer(planes, np.uint8).reshape(kind.itemsize, length).T.flatten().view(kind)
-
-
-def expand_rows(rows: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """Rows of compressed arrays: all first arrays end to end, all second ones, and so on."""
-    return [np.concatenate([*map(expand, column)]) for column in zip(*rows.to_pylist())]

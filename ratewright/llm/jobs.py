@@ -16,7 +16,7 @@ from ratewright.llm.piece_sampling import PieceVocabulary, decode_pieces, sample
 from ratewright.llm.quality import QualityModel, fit_quality_model, text_statistics
 from ratewright.llm.sharding import assign_shards
 from ratewright.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from ratewright.llm.suffix_tree import fit_suffix_tree
+from ratewright.llm.suffix_tree import score_texts
 from ratewright.llm.tokenizing import token_pieces
 from ratewright.llm.toxicity import ClassifierChain, fit_chain
 from ratewright.sources.tables import table_path
@@ -50,13 +50,13 @@ def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a suffix tree that learned from nine tenths of them."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=10)
-    model = fit_suffix_tree(docs.where(~held_out))
-    return model.score(docs).select(
+    scored = score_texts(docs, learn_from=~held_out)
+    return scored.scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.lit(scored.train_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

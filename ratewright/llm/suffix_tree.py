@@ -4,459 +4,232 @@ The model predicts each word from a context of variable length. A context is a c
 recurs, and is retained if its next-word distribution diverges from that of its next shorter
 suffix. A word is scored in the longest retained context that the text before it ends with.
 
-The contexts and their next-word counts grow with the corpus, so they stay in a table of branches,
-bucketed by context hash. The few contexts too common for one task form the trunk: its shape travels
-with the tasks, and its counts are bucketed by word. Trunk and branches follow the same rules, so
-where one ends only divides the work. A block of documents first asks the trunk for its distinct
-transitions, and then sends each token on to its branch.
+The tree is larger than the text that it learns from, so it is never stored. Each token travels once,
+to the bucket of its branch, where one task grows the branch and scores the token. Buckets are
+visited in waves, each of which frees its shuffle files before the next begins. The few contexts too
+common for one task form the trunk, which is counted beforehand.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.branches import NO_WORD, Branches, Occurrences, TreeSettings, grow_branches
-from ratewright.llm.contexts import (
-    ROOT,
-    ContextTree,
-    Tokens,
-    Transitions,
-    compress,
-    expand,
-    expand_rows,
-    flat_values,
-    frequent_contexts,
-    pack,
-    unpack,
-)
-from ratewright.llm.kernels import slices, utf8
+from ratewright.llm.branches import NO_WORD, Occurrences, TreeSettings, Trunk, grow_and_score
+from ratewright.llm.contexts import ROOT, longer_context
+from ratewright.llm.kernels import utf8
+from ratewright.llm.parcels import Routing, by_bucket, pack_numbers, unpack_numbers
+from ratewright.llm.trunk import CountedBlock, count_trunk, in_one_row
 from ratewright.operators.arrays import (
     Batches,
-    nonzero_cells,
-    positions_in_runs,
+    add_cells,
+    from_bytes,
     run_starts,
-    sum_cells,
+    to_bytes,
     to_lists,
 )
-from ratewright.sources.workspace import Generations, materialize, short_lived_shuffles
-
-_PAIRS_SCHEMA = "bucket long, words array<long>, states array<int>"
-_TRANSITIONS_SCHEMA = f"{_PAIRS_SCHEMA}, counts array<long>"
-_PARCELS_SCHEMA = "block long, bucket long, arrays array<binary>"
+from ratewright.operators.joins import union_all
+from ratewright.sources.workspace import materialize
 
-# A block's scores in the trunk pass the branches untouched, in a parcel for this bucket.
-_NO_BUCKET = -1
+_MEASURES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
-# Compressed arrays on their way between a block and a bucket.
-_Parcel = tuple[int, int, list[bytes]]
+# A token travels as its text, its state, its word, that word's count, and one slot per depth.
+_N_FIXED_FIELDS = 4
 
 
 @dataclass(frozen=True)
-class States:
-    """For each trunk context: the tokens after it, the distinct ones, and if it is retained."""
-
-    settings: TreeSettings
-    tree: ContextTree
-    n_tokens: np.ndarray
-    n_words: np.ndarray
-    retained: np.ndarray
-
-    def word_counts(self, table: Transitions) -> np.ndarray:
-        """How often each entry's word occurred in training, in any context."""
-        nodes = self.tree.node_after(table.words)
-        plain = self.tree.find(table, table.words, np.full(len(nodes), ROOT))
-        return np.where(nodes >= 0, self.n_tokens[nodes], table.counts[plain])
-
-    def plain_probabilities(self, word_counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probabilities of words in the empty context."""
-        extra = self.settings.pseudo_count
-        total = self.n_tokens[ROOT] - left_out + extra * (self.n_words[ROOT] + 1)
-        return (word_counts - left_out + extra) / total
-
-    def probabilities(
-        self, table: Transitions, plain: np.ndarray, left_out: int = 0
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each entry's smoothed probability in its own context, and in that context's parent.
-
-        With ``left_out`` 1, both are what the model would say had it not seen one occurrence.
-        """
-        own, inherited = plain.copy(), plain.copy()
-        depths = self.tree.depths[table.states]
-        above = self.tree.find(table, table.words, self.tree.parents[table.states])
-        for depth in self.tree.levels():
-            at = np.flatnonzero(depths == depth)
-            if depth > 1:
-                inherited[at] = own[above[at]]
-            sizes = self.n_tokens[table.states[at]], self.n_words[table.states[at]]
-            own[at] = self.settings.smoothed(table.counts[at], *sizes, inherited[at], left_out)
-        return own, inherited
+class ScoredTexts:
+    """The ``scores``, how many tokens the tree learned from, and how many contexts it retained."""
+
+    scores: DataFrame
+    train_tokens: int
+    n_contexts: int
+
+
+def score_texts(
+    docs: DataFrame,
+    learn_from: Column | DataFrame,
+    settings: TreeSettings = TreeSettings(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> ScoredTexts:
+    """Score every row of ``docs``: its id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    The tree learns from every token of the rows for which ``learn_from`` is true, or of a table of
+    other texts. Tokens are a text's words, with A to Z lower-cased, and one end token. ``score`` is
+    the log10 probability of the whole text, ``base_score`` the same without any context, and
+    ``n_known`` counts the tokens seen in training. Nothing depends on the partitioning.
+
+    A null or empty text is one end token. Every row is learned from and returned as often as it
+    occurs, with or without an id. A tree that learned from no rows scores every text 0. Other
+    columns are ignored, and an empty table stays empty.
+    """
+    text = utf8(text_col).alias("text")
+    asked_for = F.struct(F.col(id_col).alias("value")).alias("id")
+    if isinstance(learn_from, DataFrame):
+        others = learn_from.select(text, F.lit(True).alias("is_learned"))
+        texts = docs.select(asked_for, text, F.lit(False).alias("is_learned"))
+        texts = texts.unionByName(others, allowMissingColumns=True)
+    else:
+        texts = docs.select(asked_for, text, learn_from.eqNullSafe(True).alias("is_learned"))
+
+    trunk, blocks, n_buckets = count_trunk(texts, settings)
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_waves = min(settings.n_waves, -(-n_buckets // n_cores))
+    waves = (Wave(number, n_waves, -(-n_buckets // n_waves)) for number in range(n_waves))
+    branches = union_all(
+        materialize(_visit_branches(trunk, blocks, wave), free_shuffles=True) for wave in waves
+    )
+
+    anchors = branches.select(F.explode("anchors").alias("state")).distinct().toArrow()["state"]
+    gains = add_cells(blocks.select(F.inline("gains")), (len(trunk.tree),))
+    retained = trunk.retained(gains, anchors.to_numpy())
+    n_contexts = int(retained.sum()) + (branches.agg(F.sum("n_contexts")).first()[0] or 0)
+    scores = _add_gains(_trunk_scores(trunk, retained, blocks), branches).dropna(subset="id")
+    named = scores.select(F.col("id.value").alias(id_col), *_MEASURES)
+    return ScoredTexts(named, int(trunk.n_tokens[ROOT]), n_contexts)
 
 
 @dataclass(frozen=True)
-class SuffixTreeModel:
-    """The trunk, and stored tables of its ``transitions`` and ``branches``, a row per bucket."""
+class Wave:
+    """One of several equal shares of the branches, and the buckets that it is dealt into."""
 
-    states: States
-    transitions: DataFrame
-    branches: DataFrame
+    number: int
+    n_waves: int
     n_buckets: int
 
-    @property
-    def n_contexts(self) -> int:
-        """How many contexts are retained, the empty one included."""
-        in_branches = self.branches.agg(F.sum("n_contexts")).first()[0] or 0
-        return int(self.states.retained.sum()) + in_branches
-
-    @property
-    def train_tokens(self) -> int:
-        """How many tokens the model learned from."""
-        return int(self.states.n_tokens[ROOT])
+    def parcels(self, trunk: Trunk, block: CountedBlock) -> tuple[np.ndarray, pa.Array]:
+        """The buckets that a block's tokens reach in this wave, and a parcel of tokens for each.
 
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """Each row's id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-        ``score`` is the log10 probability of the whole text, ``base_score`` the same without any
-        context, and ``n_known`` counts the tokens seen in training. A null or empty text is one
-        end token. Every row is returned, repeated or without an id. Other columns are ignored,
-        and an empty table stays empty.
+        A token's first slots hold the words before its state, and the rest its counts in the trunk.
         """
-        states, n_buckets = self.states, self.n_buckets
-        texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-        blocks = materialize(_token_blocks(texts, states.settings.block_bytes))
-        questions = _visit_trunk(blocks, states, self.transitions, n_buckets, _scoring_parcels)
-
-        # If far more text is scored than was learned from, several tasks answer for each bucket.
-        n_lanes = max(round(_n_tokens(blocks) / (states.settings.bucket_tokens * n_buckets)), 1)
-        lane = F.pmod(F.xxhash64("block"), F.lit(n_lanes))
-        lane = F.when(F.col("bucket") == _NO_BUCKET, F.col("block")).otherwise(lane)
-        asked = questions.withColumn("lane", lane).groupBy("bucket", "lane")
-        stored = self.branches.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1})) AS lane")
-        answers = asked.cogroup(stored.groupBy("bucket", "lane")).applyInArrow(
-            lambda rows, stored: _branch_gains(states, rows, stored), _PARCELS_SCHEMA
-        )
-        ids = blocks.select(F.col("block").alias("asker"), "ids").groupBy("asker")
-        scores = ids.cogroup(answers.groupBy("block")).applyInArrow(
-            _score_block,
-            f"id {texts.schema['id'].dataType.simpleString()}, "
-            "n_tokens long, n_known long, base_score double, score double",
-        )
-        return scores.withColumnRenamed("id", id_col)
-
-
-def fit_suffix_tree(
-    docs: DataFrame, settings: TreeSettings = TreeSettings(), text_col: str = "text"
-) -> SuffixTreeModel:
-    """Learn from every token of every row; the model does not depend on the partitioning.
-
-    Tokens are a text's words, with A to Z lower-cased, and one end token. A null text counts as
-    empty, and a repeated row as often as it occurs. A model of no rows scores every text 0.
-    """
-    texts = docs.select(F.lit(0).alias("id"), utf8(text_col).alias("text"))
-    scratch = Generations(docs.sparkSession)
-    blocks = scratch.save(_token_blocks(texts, settings.block_bytes).drop("ids"))
-    n_buckets = max(math.ceil(_n_tokens(blocks) / settings.bucket_tokens), 1)
-    tree = _trunk(blocks, settings.max_depth, share=0.5 / n_buckets)
-    with short_lived_shuffles(docs.sparkSession):
-        transitions = materialize(_count_transitions(blocks, tree, n_buckets))
-
-    def sizes(table: Transitions) -> tuple[np.ndarray, ...]:
-        return table.counts, np.ones(len(table.counts))
-
-    totals, n_words = _sum_by_state(transitions, len(tree), sizes, n_sums=2)
-    candidates = States(settings, tree, totals, n_words, np.ones(len(tree), dtype=bool))
-    parcels = _visit_trunk(blocks, candidates, transitions, n_buckets, _training_parcels)
-    grown = parcels.groupBy("bucket").applyInArrow(
-        lambda rows: _grow_bucket(candidates, rows),
-        "bucket long, n_contexts long, anchors array<long>, arrays array<binary>",
-    )
-    with short_lived_shuffles(docs.sparkSession):
-        branches = scratch.save(grown)
-    states = replace(candidates, retained=_retained_contexts(candidates, transitions, branches))
-    return SuffixTreeModel(states, transitions, branches, n_buckets)
-
-
-def _token_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """A row of ids and tokens per block of texts. Store it, so that the blocks' numbers hold."""
-
-    def tokenize(batches: Batches) -> Batches:
+        max_depth, entries = trunk.settings.max_depth, block.entries
+        # No context is more common than its rarest word.
+        usable = np.where(block.counts[0] >= trunk.settings.min_count, block.words, NO_WORD)[entries]
+        states = block.states[entries]
+        depths = trunk.tree.depths.astype(np.int8)[block.states][entries]
+        older = usable.take(np.arange(-1, len(entries) - 1) - depths, mode="wrap")
+        at = np.flatnonzero(((older + states) % self.n_waves == self.number) & (older != NO_WORD))
+
+        texts = np.arange(len(block.lengths), dtype=np.int32).repeat(block.lengths)[at]
+        starts = np.cumsum(block.lengths) - block.lengths
+        n_older = np.minimum(at - starts[texts] + 1, max_depth) - depths[at]
+        branches = longer_context(trunk.tree.keys[states[at]], older[at].astype(np.uint64))
+        reaching = np.flatnonzero(n_older > 0)
+        order, buckets, sizes = Routing.of(branches[reaching] % np.uint64(self.n_buckets))
+        order = reaching[order]
+        at, texts, n_older = at[order], texts[order], n_older[order]
+
+        steps, firsts = np.diff(texts, prepend=0), np.cumsum(sizes) - sizes
+        steps[firsts] = texts[firsts]
+        pairs, depths = entries[at], depths[at]
+        fields = [2 * steps + block.is_learned[texts], states[at]]
+        fields += [block.words[pairs], block.counts[0][pairs]]
+        for step in range(max_depth):
+            slot = usable.take(at - depths - step - 1, mode="wrap") * (n_older > step)
+            counts = block.counts[max_depth - step]
+            slot = slot.astype(np.result_type(slot, counts), copy=False)
+            deep = np.flatnonzero(depths >= max_depth - step)
+            slot[deep] = counts[pairs[deep]]
+            fields.append(slot)
+        return buckets, pack_numbers(np.stack(fields, axis=1), sizes)
+
+
+def _visit_branches(trunk: Trunk, blocks: DataFrame, wave: Wave) -> DataFrame:
+    """By block, what a wave's branches add to each text's score, and what they retain."""
+
+    def send(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in slices(batch["text"], block_bytes):
-                tokens = Tokens.of(batch["text"][rows])
-                yield pa.record_batch(
-                    {
-                        "ids": to_lists(batch["id"][rows], [len(tokens.lengths)]),
-                        "n_tokens": [len(tokens.codes)],
-                        "tokens": [[*map(compress, tokens)]],
-                    }
-                )
-
-    ids = f"ids array<{texts.schema['id'].dataType.simpleString()}>"
-    blocks = texts.mapInArrow(tokenize, f"{ids}, n_tokens long, tokens array<binary>")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
-
-
-def _n_tokens(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("n_tokens")).first()[0] or 0
-
-
-def _each_block(batches: Batches) -> Iterator[tuple[int, Tokens]]:
-    for batch in batches:
-        for block, arrays in zip(batch["block"], batch["tokens"]):
-            words, codes, lengths = map(expand, arrays.as_py())
-            yield block.as_py(), Tokens(words, codes.astype(np.int64), lengths)
-
-
-def _trunk(blocks: DataFrame, max_depth: int, share: float) -> ContextTree:
-    """A tree that is sure to hold every context that precedes ``share`` of the tokens.
-
-    Each block reports only the contexts that reach half of ``share`` in it. What goes unreported
-    is then under half of ``share`` overall, so the other half always shows.
-    """
-
-    def report(batches: Batches) -> Batches:
-        for _, tokens in _each_block(batches):
-            yield from frequent_contexts(tokens, max_depth, share / 2)
+            for number, block in zip(batch["block"].to_numpy(), CountedBlock.each_of(batch)):
+                buckets, tokens = wave.parcels(trunk, block)
+                columns = np.full(len(buckets), number), buckets, tokens
+                yield pa.record_batch(list(columns), ["block", "bucket", "tokens"])
+
+    retained = "anchors array<long>, n_contexts long"
+    sent = blocks.select("block", "arrays").mapInArrow(send, "block long, bucket long, tokens binary")
+    replies = by_bucket(sent, wave.n_buckets).applyInArrow(
+        lambda parcels: _score_bucket(trunk, parcels),
+        f"block long, texts binary, gains binary, {retained}",
+    )
+    return replies.groupBy("block").applyInArrow(
+        _sum_replies, f"block long, gains array<double>, {retained}"
+    )
 
-    reports = blocks.mapInArrow(report, "key long, parent long, depth long, count long")
-    sums = reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count"))
-    frequent = sums.where((F.col("depth") > 0) & (F.col("count") >= share / 2 * _n_tokens(blocks)))
-    nodes = frequent.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
-    keys, parents, depths, _ = (np.r_[0, column.to_numpy()] for column in nodes.columns)
-    return ContextTree(keys.view(np.uint64), pd.Index(keys).get_indexer(parents), depths)
 
+def _score_bucket(trunk: Trunk, parcels: pa.Table) -> pa.Table:
+    """For each parcel, its texts and what the bucket's branches add to their scores."""
+    max_depth = trunk.settings.max_depth
+    fields, sizes = unpack_numbers(parcels["tokens"], _N_FIXED_FIELDS + max_depth)
+    marks, states, words, word_counts, *slots = fields
+    n_older = max_depth - trunk.tree.depths[states]
+    older = [slot * (n_older > step) for step, slot in enumerate(slots)]
+    seen = Occurrences(marks & 1, states, words, [word_counts, *reversed(slots)], older)
+    branches = grow_and_score(seen, trunk)
 
-def _count_transitions(blocks: DataFrame, tree: ContextTree, n_buckets: int) -> DataFrame:
-    """The exact count of every word after every context of the trunk."""
+    steps, senders = marks >> 1, np.arange(len(sizes)).repeat(sizes)
+    firsts = run_starts(np.cumsum(steps) + senders)
+    n_texts = np.bincount(senders[firsts])
+    return pa.table(
+        {
+            "block": parcels["block"],
+            "texts": pack_numbers(steps[firsts], n_texts),
+            "gains": to_bytes(np.add.reduceat(branches.gains, firsts), n_texts),
+            "anchors": in_one_row(branches.anchors, parcels),
+            "n_contexts": np.r_[branches.n_contexts, np.zeros(len(sizes) - 1, dtype=np.int64)],
+        }
+    )
 
-    def count(batches: Batches) -> Batches:
-        everywhere = np.ones(len(tree), dtype=bool)
-        for _, tokens in _each_block(batches):
-            table, _ = tree.count(tokens, tree.longest_suffixes(tokens, everywhere))
-            yield pa.record_batch(pack(table, tree.buckets(table, n_buckets)))
 
-    def merge(rows: pa.Table) -> pa.Table:
-        table = tree.merge(unpack(rows))
-        # A word is numbered by the place of its plain count, so common words get small numbers.
-        order = np.lexsort((-table.counts, table.states))
-        table = Transitions(*(column[order] for column in table))
-        return pa.table(pack(table, np.full(len(table.words), rows["bucket"][0].as_py())))
+def _sum_replies(replies: pa.Table) -> pa.Table:
+    (steps,), sizes = unpack_numbers(replies["texts"], 1)
+    places = np.cumsum(steps)
+    texts = places - (places - steps)[np.cumsum(sizes) - sizes].repeat(sizes)
+    gains = np.bincount(texts, from_bytes(replies["gains"], np.float64))
+    anchors = pc.unique(pc.list_flatten(replies["anchors"]))
+    return pa.table(
+        {
+            "block": replies["block"][:1],
+            "gains": to_lists(gains, [len(gains)]),
+            "anchors": to_lists(anchors, [len(anchors)]),
+            "n_contexts": [pc.sum(replies["n_contexts"])],
+        }
+    )
 
-    partial_counts = blocks.mapInArrow(count, _TRANSITIONS_SCHEMA)
-    return partial_counts.groupBy("bucket").applyInArrow(merge, _TRANSITIONS_SCHEMA)
 
+def _trunk_scores(trunk: Trunk, retained: np.ndarray, blocks: DataFrame) -> DataFrame:
+    """By block, the lists of its texts' measures had the tree no branches."""
 
-def _retained_contexts(
-    candidates: States, transitions: DataFrame, branches: DataFrame
-) -> np.ndarray:
-    """The trunk contexts that pass the divergence test, or lie on the way to any that does.
+    def measures(block: CountedBlock) -> Iterator[np.ndarray]:
+        starts = np.cumsum(block.lengths) - block.lengths
+        yield block.lengths.astype(np.int64)
+        yield np.add.reduceat((block.counts[0] > 0)[block.entries], starts, dtype=np.int64)
+        for states in np.full_like(block.states, ROOT), trunk.tree.suffixes(block.states, retained):
+            logs = np.log10(trunk.probabilities(states, block.counts))
+            yield np.add.reduceat(logs[block.entries], starts)
 
-    With a large vocabulary the plain Kullback-Leibler divergence passes everything, because each
-    word seen once looks typical of its context. So each occurrence is judged with itself left out.
-    """
-    tree, settings = candidates.tree, candidates.settings
-
-    def gains(table: Transitions) -> tuple[np.ndarray, ...]:
-        plain = candidates.plain_probabilities(candidates.word_counts(table), left_out=1)
-        own, inherited = candidates.probabilities(table, plain, left_out=1)
-        return (table.counts * np.log(own / inherited),)
-
-    (gain,) = _sum_by_state(transitions, len(tree), gains, n_sums=1)
-    retained = settings.passes(candidates.n_tokens, gain)
-    anchors = branches.select(F.explode("anchors").alias("state")).distinct().toArrow()
-    retained[anchors["state"].to_numpy()] = True
-    for depth in reversed(tree.levels()):
-        retained[tree.parents[retained & (tree.depths == depth)]] = True
-    retained[ROOT] = True
-    return retained
-
-
-def _sum_by_state(
-    transitions: DataFrame,
-    n_states: int,
-    measure: Callable[[Transitions], tuple[np.ndarray, ...]],
-    n_sums: int,
-) -> np.ndarray:
-    """The sums by context of the ``n_sums`` arrays that ``measure`` gives for stored entries."""
-
-    def partial_sums(batches: Batches) -> Batches:
-        total = np.zeros((n_sums, n_states))
+    def score(batches: Batches) -> Batches:
         for batch in batches:
-            for row in range(batch.num_rows):
-                table = unpack(batch.slice(row, 1))
-                total += [np.bincount(table.states, values, n_states) for values in measure(table)]
-        yield nonzero_cells(total)
-
-    return sum_cells(transitions, partial_sums, (n_sums, n_states))
-
-
-def _visit_trunk(
-    blocks: DataFrame,
-    states: States,
-    transitions: DataFrame,
-    n_buckets: int,
-    send: Callable[[States, "_Visit", int], Iterator[_Parcel]],
-) -> DataFrame:
-    """The parcels that ``send`` makes of each block, once the trunk has answered it."""
-
-    def ask(batches: Batches) -> Batches:
-        for block, tokens in _each_block(batches):
-            table, _ = _needs(states, tokens)
-            packed = pa.record_batch(pack(table, states.tree.buckets(table, n_buckets)))
-            yield packed.drop_columns("counts").append_column("asker", [block] * packed.num_rows)
-
-    def forward(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _parcel_table(send(states, _Visit.of(states, n_buckets, rows, answers), n_buckets))
-
-    blocks = blocks.select("block", "tokens")
-    questions = blocks.mapInArrow(ask, f"{_PAIRS_SCHEMA}, asker long").groupBy("bucket")
-    answers = questions.cogroup(transitions.groupBy("bucket")).applyInArrow(
-        lambda rows, stored: _answer(states.tree, rows, stored),
-        "asker long, bucket long, counts array<long>, places array<int>",
-    )
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
-    return answered.applyInArrow(forward, _PARCELS_SCHEMA)
-
+            for row, block in enumerate(CountedBlock.each_of(batch)):
+                lists = (to_lists(values, [len(values)]) for values in measures(block))
+                columns = batch["block"].slice(row, 1), batch["ids"].slice(row, 1), *lists
+                yield pa.record_batch(list(columns), ["block", "id", *_MEASURES])
 
-def _needs(states: States, tokens: Tokens) -> tuple[Transitions, np.ndarray]:
-    """A block's distinct transitions in the trunk, and the entry of each of its tokens."""
-    return states.tree.count(tokens, states.tree.longest_suffixes(tokens, states.retained))
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _MEASURES.items())
+    schema = f"block long, id {dict(blocks.dtypes)['ids']}, {lists}"
+    return blocks.drop("gains").mapInArrow(score, schema)
 
 
-def _answer(tree: ContextTree, questions: pa.Table, stored: pa.Table) -> pa.Table:
-    table = unpack(stored)
-    words, nodes = flat_values(questions["words"]), flat_values(questions["states"])
-    places = tree.find(table, words.view(np.uint64), nodes).astype(np.int32)
-    lengths = pc.list_value_length(questions["words"]).to_numpy()
-    counts = to_lists(np.append(table.counts, 0)[places], lengths)
-    answers = questions.select(["asker", "bucket"]).append_column("counts", counts)
-    return answers.append_column("places", to_lists(places, lengths))
+def _add_gains(in_trunk: DataFrame, branches: DataFrame) -> DataFrame:
+    """A row per text, with the gains of all waves added to its score."""
 
+    def add(scores: Column, gains: Column) -> Column:
+        return F.zip_with(scores, gains, lambda score, gain: score + F.coalesce(gain, F.lit(0.0)))
 
-@dataclass(frozen=True)
-class _Visit:
-    """A block with its transitions in the trunk. ``entries`` says which is each token's."""
-
-    block: int
-    tokens: Tokens
-    entries: np.ndarray
-    table: Transitions
-    word_counts: np.ndarray
-    word_numbers: np.ndarray
-
-    @classmethod
-    def of(cls, states: States, n_buckets: int, rows: pa.Table, answers: pa.Table) -> "_Visit":
-        ((block, tokens),) = _each_block(rows.to_batches())
-        table, entries = _needs(states, tokens)
-        buckets, answers = states.tree.buckets(table, n_buckets), answers.sort_by("bucket")
-        as_asked, places = np.argsort(buckets, kind="stable"), np.empty_like(table.counts)
-        table.counts[as_asked] = flat_values(answers["counts"])
-        places[as_asked] = flat_values(answers["places"])
-        numbers = np.where(places >= 0, places * n_buckets + buckets + 1, NO_WORD)
-        plain = states.tree.find(table, table.words, np.full(len(places), ROOT))
-        return cls(block, tokens, entries, table, table.counts[plain], numbers[plain])
-
-    def parcels(
-        self, states: States, n_buckets: int, chances: np.ndarray, *extras: np.ndarray
-    ) -> Iterator[_Parcel]:
-        """By bucket, the ``extras`` and the occurrences of the tokens that can reach a branch."""
-        tree, tokens, entries = states.tree, self.tokens, self.entries
-        nodes, words = self.table.states[entries], self.word_numbers[entries]
-        # No context is more common than its rarest word.
-        usable = np.where(self.word_counts[entries] >= states.settings.min_count, words, NO_WORD)
-        reach = np.minimum(positions_in_runs(tokens.lengths) + 1, states.settings.max_depth)
-        depths, steps = tree.depths[nodes], range(1, states.settings.max_depth + 1)
-        oldest = np.arange(len(nodes)) - depths
-        older = [
-            np.where(depths + step <= reach, usable.take(oldest - step, mode="wrap"), NO_WORD)
-            for step in steps
-        ]
-
-        at_edge = nodes == tree.longest_suffixes(tokens, np.ones(len(tree), dtype=bool))
-        at = np.flatnonzero(at_edge & np.any(older[:1], axis=0))
-        for nearer, farther in zip(older, older[1:]):
-            farther[nearer == NO_WORD] = NO_WORD
-        # Equal transitions in a row compress to almost nothing.
-        at = at[np.argsort(nodes[at] * (words.max() + 1) + words[at])]
-        buckets = tokens.extend(tree.keys[nodes[at]], at, depths[at] + 1) % np.uint64(n_buckets)
-        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-        firsts = run_starts(buckets[order])
-        columns = *extras, nodes, words, chances[entries], *older
-        for bucket, part in zip(buckets[order[firsts]].tolist(), np.split(at[order], firsts[1:])):
-            yield self.block, bucket, [compress(column[part]) for column in columns]
-
-
-def _parcel_table(parcels: Iterator[_Parcel]) -> pa.Table:
-    kind = pa.struct({"block": pa.int64(), "bucket": pa.int64(), "arrays": pa.list_(pa.binary())})
-    return pa.Table.from_struct_array(pa.array(list(parcels), kind))
-
-
-def _training_parcels(states: States, visit: _Visit, n_buckets: int) -> Iterator[_Parcel]:
-    plain = states.plain_probabilities(visit.word_counts, left_out=1)
-    chances, _ = states.probabilities(visit.table, plain, left_out=1)
-    return visit.parcels(states, n_buckets, chances)
-
-
-def _grow_bucket(states: States, rows: pa.Table) -> pa.Table:
-    nodes, words, inherited, *older = expand_rows(rows["arrays"])
-    seen = Occurrences(nodes, words, inherited, older)
-    branches, anchors = grow_branches(seen, states.tree, states.settings)
-    return pa.table(
-        {
-            "bucket": rows["bucket"][:1],
-            "n_contexts": [len(branches.keys)],
-            "anchors": to_lists(anchors, [len(anchors)]),
-            "arrays": [[*map(compress, branches)]],
-        }
-    )
-
-
-def _scoring_parcels(states: States, visit: _Visit, n_buckets: int) -> Iterator[_Parcel]:
-    plain, lengths = states.plain_probabilities(visit.word_counts), visit.tokens.lengths
-    chances, _ = states.probabilities(visit.table, plain)
-    measures = (visit.word_counts > 0).astype(np.int64), np.log10(plain), np.log10(chances)
-    starts = np.cumsum(lengths) - lengths
-    sums = (np.add.reduceat(values[visit.entries], starts) for values in measures)
-    yield visit.block, _NO_BUCKET, [*map(compress, (lengths, *sums))]
-    yield from visit.parcels(states, n_buckets, chances, np.arange(len(lengths)).repeat(lengths))
-
-
-def _branch_gains(states: States, rows: pa.Table, stored: pa.Table) -> pa.Table:
-    """For each block that asks, its texts and what a bucket's branches add to their scores."""
-    if not (rows.num_rows and stored.num_rows):
-        return rows.drop_columns("lane").filter(pc.equal(rows["bucket"], _NO_BUCKET))
-    texts = [expand(arrays[0].as_py()) for arrays in rows["arrays"]]
-    _, nodes, words, inherited, *older = expand_rows(rows["arrays"])
-    seen = Occurrences(nodes, words, inherited, older)
-    branches = Branches(*expand_rows(stored["arrays"]))
-    gains = np.log10(branches.probabilities(seen, states.tree, states.settings) / inherited)
-
-    def reply(block: int, owners: np.ndarray, values: np.ndarray) -> _Parcel:
-        sums = np.bincount(owners, values)
-        at = np.flatnonzero(sums)
-        return block, rows["bucket"][0].as_py(), [compress(at), compress(sums[at])]
-
-    by_block = np.split(gains, np.cumsum([len(owners) for owners in texts]))
-    return _parcel_table(map(reply, rows["block"].to_pylist(), texts, by_block))
-
-
-def _score_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    in_trunk, *in_branches = answers.sort_by("bucket")["arrays"].to_pylist()
-    lengths, n_known, base_score, score = map(expand, in_trunk)
-    for texts, gains in in_branches:
-        score[expand(texts)] += expand(gains)
-    return pa.table(
-        {
-            "id": pc.list_flatten(rows["ids"]),
-            "n_tokens": lengths.astype(np.int64),
-            "n_known": n_known.astype(np.int64),
-            "base_score": base_score,
-            "score": score,
-        }
-    )
+    waves = branches.groupBy("block").agg(F.sort_array(F.collect_list("gains")).alias("waves"))
+    score = F.coalesce(F.aggregate("waves", F.col("score"), add), "score")
+    scored = in_trunk.join(waves, "block", "left").withColumn("score", score)
+    return scored.select(F.inline(F.arrays_zip("id", *_MEASURES)))

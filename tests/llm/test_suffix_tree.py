@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright.llm import jobs
-from ratewright.llm.suffix_tree import TreeSettings, fit_suffix_tree
+from ratewright.llm.suffix_tree import TreeSettings, Wave, score_texts
+from ratewright.llm.trunk import CountedBlock, count_trunk
 from tests.llm.corpus import (
     ODD_ROWS,
     ascii_lower,
@@ -81,9 +83,11 @@ def invented_text(seed):
     return " ".join(chance.choices(phrases + noise, k=chance.randrange(25)))
 
 
-def assert_scored_like(plain, model, docs, rows):
+def assert_scored_like(plain, scored, rows):
+    assert scored.n_contexts == len(plain.retained)
+    assert scored.train_tokens == plain.totals[()]
     expected = rows_of([(doc_id, *plain.score(text)) for doc_id, text in rows])
-    for found, wanted in zip(rows_of(model.score(docs)), expected, strict=True):
+    for found, wanted in zip(rows_of(scored.scores), expected, strict=True):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=1e-10)
 
@@ -92,35 +96,47 @@ def assert_scored_like(plain, model, docs, rows):
 def test_scores_equal_the_plain_model_however_the_work_is_divided(spark, settings, n_partitions):
     rows = [(i, invented_text(i)) for i in range(400)]
     plain = PlainTree([text for _, text in rows[:300]], settings)
+    docs = texts_frame(spark, rows).repartition(n_partitions)
 
-    model = fit_suffix_tree(texts_frame(spark, rows[:300]).repartition(n_partitions), settings)
+    scored = score_texts(docs, F.col("doc_id") < 300, settings)
 
     assert ("red", "big") in plain.retained
     assert ("green", "old") not in plain.retained
-    assert model.n_contexts == len(plain.retained)
-    assert model.train_tokens == plain.totals[()]
-    assert_scored_like(plain, model, texts_frame(spark, rows), rows)
+    assert_scored_like(plain, scored, rows)
 
 
-def test_a_rare_telling_context_is_retained_however_much_other_text_there_is(spark):
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(bucket_tokens=20_000)])
+def test_a_rare_telling_context_is_retained_however_much_other_text_there_is(spark, settings):
     phrase = [(i, "quiet harbour") for i in range(3)]
     rows = phrase + [(i, "tick tock " * 500) for i in range(3, 103)]
+    asked = [(-1, "tick quiet harbour"), (-2, "tick harbour quiet"), *rows[:5]]
 
-    model = fit_suffix_tree(texts_frame(spark, rows))
+    scored = score_texts(texts_frame(spark, asked), texts_frame(spark, rows), settings)
 
-    scored = model.score(texts_frame(spark, [(0, "tick quiet harbour"), (1, "tick harbour quiet")]))
-    in_order, swapped = (row[-1] for row in rows_of(scored))
+    in_order, swapped = (row[-1] for row in rows_of(scored.scores.where("doc_id < 0")))
     assert in_order > swapped + 2
-    plain = PlainTree([text for _, text in rows], TreeSettings())
-    assert model.n_contexts == len(plain.retained)
-    assert_scored_like(plain, model, texts_frame(spark, rows[:5]), rows[:5])
+    assert_scored_like(PlainTree([text for _, text in rows], settings), scored, asked)
 
 
 def test_a_small_model_scores_a_much_larger_corpus(spark):
     rows = [(i, invented_text(i)) for i in range(600)]
-    model = fit_suffix_tree(texts_frame(spark, rows[:40]), MANY_TASKS)
-    plain = PlainTree([text for _, text in rows[:40]], MANY_TASKS)
-    assert_scored_like(plain, model, texts_frame(spark, rows), rows)
+    scored = score_texts(texts_frame(spark, rows), texts_frame(spark, rows[:40]), MANY_TASKS)
+    assert_scored_like(PlainTree([text for _, text in rows[:40]], MANY_TASKS), scored, rows)
+
+
+def test_neither_a_tokens_bytes_nor_the_trunk_grow_with_the_number_of_buckets(spark, medium_dir):
+    docs = jobs.read_corpus_table(spark, medium_dir)
+    texts = docs.selectExpr("doc_id AS id", "binary(text) AS text", "true AS is_learned")
+
+    def bytes_sent(bucket_tokens):
+        trunk, blocks, n_buckets = count_trunk(texts, TreeSettings(bucket_tokens=bucket_tokens))
+        assert len(trunk.tree) <= 1 + 64 * 3
+        (block,) = CountedBlock.each_of(blocks.toArrow())
+        buckets, parcels = Wave(0, 1, n_buckets).parcels(trunk, block)
+        assert len(buckets) > 0.99 * n_buckets
+        return parcels.nbytes
+
+    assert bytes_sent(bucket_tokens=200) < 1.15 * bytes_sent(bucket_tokens=50_000)
 
 
 def test_every_state_has_a_proper_distribution():
@@ -132,14 +148,14 @@ def test_every_state_has_a_proper_distribution():
 
 def test_odd_rows_are_learned_from_and_scored(spark):
     docs = with_clashing_columns(texts_frame(spark, ODD_ROWS))
-    model = fit_suffix_tree(docs, SETTINGS)
-    assert_scored_like(PlainTree([text for _, text in ODD_ROWS], SETTINGS), model, docs, ODD_ROWS)
-    assert model.score(docs.limit(0)).isEmpty()
+    plain = PlainTree([text for _, text in ODD_ROWS], SETTINGS)
+    assert_scored_like(plain, score_texts(docs, F.lit(True), SETTINGS), ODD_ROWS)
+    assert score_texts(docs.limit(0), F.lit(True)).scores.isEmpty()
 
 
 def test_a_model_of_no_rows_knows_nothing(spark):
     docs = texts_frame(spark, [(1, "two words"), (2, None)])
-    scores = fit_suffix_tree(docs.limit(0)).score(docs)
+    scores = score_texts(docs, docs.limit(0)).scores
     assert rows_of(scores) == [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)]
 
 
