@@ -8,21 +8,27 @@ verified by its exact cosine.
 The search ends once ``k`` verified vectors lie within the current radius. The threshold is set so
 that a vector within that radius falls short with probability at most ``miss_rate``, which bounds
 the expected loss of recall on any data. Only the amount of work depends on the data.
+
+The arrays are sorted once, shard by shard, and stored. A query first scouts an eighth of the
+shards. It takes the distance of its ``k``-th find to all the others, and searches no further there.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED
-from ratewright.operators.arrays import to_matrix
+from ratewright.llm.vector_shards import Search, is_finite, shard_of, visit_shards
+from ratewright.operators.arrays import from_bytes, to_bytes, to_matrix
 from ratewright.operators.ranking import top_k_per_group
+from ratewright.sources.store import MAIN_TABLE, Version
+from ratewright.sources.workspace import materialize
 
 # A window reaches this many radii to each side, which about best tells near vectors from far ones.
 _REACH = 1.3
@@ -35,6 +41,8 @@ _RANKS_PER_VISIT = 8
 # No two unit vectors are further apart.
 _DIAMETER = 2.0
 
+_SCOUTED_SHARE = 1 / 8
+
 _MATCH_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -56,6 +64,73 @@ class SearchSettings:
         return sum(at_most <= self.miss_rate for at_most in accumulate(chances))
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored ``(shard, id, vector, ranks)`` rows: each vector's place in every sorted array."""
+
+    rows: DataFrame
+    n_shards: int
+    settings: SearchSettings
+
+    def save(self, version: Version) -> "VectorIndex":
+        """Write the index into a draft version, and return the copy that reads from there."""
+        version.notes.update(n_shards=self.n_shards, settings=asdict(self.settings))
+        version.write(MAIN_TABLE, self.rows)
+        return self.load(version)
+
+    @classmethod
+    def load(cls, version: Version) -> "VectorIndex":
+        """The index saved in a version."""
+        notes = version.notes
+        return cls(version.read(), notes["n_shards"], SearchSettings(**notes["settings"]))
+
+    def search(
+        self, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding"
+    ) -> DataFrame:
+        """The result of ``nearest_neighbours``. Nothing is sorted again, and no vector repeated."""
+        if k < 1:
+            raise ValueError("k must be positive")
+        queries = _usable(queries, id_col, vector_col)
+        n_scouted = math.ceil(self.n_shards * _SCOUTED_SHARE)
+        arguments = partial(_prepare, k, self.settings), _MATCH_SCHEMA, self.settings.block_size
+
+        def best(matches: DataFrame) -> DataFrame:
+            return top_k_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+        def visit(bounded: DataFrame, steps: range) -> DataFrame:
+            return visit_shards(self.rows, bounded, self.n_shards, *arguments, steps)
+
+        found = best(visit(queries.withColumn("floor", F.lit(-1.0)), range(n_scouted)))
+        if n_scouted < self.n_shards:
+            found = materialize(found)
+            floors = found.where(F.col("place") == k).selectExpr("query_id AS id", "score AS floor")
+            bounded = queries.join(floors, "id", "left").fillna(-1.0, "floor")
+            others = visit(bounded, range(n_scouted, self.n_shards))
+            found = best(found.drop("place").unionByName(others))
+        return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def build_index(
+    vectors: DataFrame,
+    settings: SearchSettings = SearchSettings(),
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> VectorIndex:
+    """Index every usable vector, in the shard that its id selects."""
+    n_shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
+    placement = {"shard": shard_of("id", n_shards), "width": F.size("vector")}
+    placed = _usable(vectors, id_col, vector_col).withColumns(placement)
+
+    def rank(shard: pa.Table) -> pa.Table:
+        matrix = to_matrix(shard["vector"], shard["width"][0].as_py())
+        ranks = CollisionIndex(shard["id"].to_numpy(), matrix, settings).ranks
+        return shard.append_column("ranks", to_bytes(ranks.T, np.ones(len(shard), dtype=int)))
+
+    shards = placed.repartitionById(n_shards, "shard").groupBy("shard", "width")
+    ranked = shards.applyInArrow(rank, f"{placed.schema.toNullable().toDDL()}, ranks binary")
+    return VectorIndex(materialize(ranked.drop("width"), free_shuffles=True), n_shards, settings)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -66,46 +141,27 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest vectors found, by cosine.
 
-    Both tables have an integer id and a vector. Every vector is indexed, in the shard that its id
-    selects, and every block of queries visits every shard. Scores are exact, ties go to the smaller
-    id, and a query never finds its own id. With fewer than ``k`` candidates all are returned.
+    Both tables have an integer id and a vector. Every vector is indexed, and every query visits
+    every shard. Scores are exact, ties go to the smaller id, and a query never finds its own id.
+    With fewer than ``k`` candidates all are returned.
 
     A row takes no part if its id or vector is null, or if the vector is zero or holds a null or
     non-finite value. Only vectors of equal length are compared. Rows that share an id count once,
     with their smallest vector. Other columns are ignored, and an empty table gives no rows.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    n_shards = max(math.ceil(vectors.count() / settings.shard_size), 1)
-    n_blocks = max(math.ceil(queries.count() / settings.block_size), 1)
-    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        placed = _usable(rows, id_col, vector_col).select(
-            "*",
-            F.size("vector").alias("width"),
-            F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-        )
-        # A meeting is few bytes but much work, so Spark must not merge them by size.
-        meeting = F.col("shard").cast("long") * n_blocks + F.col("block")
-        tasks = placed.withColumn("task", (meeting % n_tasks).cast("int"))
-        return tasks.repartitionById(n_tasks, "task").groupBy("task", "shard", "block", "width")
-
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    search = partial(_search_shard, k=k, settings=settings)
-    matches = shards.cogroup(blocks).applyInArrow(
-        lambda shard, block: search(shard, block), "query_id long, vec_id long, score double"
-    )
-    best = top_k_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    return build_index(vectors, settings, id_col, vector_col).search(queries, k, id_col, vector_col)
 
 
 class CollisionIndex:
-    """The sorted projections of one shard of vectors."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings):
+    """The sorted projections of one shard of vectors. Given their ``ranks``, it sorts nothing."""
+
+    def __init__(
+        self,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        settings: SearchSettings,
+        ranks: np.ndarray | None = None,
+    ):
         self._ids = ids
         self._vectors, self._norms = _with_norms(vectors)
         self._min_collisions = settings.min_collisions
@@ -117,14 +173,19 @@ class CollisionIndex:
         spacing = 2 * (np.linalg.norm(self._lines, axis=1).max() + _REACH * _DIAMETER)
         self._shifts = spacing * np.arange(settings.n_lines)
         projections = self._lines @ self._vectors.T / self._norms + np.c_[self._shifts]
-        order = projections.argsort(axis=1)
-        self._positions = np.take_along_axis(projections, order, axis=1).ravel()
-        self._members = order.ravel()
-        self._ranks = order.argsort(axis=1).astype(np.min_scalar_type(len(ids)))
-        self._offsets, self._is_inside = np.empty_like(self._ranks), np.empty(order.shape, bool)
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of all vectors verified on the way to the ``k`` nearest."""
+        places = np.arange(len(ids), dtype=np.min_scalar_type(len(ids)))
+        self.ranks = _inverted(projections.argsort(axis=1), places) if ranks is None else ranks
+        self._positions = _inverted(self.ranks, projections).ravel()
+        self._members = _inverted(self.ranks, places).ravel()
+        self._offsets, self._is_inside = np.empty_like(self.ranks), np.empty_like(self.ranks, bool)
+
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, floor: float = -1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of all vectors verified on the way to the ``k`` nearest.
+
+        ``floor`` is a cosine that ``k`` vectors of other shards are known to reach.
+        """
         (query,), (norm,) = _with_norms(query[None])
         centres = self._lines @ query / norm + self._shifts
         windows = np.searchsorted(self._positions, [centres, centres])
@@ -132,7 +193,8 @@ class CollisionIndex:
         unverified = self._ids != query_id
         found, scores = np.empty(0, dtype=np.int64), np.empty(0)
 
-        radius = _FIRST_RADIUS
+        # Shards are alike, so the radius that others needed is about the one that this one needs.
+        radius = max(_distance(floor), _FIRST_RADIUS) if floor > -1 else _FIRST_RADIUS
         while True:
             reach = _REACH * radius
             wider = np.searchsorted(self._positions, [centres - reach, centres + reach])
@@ -146,7 +208,7 @@ class CollisionIndex:
             found, scores = np.append(found, self._ids[rows]), np.append(scores, cosines)
 
             kth_score = np.partition(scores, -k)[-k] if len(scores) >= k else -1.0
-            kth_distance = min(math.sqrt(max(2 - 2 * kth_score, 0)), _DIAMETER)
+            kth_distance = _distance(max(kth_score, floor))
             if kth_distance <= radius:
                 return found, scores
             radius = min(radius * _GROWTH, kth_distance)
@@ -156,36 +218,54 @@ class CollisionIndex:
 
         A few newly covered entries are visited. For many, comparing ranks gives the same sooner.
         """
-        n_lines, n_vectors = self._ranks.shape
+        n_lines, n_vectors = self.ranks.shape
         starts, stops = np.append(wider[0], windows[1]), np.append(windows[0], wider[1])
-        if (stops - starts).sum() * _RANKS_PER_VISIT < self._ranks.size:
+        if (stops - starts).sum() * _RANKS_PER_VISIT < self.ranks.size:
             covered = [self._members[part] for part in map(slice, starts.tolist(), stops.tolist())]
             return collisions + np.bincount(np.concatenate(covered), minlength=n_vectors)
-        low, high = (wider - n_vectors * np.arange(n_lines)).astype(self._ranks.dtype)[..., None]
+        low, high = (wider - n_vectors * np.arange(n_lines)).astype(self.ranks.dtype)[..., None]
         # Ranks are unsigned, so those before a window wrap around and fail the test as well.
-        np.less(np.subtract(self._ranks, low, out=self._offsets), high - low, out=self._is_inside)
+        np.less(np.subtract(self.ranks, low, out=self._offsets), high - low, out=self._is_inside)
         return self._is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(n_lines))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_direction = F.exists("vector", lambda value: value != 0)
-    usable = named.where(F.isnotnull("id") & is_finite & has_direction)
+    usable = named.where(F.isnotnull("id") & is_finite("vector") & has_direction)
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
-    if not shard.num_rows or not block.num_rows:
-        return _MATCH_SCHEMA.empty_table()
-    width = shard["width"][0].as_py()
-    index = CollisionIndex(shard["id"].to_numpy(), to_matrix(shard["vector"], width), settings)
-    matches = []
-    for query_id, query in zip(block["id"].to_numpy(), to_matrix(block["vector"], width)):
-        ids, scores = index.search(query_id, query, k)
-        best = np.lexsort((ids, -scores))[:k]
-        matches.append((np.full(len(best), query_id), ids[best], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCH_SCHEMA)
+def _prepare(k: int, settings: SearchSettings, shard: pa.StructArray) -> Search:
+    widths, indexes = shard.field("vector").value_lengths().to_numpy(), {}
+    for width in np.unique(widths):
+        ids, vectors, ranks = shard.filter(widths == width).flatten()
+        by_line = from_bytes(ranks, np.min_scalar_type(len(ids))).reshape(len(ids), -1).T.copy()
+        matrix = to_matrix(vectors, width)
+        indexes[width] = CollisionIndex(ids.to_numpy(), matrix, settings, by_line)
+
+    def matches(query_id: int, query: list[float], floor: float) -> tuple[np.ndarray, ...]:
+        ids, scores = indexes[len(query)].search(query_id, np.array(query), k, floor)
+        at = np.flatnonzero(np.maximum(scores, -1) >= floor)
+        best = at[np.lexsort((ids[at], -scores[at]))[:k]]
+        return np.full(len(best), query_id), ids[best], scores[best]
+
+    def search(block: pa.StructArray) -> list[tuple[np.ndarray, ...]]:
+        queries = zip(*(block.field(name).to_pylist() for name in ("id", "vector", "floor")))
+        return [matches(*query) for query in queries if len(query[1]) in indexes]
+
+    return search
+
+
+def _distance(cosine: float) -> float:
+    return min(math.sqrt(max(2 - 2 * cosine, 0)), _DIAMETER)
+
+
+def _inverted(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """On each line, the ``values`` moved to the given ``places``."""
+    moved = np.empty(places.shape, values.dtype)
+    np.put_along_axis(moved, places, values, axis=1)
+    return moved
 
 
 def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,13 @@ import numpy as np
 import pytest
 
 from ratewright.llm import collision_search, jobs
-from ratewright.llm.collision_search import CollisionIndex, SearchSettings, nearest_neighbours
+from ratewright.llm.collision_search import (
+    CollisionIndex,
+    SearchSettings,
+    VectorIndex,
+    build_index,
+    nearest_neighbours,
+)
 from ratewright.sources.tables import small_table
 from tests.llm.corpus import read_rows, with_clashing_columns
 from tests.support import assert_same_rows
@@ -32,6 +38,34 @@ def test_recall_holds_on_vectors_without_any_structure(spark, settings):
     assert recall_of(found, vectors, range(0, 2000, 20), 5) >= 0.95
 
 
+def test_a_saved_index_of_many_shards_keeps_recall_and_repeats_only_queries(spark, store, capsys):
+    vectors = np.random.default_rng(9).normal(size=(2400, 32))
+    table = small_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    with store.draft("index") as version:
+        build_index(table, SearchSettings(shard_size=100)).save(version)
+
+    index = VectorIndex.load(store.current("index"))
+    found = index.search(table.where("vec_id % 20 = 0"), 5)
+
+    assert (index.n_shards, index.rows.count()) == (24, 2400)
+    assert recall_of(found.toPandas(), vectors, range(0, 2400, 20), 5) >= 0.95
+    found.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("Generate") == 1
+
+
+def test_a_radius_from_other_shards_spares_verification_and_loses_nothing_within_it():
+    vectors = np.random.default_rng(10).normal(size=(4000, 32))
+    vectors[1] = vectors[0] + 0.3 * vectors[1]
+    index = CollisionIndex(np.arange(len(vectors)), vectors, SearchSettings())
+    reopened = CollisionIndex(np.arange(len(vectors)), vectors, SearchSettings(), index.ranks)
+
+    alone, _ = index.search(0, vectors[0], 5)
+    informed, _ = reopened.search(0, vectors[0], 5, floor=0.8)
+
+    assert 1 in informed
+    assert len(informed) < len(alone) / 10
+
+
 def test_few_vectors_are_verified_when_neighbours_are_close():
     random = np.random.default_rng(6)
     vectors = np.repeat(random.normal(size=(500, 32)), 10, axis=0)
