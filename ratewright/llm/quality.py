@@ -4,6 +4,10 @@ Random Fourier features (Rahimi and Recht, 2007) turn a Gaussian kernel into a l
 width. Its normal equations are sums over rows, so every labelled row is used and only one small
 matrix leaves each partition. Isotonic regression then turns ridge scores into probabilities. It is
 fitted on leave-one-out scores, which ridge regression gives in closed form.
+
+Far from all examples a ridge score is only the share of good labels plus noise, and would pass any
+new kind of junk. The model's predictive variance shows where that is so. Scores fade to zero as it
+nears that of a text unlike any example.
 """
 
 import math
@@ -78,19 +82,25 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights, and the points of the rising curve from ridge scores to probabilities."""
+    """Ridge weights, their normal equations' ``inverse``, and the rising curve to probabilities."""
 
     features: FourierFeatures
     intercept: float
     weights: np.ndarray
+    inverse: np.ndarray
     curve: tuple[np.ndarray, np.ndarray]
 
     def score(self, statistics: Column | str) -> Column:
-        """The probability of label 1, from a column of ``text_statistics``."""
+        """The probability of label 1, from a column of ``text_statistics``.
+
+        A text that resembles no example, as an empty one seldom does, scores as bad examples do.
+        """
 
         def kernel(values: pa.Array) -> pa.Array:
-            ridge_scores = self.intercept + self.features(values) @ self.weights
-            return pa.array(np.interp(ridge_scores, *self.curve))
+            mapped = self.features(values)
+            trust = _trust(_leverage(mapped, self.inverse), self.inverse)
+            ridge_scores = self.intercept + mapped @ self.weights
+            return pa.array(np.interp(trust * ridge_scores, *self.curve))
 
         return sliced_udf(lambda: kernel, "double")(statistics)
 
@@ -134,7 +144,8 @@ def fit_quality_model(
     inverse = ridge_inverse(products, penalty)
     weights = inverse @ moments
     tallies = _leave_one_out_tallies(rows, features, intercept, weights, inverse)
-    return QualityModel(features, intercept, weights, isotonic_curve(tallies or [(0.0, 1, 1.0)]))
+    curve = isotonic_curve(tallies or [(0.0, 1, 1.0)])
+    return QualityModel(features, intercept, weights, inverse, curve)
 
 
 def isotonic_curve(tallies: list[tuple[float, int, float]]) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +194,9 @@ def _leave_one_out_tallies(
     def scores(batches: Batches) -> Batches:
         for batch in batches:
             mapped, labels = features(batch["statistics"]), batch["label"].to_numpy()
-            leverage = ((mapped @ inverse) * mapped).sum(axis=1)
+            leverage = _leverage(mapped, inverse)
             left_out = labels - (labels - intercept - mapped @ weights) / (1 - leverage)
+            left_out *= _trust(leverage / (1 - leverage), inverse)
             steps = np.rint(np.clip(left_out, *_SCORE_RANGE) / _SCORE_STEP).astype(np.int64)
             yield pa.record_batch({"step": steps, "label": labels})
 
@@ -193,6 +205,21 @@ def _leave_one_out_tallies(
     return [(step * _SCORE_STEP, n_rows, n_positive) for step, n_rows, n_positive in tallies]
 
 
+def _leverage(mapped: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """The variance of each row's ridge score, in units of the labels' noise."""
+    return ((mapped @ inverse) * mapped).sum(axis=1)
+
+
+def _trust(leverage: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """Tukey's biweight: 1 among the examples, falling smoothly to 0 far from all of them.
+
+    A remote text's features point in a random direction, which makes its expected leverage the
+    mean of the diagonal. Measured against that, the fading is alike for any number of examples.
+    """
+    novelty = np.minimum(leverage / inverse.diagonal().mean(), 1)
+    return (1 - novelty**2) ** 2
+
+
 def _measure(text: bytes) -> list[float]:
     words = text.split()
     if not words:
