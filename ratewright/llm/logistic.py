@@ -21,23 +21,35 @@ _PRIOR_NEGATIVES = 0.5
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of non-negative values, given by the coordinates of its entries."""
+    """A matrix of non-negative values, given by the coordinates of its entries.
+
+    The last ``n_links`` columns hold other models' probabilities.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     shape: tuple[int, int]
+    n_links: int = 0
 
-    def with_column(self, values: np.ndarray) -> "SparseRows":
+    def with_link(self, probabilities: np.ndarray) -> "SparseRows":
         """The matrix with one more column on the right."""
         n_rows, n_columns = self.shape
         return SparseRows(
             np.concatenate([self.rows, np.arange(n_rows)]),
             np.concatenate([self.columns, np.full(n_rows, n_columns)]),
-            np.concatenate([self.values, values]),
+            np.concatenate([self.values, probabilities]),
             (n_rows, n_columns + 1),
+            self.n_links + 1,
         )
 
+    def narrowed(self, is_kept: np.ndarray) -> "SparseRows":
+        """The matrix without those of its first columns that ``is_kept`` rejects."""
+        is_kept = np.pad(is_kept, (0, self.shape[1] - len(is_kept)), constant_values=True)
+        at, numbers = np.flatnonzero(is_kept[self.columns]), np.cumsum(is_kept) - 1
+        entries = self.rows[at], numbers[self.columns[at]], self.values[at]
+        return SparseRows(*entries, (self.shape[0], int(is_kept.sum())), self.n_links)
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product with a vector that has a value per column."""
         return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
@@ -57,9 +69,12 @@ def fit_logistic(
 ) -> np.ndarray:
     """Elastic-net weights, then the intercept, from the rows whose target is not NaN.
 
-    Weights may not be negative, so no harmless word can be added to outweigh a toxic one.
-    ``shares`` says how much of an example each row is.
+    A text's own inputs get no negative weight, so no harmless word can be added to outweigh a toxic
+    one. Links are free, since one category may as well speak against the next. ``shares`` says how
+    much of an example each row is.
     """
+    is_bounded = np.arange(inputs.shape[1] + 1) < inputs.shape[1] - inputs.n_links
+    sparsity = _L1_PENALTY * is_bounded
     known = np.where(np.isnan(targets), 0.0, shares)
     targets, squares = np.nan_to_num(targets), replace(inputs, values=inputs.values**2)
 
@@ -67,16 +82,16 @@ def fit_logistic(
         margins, intercept = inputs.times(weights) + weights[-1], weights[-1]
         loss = known @ (np.logaddexp(0, margins) - targets * margins)
         loss += _PRIOR_NEGATIVES * np.logaddexp(0, intercept)
-        loss += _L1_PENALTY * weights[:-1].sum() + _L2_PENALTY * weights @ weights / 2
+        loss += sparsity @ weights + _L2_PENALTY * weights @ weights / 2
 
         chances = _sigmoid(margins)
         errors, variances = known * (chances - targets), known * chances * (1 - chances)
         of_intercept = errors.sum() + _PRIOR_NEGATIVES * _sigmoid(intercept)
-        slope = np.append(inputs.transposed_times(errors) + _L1_PENALTY, of_intercept)
+        slope = np.append(inputs.transposed_times(errors), of_intercept) + sparsity
         curvature = np.append(squares.transposed_times(variances), variances.sum())
         return _Point(weights, loss, slope + _L2_PENALTY * weights, curvature + _L2_PENALTY)
 
-    return _minimize(evaluate, lowest=np.append(np.zeros(inputs.shape[1]), -np.inf))
+    return _minimize(evaluate, lowest=np.where(is_bounded, 0, -np.inf))
 
 
 class _Point(NamedTuple):

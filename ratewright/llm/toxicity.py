@@ -3,6 +3,7 @@
 Categories are predicted one after another, and each model sees the text and the probabilities of
 the categories before it. In training those probabilities are out-of-fold predictions. In-sample
 ones would look better than they are on new text, and later models would lean on them too much.
+Choosing terms is learning too, so each fold is predicted from terms that the other folds chose.
 
 A text is described by its terms: its words, its runs of marks, and their beginnings, through which
 unseen inflections of a known word still count. No word list is built in. One more input is the
@@ -12,10 +13,10 @@ text's brevity, since a telling term is less likely to be an accident in a short
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence, Set
+from collections.abc import Iterable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from ratewright.functions.hashing import DEFAULT_SEED
 from ratewright.llm.kernels import per_text, sliced_udf
 from ratewright.llm.logistic import SparseRows, fit_logistic, predict
 from ratewright.llm.near_copies import SIGNATURE_WIDTH, near_copy_groups, signature
-from ratewright.operators.arrays import to_matrix, to_vectors
+from ratewright.operators.arrays import Batches, to_matrix, to_vectors
 from ratewright.sources.workspace import materialize
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -56,7 +57,7 @@ class ClassifierChain:
             inputs, columns = _input_rows(found, len(self.terms)), []
             for weights in self.weights.values():
                 columns.append(predict(inputs, weights))
-                inputs = inputs.with_column(columns[-1])
+                inputs = inputs.with_link(columns[-1])
             return pa.StructArray.from_arrays(columns, list(self.weights))
 
         fields = ", ".join(f"`{category}` double" for category in self.weights)
@@ -107,32 +108,44 @@ def fit_chain(
     all_targets = to_matrix(signed["labels"], len(categories)).T
     all_shares = np.array([_shares(groups, targets) for targets in all_targets])
 
-    by_lot = pa.table({"lot": signed["lot"], "shares": to_vectors(all_shares.T)})
+    by_lot = pa.table({"lot": signed["lot"], "fold": folds, "shares": to_vectors(all_shares.T)})
     shared = sample.join(F.broadcast(sample.sparkSession.createDataFrame(by_lot)), "lot")
-    terms = {term: at for at, term in enumerate(_telling_terms(shared, len(categories)))}
-    examples = sample.select("lot", _text_inputs("text", terms).alias("found"))
+    candidates, (*by_fold, overall) = _screen_terms(shared, len(categories), n_folds)
+    examples = sample.select("lot", _text_inputs("text", _numbered(candidates)).alias("found"))
     found = examples.toArrow().sort_by("lot")["found"].combine_chunks()
 
-    inputs, weights = _input_rows(found, len(terms)), {}
+    inputs, weights = _input_rows(found, len(candidates)), {}
     for category, targets, shares in zip(categories, all_targets, all_shares):
-        weights[category] = fit_logistic(inputs, targets, shares)
+        weights[category] = fit_logistic(inputs.narrowed(overall), targets, shares)
         if category != categories[-1]:
-            inputs = inputs.with_column(out_of_fold(inputs, targets, folds, shares))
-    return ClassifierChain(terms, weights)
+            inputs = inputs.with_link(out_of_fold(inputs, targets, folds, shares, by_fold))
+    return ClassifierChain(_numbered(compress(candidates, overall)), weights)
 
 
 def out_of_fold(
-    inputs: SparseRows, targets: np.ndarray, folds: np.ndarray, shares: np.ndarray | float = 1.0
+    inputs: SparseRows,
+    targets: np.ndarray,
+    folds: np.ndarray,
+    shares: np.ndarray | float = 1.0,
+    terms_by_fold: Sequence[np.ndarray] | None = None,
 ) -> np.ndarray:
-    """Each row's probability under a model whose weights were fitted without the row's fold."""
+    """Each row's probability under a model that was fitted without the row's fold.
+
+    ``terms_by_fold`` marks, for each fold, the first inputs that were chosen without it.
+    """
     predictions = np.zeros(len(targets))
     for fold in np.unique(folds):
         hidden = folds == fold
-        weights = fit_logistic(inputs, np.where(hidden, np.nan, targets), shares)
-        predictions[hidden] = predict(inputs, weights)[hidden]
+        chosen = inputs.narrowed(terms_by_fold[fold]) if terms_by_fold else inputs
+        weights = fit_logistic(chosen, np.where(hidden, np.nan, targets), shares)
+        predictions[hidden] = predict(chosen, weights)[hidden]
     return predictions
 
 
+def _numbered(terms: Iterable[str]) -> dict[str, int]:
+    return {term: number for number, term in enumerate(terms)}
+
+
 def _shares(groups: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """How much of an example each row is.
 
@@ -164,40 +177,59 @@ def _labelled_sample(
     return materialize(copies.agg(merged.alias("labels")).withColumn("lot", lot))
 
 
-def _telling_terms(sample: DataFrame, n_categories: int) -> list[str]:
-    """The terms that a likelihood-ratio test finds more often in some category's positives."""
-    cells = [(category, label) for category in range(n_categories) for label in (0, 1)]
-    parts = (F.when(F.col("labels")[c] == y, F.col("shares")[c]).otherwise(0.0) for c, y in cells)
-    names = [f"n_{category}_{label}" for category, label in cells]
+def _screen_terms(
+    sample: DataFrame, n_categories: int, n_folds: int
+) -> tuple[list[str], np.ndarray]:
+    """The terms that a likelihood-ratio test finds more often in some category's positives.
+
+    One aggregate counts each term by fold. The marks have a row for each fold, with the terms that
+    pass without it, and then a row with those that pass on all folds.
+    """
+    shape = n_folds, n_categories, 2
+    names = [f"n_{fold}_{category}_{label}" for fold, category, label in np.ndindex(shape)]
+    parts = (
+        F.when((F.col("fold") == fold) & (F.col("labels")[at] == label), F.col("shares")[at])
+        for fold, at, label in np.ndindex(shape)
+    )
     tallied = sample.select("text", *parts).toDF("text", *names)
-    tallies = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in names]
-    totals = dict(zip(cells, tallied.agg(*tallies).first()))
+    tallies = F.array(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in names)).alias("tallies")
+    totals = _without_each_fold(np.reshape(tallied.agg(tallies).first()[0], (1, *shape)))
+
+    def judge(batches: Batches) -> Batches:
+        for batch in batches:
+            hits = _without_each_fold(to_matrix(batch["tallies"], len(names)).reshape(-1, *shape))
+            passes = (_likelihood_ratios(hits, totals) >= _MIN_EVIDENCE).any(axis=2)
+            judged = pa.record_batch({"term": batch["term"], "passes": to_vectors(passes)})
+            yield judged.filter(passes.any(axis=1))
+
     distinct = per_text(lambda text: list(set(_terms(_tokens(text)))), "array<string>", "text")
     listed = tallied.select(*names, distinct.alias("terms"))
-    counts = listed.select(*names, F.explode("terms").alias("term")).groupBy("term").agg(*tallies)
+    counts = listed.select(*names, F.explode("terms").alias("term")).groupBy("term").agg(tallies)
+    passing = counts.mapInArrow(judge, "term string, passes array<boolean>")
+    telling = passing.toArrow().sort_by("term")
+    return telling["term"].to_pylist(), to_matrix(telling["passes"], n_folds + 1).T
 
-    def evidence(category: int) -> Column:
-        negatives, positives = (F.col(f"n_{category}_{label}") for label in (0, 1))
-        return _likelihood_ratio(negatives, positives, totals[category, 0], totals[category, 1])
 
-    weighed = counts.select("term", F.array(*map(evidence, range(n_categories))).alias("evidence"))
-    telling = weighed.where(F.array_max("evidence") >= _MIN_EVIDENCE).select("term")
-    return sorted(telling.toArrow()["term"].to_pylist())
+def _without_each_fold(tallies: np.ndarray) -> np.ndarray:
+    """From tallies by fold, on the second axis, those without each fold and then those of all."""
+    overall = tallies.sum(axis=1, keepdims=True)
+    return np.concatenate([overall - tallies, overall], axis=1)
 
 
-def _likelihood_ratio(
-    negatives: Column, positives: Column, n_negative: float, n_positive: float
-) -> Column:
-    """The G statistic of a term's two-by-two table; zero unless it clearly favours positives."""
+def _likelihood_ratios(hits: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The G statistics of two-by-two tables; zero unless one clearly favours positives.
+
+    The last axis holds the negative and the positive examples.
+    """
 
-    def log_likelihood(hits: Column, n_rows: float) -> Column:
-        parts = (hits, n_rows - hits)
-        return sum(F.when(n > 0, n * F.log(n / max(n_rows, 1))).otherwise(0.0) for n in parts)
+    def log_likelihood(found: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+        parts = found, n_rows - found
+        return sum(n * np.log(np.where(n > 0, n / np.maximum(n_rows, 1), 1)) for n in parts)
 
-    apart = log_likelihood(negatives, n_negative) + log_likelihood(positives, n_positive)
-    together = log_likelihood(negatives + positives, n_negative + n_positive)
-    favours_positives = positives * n_negative > _MIN_LIFT * negatives * n_positive
-    return F.when(favours_positives, 2 * (apart - together)).otherwise(0.0)
+    apart = log_likelihood(hits, totals).sum(axis=-1)
+    together = log_likelihood(hits.sum(axis=-1), totals.sum(axis=-1))
+    favours_positives = hits[..., 1] * totals[..., 0] > _MIN_LIFT * hits[..., 0] * totals[..., 1]
+    return 2 * (apart - together) * favours_positives
 
 
 def _tokens(text: bytes) -> set[str]:

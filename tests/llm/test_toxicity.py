@@ -1,6 +1,8 @@
 """The insults and threats here are nonsense words made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -83,6 +85,93 @@ def test_out_of_fold_predictions_cannot_recall_their_own_labels():
     assert np.ptp(out_of_fold(own_term, labels, folds)) < 1e-9
 
 
+def test_random_labels_cannot_be_predicted_out_of_fold(spark, large_dir, monkeypatch):
+    recorded = []
+
+    def recording(inputs, targets, *others):
+        recorded.append((out_of_fold(inputs, targets, *others), targets))
+        return recorded[-1][0]
+
+    monkeypatch.setattr(toxicity, "out_of_fold", recording)
+    lots = (f"int(pmod(xxhash64(doc_id, '{name}'), 6) = 0) AS {name}" for name in ("first", "next"))
+    labels = jobs.read_corpus_table(spark, large_dir, "labels").selectExpr("doc_id", *lots)
+    fit_chain(jobs.read_corpus_table(spark, large_dir), labels, ["first", "next"])
+
+    ((chances, targets),) = recorded
+    area_under_curve = (1 + np.sign(chances[targets == 1, None] - chances[targets == 0]).mean()) / 2
+    assert area_under_curve == pytest.approx(0.5, abs=0.05)
+
+
+def excusable_example(doc_id):
+    """A threat is toxic unless some word shows that it is said in jest."""
+    chance = random.Random(doc_id)
+    jest, threat = chance.random() < 0.4, chance.random() < 0.3
+    words = [f"{chance.randrange(1000):03}" for _ in range(8)]
+    words += ["qrx"] * threat + [chance.choice(["lol", "hah", "jk"])] * jest
+    return (doc_id, " ".join(words)), (doc_id, int(jest), int(threat and not jest))
+
+
+def chained_plainly(texts, all_targets, folds):
+    """Each category's probabilities, from dense matrices and a screen in each fold."""
+    words = [set(text.split()) for text in texts]
+
+    def is_telling(term, targets, shown):
+        cells = Counter((term in own, y) for own, y, seen in zip(words, targets, shown) if seen)
+        by_term, by_label = (
+            [sum(n for key, n in cells.items() if key[axis] == value) for value in (0, 1)]
+            for axis in (0, 1)
+        )
+        by_chance = np.outer(by_term, by_label) / shown.sum()
+        ratios = {key: n / by_chance[int(key[0]), key[1]] for key, n in cells.items()}
+        evidence = 2 * sum(n * math.log(ratios[key]) for key, n in cells.items())
+        return evidence >= 10.83 and cells[1, 1] * by_label[0] > 3 * cells[1, 0] * by_label[1]
+
+    def fit(targets, shown, links):
+        known = sorted(set().union(*words))
+        terms = [term for term in known if any(is_telling(term, y, shown) for y in all_targets)]
+        own = np.array([[*(term in found for term in terms), 2.0] for found in words])
+        matrix = np.column_stack([own, *links, np.ones(len(texts))])[shown]
+        # Half a negative example without any input, then Newton steps in one weight at a time.
+        matrix, y = np.vstack([matrix, np.eye(matrix.shape[1])[-1]]), np.append(targets[shown], 0)
+        shares, weights = np.append(np.ones(shown.sum()), 0.5), np.zeros(matrix.shape[1])
+        for at in list(range(len(weights))) * 3_000:
+            chances, is_term = 1 / (1 + np.exp(-matrix @ weights)), at < own.shape[1]
+            slope = shares * (chances - y) @ matrix[:, at] + 0.02 * weights[at] + 0.1 * is_term
+            curvature = shares * chances * (1 - chances) @ matrix[:, at] ** 2 + 0.02
+            weights[at] = max(weights[at] - slope / curvature, 0 if is_term else -np.inf)
+        *slopes, intercept = weights
+        return lambda given: 1 / (1 + np.exp(-np.column_stack([own, *given]) @ slopes - intercept))
+
+    unseen, predicted = [], []
+    for targets in all_targets:
+        predicted.append(fit(targets, folds >= 0, unseen)(predicted))
+        by_fold = [fit(targets, folds != fold, unseen)(unseen) for fold in range(folds.max() + 1)]
+        unseen.append(np.choose(folds, by_fold))
+    return np.column_stack(predicted)
+
+
+def test_the_chain_equals_a_plain_one_and_beats_models_that_stand_alone(spark):
+    rows, labels = zip(*map(excusable_example, range(240)))
+    docs = texts_frame(spark, rows)
+    marks = small_table(spark, labels, "doc_id long, jest int, toxic int")
+
+    def probabilities(fitted, texts):
+        scored = texts_frame(spark, texts).select("doc_id", fitted.probabilities("text"))
+        return np.array([chances for _, chances in sorted(scored.collect())])
+
+    chained = fit_chain(docs, marks, ["jest", "toxic"], n_folds=3)
+
+    folds = sorted(docs.selectExpr("doc_id", "pmod(xxhash64(1, text), 3)").collect())
+    texts = [text for _, text in rows]
+    plain = chained_plainly(texts, np.array(labels).T[1:], np.array(folds)[:, 1])
+    assert probabilities(chained, rows) == pytest.approx(plain, abs=1e-3)
+
+    new_rows, new_labels = zip(*map(excusable_example, range(1000, 1200)))
+    is_toxic, alone = np.array(new_labels)[:, -1], fit_chain(docs, marks, ["toxic"])
+    assert np.mean((probabilities(chained, new_rows)[:, -1] >= 0.5) == is_toxic) == 1
+    assert np.mean((probabilities(alone, new_rows)[:, -1] >= 0.5) == is_toxic) < 0.95
+
+
 def test_the_logistic_fit_recovers_planted_weights():
     random = np.random.default_rng(11)
     present = random.random((20_000, 3)) < 0.3
