@@ -13,13 +13,12 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm import json_values
 from ratewright.llm.frames import let, unwrap, whole_row
 
 TURNS_TYPE = "array<struct<role string, text string>>"
 
-_NODES_TYPE = "array<struct<path string, value variant>>"
-_USUAL_STRING_LIMIT = 20_000_000
-_NO_VARIANT = "a chat record of %d bytes exceeds the 128 MiB of a variant, or repeats a field name"
+_NODES_TYPE = "array<struct<path string, value string>>"
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class Turn:
         """A list of this turn, or an empty one."""
 
         def listed(fields: Column) -> Column:
-            text = F.array_join(F.array_remove(fields, ""), "\n\n")
-            return F.array_repeat(_turn(F.lit(self.role), text), F.least(F.size(fields), F.lit(1)))
+            turn = make_turn(F.lit(self.role), F.array_join(F.array_remove(fields, ""), "\n\n"))
+            return F.array_repeat(turn, F.least(F.size(fields), F.lit(1)))
 
         fields = F.array(*(_text_at(record, path) for path in self.paths + self.optional))
         return let(F.filter(fields, F.isnotnull), listed)
@@ -70,9 +69,10 @@ class Messages:
             written = role = _text_at(message, self.role_field)
             for name, canonical in self.roles.items():
                 role = F.when(written == name, canonical).otherwise(role)
-            return _turn(role, _text_at(message, self.text_field))
+            return make_turn(role, _text_at(message, self.text_field))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), convert)
+        listed = json_values.elements(json_values.at(record, self.path))
+        return F.transform(F.transform(listed, json_values.fields), convert)
 
 
 @dataclass(frozen=True)
@@ -122,8 +122,8 @@ def canonical_turns(
     The fingerprint covers the paths that some layout reads, so metadata beside them does no harm.
     A field that is null counts as absent, and a message without role or text gets an empty one.
     A record that is null, is no valid JSON or matches no layout keeps its row, with a null layout
-    and null turns. Group those rows by ``field_paths`` to see which layout to add. A valid record
-    beyond Spark's 128 MiB for a variant raises an error, so that its turns are not lost unnoticed.
+    and null turns. Group those rows by ``field_paths`` to see which layout to add. Of fields with
+    the same name the first counts. The same rules hold for a record of any size.
 
     Rows are converted one by one, repeats included, and an empty table stays empty. Other columns
     are kept, except those with the new names.
@@ -132,7 +132,7 @@ def canonical_turns(
     known = sorted({path for layout in layouts for paths in layout.path_sets() for path in paths})
     depth = max(path.count(".") + path.count("[]") + 1 for path in known)
 
-    parsed = records.select(whole_row(), _parse(record_col).alias("parsed"))
+    parsed = records.select(whole_row(), json_values.record(record_col).alias("parsed"))
     listed = parsed.withColumn("field_paths", field_paths(F.col("parsed"), depth))
     read_paths = F.array_join(F.array_intersect(F.lit(known), "field_paths"), "\n")
     marked = listed.withColumn("schema_fingerprint", F.md5(read_paths))
@@ -147,7 +147,7 @@ def canonical_turns(
 
 
 def field_paths(record: Column, depth: int) -> Column:
-    """The sorted, distinct paths of a variant's non-null values, such as ``messages[].role``.
+    """The sorted, distinct paths of a record's non-null values, such as ``messages[].role``.
 
     Each field name and each ``[]`` is one of the ``depth`` steps. A dot or an opening bracket
     inside a name gets a backslash, so that the name cannot pass for nesting.
@@ -157,70 +157,48 @@ def field_paths(record: Column, depth: int) -> Column:
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
 
-    def children(parent: Column) -> Column:
-        def of_field(entry: Column) -> Column:
-            name = F.regexp_replace(entry["key"], r"[.\[]", r"\\$0")
-            return node(F.concat_ws(".", parent["path"], name), entry["value"])
+    def members(path: Column, fields: Column) -> Column:
+        def member(entry: Column) -> Column:
+            name = F.regexp_replace(json_values.text(entry["key"]), r"[.\[]", r"\\$0")
+            return node(F.concat_ws(".", path, name), entry["value"])
+
+        return F.transform(F.map_entries(fields), member)
 
-        def of_element(value: Column) -> Column:
-            return node(F.concat_ws("", parent["path"], F.lit("[]")), value)
+    def children(parent: Column) -> Column:
+        def element(value: Column) -> Column:
+            return node(F.concat(parent["path"], F.lit("[]")), value)
 
-        fields = F.map_entries(parent["value"].try_cast("map<string, variant>"))
-        elements = parent["value"].try_cast("array<variant>")
-        found = F.transform(fields, of_field), F.transform(elements, of_element), no_nodes
-        return F.filter(F.coalesce(*found), lambda child: ~F.is_variant_null(child["value"]))
+        of_object = members(parent["path"], json_values.fields(parent["value"]))
+        of_list = F.transform(json_values.elements(parent["value"]), element)
+        return F.coalesce(of_object, of_list, no_nodes)
 
     def descend(levels: Column, _: Column) -> Column:
         return F.concat(levels, F.array(F.flatten(F.transform(F.element_at(levels, -1), children))))
 
-    top = F.array(F.array(node(F.lit(None), record))).cast(f"array<{_NODES_TYPE}>")
-    nodes = F.flatten(F.aggregate(F.sequence(F.lit(1), F.lit(depth)), top, descend))
-    return F.array_sort(F.array_distinct(F.filter(nodes["path"], F.isnotnull)))
-
-
-def gather_turns(
-    rows: DataFrame,
-    id_col: str = "conv_id",
-    order_col: str = "turn",
-    role_col: str = "role",
-    text_col: str = "text",
-) -> DataFrame:
-    """The id and canonical ``turns`` of each conversation, from a table with a row per turn.
-
-    A null role or text is empty. Turns without a position come last, turns that share one are
-    ordered by role and text, and repeated rows are repeated turns. Rows without an id belong to no
-    conversation and are left out. Other columns are ignored, and an empty table stays empty.
-
-    A conversation becomes one training text, so like any text it must fit in one row.
-    """
-    turn = _turn(F.col(role_col), F.col(text_col)).alias("turn")
-    placed = F.struct(F.isnull(order_col), F.col(order_col).alias("position"), turn)
-    turns = F.sort_array(F.collect_list(placed))["turn"].alias("turns")
-    return rows.where(F.isnotnull(id_col)).groupBy(id_col).agg(turns)
-
-
-def _parse(record_col: str) -> Column:
-    """A record as a variant. Only ``from_json`` can be told to accept very long strings."""
-    options = {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": "_malformed"}
-    # A variant is null for broken and oversized records alike. Skipping all fields has no limit.
-    skimmed = F.from_json(record_col, "_unused string, _malformed string", options)
-    is_valid = F.col(record_col).rlike(r"^\s*\{") & F.isnull(skimmed["_malformed"])
-    refusal = F.raise_error(F.format_string(_NO_VARIANT, F.octet_length(record_col)))
-    long_record = F.coalesce(F.from_json(record_col, "variant", options), F.when(is_valid, refusal))
-    is_long = F.octet_length(record_col) > _USUAL_STRING_LIMIT
-    return F.when(is_long, long_record).otherwise(F.try_parse_json(record_col))
+    top = F.array(F.coalesce(members(F.lit(None), record), no_nodes)).cast(f"array<{_NODES_TYPE}>")
+    nodes = F.flatten(F.aggregate(F.array_repeat(F.lit(0), depth - 1), top, descend))
+    present = F.filter(nodes, lambda one: F.isnotnull(one["value"]))
+    return F.array_sort(F.array_distinct(present["path"]))
 
 
-def _turn(role: Column, text: Column) -> Column:
+def make_turn(role: Column, text: Column) -> Column:
+    """A canonical turn. A null role or text is empty."""
     role, text = (F.coalesce(value, F.lit("")) for value in (role, text))
     return F.struct(role.alias("role"), text.alias("text"))
 
 
-def _text_at(value: Column, path: str) -> Column:
+def _text_at(fields: Column, path: str) -> Column:
     """A field as text. A list of parts, ``[{"text": ...}, ...]``, gives their texts in a row."""
-    parts = F.try_variant_get(value, f"$.{path}", "array<struct<text string>>")
-    joined = F.when(F.forall(parts, F.isnotnull), F.array_join(parts["text"], ""))
-    return F.coalesce(joined, F.try_variant_get(value, f"$.{path}", "string"))
+
+    def joined(parts: Column) -> Column:
+        texts = F.transform(parts, lambda part: let(json_values.at(part, "text"), json_values.text))
+        return F.when(F.forall(parts, F.isnotnull), F.array_join(texts, ""))
+
+    def as_text(value: Column) -> Column:
+        parts = F.transform(json_values.elements(value), json_values.fields)
+        return F.coalesce(let(parts, joined), json_values.text(value))
+
+    return let(json_values.at(fields, path), as_text)
 
 
 def _fingerprints(layouts: Iterable[Layout]) -> dict[str, list[str]]:

@@ -4,18 +4,11 @@ import json
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ratewright.llm.chat_layouts import (
-    LAYOUTS,
-    TURNS_TYPE,
-    Layout,
-    Turn,
-    canonical_turns,
-    gather_turns,
-)
+from ratewright.llm.chat_layouts import LAYOUTS, TURNS_TYPE, Layout, Turn, canonical_turns
 from ratewright.llm.chat_template import ChatTemplate
+from ratewright.llm.conversations import gather_turns
 from ratewright.sources.tables import small_table
 from tests.llm.corpus import CLASHING_NAMES, LONG_TEXT, ODD_TEXTS, with_clashing_columns
 
@@ -54,6 +47,11 @@ RECORDS = [
         "messages",
         [("user", "Hi"), ("human", ""), ("", '[{"text": "stays"}]'), ("", "")],
     ),
+    (
+        {"prompt": {"say": ["it's", 1]}, "completion": True},
+        "completion",
+        [("user", '{"say":["it\'s",1]}'), ("assistant", "true")],
+    ),
     ({"prompt": "Hi"}, None, None),
     ({"prompt": "Hi", "completion": "Hello", "answer": "Which?"}, None, None),
     ({"dialog.turns": [{"utterance": "Not nested"}]}, None, None),
@@ -98,11 +96,27 @@ def test_a_text_beyond_the_json_parsers_usual_limit_is_converted_whole(spark):
     assert sorted(found.collect()) == [(0, 21_000_000), (1, None)]
 
 
-def test_a_record_too_large_for_a_variant_is_an_error_and_not_null_turns(spark):
-    start, text = F.lit('{"prompt": "", "completion": "'), F.expr(f"repeat('x', {2**27} + id)")
-    records = spark.range(1).select(F.concat(start, text, F.lit('"}')).alias("record"))
-    with pytest.raises(SparkRuntimeException, match="exceeds the 128 MiB"):
-        canonical_turns(records, layouts=LAYOUTS[5:6]).select("layout").collect()
+@pytest.mark.parametrize("n_bytes", [1_000, 21_000_000, 2**27 + 1])
+def test_a_record_that_repeats_a_field_is_converted_alike_at_any_size(spark, n_bytes):
+    start = F.lit('{"seen": 1, "seen": 2, "prompt": "first", "prompt": "next", "completion": "')
+    record = F.concat(start, F.expr(f"repeat('x', {n_bytes} + id)"), F.lit('"}')).alias("record")
+    found = canonical_turns(spark.range(1).select(record), layouts=LAYOUTS[5:6])
+    texts = found.selectExpr("turns[0].text", "length(turns[1].text)")
+    assert texts.collect() == [("first", n_bytes)]
+
+
+def test_any_json_string_comes_back_and_none_passes_for_nesting(spark):
+    chance = random.Random(1)
+    parts = ['"', "\\", "'", '{"a": 1}', "[", "null", "\n", "\x00", "🙂", "\ufeff", "\\u0041", '"\'']
+    texts = ["".join(chance.choices(parts, k=chance.randrange(6))) for _ in range(300)]
+    records = [
+        " " * (i % 3) + json.dumps({"dialog": {"turns": [{"utterance": text}]}}, ensure_ascii=i % 2)
+        for i, text in enumerate(texts)
+    ]
+    found = canonical_turns(records_frame(spark, records), layouts=LAYOUTS[2:3]).orderBy("position")
+    rows = found.collect()
+    assert [as_pairs(row.turns) for row in rows] == [[("", text)] for text in texts]
+    assert {len(row.field_paths) for row in rows} == {4}
 
 
 def test_other_columns_survive_and_no_rows_stay_none(spark):
