@@ -8,7 +8,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.llm.chat_layouts import canonical_turns
 from ratewright.llm.collision_search import nearest_neighbours
+from ratewright.llm.collocations import mine_collocations
+from ratewright.llm.conversations import conversation_digests, gather_turns
+from ratewright.llm.hard_negatives import mine_hard_negatives
 from ratewright.llm.host_rules import apply_host_rules
 from ratewright.llm.kernels import utf8
 from ratewright.llm.packing import pack_pieces
@@ -17,12 +21,14 @@ from ratewright.llm.quality import QualityModel, fit_quality_model, text_statist
 from ratewright.llm.sharding import assign_shards
 from ratewright.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from ratewright.llm.suffix_tree import score_texts
+from ratewright.llm.token_counts import count_tokens
 from ratewright.llm.tokenizing import token_pieces
 from ratewright.llm.toxicity import ClassifierChain, fit_chain
 from ratewright.sources.tables import table_path
 from ratewright.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
+CONTEXT_TOKENS = 4096
 END_OF_DOCUMENT = 0
 N_SHARDS = 16
 N_NEIGHBOURS = 5
@@ -42,6 +48,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def chat_digests(spark: SparkSession, data_dir: str, records: DataFrame | None = None) -> DataFrame:
+    """Render every conversation, and digest the turns and the trained text that are read back.
+
+    Pass JSON ``records`` of any known layout to format those in place of the stored table. They
+    have the columns of ``gather_turns``, with a ``record`` for the ``turns``.
+    """
+    if records is not None:
+        return conversation_digests(canonical_turns(records))
+    return conversation_digests(gather_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the rules and by the record of its source."""
     return apply_host_rules(read_corpus_table(spark, data_dir), host="source")
@@ -142,6 +159,32 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two or three words."""
+    return mine_collocations(read_corpus_table(spark, data_dir))
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count every document's bytes and tokens, and flag those too long for a model's context."""
+    docs = read_corpus_table(spark, data_dir)
+    counts = count_tokens(docs, _tokenizer_file(tokenizer_dir, PIECE_MODEL))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
+
+
+def training_triples(
+    spark: SparkSession, data_dir: str, embeddings: DataFrame | None = None
+) -> DataFrame:
+    """Give each embedding whose id is divisible by 50 its positives and their hard negatives.
+
+    Pass ``embeddings`` to mine those in place of the stored table.
+    """
+    rows = read_corpus_table(spark, data_dir, "embeddings") if embeddings is None else embeddings
+    return mine_hard_negatives(rows, F.col("vec_id") % QUERY_EVERY == 0)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that a chain fitted on their labels does not find toxic.
 

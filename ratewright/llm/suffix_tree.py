@@ -4,8 +4,8 @@ The model predicts each word from a context of variable length. A context is a c
 recurs, and is retained if its next-word distribution diverges from that of its next shorter
 suffix. A word is scored in the longest retained context that the text before it ends with.
 
-The tree is larger than the text that it learns from, so it is never stored. Each token travels once,
-to the bucket of its branch, where one task grows the branch and scores the token. Buckets are
+The tree is larger than the text that it learns from, so it is never stored. Each token travels
+once, to the bucket of its branch, where one task grows the branch and scores the token. Buckets are
 visited in waves, each of which frees its shuffle files before the next begins. The few contexts too
 common for one task form the trunk, which is counted beforehand.
 """
@@ -109,7 +109,8 @@ class Wave:
         """
         max_depth, entries = trunk.settings.max_depth, block.entries
         # No context is more common than its rarest word.
-        usable = np.where(block.counts[0] >= trunk.settings.min_count, block.words, NO_WORD)[entries]
+        recurs = block.counts[0] >= trunk.settings.min_count
+        usable = np.where(recurs, block.words, NO_WORD)[entries]
         states = block.states[entries]
         depths = trunk.tree.depths.astype(np.int8)[block.states][entries]
         older = usable.take(np.arange(-1, len(entries) - 1) - depths, mode="wrap")
@@ -150,7 +151,8 @@ def _visit_branches(trunk: Trunk, blocks: DataFrame, wave: Wave) -> DataFrame:
                 yield pa.record_batch(list(columns), ["block", "bucket", "tokens"])
 
     retained = "anchors array<long>, n_contexts long"
-    sent = blocks.select("block", "arrays").mapInArrow(send, "block long, bucket long, tokens binary")
+    senders = blocks.select("block", "arrays")
+    sent = senders.mapInArrow(send, "block long, bucket long, tokens binary")
     replies = by_bucket(sent, wave.n_buckets).applyInArrow(
         lambda parcels: _score_bucket(trunk, parcels),
         f"block long, texts binary, gains binary, {retained}",

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 import pyarrow.parquet as pq
 
 from ratewright.sources.tables import small_table, table_path
@@ -92,3 +93,10 @@ def write_corpus(folder, **rows):
 
 def read_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pandas()
+
+
+def stated_rows(data_dir, table, statement):
+    """The result of a DuckDB statement over one corpus table."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(table_path(data_dir, table)).create_view(table)
+        return connection.sql(statement).to_arrow_table()

@@ -8,7 +8,8 @@ from ratewright.llm.parcels import Routing, pack_numbers, unpack_numbers
 @pytest.mark.parametrize("n_records", [0, 1, 50_000])
 def test_numbers_of_every_size_come_back(n_records):
     random = np.random.default_rng(12)
-    records = random.integers(2**63, size=(n_records, 3)) >> random.integers(64, size=(n_records, 3))
+    shape = n_records, 3
+    records = random.integers(2**63, size=shape) >> random.integers(64, size=shape)
     order, _, sizes = Routing.of(random.integers(700, size=n_records))
 
     parcels = pack_numbers(records[order], sizes)
