@@ -10,7 +10,7 @@ from ratewright.functions.hashing import DEFAULT_SEED
 from ratewright.functions.ratings import OTHER_SIDE, PAIR, SIDES
 from ratewright.functions.vectors import dot, is_usable
 from ratewright.models.effects import EffectModel
-from ratewright.operators.alternating import BlockedMatrix, Limits
+from ratewright.operators.alternating import BlockedMatrix, Fit, Limits
 from ratewright.operators.joins import lookup, one_side, stack_sides
 from ratewright.operators.ridge import solve_per_key
 
@@ -35,6 +35,10 @@ class FactorSettings:
         """The penalty of ``user`` or ``movie`` vectors."""
         return self.user_penalty if side == "user" else self.movie_penalty
 
+    def fit(self, without_fold: int | None = None) -> Fit:
+        """The fit with these settings of the rows outside a fold."""
+        return Fit(self.n_factors, {side: self.penalty(side) for side in SIDES}, without_fold)
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -97,9 +101,8 @@ def fit_factors(
     without_folds: Sequence[int | None] = (None,),
 ) -> list[Factors]:
     """For each of ``without_folds``, the vectors learned from the rows outside that fold."""
-    penalties = {side: settings.penalty(side) for side in SIDES}
-    vectors = residuals.alternate(
-        settings.n_factors, penalties, settings.iterations, settings.seed, without_folds
-    ).withColumnRenamed("vector", "factors")
+    wanted = [settings.fit(fold) for fold in without_folds]
+    vectors = residuals.alternate(wanted, settings.iterations, settings.seed)
+    vectors = vectors.withColumnRenamed("vector", "factors")
     fits = (vectors.where(F.col("fit") == fit).drop("fit") for fit in range(len(without_folds)))
     return [Factors(*(one_side(fit, side) for side in SIDES), settings.n_factors) for fit in fits]

@@ -4,23 +4,35 @@ Every user and movie has a home block, which holds its rows and solves for its v
 half-step only vectors move, each once to every block that needs it. A key with very many rows has
 them dealt over several blocks. Their partial normal equations are added up along a tree that ends
 at its home, so each key has exactly one vector in every half-step however the work is divided.
+
+Several fits of the same rows can share their passes. A task solves a block for one fit after
+another, so its memory does not depend on how many there are.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ratewright.functions.ratings import OTHER_SIDE, PAIR, SIDES
-from ratewright.operators.arrays import GOLDEN_GAMMA, run_starts, scramble, to_vectors
+from ratewright.operators.arrays import (
+    GOLDEN_GAMMA,
+    from_bytes,
+    positions_in_runs,
+    run_starts,
+    scramble,
+    to_bytes,
+    to_vectors,
+)
 from ratewright.operators.joins import lookup, one_side, union_all
 from ratewright.operators.ridge import solve_stack
 from ratewright.sources.workspace import Generations, materialize
@@ -35,11 +47,14 @@ _ROWS_PER_SOLVE = 8_192
 _KEYS_PER_PACKET = 4_096
 
 # Storing the vectors limits what a lost executor costs, and frees earlier shuffle files.
-_ITERATIONS_PER_SAVE = 2
+_ITERATIONS_PER_SAVE = 3
 
 # Stands in for the home of a key that is not split, whose vector is solved where its rows are.
 _WHOLE = -1
 
+# Stands in for the home of a split key whose vector returns to the blocks that hold its rows.
+_RETURNED = -2
+
 # A packet belongs to one of the fits. It holds either the vectors of some ids, or one split key's
 # partial normal equations on the way to their ``home``.
 _PACKETS = pa.schema(
@@ -54,7 +69,8 @@ _PACKETS = pa.schema(
 _PACKET_ROWS = from_arrow_schema(_PACKETS)
 
 # The arrays of a block. Row ``i`` links ``keys[own[i]]`` with ``others[other[i]]``, and ``homes``
-# goes with ``keys``. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]``.
+# goes with ``keys``. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]``, and
+# block ``piece_blocks[j]`` of this side has a piece of ``piece_keys[j]``. Both lists are at home.
 _ARRAY_TYPES = {
     "keys": np.int64,
     "homes": np.int32,
@@ -65,8 +81,11 @@ _ARRAY_TYPES = {
     "fold": np.int16,
     "route_keys": np.int64,
     "route_blocks": np.int32,
+    "piece_keys": np.int64,
+    "piece_blocks": np.int32,
 }
 _ROUTES = ("route_keys", "route_blocks")
+_PIECES = ("piece_keys", "piece_blocks")
 
 
 @dataclass(frozen=True)
@@ -77,7 +96,7 @@ class Limits:
     """
 
     rows_per_block: int = 500_000
-    rows_per_piece: int = 50_000
+    rows_per_piece: int = 100_000
     pieces_per_sum: int = 1_024
 
     def __post_init__(self) -> None:
@@ -89,14 +108,40 @@ class Limits:
         return next(levels for levels in count() if self.pieces_per_sum**levels >= n_pieces)
 
 
+class Fit(NamedTuple):
+    """Vectors of ``width``, at each side's penalty per row, from the rows outside one fold."""
+
+    width: int
+    penalties: Mapping[str, float]
+    without_fold: int | None = None
+
+
 class _Step(NamedTuple):
-    """What a half-step solves for: vectors of ``width``, at ``penalty`` for each of their rows."""
+    """What a half-step of fit number ``fit`` solves for."""
 
+    fit: int
     width: int
     penalty: float
     without_fold: int | None
 
 
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    values: np.ndarray
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """A row for each id; NaN for one without a vector."""
+        padded = np.vstack([self.values, np.full(self.values.shape[1], np.nan)])
+        return padded.take(pd.Index(self.ids).get_indexer(wanted), axis=0)
+
+    def plus(self, others: "_Vectors") -> "_Vectors":
+        return _Vectors(*map(np.concatenate, zip(self, others)))
+
+
+# What a task makes of one fit's packets and a block's arrays.
+_Work = Callable[[pa.Table, pa.Table, _Step], pa.Table]
+
+
 class BlockedMatrix:
     """Rows laid out for any number of fits. Use it in a ``with`` block, which frees the layout."""
 
@@ -108,9 +153,7 @@ class BlockedMatrix:
         worthwhile = min(cores, n_ends // 2 // _MIN_ROWS_PER_BLOCK)
         self._n_blocks = max(math.ceil(n_ends / 2 / limits.rows_per_block), worthwhile, _MIN_BLOCKS)
 
-        # A split key's vector goes to every block, so it must have at least a row per block.
-        piece_rows = max(limits.rows_per_piece, self._n_blocks)
-        self._pieces_per_sum = limits.pieces_per_sum
+        piece_rows, self._pieces_per_sum = limits.rows_per_piece, limits.pieces_per_sum
         self._n_levels = {
             side: limits.levels_to_add(min(math.ceil(n / piece_rows), self._n_blocks))
             for side, n in zip(SIDES, most)
@@ -136,41 +179,53 @@ class BlockedMatrix:
         for blocks in self._blocks.values():
             blocks.unpersist()
 
-    def alternate(
-        self,
-        width: int,
-        penalties: dict[str, float],
-        iterations: int,
-        seed: int,
-        without_folds: Sequence[int | None] = (None,),
-    ) -> DataFrame:
+    def alternate(self, fits: Sequence[Fit], iterations: int, seed: int) -> DataFrame:
         """``(side, fit, id, vector)`` after solving for movies and then users, again and again.
 
-        There is one ``fit``, from 0, for each of ``without_folds``. They share their passes, and
-        each ignores the rows of its fold; a key that has no others gets no vector. Users start from
-        vectors that depend only on their ids and the seed.
+        Fits are numbered from 0, and a key that has no rows outside a fit's fold gets no vector in
+        it. Users start from vectors that depend only on their ids and the seed.
         """
-        steps = {
-            side: [_Step(width, penalties[side], fold) for fold in without_folds] for side in SIDES
+        schema = "fit long, id long, vector array<double>"
+        movies = self._movies(fits, iterations, seed)
+        to_users = self._at_home("movie", movies, fits, _routed)
+        by_side = {
+            "user": self._solve_then("user", to_users, fits, _listed, schema),
+            "movie": self._at_home("movie", movies, fits, _listed, schema),
         }
-        states = Generations(self.rows.sparkSession)
-
-        def from_random_users(block: pa.Table) -> pa.Table:
-            start = _random_vectors(_array(block, "others"), width, seed)
-            return _to_table(_solve_block(block, start, step) for step in steps["movie"])
-
-        first_blocks = self._blocks["movie"].groupBy("block")
-        movies = first_blocks.applyInArrow(from_random_users, _PACKET_ROWS)
-        for n_left in reversed(range(iterations - 1)):
-            to_users = self._send("movie", movies, steps["movie"])
-            to_movies = self._solve_and_send("user", to_users, steps["user"])
-            movies = self._solve("movie", to_movies, steps["movie"])
-            if n_left % _ITERATIONS_PER_SAVE == 0:
-                movies = states.save(movies)
-        users = self._solve("user", self._send("movie", movies, steps["movie"]), steps["user"])
-        solved = {"user": users, "movie": movies}
-        vectors = (self._vectors(side, solved[side], steps[side]) for side in SIDES)
-        return materialize(union_all(vectors))
+        named = (rows.select(F.lit(side).alias("side"), "*") for side, rows in by_side.items())
+        return materialize(union_all(named))
+
+    def errors(self, fits: Sequence[Fit], iterations: int, seed: int) -> DataFrame:
+        """How well the vectors of ``alternate`` predict the rows in and outside each fit's fold.
+
+        Returns ``(fit, held_out, n, squared_target, squared_error)`` over the rows that have both
+        vectors. Rows are predicted in their users' blocks, so no vector is stored or joined.
+        """
+        received = self._at_home("movie", self._movies(fits, iterations, seed), fits, _routed)
+        if self._n_levels["user"]:
+            received = received.union(self._solve_then("user", received, fits, _returned))
+        sums = {"n": "long", "squared_target": "double", "squared_error": "double"}
+        schema = ", ".join(["fit long, held_out boolean", *map(" ".join, sums.items())])
+        by_fit = self._meet("user", received, fits, _errors, schema).groupBy("fit", "held_out")
+        totals = by_fit.agg(*(F.sum(name).alias(name) for name in sums))
+        return materialize(totals, free_shuffles=True)
+
+    def _movies(self, fits: Sequence[Fit], iterations: int, seed: int) -> DataFrame:
+        """The stored packets of the last half-step that solves for movies."""
+
+        def from_random_users(_: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+            start = _random_vectors(_array(block, "others"), step.width, seed)
+            return _solve_block(block, start, step)
+
+        states, received, solve = Generations(self.rows.sparkSession), None, from_random_users
+        for done in range(1, iterations):
+            if done % _ITERATIONS_PER_SAVE:
+                to_users = self._solve_then("movie", received, fits, _routed, solve=solve)
+            else:
+                movies = states.save(self._meet("movie", received, fits, solve), free_shuffles=True)
+                to_users = self._at_home("movie", movies, fits, _routed)
+            received, solve = self._solve_then("user", to_users, fits, _routed), _solved
+        return states.save(self._meet("movie", received, fits, solve), free_shuffles=True)
 
     def _lay_out(self, side: str) -> DataFrame:
         other = OTHER_SIDE[side]
@@ -183,121 +238,130 @@ class BlockedMatrix:
             "target",
             "fold",
         )
-        schema = ", ".join(["block int", *(f"{name} binary" for name in _ARRAY_TYPES)])
-        packed = self._by_block(rows).applyInArrow(_pack_block, schema)
-        return packed.repartitionById(self._n_blocks, "block")
-
-    def _solve(self, side: str, received: DataFrame, steps: list[_Step]) -> DataFrame:
-        """The packets that the blocks of ``side`` work out from the vectors sent to them."""
-        blocks = self._blocks[side].drop(*_ROUTES).groupBy("block")
-        met = self._by_block(received).cogroup(blocks)
-        return met.applyInArrow(lambda packets, block: _solved(packets, block, steps), _PACKET_ROWS)
-
-    def _send(self, side: str, solved: DataFrame, steps: list[_Step]) -> DataFrame:
-        """The vectors of ``side``, addressed to the other side's blocks that need them."""
-        n_blocks, routes = self._n_blocks, self._blocks[side].select("block", *_ROUTES)
-        met = self._at_home(side, solved).cogroup(routes.groupBy("block"))
-        return met.applyInArrow(
-            lambda packets, block: _routed(packets, block, n_blocks, steps), _PACKET_ROWS
-        )
-
-    def _solve_and_send(self, side: str, received: DataFrame, steps: list[_Step]) -> DataFrame:
-        """Both steps. With no pieces to add, vectors are solved at home and sent on at once."""
         if self._n_levels[side]:
-            return self._send(side, self._solve(side, received, steps), steps)
-        n_blocks = self._n_blocks
-        met = self._by_block(received).cogroup(self._blocks[side].groupBy("block"))
-        return met.applyInArrow(
-            lambda packets, block: _routed(_solved(packets, block, steps), block, n_blocks, steps),
-            _PACKET_ROWS,
-        )
-
-    def _vectors(self, side: str, solved: DataFrame, steps: list[_Step]) -> DataFrame:
-        def listed(packets: pa.Table) -> pa.Table:
-            tables = []
-            for fit, (own, step) in enumerate(_by_fit(packets, steps)):
-                parts = _contents(own, step.width, is_partial=False), _complete(own, step)
-                ids, vectors = (np.concatenate(part) for part in zip(*parts))
-                fits = np.full(len(ids), fit)
-                tables.append(pa.table({"fit": fits, "id": ids, "vector": to_vectors(vectors)}))
-            return pa.concat_tables(tables)
-
-        schema = "fit long, id long, vector array<double>"
-        rows = self._at_home(side, solved).applyInArrow(listed, schema)
-        return rows.select(F.lit(side).alias("side"), "*")
+            # A split key's home learns where it is needed, and, as negative numbers, where it lies.
+            places = F.explode(F.array("other_block", -1 - F.col("block"))).alias("other_block")
+            routes = rows.dropna(subset="home").select(F.col("home").alias("block"), "own", places)
+            rows = rows.unionByName(routes.distinct(), allowMissingColumns=True)
+        schema = ", ".join(["block int", *(f"{name} binary" for name in _ARRAY_TYPES)])
+        packed = self._placed(rows).groupBy("block").applyInArrow(_pack_block, schema)
+        return self._placed(packed)
 
-    def _at_home(self, side: str, solved: DataFrame) -> GroupedData:
-        """The packets of ``side`` by home block. Each level brings a key's pieces nearer."""
+    def _meet(
+        self,
+        side: str,
+        packets: DataFrame | None,
+        fits: Sequence[Fit],
+        work: _Work,
+        schema: StructType | str = _PACKET_ROWS,
+        arrays: Sequence[str] = tuple(_ARRAY_TYPES),
+    ) -> DataFrame:
+        """What ``work`` makes, fit by fit, of each block of ``side`` and the packets sent to it."""
+        steps = [
+            _Step(number, fit.width, fit.penalties[side], fit.without_fold)
+            for number, fit in enumerate(fits)
+        ]
+
+        def run(received: pa.Table, block: pa.Table) -> pa.Table:
+            return work(received, block, steps[block["fit"][0].as_py()])
+
+        every_fit = f"explode(sequence(0, {len(fits) - 1})) AS fit"
+        blocks = self._blocks[side].selectExpr("block", every_fit, *arrays).groupBy("block", "fit")
+        if packets is None:
+            return blocks.applyInArrow(lambda block: run(_PACKETS.empty_table(), block), schema)
+        return self._by_block(packets).cogroup(blocks).applyInArrow(run, schema)
+
+    def _at_home(
+        self,
+        side: str,
+        solved: DataFrame,
+        fits: Sequence[Fit],
+        work: _Work,
+        schema: StructType | str = _PACKET_ROWS,
+    ) -> DataFrame:
+        """``work`` on the solved packets of ``side`` at home. Each level brings pieces nearer."""
         piece = F.pmod(F.col("block") - F.col("home"), F.lit(self._n_blocks))
         nearer = (F.col("home") + F.floor(piece / self._pieces_per_sum)) % self._n_blocks
         block = F.when(F.col("home") == _WHOLE, F.col("block")).otherwise(nearer.cast("int"))
         for _ in range(self._n_levels[side] - 1):
             gathered = self._by_block(solved.withColumn("block", block))
             solved = gathered.applyInArrow(_add_pieces, _PACKET_ROWS)
-        return self._by_block(solved.withColumn("block", block))
+        arrived = solved.withColumn("block", block)
+        return self._meet(side, arrived, fits, work, schema, arrays=_ROUTES + _PIECES)
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        """One block per partition, in the same place as in the cached layouts."""
-        return rows.repartitionById(self._n_blocks, "block").groupBy("block")
+    def _solve_then(
+        self,
+        side: str,
+        received: DataFrame | None,
+        fits: Sequence[Fit],
+        work: _Work,
+        schema: StructType | str = _PACKET_ROWS,
+        solve: _Work | None = None,
+    ) -> DataFrame:
+        """Solve, and then ``work`` at home. With no pieces to add, one task can do both."""
+        solve = solve or _solved
+        if self._n_levels[side]:
+            return self._at_home(side, self._meet(side, received, fits, solve), fits, work, schema)
 
+        def both(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+            return work(solve(packets, block, step), block, step)
 
-class _Packet(NamedTuple):
-    block: int
-    home: int
-    ids: np.ndarray
-    values: np.ndarray
+        return self._meet(side, received, fits, both, schema)
+
+    def _by_block(self, packets: DataFrame) -> GroupedData:
+        return self._placed(packets).groupBy("block", "fit")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """One block per partition, in the same place as in the cached layouts."""
+        return rows.repartitionById(self._n_blocks, "block")
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("own", "ascending"), ("other_block", "ascending")])
-    own_ids, other_blocks = rows["own"].to_numpy(), rows["other_block"].to_numpy()
-    keys, firsts, own = np.unique(own_ids, return_index=True, return_inverse=True)
-    others, other = np.unique(rows["other"].to_numpy(), return_inverse=True)
-    routes = np.union1d(firsts, run_starts(other_blocks))
-    routes = routes[np.argsort(other_blocks[routes], kind="stable")]
+    entries = rows.filter(rows["other"].is_valid()).sort_by("own")
+    own, keys = pd.factorize(entries["own"].to_numpy())
+    other, others = pd.factorize(entries["other"].to_numpy())
+
+    at_home = rows.filter(rows["home"].is_null())
+    by_route = at_home.group_by(["other_block", "own"], use_threads=False)
+    routes = by_route.aggregate([]).sort_by("other_block")
+    wanted, places = routes["own"].to_numpy(), routes["other_block"].to_numpy()
     arrays = {
         "keys": keys,
-        "homes": rows["home"].fill_null(-1).to_numpy()[firsts],
+        "homes": entries["home"].fill_null(_WHOLE).to_numpy()[run_starts(own)],
         "others": others,
         "own": own,
         "other": other,
-        "target": rows["target"].to_numpy(),
-        "fold": rows["fold"].to_numpy(),
-        "route_keys": own_ids[routes],
-        "route_blocks": other_blocks[routes],
+        "target": entries["target"].to_numpy(),
+        "fold": entries["fold"].to_numpy(),
+        "route_keys": wanted[places >= 0],
+        "route_blocks": places[places >= 0],
+        "piece_keys": wanted[places < 0],
+        "piece_blocks": -1 - places[places < 0],
     }
     packed = {name: [arrays[name].astype(kind).tobytes()] for name, kind in _ARRAY_TYPES.items()}
     return pa.table({"block": rows["block"][:1]} | packed)
 
 
-def _solved(packets: pa.Table, block: pa.Table, steps: list[_Step]) -> pa.Table:
-    return _to_table(
-        _solve_block(block, _features(received, block, step.width), step)
-        for received, step in _by_fit(packets, steps)
-    )
-
-
-def _routed(packets: pa.Table, block: pa.Table, n_blocks: int, steps: list[_Step]) -> pa.Table:
-    return _to_table(_route(own, block, n_blocks, step) for own, step in _by_fit(packets, steps))
+def _solved(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+    return _solve_block(block, _contents(packets, step.width).of(_array(block, "others")), step)
 
 
-def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> Iterator[_Packet]:
+def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> pa.Table:
     """The vectors of a block's whole keys, and the partial normal equations of its split ones."""
-    keys, homes = _array(block, "keys"), _array(block, "homes")
-    is_used = _array(block, "fold") != step.without_fold
-    own, other, target = (_array(block, name)[is_used] for name in ("own", "other", "target"))
+    keys, homes, number = _array(block, "keys"), _array(block, "homes"), block["block"][0].as_py()
+    used = slice(None) if step.without_fold is None else _array(block, "fold") != step.without_fold
+    own, other, target = (_array(block, name)[used] for name in ("own", "other", "target"))
     sizes = np.bincount(own, minlength=len(keys))
     starts = np.cumsum(sizes) - sizes
 
-    def equations(rows: np.ndarray) -> np.ndarray:
-        return np.concatenate([features[other[rows]], target[rows][..., None]], axis=-1)
-
-    for key in np.flatnonzero((homes >= 0) & (sizes > 0)):
-        stacked = equations(starts[key] + np.arange(sizes[key]))
-        sums = stacked.T @ stacked
-        # The corner is not part of the equations, so it carries the row count.
-        sums[-1, -1] = sizes[key]
-        yield _Packet(block["block"][0].as_py(), homes[key], keys[[key]], sums.reshape(1, -1))
+    split = np.flatnonzero((homes >= 0) & (sizes > 0))
+    sums = np.empty((len(split), step.width + 1, step.width + 1))
+    for total, key in zip(sums, split):
+        rows = slice(starts[key], starts[key] + sizes[key])
+        stacked = np.column_stack([features.take(other[rows], axis=0), target[rows]])
+        total[:] = stacked.T @ stacked
+    # The corner is not part of the equations, so it carries the row count.
+    sums[:, -1, -1] = sizes[split]
 
     whole = np.flatnonzero((homes < 0) & (sizes > 0))
     whole = whole[np.argsort(sizes[whole], kind="stable")]
@@ -307,84 +371,122 @@ def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> Iterator
         at_once = math.ceil(_ROWS_PER_SOLVE / size)
         for first in range(low, high, at_once):
             alike = slice(first, min(first + at_once, high))
-            stack = equations(starts[whole[alike], None] + np.arange(size))
-            vectors[alike], _ = solve_stack(stack, np.full(len(stack), step.penalty * size))
-    if len(whole):
-        yield _Packet(block["block"][0].as_py(), _WHOLE, keys[whole], vectors)
+            rows = starts[whole[alike], None] + np.arange(size)
+            stack = features.take(other[rows], axis=0)
+            vectors[alike] = solve_stack(stack, target[rows], step.penalty * size)
+
+    pieces = _packets(step.fit, number, homes[split], _Vectors(keys[split], sums))
+    finished = _addressed(step, np.full(len(whole), number), _Vectors(keys[whole], vectors))
+    return pa.concat_tables([pieces, finished])
 
 
 def _add_pieces(packets: pa.Table) -> pa.Table:
-    """The same packets, but with only one for each split key of each fit."""
-    is_whole, sums = packets["home"].to_numpy() == _WHOLE, defaultdict(float)
-    for piece in packets.filter(~is_whole).to_pylist():
-        values = np.frombuffer(piece.pop("values"))
-        sums[tuple(piece.items())] += values
-    added = [dict(address, values=total.tobytes()) for address, total in sums.items()]
-    vectors = packets.filter(is_whole).cast(_PACKETS)
-    return pa.concat_tables([vectors, pa.Table.from_pylist(added, _PACKETS)])
-
-
-def _complete(packets: pa.Table, step: _Step) -> tuple[np.ndarray, np.ndarray]:
-    """The split keys that are at home in a block, and their vectors."""
+    """The same packets, but with only one for each split key."""
+    is_whole = packets["home"].to_numpy() == _WHOLE
+    vectors, pieces = packets.filter(is_whole).cast(_PACKETS), packets.filter(~is_whole)
+    if not len(pieces):
+        return vectors
+    sums, firsts = _summed(pieces, width=len(from_bytes(pieces["values"][:1], np.float64)))
+    fit, block, homes = (pieces[name].to_numpy()[firsts] for name in ("fit", "block", "home"))
+    return pa.concat_tables([vectors, _packets(fit, block, homes, sums)])
+
+
+def _summed(pieces: pa.Table, width: int) -> tuple[_Vectors, np.ndarray]:
+    """Each key with the sum of its pieces, and the row of its first piece."""
+    ids, parts = from_bytes(pieces["ids"], np.int64), from_bytes(pieces["values"], np.float64)
+    keys, firsts, owners = np.unique(ids, return_index=True, return_inverse=True)
+    sums = np.zeros((len(keys), width))
+    np.add.at(sums, owners, parts.reshape(-1, width))
+    return _Vectors(keys, sums), firsts
+
+
+def _finished(packets: pa.Table, step: _Step) -> _Vectors:
+    """The vectors of all keys that are at home in a block. The split ones are solved here."""
     side = step.width + 1
-    ids, parts = _contents(packets, side * side, is_partial=True)
-    keys, owners = np.unique(ids, return_inverse=True)
-    sums = np.zeros((len(keys), side, side))
-    np.add.at(sums, owners, parts.reshape(-1, side, side))
+    (keys, flat), _ = _summed(packets.filter(packets["home"].to_numpy() >= 0), side * side)
+    sums = flat.reshape(-1, side, side)
     ridge = step.penalty * sums[:, -1:, -1:] * np.eye(step.width)
-    return keys, np.linalg.solve(sums[:, :-1, :-1] + ridge, sums[:, :-1, -1:])[..., 0]
-
-
-def _route(packets: pa.Table, routes: pa.Table, n_blocks: int, step: _Step) -> Iterator[_Packet]:
-    """Address a home block's vectors to the other side's blocks."""
-    ids, vectors = _contents(packets, step.width, is_partial=False)
-    is_solved = np.isin(_array(routes, "route_keys"), ids)
-    wanted, blocks = (_array(routes, name)[is_solved] for name in _ROUTES)
-    order = np.argsort(ids)
-    rows = order[np.searchsorted(ids[order], wanted)]
-    for low, high in pairwise([*run_starts(blocks), len(blocks)]):
-        yield _Packet(blocks[low], _WHOLE, wanted[low:high], vectors[rows[low:high]])
-
-    split_keys, split_vectors = _complete(packets, step)
-    if len(split_keys):
-        yield from (_Packet(block, _WHOLE, split_keys, split_vectors) for block in range(n_blocks))
-
-
-def _features(packets: pa.Table, block: pa.Table, width: int) -> np.ndarray:
-    """The vectors that a block received, in the order of its ``others``."""
-    ids, vectors = _contents(packets, width, is_partial=False)
-    others = _array(block, "others")
-    features = np.zeros((len(others), width))
-    _, received, needed = np.intersect1d(ids, others, assume_unique=True, return_indices=True)
-    features[needed] = vectors[received]
-    return features
+    solutions = np.linalg.solve(sums[:, :-1, :-1] + ridge, sums[:, :-1, -1:])[..., 0]
+    return _contents(packets, step.width).plus(_Vectors(keys, solutions))
+
+
+def _routed(
+    packets: pa.Table,
+    block: pa.Table,
+    step: _Step,
+    routes: Sequence[str] = _ROUTES,
+    home: int = _WHOLE,
+) -> pa.Table:
+    """Address a home block's vectors to the other side's blocks that need them."""
+    ids, vectors = _finished(packets, step)
+    wanted, blocks = (_array(block, name) for name in routes)
+    rows = pd.Index(ids).get_indexer(wanted)
+    at = np.flatnonzero(rows >= 0)
+    return _addressed(step, blocks[at], _Vectors(wanted[at], vectors.take(rows[at], axis=0)), home)
+
+
+def _returned(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+    """Address the vectors of a home block's split keys to the blocks that hold their rows."""
+    return _routed(packets, block, step, _PIECES, _RETURNED)
+
+
+def _listed(packets: pa.Table, _: pa.Table, step: _Step) -> pa.Table:
+    ids, vectors = _finished(packets, step)
+    return pa.table({"fit": np.full(len(ids), step.fit), "id": ids, "vector": to_vectors(vectors)})
+
+
+def _errors(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+    """Solve a block for the last time, and predict its rows."""
+    features = _contents(packets, step.width).of(_array(block, "others"))
+    solved = _contents(_solve_block(block, features, step), step.width)
+    vectors = solved.plus(_contents(packets, step.width, _RETURNED)).of(_array(block, "keys"))
+    own, other, target = (_array(block, name) for name in ("own", "other", "target"))
+    errors = target.copy()
+    for first in range(0, len(own), _ROWS_PER_SOLVE):
+        rows = slice(first, first + _ROWS_PER_SOLVE)
+        errors[rows] -= np.einsum("ij,ij->i", vectors[own[rows]], features[other[rows]])
+
+    is_known = ~np.isnan(errors)
+    held_out = (_array(block, "fold") == step.without_fold)[is_known]
+    return pa.table(
+        {
+            "fit": [step.fit] * 2,
+            "held_out": [False, True],
+            "n": np.bincount(held_out, minlength=2),
+            "squared_target": np.bincount(held_out, target[is_known] ** 2, 2).astype(float),
+            "squared_error": np.bincount(held_out, errors[is_known] ** 2, 2).astype(float),
+        }
+    )
 
 
-def _to_table(packets_by_fit: Iterable[Iterable[_Packet]]) -> pa.Table:
-    rows = []
-    for fit, packets in enumerate(packets_by_fit):
-        for block, home, ids, values in packets:
-            for first in range(0, len(ids), _KEYS_PER_PACKET):
-                some = slice(first, first + _KEYS_PER_PACKET)
-                fields = int(block), fit, int(home), ids[some].tobytes(), values[some].tobytes()
-                rows.append(dict(zip(_PACKETS.names, fields)))
-    return pa.Table.from_pylist(rows, _PACKETS)
+def _addressed(step: _Step, blocks: np.ndarray, vectors: _Vectors, home: int = _WHOLE) -> pa.Table:
+    """Packets of vectors that are sorted by their ``blocks``. They are cut by offsets alone."""
+    lengths = np.diff(run_starts(blocks), append=len(blocks))
+    firsts = np.flatnonzero(positions_in_runs(lengths) % _KEYS_PER_PACKET == 0)
+    return _packets(step.fit, blocks[firsts], home, vectors, np.diff(firsts, append=len(blocks)))
 
 
-def _by_fit(packets: pa.Table, steps: list[_Step]) -> Iterator[tuple[pa.Table, _Step]]:
-    fits = packets["fit"].to_numpy()
-    return ((packets.filter(fits == fit), step) for fit, step in enumerate(steps))
+def _packets(
+    fit: np.ndarray | int,
+    block: np.ndarray | int,
+    home: np.ndarray | int,
+    vectors: _Vectors,
+    sizes: np.ndarray | None = None,
+) -> pa.Table:
+    """Packets that each take the next ``sizes`` of the vectors, by default one."""
+    sizes = np.ones(len(vectors.ids), dtype=int) if sizes is None else sizes
+    address = (np.full(len(sizes), part, np.int32) for part in (block, fit, home))
+    return pa.table([*address, *(to_bytes(part, sizes) for part in vectors)], schema=_PACKETS)
 
 
-def _contents(packets: pa.Table, width: int, is_partial: bool) -> tuple[np.ndarray, np.ndarray]:
-    chosen = packets.filter((packets["home"].to_numpy() != _WHOLE) == is_partial)
-    ids, values = (b"".join(chosen[name].to_pylist()) for name in ("ids", "values"))
-    return np.frombuffer(ids, np.int64), np.frombuffer(values).reshape(-1, width)
+def _contents(packets: pa.Table, width: int, home: int = _WHOLE) -> _Vectors:
+    chosen = packets.filter(packets["home"].to_numpy() == home)
+    values = from_bytes(chosen["values"], np.float64)
+    return _Vectors(from_bytes(chosen["ids"], np.int64), values.reshape(-1, width))
 
 
 def _array(block: pa.Table, name: str) -> np.ndarray:
-    """One of a block's arrays; empty if the block has no rows."""
-    return np.frombuffer(b"".join(block[name].to_pylist()), _ARRAY_TYPES[name])
+    return np.frombuffer(block[name][0].as_py(), _ARRAY_TYPES[name])
 
 
 def _random_vectors(ids: np.ndarray, width: int, seed: int) -> np.ndarray:

@@ -21,7 +21,6 @@ def solve_per_key(
     width: int,
     penalty: Column,
     max_rows: int = MAX_ROWS_PER_SOLVE,
-    scratch: Generations | None = None,
 ) -> DataFrame:
     """For each key, minimize ``sum((target - features . x)^2) + penalty * |x|^2`` exactly.
 
@@ -31,12 +30,11 @@ def solve_per_key(
 
     No task gathers much more than ``max_rows`` rows of a key. A larger key is cut into chunks,
     and each chunk is replaced by its QR triangle: ``width + 1`` rows with the same squared error
-    for every ``x``. That is repeated until the key is small. A loop passes ``scratch`` so that
-    each call's working table replaces the previous one.
+    for every ``x``. That is repeated until the key is small.
     """
     if max_rows < 4 * (width + 1):
         raise ValueError("chunks must be several times taller than wide, or they do not shrink")
-    scratch = scratch or Generations(rows.sparkSession)
+    scratch = Generations(rows.sparkSession)
     equation = F.array_append("features", F.col("target")).alias("equation")
     equations = rows.select(*keys, F.lit(1).cast("long").alias("n"), equation)
     gathered = [F.sum("n").alias("n"), F.collect_list("equation").alias("equations")]
@@ -90,21 +88,23 @@ def _solutions(keys: list[str], width: int, batches: Batches) -> Batches:
         for size in np.unique(sizes):
             alike = np.flatnonzero(sizes == size)
             stack = equations[starts[alike, None] + np.arange(size)]
-            solutions[alike], errors[alike] = solve_stack(stack, penalties[alike])
+            features, targets = stack[..., :-1], stack[..., -1]
+            solutions[alike] = solve_stack(features, targets, penalties[alike, None, None])
+            fitted = np.einsum("kij,kj->ki", features, solutions[alike])
+            errors[alike] = np.square(targets - fitted).sum(axis=1)
         yield pa.record_batch(
             {name: batch[name] for name in (*keys, "n")}
             | {"solution": to_vectors(solutions), "squared_error": errors}
         )
 
 
-def solve_stack(stack: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def solve_stack(
+    features: np.ndarray, targets: np.ndarray, penalty: np.ndarray | float
+) -> np.ndarray:
     """Solve equally tall problems together, in the dual form when that is the smaller system."""
-    features, targets = stack[..., :-1], stack[..., -1:]
-    transposed = features.transpose(0, 2, 1)
+    transposed, targets = features.transpose(0, 2, 1), targets[..., None]
     _, height, width = features.shape
-    ridge = penalties[:, None, None] * np.eye(min(height, width))
+    ridge = penalty * np.eye(min(height, width))
     if height < width:
-        solutions = transposed @ np.linalg.solve(features @ transposed + ridge, targets)
-    else:
-        solutions = np.linalg.solve(transposed @ features + ridge, transposed @ targets)
-    return solutions[..., 0], np.square(targets - features @ solutions).sum(axis=(1, 2))
+        return (transposed @ np.linalg.solve(features @ transposed + ridge, targets))[..., 0]
+    return np.linalg.solve(transposed @ features + ridge, transposed @ targets)[..., 0]
