@@ -11,7 +11,9 @@ from ratewright.sources import files
 from ratewright.sources.store import MAIN_TABLE, Store, Version
 from ratewright.sources.tables import small_table
 
-_WRITTEN_IN = "_written_in"
+# The number of the version that stored a row.
+WRITTEN_IN = "_written_in"
+
 _BUCKET = "bucket"
 _BUCKETED_TABLE = "buckets"
 
@@ -51,9 +53,9 @@ class KeyedTable:
         self._store = store
         self.name = name
         self._empty = small_table(store.spark, [], schema)
-        self._stored_schema = f"{schema}, {_WRITTEN_IN} int"
+        self._stored_schema = f"{schema}, {WRITTEN_IN} int"
         self._keys = list(keys)
-        self._newest_by = [*newest_by, _WRITTEN_IN]
+        self._newest_by = [*newest_by, WRITTEN_IN]
         self._max_layers = max_layers
         self._rows_per_bucket = rows_per_bucket
         self._version = store.latest(name)
@@ -66,7 +68,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, **notes: Any) -> None:
         """Insert or replace rows, given once per key, and store ``notes`` in the same step."""
         with self._store.draft(self.name) as version:
-            rows = changes.to(self._empty.schema).withColumn(_WRITTEN_IN, F.lit(version.number))
+            rows = changes.to(self._empty.schema).withColumn(WRITTEN_IN, F.lit(version.number))
             kept = self._layers()
             newest = [_Layer(version.number, version.write(MAIN_TABLE, rows).count(), 0)]
             if len(kept) >= self._max_layers:
@@ -89,6 +91,14 @@ class KeyedTable:
             rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
         return (self._newest(rows) if len(layers) > 1 else rows).select(*self._empty.columns)
 
+    def changes(self) -> DataFrame:
+        """A stream of all upserted rows, with ``WRITTEN_IN``.
+
+        It may include those of an upsert that was stopped. Its repetition then has a later number.
+        """
+        reader = self._store.spark.readStream.schema(self._stored_schema)
+        return reader.parquet(f"{self._store.folder}/{self.name}/v*/{MAIN_TABLE}")
+
     def _layers(self) -> list[_Layer]:
         return [_Layer(**layer) for layer in self.notes.get("layers", [])]
 

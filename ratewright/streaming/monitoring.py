@@ -1,5 +1,7 @@
 """Streams that watch the feed. A late event revises the day or week it belongs to, however late."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,23 +9,27 @@ from ratewright.functions.metrics import squared
 from ratewright.functions.ratings import MEMBER, both_sides
 from ratewright.functions.times import week_start
 from ratewright.models.effects import EffectModel
-from ratewright.operators.graph import members_of
+from ratewright.operators.joins import one_side
 from ratewright.operators.ranking import top_with_ties
 from ratewright.operators.totals import rating_totals
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.store import Store
 from ratewright.streaming.feeds import timed_ratings
-from ratewright.streaming.sinks import apply_once_per_batch, keep_aggregate
+from ratewright.streaming.lookups import apply_once_per_batch, frozen_stream
+from ratewright.streaming.sinks import keep_aggregate
 
 
 def watch_daily_error(store: Store, events: DataFrame, model: EffectModel) -> DataFrame:
     """A frozen model's mean error and RMSE on each day's ratings, and how many it could score."""
     schema = "event_date date, n bigint, n_scored bigint, error double, squared_error double"
     days = KeyedTable(store, "daily_error", schema, ["event_date"])
+    effects = frozen_stream(store, "daily_error_effects", model.by_side())
 
-    def revise(ratings: DataFrame) -> DataFrame:
+    def revise(ratings: DataFrame, known: DataFrame) -> DataFrame:
+        users = one_side(known, "user").withColumnRenamed("effect", "b_u")
+        movies = one_side(known, "movie").withColumnRenamed("effect", "b_i")
         dated = ratings.withColumn("event_date", F.col("event_time").cast("date"))
-        added = model.residuals(dated).select(
+        added = replace(model, users=users, movies=movies).residuals(dated).select(
             "event_date",
             F.lit(1).alias("n"),
             F.isnotnull("residual").cast("int").alias("n_scored"),
@@ -33,7 +39,8 @@ def watch_daily_error(store: Store, events: DataFrame, model: EffectModel) -> Da
         sums = [F.sum(name).alias(name) for name in added.columns[1:]]
         return days.read(only=dated).unionByName(added).groupBy("event_date").agg(*sums)
 
-    return apply_once_per_batch(store, days, timed_ratings(events), revise).select(
+    timed = events.dropna(subset="event_time")
+    return apply_once_per_batch(store, days, timed, effects, revise).select(
         "event_date",
         "n",
         "n_scored",
@@ -56,23 +63,19 @@ def watch_weekly_leaders(store: Store, events: DataFrame, k: int = 5) -> DataFra
 
 
 def watch_unseen_keys(store: Store, events: DataFrame, known: DataFrame) -> DataFrame:
-    """The feed's users and movies that the ``(side, id)`` table ``known`` lacks, with dates."""
-    schema = "side string, id bigint, n_events bigint, first_date date, last_date date"
-    unseen = KeyedTable(store, "unseen_keys", schema, MEMBER)
-
-    def summarize(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*MEMBER).agg(
-            F.sum("n_events").alias("n_events"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+    """The feed's users and movies that the ``(side, id)`` table ``known`` lacks, with dates.
 
-    def revise(ratings: DataFrame) -> DataFrame:
-        dates = [F.col("event_time").cast("date").alias(f"{end}_date") for end in ("first", "last")]
-        sightings = ratings.select(both_sides(), F.lit(1).alias("n_events"), *dates)
-        # Narrowing the known keys to the batch first means that they are scanned, not shuffled.
-        familiar = known.join(members_of(ratings), list(MEMBER), "left_semi")
-        new = summarize(sightings).join(familiar, list(MEMBER), "left_anti")
-        return summarize(unseen.read(only=sightings).unionByName(new))
-
-    return apply_once_per_batch(store, unseen, timed_ratings(events), revise)
+    The known keys enter the aggregate's state once, so a batch touches only its own keys.
+    """
+    familiar = frozen_stream(store, "known_keys", known.select(*MEMBER))
+    day = F.col("event_time").cast("date").alias("day")
+    sightings = timed_ratings(events).select(both_sides(), day)
+    by_member = sightings.unionByName(familiar, allowMissingColumns=True).groupBy(*MEMBER)
+    summary = by_member.agg(
+        F.count("day").alias("n_events"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.bool_or(F.isnull("day")).alias("is_known"),
+    )
+    unseen = summary.where("NOT is_known").drop("is_known")
+    return keep_aggregate(store, "unseen_keys", unseen, list(MEMBER))

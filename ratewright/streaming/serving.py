@@ -1,17 +1,21 @@
 """Streams of prediction requests: answering them, and finding the ratings that follow them."""
 
+import json
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR, clamp, has_pair
 from ratewright.functions.times import whole_seconds_between
 from ratewright.models.effects import EffectModel
-from ratewright.sources.store import Store
+from ratewright.session import shuffle_partitions
+from ratewright.sources.store import Store, Version
 from ratewright.streaming.feeds import timed_ratings
 from ratewright.streaming.sinks import append
 
+_MIN_PIECE_REQUESTS = 100
+
 
 def answer_requests(store: Store, requests: DataFrame, model: EffectModel) -> DataFrame:
     """Append a clamped ``prediction`` for every request; ``basis`` names the effects it had."""
@@ -29,21 +33,27 @@ def answer_requests(store: Store, requests: DataFrame, model: EffectModel) -> Da
 
 
 def match_feedback(
-    store: Store, requests: DataFrame, events: DataFrame, within_hours: int = 24, n_salts: int = 8
+    store: Store,
+    requests: DataFrame,
+    events: DataFrame,
+    within_hours: int = 24,
+    typical_requests: DataFrame | None = None,
 ) -> DataFrame:
     """Append each request with each rating of its pair that follows ``within_hours``.
 
     Either side may arrive first and arbitrarily late, so both stay in the join's state. The
-    day is part of the join key: a row is compared only with its pair's rows of nearby days. A hot
-    pair's requests of one day are dealt over ``n_salts`` keys, and each rating is offered to all
-    of them. Keep that number the same for the life of a checkpoint.
+    day is part of the join key: a row is compared only with its pair's rows of nearby days.
+
+    A stream cannot be sampled. ``typical_requests`` is a stored table that shows which pairs are
+    hot. Their requests are dealt over several keys, and only their ratings are kept under each.
     """
+    n_salts = _salts_per_pair(store, typical_requests)
     first_day = F.col("requested_at").cast("date")
     days = F.array(*(F.date_add(first_day, i) for i in range(math.ceil(within_hours / 24) + 1)))
     waiting = requests.where(has_pair()).withColumn("day", F.explode(days))
     ratings = timed_ratings(events).withColumn("day", F.col("event_time").cast("date"))
-    waiting = waiting.withColumn("salt", F.pmod(F.hash("request_id"), F.lit(n_salts)))
-    ratings = ratings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    waiting = waiting.withColumn("salt", F.pmod(F.hash("request_id"), n_salts))
+    ratings = ratings.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
     asked, rated = F.col("requested_at"), F.col("event_time")
     in_time = rated.between(asked, asked + F.make_dt_interval(hours=F.lit(within_hours)))
@@ -51,3 +61,22 @@ def match_feedback(
     delay = whole_seconds_between(asked, rated).alias("delay_seconds")
     feedback = matches.select("request_id", "event_id", "rating", delay)
     return append(store, {"feedback": feedback})["feedback"]
+
+
+def _salts_per_pair(store: Store, requests: DataFrame | None) -> Column:
+    """Over how many keys each pair is dealt. The state depends on it, so it is settled only once.
+
+    A piece is a quarter of a shuffle partition, so at most four pairs per partition can be hot.
+    """
+
+    def find_hot_pairs(version: Version) -> None:
+        version.notes["salts"] = {}
+        if requests is not None:
+            pairs = requests.where(has_pair()).select(F.concat_ws(":", *PAIR).alias("pair"))
+            piece = max(pairs.count() / (4 * shuffle_partitions(store.spark)), _MIN_PIECE_REQUESTS)
+            hot = pairs.groupBy("pair").count().where(F.col("count") > piece).collect()
+            version.notes["salts"] = {pair: math.ceil(count / piece) for pair, count in hot}
+
+    salts = store.once("feedback_salts", None, find_hot_pairs).notes["salts"]
+    by_pair = F.from_json(F.lit(json.dumps(salts)), "map<string, int>")
+    return F.coalesce(F.try_element_at(by_pair, F.concat_ws(":", *PAIR)), F.lit(1))

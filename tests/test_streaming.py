@@ -1,5 +1,6 @@
 """Streams fed in a shuffled order, with repeats, and stopped at the worst moment."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from ratewright.models.effects import fit_effects
 from ratewright.models.factors import FactorSettings
 from ratewright.models.hybrid import fit_hybrid
 from ratewright.models.online import OnlineLearner
-from ratewright.plans import streams_sql
+from ratewright.plans import streams, streams_sql
 from ratewright.sources.archive import replay
 from ratewright.sources.delimited import stream_lines
 from ratewright.sources.keyed_table import KeyedTable
@@ -104,6 +105,40 @@ def test_feedback_is_matched_across_restarts_whichever_side_comes_first(
     assert_same_rows(matches, run_sql(odd_dir, streams_sql.REQUESTS_WITH_FEEDBACK))
 
 
+def test_only_a_hot_pairs_ratings_are_kept_more_than_once(spark, store, tmp_path):
+    requests = [(i, max(i - 900, 0), 7, ASKED) for i in range(1_000)]
+    events = [(user, user, 7, "rate", 4.0, ASKED, ASKED) for user in range(50)]
+    data_dir = write_tables(tmp_path, score_requests=requests, rating_events=events)
+
+    matches = streams.stream_match_feedback(spark, data_dir, store.folder)
+
+    assert_same_rows(matches, run_sql(data_dir, streams_sql.REQUESTS_WITH_FEEDBACK))
+    state = spark.read.format("statestore").option("joinSide", "right")
+    kept = state.load(f"{store.folder}/checkpoints/feedback").groupBy("value.event_id").count()
+    assert dict(kept.collect()) == {user: 1 if user else 10 for user in range(50)}
+
+
+def test_a_later_batch_needs_no_stored_table_but_the_streams_own_state(
+    spark, odd_dir, store, tmp_path, frozen
+):
+    events = run_sql(odd_dir, "FROM rating_events")
+    feed = Feed(spark, tmp_path, "rating_events", events)
+    feed.deliver()
+    learning.keep_user_effects(store, feed.stream, frozen)
+    stored = {path: path.read_bytes() for path in Path(store.folder).glob("user_*/**/*.parquet")}
+    # The model's files are damaged on purpose, so that any scan of them would fail.
+    for path in stored:
+        path.write_bytes(b"unreadable")
+
+    feed.deliver()
+    learning.keep_user_effects(store, feed.stream, replace(frozen, movies=frozen.movies.limit(0)))
+
+    for path, content in stored.items():
+        path.write_bytes(content)
+    table = learning.keep_user_effects(store, feed.stream, frozen).where("n_events > 0")
+    assert_same_rows(table, run_sql(odd_dir, streams_sql.ADAPTED_USER_EFFECTS))
+
+
 def test_requests_are_answered_once_though_a_batch_is_replayed(
     spark, odd_dir, store, tmp_path, frozen
 ):
