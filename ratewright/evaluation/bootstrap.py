@@ -7,7 +7,7 @@ shuffled more than once, and every method is judged on the same resamples.
 
 import math
 from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from ratewright.functions.metrics import squared
 from ratewright.functions.ratings import PAIR
 from ratewright.operators.ranking import number_rows
 
-# A Poisson(1) count above this has a chance below 1e-10.
-_MAX_COPIES = 12
+# A lot is a multiple of this, so no count with a smaller chance can be drawn.
+_SMALLEST_CHANCE = 2.0**-53
 
 
 def rmse_intervals(
@@ -63,8 +63,9 @@ def rmse_intervals(
 
 def _poisson(lot: Column) -> Column:
     """The Poisson(1) count at a uniform ``lot``."""
-    limits = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(_MAX_COPIES)))
-    count = F.when(lot < limits[0], 0)
+    chances = (math.exp(-1) / math.factorial(k) for k in count())
+    limits = list(accumulate(takewhile(lambda chance: chance >= _SMALLEST_CHANCE, chances)))
+    copies = F.when(lot < limits[0], 0)
     for k, limit in enumerate(limits[1:], start=1):
-        count = count.when(lot < limit, k)
-    return count.otherwise(_MAX_COPIES)
+        copies = copies.when(lot < limit, k)
+    return copies.otherwise(len(limits))

@@ -1,6 +1,7 @@
 """A user-by-movie matrix held as ``cells``: ``(user_id, movie_id, value)``, zero elsewhere."""
 
 from dataclasses import dataclass
+from itertools import count, islice
 from typing import Self
 
 import numpy as np
@@ -75,14 +76,15 @@ def principal_patterns(
     cells: DataFrame,
     k: int = 3,
     tolerance: float = 0.01,
-    max_iterations: int = 100,
+    max_iterations: int | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The ``k`` largest singular values and their right vectors, a ``loading`` per movie.
 
     This is a restarted block Krylov method. Each movie's row holds its share of a few ``basis``
     vectors and of their ``image`` under ``transpose(R) R``; only their inner products leave the
-    executors. It stops when each residual is within ``tolerance`` times its eigenvalue.
+    executors. It stops when each residual is within ``tolerance`` times its eigenvalue. Only if
+    ``max_iterations`` is given does it give up before, with ``NotConverged``.
     """
     block = k + 5
     states = Generations(cells.sparkSession, keep=2)
@@ -92,7 +94,7 @@ def principal_patterns(
     start = random_vector(seed, "movie_id", block).alias("vector")
     vectors = cells.select("movie_id").distinct().select("movie_id", start)
     with SparseMatrix(cells) as matrix:
-        for _ in range(max_iterations):
+        for _ in islice(count(), max_iterations):
             state = states.save(_extend(matrix, states.save(vectors), n_kept, n_new))
             size = n_kept + n_new
             estimate = _estimate(gram(state, both, 2 * size), size)

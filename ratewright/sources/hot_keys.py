@@ -5,15 +5,17 @@ Spark carries through filters, joins, renames and scratch copies. So every later
 columns knows which keys to salt, without looking at the data again.
 """
 
+import json
 import math
 import re
 import uuid
-from collections import OrderedDict, defaultdict
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewright.functions.ratings import PAIR
 from ratewright.sources import files
@@ -25,9 +27,8 @@ _MARK = "hot_keys"
 _PENDING_MARK = "hot_keys_pending"
 _MIN_SIGHTINGS = 20
 
-# The samples that may yet be needed, oldest first. Forgetting one only leaves its joins unsalted.
-_pending: OrderedDict[str, Callable[[], DataFrame]] = OrderedDict()
-_MAX_PENDING = 1_000
+# Metadata is stored with a table. What another process left there may name files that are gone.
+_THIS_PROCESS = uuid.uuid4().hex
 
 # A hot key is cut until each piece is at most this share of an average shuffle partition.
 _PIECE_SIZE = 0.25
@@ -65,19 +66,23 @@ def mark_hot_keys(scan: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return scan
 
 
-def mark_when_needed(scan: DataFrame) -> DataFrame:
-    """Like ``mark_hot_keys`` for a lasting table, which is sampled only once a join asks.
+def scan_marked(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A scan of a lasting table of any kind. If it has pairs, it is sampled once a join asks.
 
-    A table that has no pairs is returned as it is.
+    The id columns carry all that is needed to open the table again, so nothing is remembered here.
     """
-    if not set(PAIR) <= set(scan.columns):
+    scan = spark.read.load(path, file_format, schema, **(options or {})).to(schema)
+    if not set(PAIR) <= set(schema.names):
         return scan
-    ticket = uuid.uuid4().hex
-    _pending[ticket] = cache(partial(mark_hot_keys, scan))
-    if len(_pending) > _MAX_PENDING:
-        _pending.popitem(last=False)
+    ticket = json.dumps([uuid.uuid4().hex, path, file_format, schema.toDDL(), options or {}])
     for key in PAIR:
-        scan = scan.withMetadata(key, {_PENDING_MARK: [ticket, key]})
+        scan = scan.withMetadata(key, {_PENDING_MARK: [_THIS_PROCESS, ticket, key]})
     return scan
 
 
@@ -94,12 +99,20 @@ def pieces_per_key(rows: DataFrame, key: str) -> Column | None:
 
 def _marks(rows: DataFrame, key: str) -> dict[str, dict[str, object]]:
     metadata = rows.schema[key].metadata
-    ticket, column = metadata.get(_PENDING_MARK, (None, None))
-    if sampled := _pending.get(ticket):
-        metadata = sampled().schema[column].metadata
+    process, *source = metadata.get(_PENDING_MARK, [None])
+    if process == _THIS_PROCESS:
+        ticket, column = source
+        metadata = _sampled(rows.sparkSession, ticket)[column].metadata
     return metadata.get(_MARK, {})
 
 
+@lru_cache(maxsize=1_000)
+def _sampled(spark: SparkSession, ticket: str) -> StructType:
+    """The marked columns of an opened table. One that left the cache is only sampled again."""
+    _, *source, options = json.loads(ticket)
+    return mark_hot_keys(spark.read.load(*source, **options)).schema
+
+
 def _broadcast_bytes(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

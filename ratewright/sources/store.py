@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.session import concurrently
 from ratewright.sources import files
-from ratewright.sources.hot_keys import mark_when_needed
+from ratewright.sources.hot_keys import scan_marked
 from ratewright.sources.workspace import new_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -72,9 +72,8 @@ class Version:
 
     def read(self, table: str = MAIN_TABLE) -> DataFrame:
         """A scan of one table, with its columns in the order written and its hot keys marked."""
-        layout, schema = self.layouts[table], self.schema(table)
-        reader = self.spark.read.format(layout["format"]).options(**layout["options"])
-        return mark_when_needed(reader.schema(schema).load(self.table_path(table)).to(schema))
+        layout, path, schema = self.layouts[table], self.table_path(table), self.schema(table)
+        return scan_marked(self.spark, path, schema, layout["format"], layout["options"])
 
     def write(
         self,
@@ -120,6 +119,14 @@ class Store:
             if files.exists(self.spark, f"{Version(self, name, number).path}/{_MANIFEST}"):
                 yield self.version(name, number)
 
+    def find(self, version_id: str) -> Version | None:
+        """The complete version that has this ``Version.id``, if there is one."""
+        name, _, last = version_id.rpartition("/")
+        number = _VERSION_NAME.fullmatch(last)
+        if number and files.exists(self.spark, f"{self.folder}/{version_id}/{_MANIFEST}"):
+            return self.version(name, int(number[1]))
+        return None
+
     def latest(self, name: str) -> Version | None:
         """The newest complete version of a result, if there is one."""
         return next(self.versions(name), None)

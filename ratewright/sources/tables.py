@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewright.functions.ratings import is_valid_rating
-from ratewright.sources.hot_keys import mark_when_needed
+from ratewright.sources.hot_keys import scan_marked
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
@@ -76,4 +76,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return mark_when_needed(spark.read.schema(SCHEMAS[name]).parquet(path))
+    return scan_marked(spark, path, StructType.fromDDL(SCHEMAS[name]))

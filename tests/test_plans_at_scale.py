@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR
 from ratewright.operators.joins import lookup
+from ratewright.operators.merging import apply_decisions, decide
 from ratewright.operators.ranking import top_k_per_group
 from ratewright.operators.sparse_matrix import SparseMatrix
 from ratewright.operators.totals import rating_totals
@@ -93,6 +94,24 @@ def test_a_table_is_sampled_only_when_a_join_asks_and_only_once(spark, small_dir
     assert len(sampled) == 1
 
 
+def test_a_table_keeps_its_salts_however_many_others_were_sampled_since(marked_ratings):
+    before = str(hot_keys.pieces_per_key(marked_ratings, "movie_id"))
+    hot_keys._sampled.cache_clear()
+    assert "CASE" in before
+    assert str(hot_keys.pieces_per_key(marked_ratings, "movie_id")) == before
+
+
+def test_a_small_merge_does_not_shuffle_the_table(spark, small_dir, capsys):
+    columns = "id AS user_id", "id % 999 AS movie_id", "rand(1) AS rating", "id AS ts"
+    current = materialize(spark.range(200_000).selectExpr(*columns))
+    decisions = materialize(decide(read_table(spark, small_dir, "rating_events")).limit(5))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        merged = apply_decisions(current, decisions)
+        plan = final_plan(merged.where("ts < 10 OR origin != 'kept'"), capsys)
+    assert re.findall(r"(\w+)Join .*Left(?:Anti|Semi)", plan) == ["BroadcastHash"] * 2
+    assert "FullOuter" not in plan
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, marked_ratings, how):
     movies = spark.range(-1, 500).selectExpr("id AS movie_id", "2 * id AS value")
