@@ -1,9 +1,10 @@
-"""The command line: list or run the jobs, run the whole study, tune a model, or score pairs."""
+"""The command line: list or run the jobs, run the study, and tune, serve or score from models."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from ratewright.plans.study import tune_train_and_validate
 from ratewright.session import start_session
 from ratewright.sources.store import Store
 from ratewright.sources.workspace import release_scratch
+from ratewright.stages.service import ServiceRecord
 from ratewright.stages.serving import score_delivery
 from ratewright.stages.study import run_study
 
@@ -44,6 +46,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     score.add_argument("--model", required=True, help="the output folder that holds the model")
     score.add_argument("--pairs", required=True, help="Parquet files with user_id and movie_id")
     score.add_argument("--delivery", default="pairs", help="a name for these predictions")
+    score.add_argument("--version", help="a model's id, if not that of the one in service")
+
+    service = commands.add_parser("service", help="show or change which model is in service")
+    service.add_argument("--model", required=True, help="the output folder that holds the models")
+    change = service.add_mutually_exclusive_group()
+    change.add_argument("--promote", metavar="ID", help="such as hybrid_model/v000002")
+    change.add_argument("--roll-back", action="store_true", help="undo the last promotion")
+    service.add_argument("--since", type=datetime.fromisoformat, help="in UTC; by default now")
 
     for command in (run, tune):
         command.add_argument("--data", required=True, help="the folder of NAME.parquet tables")
@@ -51,12 +61,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for command in (run, study, tune, score):
         command.add_argument("--out", required=True, help="where to store results; reuse to resume")
+    for command in (run, study, tune, score, service):
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     return parser.parse_args(argv)
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Do any command but ``list``, and return its result, which is stored under ``--out``."""
+    """Do any command but ``list``, and return its stored result."""
     if arguments.command == "study":
         penalties = arguments.user_penalty, arguments.movie_penalty
         settings = FactorSettings(arguments.factors, *penalties, seed=arguments.seed)
@@ -66,7 +77,15 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         return tune_train_and_validate(spark, arguments.data, arguments.out, *grid, arguments.seed)
     if arguments.command == "score":
         pairs = spark.read.parquet(arguments.pairs)
-        return score_delivery(spark, arguments.model, pairs, arguments.out, arguments.delivery)
+        destination = arguments.out, arguments.delivery
+        return score_delivery(spark, arguments.model, pairs, *destination, arguments.version)
+    if arguments.command == "service":
+        record = ServiceRecord(Store(spark, arguments.model))
+        if arguments.promote:
+            record.promote(arguments.promote, arguments.since)
+        if arguments.roll_back:
+            record.roll_back(arguments.since)
+        return record.as_table()
     job = jobs()[arguments.job]
     if stores_results(job):
         return job(spark, arguments.data, arguments.out)

@@ -13,6 +13,8 @@ from ratewright.operators.alternating import Limits
 from ratewright.operators.joins import one_side
 from ratewright.sources.store import Version
 
+MODEL_TABLES = ("movie_effects", "user_effects", "movie_factors", "user_factors")
+
 
 @dataclass(frozen=True)
 class HybridModel:
