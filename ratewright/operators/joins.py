@@ -13,7 +13,7 @@ _SALT = "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has each key once and no null key.
+    """Join ``rows`` to a ``table`` that has no null key, and one row or a short list per key.
 
     Nothing is hinted: Spark broadcasts the table when it measures it as small, and otherwise
     shuffles. Two things keep that shuffle even. Keys that ``mark_hot_keys`` found are salted.

@@ -7,9 +7,16 @@ import pytest
 from ratewright.operators import correlations, graph
 from ratewright.operators.correlations import correlated_movies
 from ratewright.operators.sparse_matrix import principal_patterns
-from ratewright.plans import structure
+from ratewright.plans import structure, structure_sql
 from ratewright.sources.tables import small_table
-from tests.support import assert_same_rows, ratings_frame, valid_ratings, with_baseline
+from tests.support import (
+    assert_same_rows,
+    ratings_frame,
+    root_mean_square,
+    run_sql,
+    valid_ratings,
+    with_baseline,
+)
 
 CELLS = "user_id bigint, movie_id bigint, value double"
 
@@ -129,3 +136,15 @@ def test_patterns_that_the_matrix_lacks_are_left_out(spark, scale, expected):
     cells = small_table(spark, [(1, 1, 3 * scale), (1, 2, 4 * scale), (2, 3, 0.0)], CELLS)
     found = principal_patterns(cells).select("pattern", "singular_value").distinct()
     assert_same_rows(found, expected)
+
+
+def test_neighbors_predict_as_stated_and_beat_the_baseline(spark, medium_dir, store):
+    found = structure.predict_from_neighbors(spark, medium_dir, store.folder).toArrow()
+
+    assert_same_rows(found, run_sql(medium_dir, structure_sql.NEIGHBOR_PREDICTIONS))
+    assert set(found["n_neighbors"].to_pylist()) == set(range(11))
+    rows = valid_ratings(medium_dir, "holdout_ratings").merge(found.to_pandas())
+    errors = [root_mean_square(rows.rating - guess) for guess in (rows.baseline, rows.prediction)]
+    reported = store.read("neighbor_predictions", "accuracy").first()
+    assert tuple(reported) == pytest.approx((len(rows), *errors))
+    assert reported.rmse < reported.baseline_rmse
