@@ -40,7 +40,7 @@ class TreeSettings:
     discount: float = 0.8
     concentration: float = 100.0
     block_bytes: int = 8 << 20
-    bucket_tokens: int = 750_000
+    bucket_tokens: int = 350_000
     n_waves: int = 3
 
     def __post_init__(self) -> None:
@@ -81,7 +81,7 @@ class Trunk:
     def probabilities(
         self, states: np.ndarray, counts: Sequence[np.ndarray], left_out: np.ndarray | int = 0
     ) -> np.ndarray:
-        """The probabilities of words that followed their state's last d tokens ``counts[d]`` times."""
+        """The chances of words that followed their state's last d tokens ``counts[d]`` times."""
         left_out, extra = np.broadcast_to(left_out, len(states)), self.settings.pseudo_count
         total = self.n_tokens[ROOT] + extra * (self.n_words[ROOT] + 1)
         chances = (counts[0] - left_out + extra) / (total - left_out)
