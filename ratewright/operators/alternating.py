@@ -35,6 +35,7 @@ from ratewright.operators.arrays import (
 )
 from ratewright.operators.joins import lookup, one_side, union_all
 from ratewright.operators.ridge import solve_stack
+from ratewright.session import concurrently
 from ratewright.sources.workspace import Generations, materialize
 
 # A smaller block costs more to schedule than to solve.
@@ -68,6 +69,17 @@ _PACKETS = pa.schema(
 )
 _PACKET_ROWS = from_arrow_schema(_PACKETS)
 
+_ERRORS = pa.schema(
+    {
+        "fit": pa.int64(),
+        "held_out": pa.bool_(),
+        "n": pa.int64(),
+        "squared_target": pa.float64(),
+        "n_scored": pa.int64(),
+        "squared_error": pa.float64(),
+    }
+)
+
 # The arrays of a block. Row ``i`` links ``keys[own[i]]`` with ``others[other[i]]``, and ``homes``
 # goes with ``keys``. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]``, and
 # block ``piece_blocks[j]`` of this side has a piece of ``piece_keys[j]``. Both lists are at home.
@@ -171,6 +183,8 @@ class BlockedMatrix:
             rows = lookup(rows, split, key).withColumns(placement).drop("n")
         self.rows = materialize(rows)
         self._blocks = {side: self._lay_out(side).persist() for side in SIDES}
+        # Spark knows how a cache is partitioned only once it is filled, and else shuffles it again.
+        concurrently(rows.sparkSession, [blocks.count for blocks in self._blocks.values()])
 
     def __enter__(self) -> Self:
         return self
@@ -198,16 +212,16 @@ class BlockedMatrix:
     def errors(self, fits: Sequence[Fit], iterations: int, seed: int) -> DataFrame:
         """How well the vectors of ``alternate`` predict the rows in and outside each fit's fold.
 
-        Returns ``(fit, held_out, n, squared_target, squared_error)`` over the rows that have both
-        vectors. Rows are predicted in their users' blocks, so no vector is stored or joined.
+        By ``fit`` and ``held_out``, it sums ``n`` and ``squared_target`` over all rows, and
+        ``n_scored`` and ``squared_error`` over those that have both vectors. Rows are predicted in
+        their users' blocks, so no vector is stored or joined.
         """
         received = self._at_home("movie", self._movies(fits, iterations, seed), fits, _routed)
         if self._n_levels["user"]:
             received = received.union(self._solve_then("user", received, fits, _returned))
-        sums = {"n": "long", "squared_target": "double", "squared_error": "double"}
-        schema = ", ".join(["fit long, held_out boolean", *map(" ".join, sums.items())])
-        by_fit = self._meet("user", received, fits, _errors, schema).groupBy("fit", "held_out")
-        totals = by_fit.agg(*(F.sum(name).alias(name) for name in sums))
+        by_block = self._meet("user", received, fits, _errors, from_arrow_schema(_ERRORS))
+        sums = (F.sum(name).alias(name) for name in _ERRORS.names[2:])
+        totals = by_block.groupBy("fit", "held_out").agg(*sums)
         return materialize(totals, free_shuffles=True)
 
     def _movies(self, fits: Sequence[Fit], iterations: int, seed: int) -> DataFrame:
@@ -446,17 +460,10 @@ def _errors(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
         rows = slice(first, first + _ROWS_PER_SOLVE)
         errors[rows] -= np.einsum("ij,ij->i", vectors[own[rows]], features[other[rows]])
 
-    is_known = ~np.isnan(errors)
-    held_out = (_array(block, "fold") == step.without_fold)[is_known]
-    return pa.table(
-        {
-            "fit": [step.fit] * 2,
-            "held_out": [False, True],
-            "n": np.bincount(held_out, minlength=2),
-            "squared_target": np.bincount(held_out, target[is_known] ** 2, 2).astype(float),
-            "squared_error": np.bincount(held_out, errors[is_known] ** 2, 2).astype(float),
-        }
-    )
+    held_out = _array(block, "fold") == step.without_fold
+    measures = np.ones(len(own)), target**2, ~np.isnan(errors), np.nan_to_num(errors) ** 2
+    sums = (np.bincount(held_out, values, minlength=2) for values in measures)
+    return pa.table([[step.fit] * 2, [False, True], *sums], schema=_ERRORS)
 
 
 def _addressed(step: _Step, blocks: np.ndarray, vectors: _Vectors, home: int = _WHOLE) -> pa.Table:

@@ -106,8 +106,8 @@ def test_a_small_merge_does_not_shuffle_the_table(spark, small_dir, capsys):
     current = materialize(spark.range(200_000).selectExpr(*columns))
     decisions = materialize(decide(read_table(spark, small_dir, "rating_events")).limit(5))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        merged = apply_decisions(current, decisions)
-        plan = final_plan(merged.where("ts < 10 OR origin != 'kept'"), capsys)
+        apply_decisions(current, decisions).explain()
+    plan = capsys.readouterr().out
     assert re.findall(r"(\w+)Join .*Left(?:Anti|Semi)", plan) == ["BroadcastHash"] * 2
     assert "FullOuter" not in plan
 
