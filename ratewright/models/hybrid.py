@@ -1,6 +1,7 @@
 """The hybrid model: unregularized effects, plus latent factors of what they leave unexplained."""
 
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ratewright.models.effects import EffectModel, fit_effects
 from ratewright.models.factors import Factors, FactorSettings, blocked_residuals, fit_factors
 from ratewright.operators.alternating import Limits
 from ratewright.operators.joins import one_side
+from ratewright.session import concurrently
 from ratewright.sources.store import Version
 
 MODEL_TABLES = ("movie_effects", "user_effects", "movie_factors", "user_factors")
@@ -47,9 +49,9 @@ class HybridModel:
     def save(self, version: Version) -> "HybridModel":
         """Write the model into a draft version, and return the copy that reads from there."""
         version.notes["settings"] = asdict(self.settings)
-        self.effects.save(version)
         tables = {"user_factors": self.factors.users, "movie_factors": self.factors.movies}
-        version.write_all(tables)
+        writes = [partial(self.effects.save, version), partial(version.write_all, tables)]
+        concurrently(version.spark, writes)
         return self.load(version)
 
     @classmethod
@@ -81,7 +83,9 @@ def fit_hybrid(
     ratings: DataFrame, settings: FactorSettings = FactorSettings(), limits: Limits = Limits()
 ) -> HybridModel:
     """Fit the effects, then factorize their residuals."""
-    effects = fit_effects(ratings).materialized()
+    spark = ratings.sparkSession
+    steps = [lambda: fit_effects(ratings).materialized(), partial(start_python_workers, spark)]
+    effects, _ = concurrently(spark, steps)
     with blocked_residuals(ratings, effects, limits=limits) as residuals:
         (factors,) = fit_factors(residuals, settings)
     return HybridModel(effects, factors, settings)

@@ -1,10 +1,11 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def start_python_workers(spark: SparkSession) -> None:
+    """Have every core start its Python worker, which takes seconds. Do it beside other work."""
+
+    def load_libraries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from batches
+
+    one_row_per_core = spark.range(spark.sparkContext.defaultParallelism)
+    one_row_per_core.mapInPandas(load_libraries, "id long").write.save(format="noop", mode="append")
+
+
 def concurrently(
     spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 4
 ) -> list[T]:
