@@ -8,6 +8,7 @@ again by the next, so a lost executor costs only its share of one stage.
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm import jobs
+from ratewright.llm.packing import assemble_sequences
 from ratewright.sources.store import Store
 
 STAGES = [
@@ -22,11 +23,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the ``documents`` in ``sf_dir``, and return the packed pieces.
 
     Every stage's result is kept under ``out_dir``, by default a new folder in the one that
-    ``spark.checkpoint.dir`` names. A null text is treated as an empty one. The filters keep extra
-    columns and judge repeated rows alike, of which one then survives as a near-duplicate of the
-    others. No documents give no pieces.
+    ``spark.checkpoint.dir`` names. Beside them lie the assembled ``sequences``, a row each.
+
+    A null text is treated as an empty one. The filters keep extra columns and judge repeated rows
+    alike, of which one survives as a near-duplicate of the others. No documents give no pieces.
     """
     store, docs = Store(spark, out_dir), jobs.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = store.publish(name, stage(spark, docs, sf_dir))
+    store.publish("sequences", assemble_sequences(docs))
     return docs

@@ -23,6 +23,9 @@ from ratewright.sources.workspace import materialize
 _BITS = 64
 _SHINGLES_PER_STEP = 1 << 15
 
+# What a row's key takes in a broadcast table, apart from its id.
+_KEY_BYTES = 100
+
 
 def fingerprint(text: Column | str, shingle_words: int = 3, seed: int = 42) -> Column:
     """The 64-bit SimHash of a whole text's word shingles, repeats included, as a long.
@@ -85,15 +88,28 @@ def drop_near_duplicates(
     max_distance: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_broadcast_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: the one with the smallest id.
 
-    That holds for repeated rows, repeated ids and null ids too.
+    That holds for repeated rows, repeated ids and null ids too. The others are taken out by their
+    keys. If those measure at most ``max_broadcast_bytes`` they are broadcast and no text is
+    shuffled, apart from that of a leader whose row is repeated. More keys need a shuffled join.
     """
     grouped = _components(docs, shingle_words, max_distance, id_col, text_col)
-    leaders = grouped.where("member = leader").select("member").distinct()
-    rows = docs.select(_identity(id_col, text_col), whole_row()).dropDuplicates(["member"])
-    return unwrap(rows.join(leaders, "member", "left_semi"), {})
+    leads = (F.col("member") == F.col("leader")).alias("leads")
+    copies = grouped.where("component_size > 1").groupBy("member", leads).count()
+    surplus = materialize(copies.where("NOT leads OR count > 1"))
+    key_bytes = _KEY_BYTES + F.zeroifnull(F.octet_length(F.col("member.id").cast("string")))
+    n_bytes, n_leaders = surplus.agg(F.zeroifnull(F.sum(key_bytes)), F.count_if("leads")).first()
+    surplus = F.broadcast(surplus) if n_bytes <= max_broadcast_bytes else surplus
+
+    rows = docs.select(_identity(id_col, text_col), whole_row())
+    kept = rows.join(surplus, "member", "left_anti")
+    if n_leaders:
+        repeated = rows.join(surplus.where("leads"), "member", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["member"]))
+    return unwrap(kept, {})
 
 
 def _components(

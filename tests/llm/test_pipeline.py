@@ -33,6 +33,8 @@ def test_each_stage_removes_what_it_is_there_for_and_the_rest_is_packed(spark, m
     assert set(distinct.doc_id) == {first for _, _, first, _ in groups} == set(pieces.doc_id)
     assert max(map(sum, sequences_of(pieces))) <= 2048
     assert list(4 * pieces.length) == [len(ids) for ids in pieces.ids]
+    in_order = pieces.sort_values("offset").groupby("sequence_id").ids.agg(b"".join)
+    assert_same_rows(store.read("sequences").select("sequence_id", "ids"), list(in_order.items()))
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["no rows", "odd rows"])

@@ -23,7 +23,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def plain_simhash(text):
@@ -115,3 +115,16 @@ def test_a_single_shingle_is_hashed_as_spark_hashes_it(spark):
 def test_the_job_equals_brute_force(spark, small_dir):
     sample = read_rows(small_dir, "documents")[["doc_id", "text"]].itertuples(index=False)
     assert_same_rows(jobs.simhash_components(spark, small_dir), grouped_plainly(list(sample)))
+
+
+@pytest.mark.parametrize(("max_broadcast_bytes", "shuffles_text"), [(1 << 20, False), (10, True)])
+def test_texts_are_shuffled_only_if_too_many_keys_must_go(
+    spark, capsys, max_broadcast_bytes, shuffles_text
+):
+    rows = [(doc_id, prose(doc_id % 20)) for doc_id in range(30)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        docs = texts_frame(spark, rows)
+        kept = drop_near_duplicates(docs, max_broadcast_bytes=max_broadcast_bytes)
+        kept.explain()
+        assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffles_text
+        assert_same_rows(kept, rows[:20])
