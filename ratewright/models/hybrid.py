@@ -12,7 +12,7 @@ from ratewright.models.effects import EffectModel, fit_effects
 from ratewright.models.factors import Factors, FactorSettings, blocked_residuals, fit_factors
 from ratewright.operators.alternating import Limits
 from ratewright.operators.joins import one_side
-from ratewright.session import concurrently
+from ratewright.session import concurrently, start_python_workers
 from ratewright.sources.store import Version
 
 MODEL_TABLES = ("movie_effects", "user_effects", "movie_factors", "user_factors")
