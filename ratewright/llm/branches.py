@@ -39,7 +39,7 @@ class TreeSettings:
     pseudo_count: float = 0.1
     discount: float = 0.8
     concentration: float = 100.0
-    block_bytes: int = 8 << 20
+    block_bytes: int = 5 << 20
     bucket_tokens: int = 350_000
     n_waves: int = 3
 
