@@ -6,7 +6,8 @@ them dealt over several blocks. Their partial normal equations are added up alon
 at its home, so each key has exactly one vector in every half-step however the work is divided.
 
 Several fits of the same rows can share their passes. A task solves a block for one fit after
-another, so its memory does not depend on how many there are.
+another, so its memory does not depend on how many there are. A fit that leaves out a fold sends no
+vector to a block where only rows of that fold would meet it.
 """
 
 import math
@@ -47,7 +48,8 @@ _MIN_BLOCKS = 2
 _ROWS_PER_SOLVE = 8_192
 _KEYS_PER_PACKET = 4_096
 
-# Storing the vectors limits what a lost executor costs, and frees earlier shuffle files.
+# Storing the vectors limits what a lost executor costs, and frees earlier shuffle files. Those grow
+# with the fits that share a pass, so the iterations of all of them count.
 _ITERATIONS_PER_SAVE = 3
 
 # Stands in for the home of a key that is not split, whose vector is solved where its rows are.
@@ -56,6 +58,9 @@ _WHOLE = -1
 # Stands in for the home of a split key whose vector returns to the blocks that hold its rows.
 _RETURNED = -2
 
+# Stands in for the fold of a route that may serve rows of several folds.
+_ANY_FOLD = np.iinfo(np.int16).min
+
 # A packet belongs to one of the fits. It holds either the vectors of some ids, or one split key's
 # partial normal equations on the way to their ``home``.
 _PACKETS = pa.schema(
@@ -81,8 +86,9 @@ _ERRORS = pa.schema(
 )
 
 # The arrays of a block. Row ``i`` links ``keys[own[i]]`` with ``others[other[i]]``, and ``homes``
-# goes with ``keys``. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]``, and
-# block ``piece_blocks[j]`` of this side has a piece of ``piece_keys[j]``. Both lists are at home.
+# goes with ``keys``. Block ``route_blocks[j]`` of the other side needs ``route_keys[j]`` for rows
+# of ``route_folds[j]``, and block ``piece_blocks[j]`` of this side has a piece of
+# ``piece_keys[j]``. Both lists are at home.
 _ARRAY_TYPES = {
     "keys": np.int64,
     "homes": np.int32,
@@ -93,10 +99,11 @@ _ARRAY_TYPES = {
     "fold": np.int16,
     "route_keys": np.int64,
     "route_blocks": np.int32,
+    "route_folds": np.int16,
     "piece_keys": np.int64,
     "piece_blocks": np.int32,
 }
-_ROUTES = ("route_keys", "route_blocks")
+_ROUTES = ("route_keys", "route_blocks", "route_folds")
 _PIECES = ("piece_keys", "piece_blocks")
 
 
@@ -136,6 +143,10 @@ class _Step(NamedTuple):
     penalty: float
     without_fold: int | None
 
+    def learns_from(self, folds: np.ndarray) -> np.ndarray | slice:
+        """Selects the entries outside the fold that is left out."""
+        return slice(None) if self.without_fold is None else folds != self.without_fold
+
 
 class _Vectors(NamedTuple):
     ids: np.ndarray
@@ -216,7 +227,8 @@ class BlockedMatrix:
         ``n_scored`` and ``squared_error`` over those that have both vectors. Rows are predicted in
         their users' blocks, so no vector is stored or joined.
         """
-        received = self._at_home("movie", self._movies(fits, iterations, seed), fits, _routed)
+        movies = self._movies(fits, iterations, seed)
+        received = self._at_home("movie", movies, fits, _routed_to_all_folds)
         if self._n_levels["user"]:
             received = received.union(self._solve_then("user", received, fits, _returned))
         by_block = self._meet("user", received, fits, _errors, from_arrow_schema(_ERRORS))
@@ -233,7 +245,7 @@ class BlockedMatrix:
 
         states, received, solve = Generations(self.rows.sparkSession), None, from_random_users
         for done in range(1, iterations):
-            if done % _ITERATIONS_PER_SAVE:
+            if done % max(_ITERATIONS_PER_SAVE // len(fits), 1):
                 to_users = self._solve_then("movie", received, fits, _routed, solve=solve)
             else:
                 movies = states.save(self._meet("movie", received, fits, solve), free_shuffles=True)
@@ -337,8 +349,9 @@ def _pack_block(rows: pa.Table) -> pa.Table:
 
     at_home = rows.filter(rows["home"].is_null())
     by_route = at_home.group_by(["other_block", "own"], use_threads=False)
-    routes = by_route.aggregate([]).sort_by("other_block")
+    routes = by_route.aggregate([("fold", "min"), ("fold", "max")]).sort_by("other_block")
     wanted, places = routes["own"].to_numpy(), routes["other_block"].to_numpy()
+    low, high = (routes[name].fill_null(_ANY_FOLD).to_numpy() for name in ("fold_min", "fold_max"))
     arrays = {
         "keys": keys,
         "homes": entries["home"].fill_null(_WHOLE).to_numpy()[run_starts(own)],
@@ -349,6 +362,7 @@ def _pack_block(rows: pa.Table) -> pa.Table:
         "fold": entries["fold"].to_numpy(),
         "route_keys": wanted[places >= 0],
         "route_blocks": places[places >= 0],
+        "route_folds": np.where(low == high, low, _ANY_FOLD)[places >= 0],
         "piece_keys": wanted[places < 0],
         "piece_blocks": -1 - places[places < 0],
     }
@@ -363,7 +377,7 @@ def _solved(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
 def _solve_block(block: pa.Table, features: np.ndarray, step: _Step) -> pa.Table:
     """The vectors of a block's whole keys, and the partial normal equations of its split ones."""
     keys, homes, number = _array(block, "keys"), _array(block, "homes"), block["block"][0].as_py()
-    used = slice(None) if step.without_fold is None else _array(block, "fold") != step.without_fold
+    used = step.learns_from(_array(block, "fold"))
     own, other, target = (_array(block, name)[used] for name in ("own", "other", "target"))
     sizes = np.bincount(own, minlength=len(keys))
     starts = np.cumsum(sizes) - sizes
@@ -424,26 +438,33 @@ def _finished(packets: pa.Table, step: _Step) -> _Vectors:
     return _contents(packets, step.width).plus(_Vectors(keys, solutions))
 
 
-def _routed(
-    packets: pa.Table,
-    block: pa.Table,
-    step: _Step,
-    routes: Sequence[str] = _ROUTES,
-    home: int = _WHOLE,
+def _routed(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+    """Address a home block's vectors to the other side's blocks that learn from them."""
+    wanted, blocks, folds = (_array(block, name) for name in _ROUTES)
+    needed = step.learns_from(folds)
+    return _sent(packets, step, wanted[needed], blocks[needed])
+
+
+def _routed_to_all_folds(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+    """Like ``_routed``, but also to the blocks that need a vector only to predict with it."""
+    return _routed(packets, block, step._replace(without_fold=None))
+
+
+def _returned(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
+    """Address the vectors of a home block's split keys to the blocks that hold their rows."""
+    return _sent(packets, step, *(_array(block, name) for name in _PIECES), _RETURNED)
+
+
+def _sent(
+    packets: pa.Table, step: _Step, wanted: np.ndarray, blocks: np.ndarray, home: int = _WHOLE
 ) -> pa.Table:
-    """Address a home block's vectors to the other side's blocks that need them."""
+    """Packets that take each ``wanted`` key's vector, if it has one, to its entry of ``blocks``."""
     ids, vectors = _finished(packets, step)
-    wanted, blocks = (_array(block, name) for name in routes)
     rows = pd.Index(ids).get_indexer(wanted)
     at = np.flatnonzero(rows >= 0)
     return _addressed(step, blocks[at], _Vectors(wanted[at], vectors.take(rows[at], axis=0)), home)
 
 
-def _returned(packets: pa.Table, block: pa.Table, step: _Step) -> pa.Table:
-    """Address the vectors of a home block's split keys to the blocks that hold their rows."""
-    return _routed(packets, block, step, _PIECES, _RETURNED)
-
-
 def _listed(packets: pa.Table, _: pa.Table, step: _Step) -> pa.Table:
     ids, vectors = _finished(packets, step)
     return pa.table({"fit": np.full(len(ids), step.fit), "id": ids, "vector": to_vectors(vectors)})
