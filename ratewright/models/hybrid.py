@@ -83,12 +83,16 @@ def fit_hybrid(
     ratings: DataFrame, settings: FactorSettings = FactorSettings(), limits: Limits = Limits()
 ) -> HybridModel:
     """Fit the effects, then factorize their residuals."""
+
+    def fit() -> HybridModel:
+        effects = fit_effects(ratings).materialized()
+        with blocked_residuals(ratings, effects, limits=limits) as residuals:
+            (factors,) = fit_factors(residuals, settings)
+        return HybridModel(effects, factors, settings)
+
     spark = ratings.sparkSession
-    steps = [lambda: fit_effects(ratings).materialized(), partial(start_python_workers, spark)]
-    effects, _ = concurrently(spark, steps)
-    with blocked_residuals(ratings, effects, limits=limits) as residuals:
-        (factors,) = fit_factors(residuals, settings)
-    return HybridModel(effects, factors, settings)
+    model, _ = concurrently(spark, [fit, partial(start_python_workers, spark)])
+    return model
 
 
 def accuracy(predicted: DataFrame) -> DataFrame:

@@ -38,12 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def start_python_workers(spark: SparkSession) -> None:
-    """Have every core start its Python worker, which takes seconds. Do it beside other work."""
+    """Start Python workers, which takes seconds. One core stays free for other work meanwhile."""
 
     def load_libraries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from batches
 
-    one_row_per_core = spark.range(spark.sparkContext.defaultParallelism)
+    n_workers = max(spark.sparkContext.defaultParallelism - 1, 1)
+    one_row_per_core = spark.range(n_workers, numPartitions=n_workers)
     one_row_per_core.mapInPandas(load_libraries, "id long").write.save(format="noop", mode="append")
 
 

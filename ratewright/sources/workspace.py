@@ -77,17 +77,6 @@ def scratch_scope() -> Iterator[None]:
             _remove_scratch(spark, path)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 class Generations:
     """Materializes the successive states of a loop and keeps only the newest."""
 
