@@ -71,11 +71,17 @@ def pack_pieces(
     return unwrap(stored.join(placed, "key"), added)
 
 
-def assemble_sequences(placed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+def assemble_sequences(
+    placed: DataFrame, id_col: str = "doc_id", shared: Sequence[str] = ()
+) -> DataFrame:
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    The ``shared`` columns, in which all pieces of a sequence must agree, are kept.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", id_col, "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return placed.groupBy("sequence_id").agg(pieces).select(
+    return placed.groupBy(*shared, "sequence_id").agg(pieces).select(
+        *shared,
         "sequence_id",
         F.col("pieces")[id_col].alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),

@@ -6,6 +6,8 @@ proportion, and cutting the sorted run into equal parts gives the shards. Both r
 sorts, so a source that holds much of the corpus is spread over as many tasks as it needs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from ratewright.llm.frames import ROW, join_back, unwrap, whole_row
 from ratewright.operators.ranking import number_rows
 from ratewright.sources.workspace import materialize
 
+# Where a written row is found.
+ADDRESS = ("shard", "part", "slot")
+
 
 def assign_shards(
     rows: DataFrame,
@@ -53,12 +58,20 @@ def assign_shards(
     return unwrap(placed, {"shard": shard.cast("int"), "slot": slot})
 
 
-def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+def write_shards(
+    assigned: DataFrame,
+    path: str,
+    rows_per_file: int = 100_000,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Write ``path/shard=S/part=P/``; reading a shard's parts by number gives its slots in order.
 
     A task writes one part at a time, so a shard may be far larger than a task could hold. A
-    column that is already named ``part`` is replaced.
+    column that is already named ``part`` is replaced. Where a slot has several rows, ``combine``
+    can group them by ``ADDRESS`` without a further shuffle. Returns a scan of the files.
     """
     parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.partitionBy("shard", "part").parquet(path)
+    parts = parts.repartition("shard", "part")
+    rows = combine(parts) if combine else parts
+    rows.sortWithinPartitions(*ADDRESS).write.partitionBy("shard", "part").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
