@@ -5,6 +5,7 @@ A raw failure rate would condemn a host for one bad page. Rates are therefore sh
 prior that is estimated from all hosts, and a host needs real evidence to stand out.
 """
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.frames import join_back
+from ratewright.llm.frames import join_back, let
 from ratewright.llm.kernels import per_text
 from ratewright.sources.workspace import materialize
 
@@ -21,12 +22,30 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # The prior is worth at least as much as a uniform one, and stays finite when hosts are all alike.
 MIN_PRIOR_DOCS = 2.0
 MAX_PRIOR_DOCS = 1000.0
+PRIOR_WEIGHTS = np.geomspace(MIN_PRIOR_DOCS, MAX_PRIOR_DOCS, 128).tolist()
+
+# Priors whose log-likelihoods are this close count as tied, and the weightiest of them wins.
+LIKELIHOOD_TIE = 0.01
 
 _ROUNDING = 1e-12
+_STIRLING_FROM = 8
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
 _SPACING_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
+# What is replaced in a page, in this order: parts that a reader never sees, tags that break a line,
+# all other tags, and the escapes of the characters that markup reserves.
+MARKUP = (
+    (r"(?is)<!--.*?(-->|\z)|<script\b.*?(</script\s*>|\z)|<style\b.*?(</style\s*>|\z)", ""),
+    (r"(?i)</?(article|br|div|footer|h[1-6]|header|li|nav|p|section|t[dhr]|title)\b[^<>]*>", "\n"),
+    (r"(?i)<[a-z/!?][^<>]*>", ""),
+    ("&lt;", "<"),
+    ("&gt;", ">"),
+    ("&quot;", '"'),
+    ("&nbsp;", " "),
+    ("&amp;", "&"),
+)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -56,6 +75,13 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^(www|m)\.|\.$", "")
 
 
+def without_markup(html: Column | str) -> Column:
+    """A page less its ``MARKUP``, which would otherwise count against its host as symbols."""
+    for pattern, replacement in MARKUP:
+        html = F.regexp_replace(html, pattern, replacement)
+    return html
+
+
 def text_counts(text: Column | str) -> Column:
     """The ``COUNTS`` of a whole text as a struct; all zero for a null or empty one.
 
@@ -118,38 +144,42 @@ def apply_host_rules(
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """The prior's mean, and its weight in documents, by the method of moments (Kleinman, 1973).
+    """The mean and the weight, in documents, of the prior that makes the hosts' records likeliest.
 
-    The first estimate weighs hosts by their documents. The second weighs them by how much they
-    tell about hosts in general, so that one huge host does not set the prior for all.
+    Each of ``PRIOR_WEIGHTS`` gets the mean in which a host counts for at most that many documents,
+    so one huge host does not set the prior for all. A host of one page is as likely under any
+    weight, so the long tail of a crawl cannot hide how much the larger hosts differ.
     """
-    _, correlation = _moments(hosts, correlation=0.0)
-    mean, correlation = _moments(hosts, correlation)
-    return mean, 1 / correlation - 1
+    n_docs, n_failed, n_hosts, trial = map(F.col, ["n_docs", "n_failed", "count", "trial"])
+    records = hosts.groupBy("n_docs", "n_failed").count()
+    trials = records.select("*", F.posexplode(F.lit(PRIOR_WEIGHTS)).alias("trial", "weight"))
 
+    def per_trial(total: Column) -> list[float]:
+        return [value for _, value in sorted(trials.groupBy(trial).agg(total).collect())]
 
-def _moments(hosts: DataFrame, correlation: float) -> tuple[float, float]:
-    """The mean failure rate, and the correlation between the outcomes of one host's documents.
+    weight = F.col("weight")
+    share = n_hosts / (n_docs + weight)
+    means = per_trial(F.sum(share * n_failed) / F.sum(share * n_docs)) or [0.0]
+    if min(means[-1], 1 - means[-1]) < _ROUNDING:
+        return means[-1], MAX_PRIOR_DOCS
 
-    Whatever spread of the hosts' rates sampling cannot explain is spread of their true rates.
-    """
-    n_docs, rate = F.col("n_docs"), F.col("n_failed") / F.col("n_docs")
-    weight = n_docs / (1 + correlation * (n_docs - 1))
-
-    def average(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    def expected_spread(variance: Column) -> Column:
-        return average(variance) - average(weight * variance) / F.sum(weight)
-
-    mean, mean_square, by_chance, at_most = hosts.agg(
-        average(rate), average(rate * rate), expected_spread(1 / n_docs), expected_spread(F.lit(1))
-    ).first()
-    lowest, highest = 1 / (1 + MAX_PRIOR_DOCS), 1 / (1 + MIN_PRIOR_DOCS)
-    if mean is None or min(mean, 1 - mean, at_most - by_chance) < _ROUNDING:
-        return mean or 0.0, lowest
-    spread = (mean_square - mean**2) / (mean * (1 - mean))
-    return mean, min(max((spread - by_chance) / (at_most - by_chance), lowest), highest)
+    bad = F.lit(means)[trial] * weight
+    outcomes = _log_rising(bad, n_failed) + _log_rising(weight - bad, n_docs - n_failed)
+    likelihoods = np.array(per_trial(F.sum(n_hosts * (outcomes - _log_rising(weight, n_docs)))))
+    best = np.flatnonzero(likelihoods >= likelihoods.max() - LIKELIHOOD_TIE)[-1]
+    return means[best], PRIOR_WEIGHTS[best]
+
+
+def _log_rising(start: Column, n: Column) -> Column:
+    """The logarithm of the product of ``n`` factors that rise by one from a positive ``start``."""
+    return let(start + n, _log_gamma) - let(start, _log_gamma)
+
+
+def _log_gamma(x: Column) -> Column:
+    """Stirling's series without its constant, taken far enough up to be right within 1e-9."""
+    z = x + _STIRLING_FROM
+    series = (z - 0.5) * F.log(z) - z + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+    return series - F.log(math.prod(x + step for step in range(_STIRLING_FROM)))
 
 
 def _count(text: bytes) -> tuple[int, ...]:

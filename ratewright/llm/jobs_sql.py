@@ -1,14 +1,8 @@
 """The results of the corpus jobs that plain DuckDB SQL can state."""
 
-_MOMENTS = """
-    SELECT sum(share * failed / n) AS mean, sum(share * (1 - share) / n) AS by_chance,
-        (sum(share * (failed / n) ^ 2) - mean ^ 2) / (mean * (1 - mean)) AS spread,
-        (spread - by_chance) / (sum(share * (1 - share)) - by_chance) AS estimate,
-        if(isfinite(estimate), least(greatest(estimate, 1 / 1001), 1 / 3), 1 / 1001) AS correlation
-    FROM (
-        SELECT n, failed, weight / sum(weight) OVER () AS share
-        FROM (SELECT n, failed, n / (1 + {correlation} * (n - 1)) AS weight FROM hosts)
-    )"""
+from functools import reduce
+
+from ratewright.llm.host_rules import LIKELIHOOD_TIE, MARKUP, PRIOR_WEIGHTS
 
 HOST_RULE_VERDICTS = rf"""
 WITH split AS (
@@ -40,11 +34,19 @@ WITH split AS (
 ), hosts AS (
     SELECT host, count(*) AS n, count_if(base_failed OR 10 * n_symbols > word_chars) AS failed
     FROM measured WHERE host IS NOT NULL GROUP BY host
-), rough AS ({_MOMENTS.format(correlation=0)}
-), prior AS ({_MOMENTS.format(correlation="(SELECT correlation FROM rough)")}
+), trials AS (
+    SELECT *, sum(failed / (n + weight)) OVER alike / sum(n / (n + weight)) OVER alike AS mean
+    FROM (SELECT *, unnest({PRIOR_WEIGHTS}::DOUBLE[]) AS weight FROM hosts)
+    WINDOW alike AS (PARTITION BY weight)
+), likeliest AS (
+    SELECT weight, sum(if(mean IN (0, 1), 0,
+        lgamma(mean * weight + failed) - lgamma(mean * weight)
+        + lgamma((1 - mean) * weight + n - failed) - lgamma((1 - mean) * weight)
+        - lgamma(weight + n) + lgamma(weight))) AS likelihood
+    FROM trials GROUP BY weight QUALIFY likelihood >= max(likelihood) OVER () - {LIKELIHOOD_TIE}
 ), rates AS (
-    SELECT host, (failed + weight * (SELECT mean FROM prior)) / (n + weight) AS rate
-    FROM (SELECT *, (SELECT 1 / correlation - 1 FROM prior) AS weight FROM hosts)
+    SELECT host, (failed + weight * mean) / (n + weight) AS rate
+    FROM trials WHERE weight = (SELECT max(weight) FROM likeliest)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     NOT base_failed AND coalesce(rate <= 0.5, true) AS kept,
@@ -52,6 +54,20 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
 FROM measured LEFT JOIN rates USING (host)
 """
 
+_PAGE_TEXT = reduce(
+    lambda text, step: "regexp_replace({}, '{}', '{}', 'g')".format(text, *step), MARKUP, "html"
+)
+
+PAGE_HOST_VERDICTS = rf"""
+WITH documents AS (
+    SELECT page_id AS doc_id, {_PAGE_TEXT} AS text,
+        regexp_extract(lower(url), '^[a-z]+://([^/@]*@)?([a-z0-9.-]+)([:/?#]\S*)?$', 2) AS name,
+        regexp_replace(nullif(name, ''), '^(www|m)\.|\.$', '', 'g') AS source
+    FROM pages
+)
+SELECT doc_id AS page_id, * EXCLUDE (doc_id) FROM ({HOST_RULE_VERDICTS})
+"""
+
 TRAINING_TRIPLES = """
 WITH usable AS (
     SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
