@@ -13,17 +13,19 @@ from ratewright.llm.collision_search import nearest_neighbours
 from ratewright.llm.collocations import mine_collocations
 from ratewright.llm.conversations import conversation_digests, gather_turns
 from ratewright.llm.hard_negatives import mine_hard_negatives
-from ratewright.llm.host_rules import apply_host_rules
+from ratewright.llm.host_rules import apply_host_rules, host_of, without_markup
 from ratewright.llm.kernels import utf8
 from ratewright.llm.packing import pack_pieces
 from ratewright.llm.piece_sampling import PieceVocabulary, decode_pieces, sample_pieces
 from ratewright.llm.quality import QualityModel, fit_quality_model, text_statistics
-from ratewright.llm.sharding import assign_shards
+from ratewright.llm.sharding import ADDRESS, assign_shards
 from ratewright.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from ratewright.llm.suffix_tree import score_texts
 from ratewright.llm.token_counts import count_tokens
-from ratewright.llm.tokenizing import token_pieces
+from ratewright.llm.tokenizing import ID_TYPE, token_pieces
 from ratewright.llm.toxicity import ClassifierChain, fit_chain
+from ratewright.llm.training_shards import write_training_shards
+from ratewright.sources.store import MAIN_TABLE, Store
 from ratewright.sources.tables import table_path
 from ratewright.sources.workspace import materialize
 
@@ -64,6 +66,16 @@ def host_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_host_rules(read_corpus_table(spark, data_dir), host="source")
 
 
+def page_host_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every crawled page by the rules and by the record of the domain in its URL.
+
+    A page without a readable URL is judged by itself alone, and one without HTML is too short.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", without_markup("html").alias("text"))
+    return apply_host_rules(texts, host_of("url"), id_col="page_id")
+
+
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a suffix tree that learned from nine tenths of them."""
     docs, held_out = read_corpus_table(spark, data_dir), _in_fold(0, of=10)
@@ -133,6 +145,29 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    docs: DataFrame | None = None,
+) -> DataFrame:
+    """Write the documents as shards of packed sequences, and list the sequences in those files.
+
+    The files lie in the folder ``shards`` of result ``training_shards``, and the list beside them.
+    Pass ``docs``, such as those that the pipeline kept, to write them in place of the stored table.
+    """
+    docs = read_corpus_table(spark, data_dir) if docs is None else docs
+    labelled = docs.select(F.struct("doc_id", "source").alias("doc_id"), "text")
+    pieces = _pieces(labelled, tokenizer_dir).select("doc_id.*", "piece", "length", "ids")
+    n_tokens = (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens")
+    listed = *ADDRESS, "source", "doc_ids", n_tokens, F.crc32("ids").alias("ids_crc32")
+    with Store(spark, out_dir).draft("training_shards") as version:
+        path = version.table_path("shards")
+        sequences = write_training_shards(pieces, path, SEQUENCE_TOKENS, N_SHARDS)
+        return version.write(MAIN_TABLE, sequences.select(*listed))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of being good. A quarter of the labels stay unseen."""
     measured = materialize(_measure(read_corpus_table(spark, data_dir)))

@@ -11,6 +11,7 @@ from tests.support import arrow_table
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "pages": "page_id long, url string, html string",
     "labels": "doc_id long, quality int, toxic int",
     "embeddings": "vec_id long, embedding array<float>",
 }

@@ -3,13 +3,14 @@ import numpy as np
 import pytest
 
 from ratewright.llm import jobs, jobs_sql
-from ratewright.llm.host_rules import COUNTS, apply_host_rules, host_of, judge_hosts
+from ratewright.llm.host_rules import COUNTS, apply_host_rules, host_of, judge_hosts, without_markup
 from ratewright.sources.tables import small_table, table_path
 from tests.llm.corpus import (
     ODD_ROWS,
     ODD_TEXTS,
     prose,
     read_rows,
+    stated_rows,
     with_clashing_columns,
     words_of,
     write_corpus,
@@ -112,3 +113,37 @@ def test_the_job_matches_its_statement(spark, small_dir, tmp_path):
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
+
+
+def test_markup_is_not_measured(spark):
+    # These pages are made up for the test; some are broken on purpose.
+    texts = {
+        '<!DOCTYPE html><SCRIPT>t = "</p>"</SCRIPT><p class="a">one</p>t<b>w</b>o': "\none\ntwo",
+        "a<!-- <p>b</p> -->c<style>p {}</style><!-- never closed": "ac",
+        "1 < 2 &amp;&amp; &lt;p&gt; &amp;lt;": "1 < 2 && <p> &lt;",
+        "<a " * 50_000: "<a " * 50_000,
+        "": "",
+        None: None,
+    }
+    found = small_table(spark, zip(texts), "html string").select("html", without_markup("html"))
+    assert dict(found.collect()) == texts
+
+
+def test_the_good_pages_of_a_spam_domain_go_with_its_bad_ones(spark, small_dir, tmp_path):
+    # The spam domain and the pages without an address are made up for the test.
+    names = "www.farm.example", "M.Farm.example:8080", "farm.example"
+    texts = enumerate([*map(prose, range(10)), *["buy now " * 50] * 70], start=1)
+    farm = [(-i, f"https://{names[i % 3]}/{i}", f"<p>{text}</p>") for i, text in texts]
+    odd = [(-101, None, prose(1)), (-102, "not a url", None), (-103, "http://new.example", "")]
+    sample = list(read_rows(small_dir, "pages").itertuples(index=False))
+    data_dir = write_corpus(tmp_path, pages=[*sample, *farm, *odd])
+
+    found = jobs.page_host_verdicts(spark, data_dir).toArrow()
+
+    assert_same_rows(found, stated_rows(data_dir, "pages", jobs_sql.PAGE_HOST_VERDICTS))
+    pages = found.to_pandas().set_index("page_id")
+    lost = pages[~pages.base_failed & ~pages.kept]
+    assert set(lost.index[lost.host == "farm.example"]) == set(range(-10, 0))
+    failed = pages.base_failed | (10 * pages.n_symbols > pages.word_chars)
+    assert (failed.groupby(pages.host).mean()[lost.host] > 0.5).all()
+    assert list(pages.kept[[-101, -102, -103]]) == [True, False, False]
