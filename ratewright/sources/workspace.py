@@ -55,6 +55,23 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(_write_scratch(rows, free_shuffles))
 
 
+def materialize_in_buckets(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, for bulky rows that will be grouped by ``column`` without a shuffle.
+
+    Writing shuffles nothing either. A task writes a file for each bucket that it has rows of, so
+    it should hold few values of ``column``. The catalog lists the table only while it is opened.
+    """
+    spark, table = rows.sparkSession, f"ratewright_{uuid.uuid4().hex}"
+    path = new_folder(spark, "scratch")
+    writer = rows.write.bucketBy(n_buckets, column)
+    writer.saveAsTable(table, "parquet", path=path, compression="zstd")
+    _own(spark, path)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove every scratch table this process wrote. Call it once all results are consumed."""
     for path in list(_own_tables):
@@ -96,11 +113,15 @@ class Generations:
 def _write_scratch(rows: DataFrame, free_shuffles: bool) -> str:
     path = new_folder(rows.sparkSession, "scratch")
     (_with_shuffle_cleanup(rows) if free_shuffles else rows).write.parquet(path)
-    _own_tables.add(path)
-    _in_scope.get([]).append((rows.sparkSession, path))
+    _own(rows.sparkSession, path)
     return path
 
 
+def _own(spark: SparkSession, path: str) -> None:
+    _own_tables.add(path)
+    _in_scope.get([]).append((spark, path))
+
+
 def _with_shuffle_cleanup(rows: DataFrame) -> DataFrame:
     """The same query in a session of its own, so that the setting reaches no other thread's."""
     spark, view = rows.sparkSession, f"ratewright_{uuid.uuid4().hex}"

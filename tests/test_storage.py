@@ -115,3 +115,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_bucketed_scratch_table_is_grouped_in_place_and_leaves_nothing_behind(spark, capsys):
+    rows, listed = spark.range(100).selectExpr("id DIV 10 AS block"), spark.catalog.listTables()
+    with workspace.scratch_scope():
+        stored = workspace.materialize_in_buckets(rows, "block", 4)
+        counts = stored.groupBy("block").count()
+        assert rows_of(counts) == [(block, 10) for block in range(10)]
+        counts.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert spark.catalog.listTables() == listed
+    assert not any(Path(urlparse(uri).path).exists() for uri in stored.inputFiles())
