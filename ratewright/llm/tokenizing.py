@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a model's context."""
 
+import json
 import os
 import string
 import struct
@@ -22,7 +23,19 @@ ID_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_RUNS = 1_000_000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = " It's\tTWO  WÖrds,\r\n12 \x0b\x0c more... (x) ?!"
+
+# The steps of a tokenizer that ignores case and spacing and splits marks off words, as its JSON
+# file states them. After these steps no token spans two words.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 # From a column of strings to a column with the ids of each, as bytes.
 Encoder = Callable[[pa.Array], pa.Array]
@@ -49,9 +62,10 @@ def token_pieces(
         raise ValueError("max_tokens must be positive")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end, step = _as_bytes([end_id]), max_tokens * ID_TYPE.itemsize
+    by_word = encodes_word_by_word(definition)
 
     def new_kernel() -> Kernel:
-        encode = _encoder(definition)
+        encode = _encoder(definition, by_word)
 
         def cut(texts: pa.Array) -> pa.Array:
             documents = (ids + end for ids in encode(texts.view(pa.string())).to_pylist())
@@ -72,21 +86,34 @@ def token_pieces(
     )
 
 
-def _encoder(definition: str) -> Encoder:
-    """Encodes texts word by word if the tokenizer allows that, and otherwise whole."""
+def encodes_word_by_word(definition: str) -> bool:
+    """Whether a tokenizer's structure guarantees that its words can be encoded one by one.
+
+    Its steps must be the known ones and its model repeatable. Added tokens are found before those
+    steps, so none may span two words or fit inside a plain one. Other tokenizers get whole texts.
+    """
+    parts = json.loads(definition)
+
+    def is_harmless(added: dict) -> bool:
+        content = added["content"]
+        is_plain = not content.lstrip(_LATIN_LETTERS).rstrip(string.punctuation)
+        return not (added["normalized"] or is_plain or any(map(str.isspace, content)))
+
+    return (
+        (parts.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (parts.get("pre_tokenizer") or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+        and not parts["model"].get("dropout")
+        and all(map(is_harmless, parts.get("added_tokens", [])))
+    )
+
+
+def _encoder(definition: str, by_word: bool) -> Encoder:
     # Spark has already given every core a task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    whole, probe = partial(_encode_each, tokenizer), pa.array([_PROBE, *added])
-    if tokenizer.normalizer and tokenizer.pre_tokenizer:
-        by_word = _WordEncoder(tokenizer)
-        if by_word(probe) == whole(probe):
-            return by_word
-    return whole
+    return _WordEncoder(tokenizer) if by_word else partial(_encode_each, tokenizer)
 
 
 class _WordEncoder:

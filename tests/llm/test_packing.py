@@ -6,11 +6,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from ratewright.llm import jobs
 from ratewright.llm.packing import assemble_sequences, best_two_fit, pack_pieces
-from ratewright.llm.tokenizing import token_pieces
+from ratewright.llm.tokenizing import encodes_word_by_word, token_pieces
 from ratewright.sources.tables import small_table
 from tests.llm.corpus import (
     CLASHING_NAMES,
@@ -114,6 +114,29 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, tokeniz
     assert rows_of(found) == rows_of(pieces_by_the_library(tokenizer_dir / name, rows, 201))
 
 
+def test_only_a_tokenizer_with_the_known_steps_is_used_word_by_word(tokenizer_dir):
+    names = jobs.WORD_TOKENIZER, "byte_bpe_50k.json"
+    by_word, by_byte = ((tokenizer_dir / name).read_text(encoding="utf-8") for name in names)
+    assert encodes_word_by_word(by_word)
+    assert not encodes_word_by_word(by_byte)
+
+
+@pytest.mark.parametrize("change", ["replacement", "token in a word", "token across words"])
+def test_a_tokenizer_with_a_rare_rule_keeps_its_own_ids(spark, tokenizer_dir, tmp_path, change):
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / jobs.WORD_TOKENIZER))
+    if change == "replacement":
+        steps = [normalizers.Replace("new york", "newyork"), *tokenizer.normalizer]
+        tokenizer.normalizer = normalizers.Sequence(steps)
+    else:
+        tokenizer.add_special_tokens(["ork" if change == "token in a word" else "new york"])
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    rows = [(1, "Snow in new york, and in New York!")]
+
+    found = token_pieces(texts_frame(spark, rows), path, max_tokens=64, end_id=0)
+
+    assert rows_of(found) == rows_of(pieces_by_the_library(path, rows, 64))
+
+
 def test_sequences_are_assembled_in_order_of_offset(spark):
     rows = [(7, b"late", 0, 2), (8, b"firstone", 0, 0), (9, b"solo", 1, 0)]
     placed = small_table(spark, rows, "doc_id long, ids binary, sequence_id long, offset long")
