@@ -73,5 +73,6 @@ def write_shards(
     parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
     parts = parts.repartition("shard", "part")
     rows = combine(parts) if combine else parts
-    rows.sortWithinPartitions(*ADDRESS).write.partitionBy("shard", "part").parquet(path)
+    writer = rows.sortWithinPartitions(*ADDRESS).write.partitionBy("shard", "part")
+    writer.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,15 +1,15 @@
 """The files that a trainer reads: packed sequences, shuffled into shards with the corpus's mixture.
 
-Packing and sharding are decided on lengths and sources alone. The token ids move only afterwards:
-once to meet their places, and once to the task that assembles their sequences and writes them.
+Packing and sharding are decided on lengths and sources alone. The token ids wait in their files
+until their places reach them, and move only once, to the task that assembles and writes them.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratewright.llm.packing import assemble_sequences, pack_pieces
+from ratewright.llm.parked import ParkedRows
 from ratewright.llm.sharding import ADDRESS, assign_shards, write_shards
 from ratewright.sources.workspace import materialize
 
@@ -25,13 +25,12 @@ def write_training_shards(
     A null source is a source of its own. Every piece is written, repeated or without an id. Other
     columns are ignored, and no pieces give no sequences. ``path`` must not exist yet.
     """
-    key = F.monotonically_increasing_id().alias("key")
-    stored = materialize(pieces.select("doc_id", "piece", "source", "length", "ids", key))
-    placed = materialize(pack_pieces(stored.drop("ids"), capacity))
+    described = "doc_id", "piece", "source", "length"
+    parked = ParkedRows(pieces.select(*described, "ids"))
+    placed = materialize(pack_pieces(parked.describe(*described), capacity))
 
     sequences = placed.where("offset = 0").select("sequence_id", "source")
     slots = assign_shards(sequences, n_shards, id_col="sequence_id")
-    places = placed.select("key", "doc_id", "sequence_id", "offset").join(slots, "sequence_id")
-    addressed = stored.select("key", "ids").join(places, "key")
+    places = placed.select("key", "sequence_id", "offset").join(slots, "sequence_id")
     assemble = partial(assemble_sequences, shared=[*ADDRESS, "source"])
-    return write_shards(addressed, path, sequences_per_file, combine=assemble)
+    return write_shards(parked.attach(places), path, sequences_per_file, combine=assemble)
