@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import comparable
 from ratewright.functions.ratings import PAIR
-from ratewright.operators.joins import lookup, stack_sides
+from ratewright.operators.joins import lookup, one_side, stack_sides
 from ratewright.operators.ranking import number_rows
 from ratewright.operators.totals import overall_mean, rating_moments, rating_totals, shrunk_offset
 from ratewright.sources.store import Version
@@ -69,6 +69,12 @@ class EffectModel:
             self.movies.select("movie_id", "n", F.col("b_i").alias("effect")),
         )
 
+    def with_values(self, values: DataFrame) -> "EffectModel":
+        """The model with the same ``mu`` and penalty whose ``by_side`` table is ``values``."""
+        users = one_side(values, "user").withColumnRenamed("effect", "b_u")
+        movies = one_side(values, "movie").withColumnRenamed("effect", "b_i")
+        return replace(self, users=users, movies=movies)
+
     def materialized(self) -> "EffectModel":
         """The same model with its user effects computed now, for use in several actions."""
         return replace(self, users=materialize(self.users))

@@ -1,7 +1,5 @@
 """Streams that watch the feed. A late event revises the day or week it belongs to, however late."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from ratewright.functions.metrics import squared
 from ratewright.functions.ratings import MEMBER, both_sides
 from ratewright.functions.times import week_start
 from ratewright.models.effects import EffectModel
-from ratewright.operators.joins import one_side
 from ratewright.operators.ranking import top_with_ties
 from ratewright.operators.totals import rating_totals
 from ratewright.sources.keyed_table import KeyedTable
@@ -26,10 +23,8 @@ def watch_daily_error(store: Store, events: DataFrame, model: EffectModel) -> Da
     effects = frozen_stream(store, "daily_error_effects", model.by_side())
 
     def revise(ratings: DataFrame, known: DataFrame) -> DataFrame:
-        users = one_side(known, "user").withColumnRenamed("effect", "b_u")
-        movies = one_side(known, "movie").withColumnRenamed("effect", "b_i")
         dated = ratings.withColumn("event_date", F.col("event_time").cast("date"))
-        added = replace(model, users=users, movies=movies).residuals(dated).select(
+        added = model.with_values(known).residuals(dated).select(
             "event_date",
             F.lit(1).alias("n"),
             F.isnotnull("residual").cast("int").alias("n_scored"),

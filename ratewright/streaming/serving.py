@@ -10,15 +10,24 @@ from ratewright.functions.ratings import PAIR, clamp, has_pair
 from ratewright.functions.times import whole_seconds_between
 from ratewright.models.effects import EffectModel
 from ratewright.session import shuffle_partitions
+from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.store import Store, Version
 from ratewright.streaming.feeds import timed_ratings
-from ratewright.streaming.sinks import append
+from ratewright.streaming.lookups import frozen_stream, upsert_with_members
+from ratewright.streaming.sinks import append, catch_up
 
 _MIN_PIECE_REQUESTS = 100
 
 
 def answer_requests(store: Store, requests: DataFrame, model: EffectModel) -> DataFrame:
-    """Append a clamped ``prediction`` for every request; ``basis`` names the effects it had."""
+    """Append a clamped ``prediction`` for every request; ``basis`` names the effects it had.
+
+    The model given at the stream's first start enters its keyed state, and serves from then on. A
+    batch fetches only its own users and movies, and writes only its own answers.
+    """
+    schema = "request_id bigint, prediction double, basis string"
+    answers = KeyedTable(store, "predictions", schema, ["request_id"])
+    effects = frozen_stream(store, "serving_effects", model.by_side())
     has_movie, has_user = F.isnotnull("b_i"), F.isnotnull("b_u")
     basis = (
         F.when(has_movie & has_user, "both")
@@ -26,10 +35,15 @@ def answer_requests(store: Store, requests: DataFrame, model: EffectModel) -> Da
         .when(has_user, "user")
         .otherwise("average")
     )
-    answers = model.attach(requests).select(
-        "request_id", clamp(model.fallback_baseline).alias("prediction"), basis.alias("basis")
-    )
-    return append(store, {"predictions": answers})["predictions"]
+
+    def answer(batch: DataFrame, known: DataFrame) -> DataFrame:
+        return model.with_values(known).attach(batch).select(
+            "request_id", clamp(model.fallback_baseline).alias("prediction"), basis.alias("basis")
+        )
+
+    writer = upsert_with_members(answers, requests.select("request_id", *PAIR), effects, answer)
+    catch_up(store, {answers.name: writer})
+    return answers.read()
 
 
 def match_feedback(

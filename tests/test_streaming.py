@@ -154,6 +154,23 @@ def test_requests_are_answered_once_though_a_batch_is_replayed(
     assert_same_rows(answers, run_sql(odd_dir, streams_sql.ANSWERED_REQUESTS))
 
 
+def test_later_requests_are_answered_without_reading_the_model(
+    spark, odd_dir, store, tmp_path, frozen
+):
+    with store.draft("saved_effects") as version:
+        model = frozen.save(version)
+    requests = Feed(spark, tmp_path, "score_requests", run_sql(odd_dir, "FROM score_requests"))
+    requests.deliver()
+    serving.answer_requests(store, requests.stream, model)
+    # Both copies of the model are damaged on purpose, so that any scan of them would fail.
+    for path in Path(store.folder).glob("*_effects/**/*.parquet"):
+        path.write_bytes(b"unreadable")
+
+    requests.deliver()
+    answers = serving.answer_requests(store, requests.stream, model)
+    assert_same_rows(answers, run_sql(odd_dir, streams_sql.ANSWERED_REQUESTS))
+
+
 def test_a_watermark_on_arrival_still_counts_late_events_once(spark, store, tmp_path):
     def event(event_id, days_later):
         return (event_id, 1, 7, "rate", 3.0, ASKED, ASKED + timedelta(days=days_later))
