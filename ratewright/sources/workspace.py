@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sources import files
@@ -128,7 +129,12 @@ def _with_shuffle_cleanup(rows: DataFrame) -> DataFrame:
     own = spark.newSession()
     wanted = spark.conf.getAll | {_SHUFFLE_CLEANUP_SETTING: "true"}
     for key, value in wanted.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        try:
+            own.conf.set(key, value)
+        except AnalysisException as error:
+            # A builder can leave cluster-wide settings on a running session. They cannot be copied.
+            if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     rows.createGlobalTempView(view)
     try:
         return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -127,3 +127,15 @@ def test_a_bucketed_scratch_table_is_grouped_in_place_and_leaves_nothing_behind(
         assert "Exchange" not in capsys.readouterr().out
         assert spark.catalog.listTables() == listed
     assert not any(Path(urlparse(uri).path).exists() for uri in stored.inputFiles())
+
+
+def test_shuffles_can_be_freed_in_a_session_that_got_its_folder_while_running(spark, tmp_path):
+    session = spark.newSession()
+    # This is how a builder applies its options to a session that already exists.
+    settings = session._jsparkSession.sessionState().conf()
+    settings.setConfString(workspace.CHECKPOINT_SETTING, str(tmp_path))
+
+    stored = workspace.materialize(session.range(5).repartition(2), free_shuffles=True)
+
+    assert stored.count() == 5
+    assert all(str(tmp_path) in uri for uri in stored.inputFiles())
