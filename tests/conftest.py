@@ -16,6 +16,7 @@ from tests.support import arrow_table
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         # A zone with daylight saving shows up any time arithmetic that depends on the session.

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -105,3 +106,29 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def shuffle_meter(spark):
+    """Forbid broadcasts, and give a function for the bytes of the shuffle files made since."""
+
+    def sizes():
+        found = {}
+        for path in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda: sum(size for path, size in sizes().items() if path not in earlier)
+
+
+def random_ratings(spark, n_rows, n_users, n_movies):
+    """Ratings over ten years, with users and movies scattered through the table."""
+    return spark.range(n_rows, numPartitions=3).selectExpr(
+        f"pmod(xxhash64(id, 1), {n_users}) AS user_id",
+        f"pmod(xxhash64(id, 2), {n_movies}) AS movie_id",
+        "(1 + pmod(xxhash64(id, 3), 10)) / 2 AS rating",
+        "1000000000 + pmod(xxhash64(id, 4), 300000000) AS ts",
+    )
