@@ -73,3 +73,11 @@ def test_a_large_fit_frees_its_shuffles_after_every_iteration(ratings):
     ):
         residuals.alternate([FactorSettings(2).fit()], iterations=3, seed=1)
     assert [call.kwargs for call in save.call_args_list] == [{"free_shuffles": True}] * 3
+
+
+def test_scoring_a_delivery_leaves_no_shuffle_files(spark, store, model, ratings):
+    with store.draft("hybrid_model") as version:
+        model.save(version)
+    with shuffle_meter(spark) as kept_bytes:
+        score_delivery(spark, store.folder, ratings, store.folder, "some", version.id)
+        assert kept_bytes() == 0
