@@ -81,3 +81,10 @@ def test_scoring_a_delivery_leaves_no_shuffle_files(spark, store, model, ratings
     with shuffle_meter(spark) as kept_bytes:
         score_delivery(spark, store.folder, ratings, store.folder, "some", version.id)
         assert kept_bytes() == 0
+
+
+def test_predicting_shuffles_the_users_vectors_once(spark, model):
+    with shuffle_meter(spark) as shuffled_bytes:
+        predicted = model.predict(random_ratings(spark, 30, N_USERS, 20))
+        assert len(predicted.collect()) == 30
+        assert 0.9 * VECTOR_BYTES < shuffled_bytes() < 1.5 * VECTOR_BYTES
