@@ -4,16 +4,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ratewright.models.effects import fit_effects
+from ratewright.models.neighborhood import fit_neighborhood
 from ratewright.operators import correlations, graph
 from ratewright.operators.correlations import correlated_movies
-from ratewright.operators.sparse_matrix import principal_patterns
+from ratewright.operators.sparse_matrix import SparseMatrix, principal_patterns
 from ratewright.plans import structure, structure_sql
 from ratewright.sources.tables import small_table
+from ratewright.sources.workspace import materialize
 from tests.support import (
     assert_same_rows,
+    random_ratings,
     ratings_frame,
     root_mean_square,
     run_sql,
+    shuffle_meter,
     valid_ratings,
     with_baseline,
 )
@@ -148,3 +153,16 @@ def test_neighbors_predict_as_stated_and_beat_the_baseline(spark, medium_dir, st
     reported = store.read("neighbor_predictions", "accuracy").first()
     assert tuple(reported) == pytest.approx((len(rows), *errors))
     assert reported.rmse < reported.baseline_rmse
+
+
+def test_copies_of_tiles_are_freed_wave_by_wave(spark):
+    ratings = random_ratings(spark, 20_000, 2_000, 24)
+    cells = materialize(fit_effects(ratings).residual_matrix(ratings))
+    with shuffle_meter(spark) as kept_bytes:
+        found = correlations.movie_correlations(cells, products_per_task=3_000)
+        rows = found.collect()
+        assert kept_bytes() < 8 * cells.count()
+
+    matrix = cells.toPandas().pivot(index="user_id", columns="movie_id", values="value")
+    expected = [(a, b, value) for (a, b), value in matrix.corr().stack().items() if a != b]
+    assert_same_rows([(a, b, value) for a, b, _, value in rows], expected)
