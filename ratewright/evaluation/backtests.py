@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED, seeded_bucket
-from ratewright.functions.metrics import rmse
 from ratewright.functions.ratings import PAIR
 from ratewright.functions.times import utc_year
-from ratewright.models.effect_family import EffectFamily, fit_scenarios
 from ratewright.models.effects import DEFAULT_PENALTY
+from ratewright.models.scenarios import fit_scenarios
 from ratewright.sources.tables import small_table
 
 
@@ -16,14 +15,13 @@ def backtest_by_year(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Da
     """Predict each year from all earlier ones. Ratings without a plausible year take no part."""
     dated = ratings.withColumn("part", utc_year(F.col("ts"))).dropna(subset="part")
     family = fit_scenarios(dated, lambda predicted, year: year < predicted, [penalty])
-    years = family.attach(dated.withColumnRenamed("part", "scenario")).groupBy("scenario")
-    errors = years.agg(
-        F.count("*").alias("n_test"),
-        F.count_if(~family.is_known).alias("n_cold"),
-        rmse(family.mu).alias("rmse_average"),
-        rmse(family.fallback_prediction(penalty)).alias("rmse_effects"),
+    errors = family.errors().groupBy("scenario").agg(
+        F.sum("n").alias("n_test"),
+        F.sum(F.when(F.col("known"), 0).otherwise(F.col("n"))).alias("n_cold"),
+        family.rmse().alias("rmse_average"),
+        family.rmse(penalty).alias("rmse_effects"),
     )
-    tested = _training_sizes(family).join(errors, "scenario")
+    tested = family.training_sizes().join(errors, "scenario")
     return tested.withColumnRenamed("scenario", "rating_year")
 
 
@@ -37,16 +35,10 @@ def error_by_training_size(
     tenths = list(range(1, 11))
     sliced = ratings.withColumn("part", seeded_bucket(seed, "size", len(tenths), *PAIR))
     family = fit_scenarios(sliced, lambda size, part: part < size, [0, penalty], tenths)
-    at_every_size = holdout.withColumn("scenario", F.explode(F.lit(tenths)))
-    sizes = family.attach(at_every_size).groupBy("scenario")
-    errors = sizes.agg(
-        rmse(family.fallback_prediction(0)).alias("rmse_plain"),
-        rmse(family.fallback_prediction(penalty)).alias("rmse_regularized"),
+    errors = family.errors(holdout).groupBy("scenario").agg(
+        family.rmse(0).alias("rmse_plain"), family.rmse(penalty).alias("rmse_regularized")
     )
     steps = small_table(ratings.sparkSession, zip(tenths), "scenario int")
-    curve = steps.join(_training_sizes(family), "scenario", "left").join(errors, "scenario", "left")
+    sized = steps.join(family.training_sizes(), "scenario", "left")
+    curve = sized.join(errors, "scenario", "left")
     return curve.fillna(0, "n_train").withColumnRenamed("scenario", "tenths")
-
-
-def _training_sizes(family: EffectFamily) -> DataFrame:
-    return family.movies.groupBy("scenario").agg(F.sum("movie_n").alias("n_train"))
