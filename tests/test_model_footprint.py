@@ -88,3 +88,13 @@ def test_predicting_shuffles_the_users_vectors_once(spark, model):
         predicted = model.predict(random_ratings(spark, 30, N_USERS, 20))
         assert len(predicted.collect()) == 30
         assert 0.9 * VECTOR_BYTES < shuffled_bytes() < 1.5 * VECTOR_BYTES
+
+
+def test_the_results_table_fits_one_hybrid_model_at_a_time(store, monkeypatch):
+    fit = StandInFit()
+    monkeypatch.setattr(Study, "baselines", StandInFit())
+    for stage in ("hybrid_on_test", "final_model"):
+        monkeypatch.setattr(Study, stage, fit)
+    with pytest.raises(Stopped):
+        Study(store, None).results()
+    assert not fit.overlapped
