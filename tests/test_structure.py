@@ -166,3 +166,13 @@ def test_copies_of_tiles_are_freed_wave_by_wave(spark):
     matrix = cells.toPandas().pivot(index="user_id", columns="movie_id", values="value")
     expected = [(a, b, value) for (a, b), value in matrix.corr().stack().items() if a != b]
     assert_same_rows([(a, b, value) for a, b, _, value in rows], expected)
+
+
+def test_neighbors_found_in_waves_give_the_same_predictions_and_leave_no_shuffle_files(spark):
+    model = fit_neighborhood(random_ratings(spark, 3_000, 100, 30))
+    pairs = random_ratings(spark, 400, 110, 33)
+    with shuffle_meter(spark) as kept_bytes:
+        in_waves = model.predict(pairs, entries_per_wave=1_500)
+        assert kept_bytes() < 1_000
+    assert_same_rows(in_waves, model.predict(pairs))
+    assert in_waves.where("n_neighbors > 0").count() > 200
