@@ -98,3 +98,19 @@ def test_the_results_table_fits_one_hybrid_model_at_a_time(store, monkeypatch):
     with pytest.raises(Stopped):
         Study(store, None).results()
     assert not fit.overlapped
+
+
+def test_measuring_a_model_for_online_learning_shuffles_no_vector(spark, model):
+    with shuffle_meter(spark) as shuffled_bytes:
+        learner = OnlineLearner.of(model)
+        assert shuffled_bytes() < VECTOR_BYTES / 4
+    assert learner.lengths["user"] == pytest.approx(10**0.5, rel=0.02)
+
+
+def test_an_upsert_and_its_fold_leave_no_rows_in_shuffle_files(spark, store, model):
+    schema = "user_id bigint, factors array<double>"
+    table = KeyedTable(store, "users", schema, ["user_id"], rows_per_bucket=N_USERS // 2)
+    with shuffle_meter(spark) as kept_bytes:
+        table.upsert(model.factors.users.repartition(2))
+        assert kept_bytes() < 1_000
+    assert table.read().count() == model.factors.users.count()
