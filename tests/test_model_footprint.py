@@ -114,3 +114,24 @@ def test_an_upsert_and_its_fold_leave_no_rows_in_shuffle_files(spark, store, mod
         table.upsert(model.factors.users.repartition(2))
         assert kept_bytes() < 1_000
     assert table.read().count() == model.factors.users.count()
+
+
+def test_fits_that_take_turns_for_lack_of_room_have_the_same_errors(ratings):
+    effects, fold = fit_effects(ratings).materialized(), F.expr("int((user_id + movie_id) % 3)")
+    fits = [FactorSettings(2).fit(left_out) for left_out in range(3)]
+    with blocked_residuals(ratings, effects, fold) as residuals:
+        together = residuals.errors(fits, iterations=1, seed=1)
+    with (
+        blocked_residuals(ratings, effects, fold, Limits(values_per_block=1_200)) as residuals,
+        patch.object(residuals, "_movies", wraps=residuals._movies) as passes,
+    ):
+        assert_same_rows(residuals.errors(fits, iterations=1, seed=1), together)
+    assert [len(call.args[0]) for call in passes.call_args_list] == [2, 1]
+
+
+def test_tuning_tries_one_factor_count_at_a_time(store, ratings, monkeypatch):
+    fit = StandInFit()
+    monkeypatch.setattr(tuning, "_cross_validate", fit)
+    with pytest.raises(Stopped):
+        tuning.tune(store, ratings, "random")
+    assert not fit.overlapped
