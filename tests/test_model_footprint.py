@@ -135,3 +135,12 @@ def test_tuning_tries_one_factor_count_at_a_time(store, ratings, monkeypatch):
     with pytest.raises(Stopped):
         tuning.tune(store, ratings, "random")
     assert not fit.overlapped
+
+
+def test_both_sets_are_predicted_by_one_fit_at_a_time(store, monkeypatch):
+    fit = StandInFit()
+    for stage in ("hybrid_on_test", "final_model"):
+        monkeypatch.setattr(Study, stage, fit)
+    with pytest.raises(Stopped):
+        Study(store, None).hybrid_predictions()
+    assert not fit.overlapped
