@@ -144,3 +144,12 @@ def test_both_sets_are_predicted_by_one_fit_at_a_time(store, monkeypatch):
     with pytest.raises(Stopped):
         Study(store, None).hybrid_predictions()
     assert not fit.overlapped
+
+
+def test_candidates_for_promotion_are_made_one_at_a_time(spark, store, monkeypatch):
+    fit = StandInFit()
+    for step in ("model_of_history", "_merged_ratings"):
+        monkeypatch.setattr(maintenance, step, fit)
+    with pytest.raises(Stopped):
+        maintenance.promote_best_model(spark, "unread", store.folder)
+    assert not fit.overlapped
