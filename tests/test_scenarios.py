@@ -51,3 +51,8 @@ def test_errors_are_exact_over_several_blocks_and_for_a_user_too_large_for_one(s
 
 def test_cross_validation_shuffles_no_sums_per_user_and_penalty(spark):
     assert shuffled_per_rating(spark, cross_validate) < 25
+
+
+def test_the_learning_curve_shuffles_no_sums_per_user_and_size(spark):
+    holdout = random_ratings(spark, 500, 500, 200)
+    assert shuffled_per_rating(spark, lambda rows: error_by_training_size(rows, holdout)) < 25
