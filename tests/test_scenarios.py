@@ -56,3 +56,7 @@ def test_cross_validation_shuffles_no_sums_per_user_and_penalty(spark):
 def test_the_learning_curve_shuffles_no_sums_per_user_and_size(spark):
     holdout = random_ratings(spark, 500, 500, 200)
     assert shuffled_per_rating(spark, lambda rows: error_by_training_size(rows, holdout)) < 25
+
+
+def test_the_backtest_keeps_no_sums_per_user_and_year(spark):
+    assert shuffled_per_rating(spark, backtest_by_year) < 25
