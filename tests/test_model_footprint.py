@@ -153,3 +153,12 @@ def test_candidates_for_promotion_are_made_one_at_a_time(spark, store, monkeypat
     with pytest.raises(Stopped):
         maintenance.promote_best_model(spark, "unread", store.folder)
     assert not fit.overlapped
+
+
+def test_steps_that_free_their_shuffles_share_one_pool_of_python_workers(spark):
+    def pool(batches):
+        for _ in batches:
+            yield pd.DataFrame({"parent": [os.getppid()]})
+
+    rows = spark.range(1, numPartitions=1).mapInPandas(pool, "parent long")
+    assert len({materialize(rows, free_shuffles=True).first().parent for _ in range(3)}) == 1
