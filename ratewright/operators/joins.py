@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR, SIDES
+from ratewright.session import task_count
 from ratewright.sources.hot_keys import pieces_per_key
 
+ROWS_PER_GROUPING = 1_000_000
+
 _SALT = "_salt"
 
 
@@ -28,6 +31,20 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop(_SALT, *aliases.values())
 
 
+def gather_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Bring each key's rows together, in tasks of bounded size, ahead of a grouping on that key.
+
+    Where keys are many and scattered, a grouping would hold a partial result for nearly every row
+    of a task, and shuffle all of those. The rows of a hot key stay dealt over several tasks.
+    """
+    n_tasks = task_count(rows.sparkSession, n_rows, ROWS_PER_GROUPING)
+    n_pieces = pieces_per_key(rows, key)
+    if n_pieces is None:
+        return rows.repartition(n_tasks, key)
+    salted = rows.withColumn(_SALT, _piece_of(rows, n_pieces))
+    return salted.repartition(n_tasks, key, _SALT).drop(_SALT)
+
+
 class PinnedRows:
     """Rows cached in the order of a salted key, so that repeated lookups move only the tables.
 

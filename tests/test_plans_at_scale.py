@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewright.functions.ratings import PAIR
+from ratewright.models.effect_family import fit_family
+from ratewright.operators import joins
 from ratewright.operators.joins import lookup
 from ratewright.operators.merging import apply_decisions, decide
+from ratewright.operators.profiling import genre_profile
 from ratewright.operators.ranking import top_k_per_group
 from ratewright.operators.sparse_matrix import SparseMatrix
 from ratewright.operators.totals import rating_totals
@@ -24,7 +27,7 @@ from ratewright.plans import (
 from ratewright.sources import hot_keys
 from ratewright.sources.tables import read_table, table_path
 from ratewright.sources.workspace import materialize
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings
+from tests.support import assert_same_rows, random_ratings, rows_of, run_sql, session_settings
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -156,3 +159,17 @@ def test_the_validity_filter_and_the_projection_reach_the_scan(spark, small_dir,
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(rating,0.5)" in plan
     assert "ts:bigint" not in plan
+
+
+def test_the_sums_of_many_penalties_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 1_000)
+    users = fit_family(random_ratings(spark, 12_000, 3_000, 50), [0, 1]).users
+    sizes = [n for _, n in users.groupBy(F.spark_partition_id()).sum("user_n").collect()]
+    assert sum(sizes) == 12_000
+    assert max(sizes) < 1_500
+
+
+def test_gathering_by_a_key_still_spreads_the_hot_ones(marked_ratings, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 1_200)
+    tasks = joins.gather_by(marked_ratings, "movie_id", 24_000).groupBy(F.spark_partition_id())
+    assert max(n for _, n in tasks.count().collect()) < 24_000 / 8
