@@ -8,7 +8,7 @@ from ratewright.functions.ratings import PAIR, RATING_COLUMNS
 from ratewright.functions.times import utc_year
 from ratewright.functions.titles import genre_labels, short_title
 from ratewright.operators.histograms import histogram
-from ratewright.operators.joins import lookup, union_all, with_titles
+from ratewright.operators.joins import gather_by, lookup, union_all, with_titles
 from ratewright.operators.ranking import top_k, top_with_ties
 from ratewright.operators.splitting import rating_stratum
 from ratewright.operators.totals import overall_mean, rating_totals, with_offset
@@ -109,8 +109,10 @@ def genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             mean_rating.alias("mean_rating"),
         )
     )
+    n_ratings = rated.agg(F.sum("n")).first()[0] or 0
+    labelled = lookup(ratings, rated.select("movie_id", "genres"), "movie_id")
     audiences = (
-        lookup(ratings, rated.select("movie_id", "genres"), "movie_id")
+        gather_by(labelled, "user_id", n_ratings)
         .select("user_id", F.explode("genres").alias("genre"))
         .groupBy("genre")
         .agg(F.count_distinct("user_id").alias("n_users"))

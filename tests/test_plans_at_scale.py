@@ -173,3 +173,14 @@ def test_gathering_by_a_key_still_spreads_the_hot_ones(marked_ratings, monkeypat
     monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 1_200)
     tasks = joins.gather_by(marked_ratings, "movie_id", 24_000).groupBy(F.spark_partition_id())
     assert max(n for _, n in tasks.count().collect()) < 24_000 / 8
+
+
+def test_audiences_are_counted_in_bounded_tasks_that_shuffle_only_counts(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "ROWS_PER_GROUPING", 1_000)
+    movies = spark.range(50).selectExpr("id AS movie_id", "'Any' AS title", "'Drama|War' AS genres")
+    genre_profile(random_ratings(spark, 12_000, 3_000, 50), movies).explain()
+    plan = capsys.readouterr().out
+    by_user = re.findall(r"Exchange hashpartitioning\(([^)]*user_id[^)]*)\)", plan)
+    assert [re.sub(r"#\w+", "", keys) for keys in by_user] == ["user_id, 12"]
