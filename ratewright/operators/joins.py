@@ -46,21 +46,25 @@ def gather_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
 
 
 class PinnedRows:
-    """Rows cached in the order of a salted key, so that repeated lookups move only the tables.
+    """Rows cached by ``block`` and in the order of a key, so that repeated lookups move no row.
 
     Parts that a lost executor held are rebuilt from ``rows``, which should be a stored table.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._keys = [key, _SALT]
-        n_pieces = pieces_per_key(rows, key)
-        self._n_pieces = F.lit(1) if n_pieces is None else n_pieces
-        dealt = rows.withColumn(_SALT, _piece_of(rows, self._n_pieces)).repartition(*self._keys)
-        self._rows = dealt.sortWithinPartitions(*self._keys).persist()
+    def __init__(self, rows: DataFrame, key: str, n_blocks: int):
+        self._keys = ["block", key]
+        placed = rows.repartitionById(n_blocks, "block")
+        self._rows = placed.sortWithinPartitions(*self._keys).persist()
+        # Spark knows how a cache is partitioned only once it is filled, and else shuffles it again.
+        self._rows.count()
+
+    def keys(self) -> DataFrame:
+        """Each ``block`` with the distinct keys of its rows."""
+        return self._rows.select(*self._keys).distinct()
 
     def lookup(self, table: DataFrame) -> DataFrame:
-        """The rows whose key is in ``table``, with its columns."""
-        return self._rows.join(table.withColumn(_SALT, _every_piece(self._n_pieces)), self._keys)
+        """The rows whose block and key are in ``table``, with its columns."""
+        return self._rows.join(table, self._keys)
 
     def close(self) -> None:
         """Free the cache."""

@@ -5,7 +5,7 @@ from itertools import count, islice
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import DEFAULT_SEED
@@ -13,9 +13,12 @@ from ratewright.functions.vectors import random_vector
 from ratewright.operators.arrays import gram, multiply
 from ratewright.operators.joins import PinnedRows
 from ratewright.operators.ranking import number_rows
-from ratewright.sources.workspace import Generations
+from ratewright.session import task_count
+from ratewright.sources.hot_keys import pieces_per_key
+from ratewright.sources.workspace import Generations, materialize
 
 MIN_SINGULAR_VALUE = 1e-6
+CELLS_PER_BLOCK = 4_000_000
 
 # Shares of the largest eigenvalue, or of a unit length, below which only rounding error is left.
 _EIGENVALUE_NOISE = 1e-13
@@ -33,14 +36,22 @@ def dense_index(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 class SparseMatrix:
-    """Stored cells, laid out once by movie and once by user, to be multiplied many times.
+    """Stored cells, laid out in blocks of users, to be multiplied many times.
 
-    Use it in a ``with`` block, which frees the layouts.
+    A block is kept once in order of movie and once in order of user. Only a hot user's cells lie in
+    several blocks. Use it in a ``with`` block, which frees the layouts.
     """
 
     def __init__(self, cells: DataFrame):
-        cells = cells.select("user_id", "movie_id", "value")
-        self._by_movie, self._by_user = PinnedRows(cells, "movie_id"), PinnedRows(cells, "user_id")
+        # Spark does not trust a single partition to be small, and would shuffle it again.
+        self._n_blocks = max(task_count(cells.sparkSession, cells.count(), CELLS_PER_BLOCK), 2)
+        self._n_pieces = pieces_per_key(cells, "user_id")
+        piece = F.lit(0) if self._n_pieces is None else F.pmod(F.hash("movie_id"), self._n_pieces)
+        cells = cells.select(self._block(piece).alias("block"), "user_id", "movie_id", "value")
+        self._by_movie = PinnedRows(cells, "movie_id", self._n_blocks)
+        self._by_user = PinnedRows(cells, "user_id", self._n_blocks)
+        blocks = F.collect_list("block").alias("blocks")
+        self._routes = materialize(self._by_movie.keys().groupBy("movie_id").agg(blocks))
 
     def __enter__(self) -> Self:
         return self
@@ -52,16 +63,29 @@ class SparseMatrix:
     def normal_product(self, vectors: DataFrame, width: int) -> DataFrame:
         """``transpose(R) R V`` as ``product``, for V given as a ``vector`` per movie.
 
-        Each half is a lookup and a map-side sum. The square matrix is never formed, and only
-        vectors are shuffled.
+        Each half is a lookup and a sum inside the blocks. The square matrix is never formed. A
+        movie's vector goes once to each block that has cells of it, and one sum comes back.
         """
         names = [f"v{i}" for i in range(width)]
         sums = [F.expr(f"sum(value * {name}) AS {name}") for name in names]
-        by_movie = vectors.selectExpr("movie_id", *(f"vector[{i}] AS v{i}" for i in range(width)))
-        by_user = self._by_movie.lookup(by_movie).groupBy("user_id").agg(*sums)
+        values = (f"vector[{i}] AS v{i}" for i in range(width))
+        routed = vectors.selectExpr("movie_id", *values).join(self._routes, "movie_id")
+        by_movie = self._placed(routed.withColumn("block", F.explode("blocks")).drop("blocks"))
+        by_user = self._by_movie.lookup(by_movie).groupBy("block", "user_id").agg(*sums)
+        if self._n_pieces is not None:
+            whole = by_user.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in names))
+            pieces = F.sequence(F.lit(0), F.least(self._n_pieces, F.lit(self._n_blocks)) - 1)
+            blocks = F.explode(F.transform(pieces, lambda piece: self._block(piece)))
+            by_user = self._placed(whole.withColumn("block", blocks))
         back = self._by_user.lookup(by_user).groupBy("movie_id").agg(*sums)
         return back.select("movie_id", F.array(*names).alias("product"))
 
+    def _block(self, piece: Column) -> Column:
+        return (F.pmod(F.hash("user_id"), F.lit(self._n_blocks)) + piece) % self._n_blocks
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
+
 
 @dataclass(frozen=True)
 class _Estimate:

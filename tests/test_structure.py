@@ -176,3 +176,24 @@ def test_neighbors_found_in_waves_give_the_same_predictions_and_leave_no_shuffle
         assert kept_bytes() < 1_000
     assert_same_rows(in_waves, model.predict(pairs))
     assert in_waves.where("n_neighbors > 0").count() > 200
+
+
+def test_a_product_with_the_matrix_shuffles_nothing_per_user(spark):
+    n_users = 10_000
+    cells = random_ratings(spark, 3 * n_users, n_users, 50).withColumnRenamed("rating", "value")
+    vectors = spark.range(50).selectExpr("id AS movie_id", "array(sqrt(id)) AS vector")
+    with SparseMatrix(materialize(cells)) as matrix, shuffle_meter(spark) as shuffled_bytes:
+        product = matrix.normal_product(vectors, 1)
+        assert len(product.collect()) == 50
+        assert shuffled_bytes() < n_users
+
+
+def test_a_product_is_exact_for_a_user_who_lies_in_several_blocks(spark):
+    cells = random_ratings(spark, 300, 10, 50).withColumnRenamed("rating", "value")
+    marked = cells.withMetadata("user_id", {"hot_keys": {"4": {"ids": [3], "null": False}}})
+    vectors = spark.range(50).selectExpr("id AS movie_id", "array(double(id)) AS vector")
+    with SparseMatrix(marked) as matrix:
+        found = matrix.normal_product(vectors, 1).selectExpr("movie_id", "product[0]").collect()
+
+    dense = cells.toPandas().pivot_table("value", "user_id", "movie_id", "sum", fill_value=0)
+    assert_same_rows(found, list((dense.T @ (dense @ dense.columns.to_numpy())).items()))
