@@ -132,3 +132,8 @@ def random_ratings(spark, n_rows, n_users, n_movies):
         "(1 + pmod(xxhash64(id, 3), 10)) / 2 AS rating",
         "1000000000 + pmod(xxhash64(id, 4), 300000000) AS ts",
     )
+
+
+def scratch_tables(spark):
+    """The folders of the scratch tables that exist now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("ratewright/scratch/*"))

@@ -20,7 +20,7 @@ from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.workspace import Generations, materialize
 from ratewright.stages.serving import score_delivery
 from ratewright.stages.study import Study
-from tests.support import assert_same_rows, random_ratings, shuffle_meter
+from tests.support import assert_same_rows, random_ratings, scratch_tables, shuffle_meter
 
 N_USERS = 5_000
 VECTOR_BYTES = N_USERS * 30 * 8
@@ -162,3 +162,35 @@ def test_steps_that_free_their_shuffles_share_one_pool_of_python_workers(spark):
 
     rows = spark.range(1, numPartitions=1).mapInPandas(pool, "parent long")
     assert len({materialize(rows, free_shuffles=True).first().parent for _ in range(3)}) == 1
+
+
+def test_a_laid_out_matrix_keeps_only_its_two_layouts(spark, ratings):
+    effects = fit_effects(ratings).materialized()
+    earlier = scratch_tables(spark)
+    with blocked_residuals(ratings, effects):
+        assert len(scratch_tables(spark) - earlier) == 2
+    assert scratch_tables(spark) <= earlier
+
+
+@pytest.mark.parametrize("rows_per_piece", [14, 1_000])
+def test_a_fit_in_waves_serves_a_few_blocks_at_a_time_and_gives_the_same_vectors(
+    ratings, rows_per_piece
+):
+    effects, fold = fit_effects(ratings).materialized(), F.expr("int(user_id % 7 = 0)")
+    fits = [FactorSettings(30).fit(without_fold=1)]
+
+    def values(residuals):
+        vectors = residuals.alternate(fits, iterations=2, seed=1)
+        return vectors.select("side", "fit", "id", F.posexplode("vector")).collect()
+
+    with blocked_residuals(ratings, effects, fold) as residuals:
+        expected = values(residuals)
+    limits = Limits(100, rows_per_piece, pieces_per_sum=2, values_per_wave=1)
+    with (
+        blocked_residuals(ratings, effects, fold, limits) as residuals,
+        patch.object(residuals, "_meet", wraps=residuals._meet) as meet,
+    ):
+        assert_same_rows(values(residuals), expected)
+    waves = [call.kwargs["only"] for call in meet.call_args_list if "only" in call.kwargs]
+    assert [block for wave in waves for block in wave] == list(range(6)) * 4
+    assert max(map(len, waves)) <= 3
