@@ -15,6 +15,7 @@ from ratewright.models.factors import Factors, FactorSettings, blocked_residuals
 from ratewright.models.hybrid import HybridModel
 from ratewright.models.online import OnlineLearner
 from ratewright.operators.alternating import Limits
+from ratewright.operators.splitting import verify_split
 from ratewright.plans import maintenance
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.workspace import Generations, materialize
@@ -194,3 +195,10 @@ def test_a_fit_in_waves_serves_a_few_blocks_at_a_time_and_gives_the_same_vectors
     waves = [call.kwargs["only"] for call in meet.call_args_list if "only" in call.kwargs]
     assert [block for wave in waves for block in wave] == list(range(6)) * 4
     assert max(map(len, waves)) <= 3
+
+
+def test_verifying_a_split_leaves_no_members_in_shuffle_files(spark):
+    rows = random_ratings(spark, 2 * N_USERS, N_USERS, 20)
+    with shuffle_meter(spark) as kept_bytes:
+        verify_split(rows, rows.withColumn("split", F.lit("train")))
+        assert kept_bytes() < 1_000
