@@ -21,6 +21,7 @@ from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.workspace import Generations, materialize
 from ratewright.stages.serving import score_delivery
 from ratewright.stages.study import Study
+from ratewright.stages.updates import merge_events
 from tests.support import assert_same_rows, random_ratings, scratch_tables, shuffle_meter
 
 N_USERS = 5_000
@@ -60,6 +61,19 @@ def model(spark):
     return HybridModel(effects, Factors(users, movies, 30), FactorSettings())
 
 
+@pytest.fixture(scope="module")
+def events(spark):
+    return random_ratings(spark, 500, N_USERS, 30).selectExpr(
+        "ts AS event_id",
+        "user_id",
+        "movie_id",
+        "'rate' AS kind",
+        "rating",
+        "timestamp_ntz '2024-01-02' AS event_time",
+        "timestamp_ntz '2024-01-02' AS received_at",
+    )
+
+
 def test_a_laid_out_matrix_keeps_no_shuffle_files(spark, ratings):
     effects = fit_effects(ratings).materialized()
     with shuffle_meter(spark) as kept_bytes, blocked_residuals(ratings, effects):
@@ -202,3 +216,9 @@ def test_verifying_a_split_leaves_no_members_in_shuffle_files(spark):
     with shuffle_meter(spark) as kept_bytes:
         verify_split(rows, rows.withColumn("split", F.lit("train")))
         assert kept_bytes() < 1_000
+
+
+def test_merging_events_leaves_no_ratings_in_shuffle_files(spark, store, events):
+    with shuffle_meter(spark) as kept_bytes:
+        merge_events(store, random_ratings(spark, 2 * N_USERS, N_USERS, 20), events)
+        assert kept_bytes() < 1_000
