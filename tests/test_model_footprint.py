@@ -18,6 +18,7 @@ from ratewright.operators.alternating import Limits
 from ratewright.operators.splitting import verify_split
 from ratewright.plans import maintenance
 from ratewright.sources.keyed_table import KeyedTable
+from ratewright.sources.tables import table_path
 from ratewright.sources.workspace import Generations, materialize
 from ratewright.stages.serving import score_delivery
 from ratewright.stages.study import Study
@@ -222,3 +223,24 @@ def test_merging_events_leaves_no_ratings_in_shuffle_files(spark, store, events)
     with shuffle_meter(spark) as kept_bytes:
         merge_events(store, random_ratings(spark, 2 * N_USERS, N_USERS, 20), events)
         assert kept_bytes() < 1_000
+
+
+def test_serving_two_versions_leaves_no_ratings_or_vectors_in_shuffle_files(
+    spark, store, model, events, tmp_path
+):
+    tables = {
+        "ratings": random_ratings(spark, 10 * N_USERS, N_USERS, 20),
+        "rating_events": events,
+        "score_requests": events.selectExpr(
+            "event_id AS request_id", "user_id", "movie_id", "received_at AS requested_at"
+        ),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(tmp_path, name))
+    with (
+        patch("ratewright.stages.serving.fit_hybrid", return_value=model),
+        shuffle_meter(spark) as kept_bytes,
+    ):
+        answers = maintenance.serve_across_model_versions(spark, str(tmp_path), store.folder)
+        assert kept_bytes() < VECTOR_BYTES / 20
+    assert answers.count() == 500
