@@ -125,8 +125,9 @@ def refit_at_best_penalty(
     """Fit and save the effects at the cross-validated penalty, with the ``curve`` behind it."""
     ratings = read_ratings(spark, data_dir)
     with Store(spark, out_dir).draft("tuned_effects") as version:
-        best = version.write("curve", penalties.cross_validate(ratings)).where("chosen").first()
-        model = fit_effects(ratings, best.penalty).save(version)
+        with scratch_scope():
+            curve = version.write("curve", penalties.cross_validate(ratings), free_shuffles=True)
+        model = fit_effects(ratings, curve.where("chosen").first().penalty).save(version)
     return model.by_side().withColumn("penalty", F.lit(model.penalty))
 
 

@@ -17,6 +17,7 @@ from ratewright.models.online import OnlineLearner
 from ratewright.operators.alternating import Limits
 from ratewright.operators.splitting import verify_split
 from ratewright.plans import maintenance
+from ratewright.plans.effects import refit_at_best_penalty
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.tables import table_path
 from ratewright.sources.workspace import Generations, materialize
@@ -244,3 +245,20 @@ def test_serving_two_versions_leaves_no_ratings_or_vectors_in_shuffle_files(
         answers = maintenance.serve_across_model_versions(spark, str(tmp_path), store.folder)
         assert kept_bytes() < VECTOR_BYTES / 20
     assert answers.count() == 500
+
+
+def test_the_refit_starts_after_the_cross_validation_has_freed_its_disk(spark, store):
+    rows, earlier = random_ratings(spark, 20_000, 40, 20), scratch_tables(spark)
+
+    def refit(*_):
+        assert scratch_tables(spark) <= earlier
+        assert kept_bytes() < 20_000
+        raise Stopped
+
+    with (
+        patch("ratewright.plans.effects.read_ratings", return_value=rows),
+        patch("ratewright.plans.effects.fit_effects", refit),
+        shuffle_meter(spark) as kept_bytes,
+        pytest.raises(Stopped),
+    ):
+        refit_at_best_penalty(spark, "unread", store.folder)
