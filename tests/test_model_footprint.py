@@ -15,7 +15,7 @@ from ratewright.models.factors import Factors, FactorSettings, blocked_residuals
 from ratewright.models.hybrid import HybridModel
 from ratewright.models.online import OnlineLearner
 from ratewright.operators.alternating import Limits
-from ratewright.operators.splitting import verify_split
+from ratewright.operators.splitting import split_ratings, verify_split
 from ratewright.plans import maintenance
 from ratewright.plans.effects import refit_at_best_penalty
 from ratewright.sources.keyed_table import KeyedTable
@@ -262,3 +262,10 @@ def test_the_refit_starts_after_the_cross_validation_has_freed_its_disk(spark, s
         pytest.raises(Stopped),
     ):
         refit_at_best_penalty(spark, "unread", store.folder)
+
+
+def test_a_split_frees_the_shuffles_of_each_coverage_check(ratings):
+    with patch("ratewright.operators.splitting.materialize", wraps=materialize) as stored:
+        split_ratings(ratings)
+    checks = [call.kwargs for call in stored.call_args_list if "user_known" in call.args[0].columns]
+    assert checks == [{"free_shuffles": True}] * 2
