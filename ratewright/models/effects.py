@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.metrics import comparable
 from ratewright.functions.ratings import PAIR
-from ratewright.operators.joins import lookup, one_side, stack_sides
+from ratewright.operators.joins import lookup, lookup_common, one_side, stack_sides
 from ratewright.operators.ranking import number_rows
 from ratewright.operators.totals import overall_mean, rating_moments, rating_totals, shrunk_offset
 from ratewright.sources.store import Version
@@ -57,6 +57,17 @@ class EffectModel:
         """Add both effects and the ``residual``, the part of the rating that they leave."""
         return self.attach(ratings).withColumn("residual", F.col("rating") - self.baseline)
 
+    def training_residuals(self, ratings: DataFrame) -> DataFrame:
+        """The ``residuals`` of the model's own ratings, with its labels. Fewer rows move."""
+        rows = lookup_common(ratings, self.movies, "movie_id")
+        rows = lookup(rows, self.users.drop("n", "raw_offset"), "user_id")
+        return rows.withColumn("residual", F.col("rating") - self.baseline)
+
+    def labeled(self, users: DataFrame, movies: DataFrame) -> "EffectModel":
+        """The model with further columns for each user and movie, which travel with the effects."""
+        movies = materialize(self.movies.join(movies, "movie_id", "left"), free_shuffles=True)
+        return replace(self, users=self.users.join(users, "user_id", "left"), movies=movies)
+
     def residual_matrix(self, ratings: DataFrame) -> DataFrame:
         """Each rated pair's mean residual, as the ``value`` of a sparse matrix."""
         pairs = ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating"))
@@ -106,7 +117,7 @@ def fit_users(
     """Complete a model from its movie effects. A user's ``raw_offset`` leaves those in."""
     mean = F.lit(mu).cast("double")
     users = (
-        lookup(ratings, movies.drop("n"), "movie_id")
+        lookup_common(ratings, movies, "movie_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n"),

@@ -91,7 +91,7 @@ def blocked_residuals(
 ) -> BlockedMatrix:
     """The residuals of the ratings that ``effects`` was fitted to, laid out for ``fit_factors``."""
     target, fold = F.col("residual").alias("target"), F.lit(fold).alias("fold")
-    rows = effects.residuals(ratings).select(*PAIR, target, fold)
+    rows = effects.training_residuals(ratings).select(*PAIR, target, fold)
     return BlockedMatrix(rows, effects.by_side(), limits)
 
 

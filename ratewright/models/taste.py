@@ -40,7 +40,8 @@ def find_groups(model: HybridModel, n_groups: int = 8) -> DataFrame:
 
 def group_offsets(effects: EffectModel, groups: DataFrame, ratings: DataFrame) -> DataFrame:
     """The mean residual, ``offset``, of each combination of a user group and a movie group."""
-    blocks = _with_groups(effects.residuals(ratings), groups).groupBy(*_GROUP_COLUMNS)
+    labeled = effects.labeled(*_assignments(groups))
+    blocks = labeled.training_residuals(ratings).groupBy(*_GROUP_COLUMNS)
     return blocks.agg(F.count("*").alias("n"), F.avg("residual").alias("offset"))
 
 
@@ -55,8 +56,14 @@ def predict_with_groups(
     )
 
 
+def _assignments(groups: DataFrame) -> list[DataFrame]:
+    return [
+        one_side(groups, side).select(key, F.col("taste_group").alias(name))
+        for (side, key), name in zip(SIDES.items(), _GROUP_COLUMNS)
+    ]
+
+
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    for (side, key), name in zip(SIDES.items(), _GROUP_COLUMNS):
-        assignments = one_side(groups, side).select(key, F.col("taste_group").alias(name))
+    for key, assignments in zip(SIDES.values(), _assignments(groups)):
         rows = lookup(rows, assignments, key)
     return rows

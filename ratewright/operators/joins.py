@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ratewright.session import task_count
 from ratewright.sources.hot_keys import pieces_per_key
 
 ROWS_PER_GROUPING = 1_000_000
+MAX_COMMON_KEYS = 50_000
 
 _SALT = "_salt"
 
@@ -31,6 +33,23 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.drop(_SALT, *aliases.values())
 
 
+def lookup_common(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` in a stored table whose ``n``, which is not added, counts each key's rows.
+
+    The entries of the most common keys are broadcast, so their rows stay where they are. Only the
+    rows of the other keys are shuffled. ``rows`` may be read twice.
+    """
+    level = F.floor(4 * F.log2(F.greatest("n", F.lit(1))))
+    sizes = dict(sorted(table.groupBy(level).count().collect(), reverse=True))
+    rare = [one for one, n in zip(sizes, accumulate(sizes.values())) if n > MAX_COMMON_KEYS]
+    if not rare:
+        return lookup(rows, F.broadcast(table.drop("n")), key)
+    common, others = (table.where(part).drop("n") for part in (level > rare[0], level <= rare[0]))
+    shuffled = lookup(rows.join(F.broadcast(common), key, "left_anti"), others, key)
+    both = rows.join(F.broadcast(common), key).unionByName(shuffled)
+    return both.select(*rows.columns, *common.drop(key).columns)
+
+
 def gather_by(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
     """Bring each key's rows together, in tasks of bounded size, ahead of a grouping on that key.
 
