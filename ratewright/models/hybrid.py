@@ -82,6 +82,7 @@ def fit_hybrid(
     ratings: DataFrame, settings: FactorSettings = FactorSettings(), limits: Limits = Limits()
 ) -> HybridModel:
     """Fit the effects, then factorize their residuals."""
+    limits = limits.for_width(settings.n_factors)
 
     def fit() -> HybridModel:
         effects = fit_effects(ratings).materialized()

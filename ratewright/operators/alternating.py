@@ -16,7 +16,7 @@ Only the copies for one wave are on disk at a time.
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import count, pairwise
 from typing import NamedTuple, Self
@@ -131,7 +131,7 @@ class Limits:
     They count a block's rows, one key's rows in it, the pieces of one key added at once, and the
     values that a block may be sent between two saves, at a vector per row. One iteration of one fit
     is always allowed. A vector goes once to each block that needs it, so large blocks move fewer.
-    However few the rows, a wave may send ``values_per_wave``.
+    However few the rows, a wave may send ``values_per_wave``. See ``for_width`` for the last limit.
     """
 
     rows_per_block: int = 2_000_000
@@ -139,11 +139,17 @@ class Limits:
     pieces_per_sum: int = 1_024
     values_per_block: int = 24_000_000
     values_per_wave: int = 12_000_000
+    values_per_task: int = 32_000_000
 
     def __post_init__(self) -> None:
         if min(self.rows_per_block, self.rows_per_piece) < 1 or self.pieces_per_sum < 2:
             raise ValueError(f"a task must take at least one row and add two pieces: {self}")
 
+    def for_width(self, width: int) -> Self:
+        """These limits, with blocks that hold ``values_per_task`` if every row needs a vector."""
+        n_rows = max(self.values_per_task // width, 1)
+        return replace(self, rows_per_block=min(self.rows_per_block, n_rows))
+
     def levels_to_add(self, n_pieces: int) -> int:
         """How many levels of sums make one piece of ``n_pieces``."""
         return next(levels for levels in count() if self.pieces_per_sum**levels >= n_pieces)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewright.models import tuning
 from ratewright.models.effects import fit_effects
 from ratewright.models.factors import Factors, FactorSettings, blocked_residuals
-from ratewright.models.hybrid import HybridModel
+from ratewright.models.hybrid import HybridModel, fit_hybrid
 from ratewright.models.online import OnlineLearner
 from ratewright.operators.alternating import Limits
 from ratewright.operators.splitting import split_ratings, verify_split
@@ -269,3 +269,13 @@ def test_a_split_frees_the_shuffles_of_each_coverage_check(ratings):
         split_ratings(ratings)
     checks = [call.kwargs for call in stored.call_args_list if "user_known" in call.args[0].columns]
     assert checks == [{"free_shuffles": True}] * 2
+
+
+@pytest.mark.parametrize(("n_factors", "n_blocks"), [(10, 2), (30, 6)])
+def test_wider_vectors_are_fitted_in_smaller_blocks(ratings, n_factors, n_blocks):
+    with (
+        patch("ratewright.models.hybrid.fit_factors", side_effect=Stopped) as fit,
+        pytest.raises(Stopped),
+    ):
+        fit_hybrid(ratings, FactorSettings(n_factors), Limits(values_per_task=3_000))
+    assert fit.call_args.args[0]._n_blocks == n_blocks
