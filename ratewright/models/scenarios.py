@@ -31,6 +31,9 @@ ROWS_PER_BLOCK = 2_000_000
 # A user with more than this share of a block's rows is not put into one.
 _MAX_SHARE_OF_BLOCK = 0.25
 
+# A movie's totals travel as one flat list of each, which takes less room than a list of records.
+_TOTALS = ("part", "n", "total")
+
 _ERRORS = pa.schema(
     {
         "scenario": pa.int32(),
@@ -96,12 +99,14 @@ class ScenarioFamily:
     def _errors_in_blocks(self, rows: DataFrame, on_holdout: bool, n_blocks: int) -> DataFrame:
         scenarios, penalties = self.scenarios, self.penalties
         block = F.pmod(F.hash("user_id"), F.lit(n_blocks))
-        totals = F.collect_list(F.struct("part", "n", "total")).alias("totals")
-        routes = rows.select("movie_id", block.alias("block")).distinct()
-        sent = routes.join(self.by_part.groupBy("movie_id").agg(totals), "movie_id")
+        totals = F.collect_list(F.struct(*_TOTALS)).alias("totals")
+        lists = [F.sort_array("totals")[name].alias(name) for name in _TOTALS]
+        by_movie = self.by_part.groupBy("movie_id").agg(totals).select("movie_id", *lists)
+        routes = rows.groupBy("movie_id").agg(F.collect_set(block).alias("block"))
+        sent = routes.join(by_movie, "movie_id").withColumn("block", F.explode("block"))
         users, movies = (
             table.repartitionById(n_blocks, "block").groupBy("block")
-            for table in (rows.withColumn("block", block), sent.toDF("id", "block", "totals"))
+            for table in (rows.withColumn("block", block), sent.toDF("id", "block", *_TOTALS))
         )
         return users.cogroup(movies).applyInArrow(
             lambda own, met: _block_errors(own, met, scenarios, penalties, on_holdout),
@@ -179,9 +184,9 @@ def _block_errors(
     user = _positions(rows["user_id"], user_ids)
     movie = _positions(rows["movie_id"], movies["id"].combine_chunks())
     n_users, n_movies = len(user_ids), len(movies) + 1
-    totals = movies["totals"].combine_chunks()
-    owners = totals.value_parent_indices().to_numpy()
-    parts, counts, sums = (field.to_numpy() for field in totals.flatten().flatten())
+    totals = [movies[name].combine_chunks() for name in _TOTALS]
+    owners = totals[0].value_parent_indices().to_numpy()
+    parts, counts, sums = (lists.flatten().to_numpy() for lists in totals)
     part, rating = rows["part"].to_numpy(), rows["rating"].to_numpy()
 
     found = []

@@ -60,3 +60,11 @@ def test_the_learning_curve_shuffles_no_sums_per_user_and_size(spark):
 
 def test_the_backtest_keeps_no_sums_per_user_and_year(spark):
     assert shuffled_per_rating(spark, backtest_by_year) < 25
+
+
+def test_the_blocks_that_need_a_movie_are_found_in_the_shuffle_of_its_join(spark, capsys):
+    ratings = random_ratings(spark, 400, 120, 90).withColumn("part", F.expr("int(ts % 3)"))
+    errors = fit_scenarios(ratings, lambda scenario, part: part < scenario, [0]).errors()
+    with shuffle_meter(spark):
+        errors.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(movie_id") == 2
