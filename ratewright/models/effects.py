@@ -4,6 +4,7 @@ It is fitted in one pass, movies first. A penalty shrinks each effect as if its
 that many more ratings that the model already explains, which tames effects with little support.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from ratewright.functions.ratings import PAIR
 from ratewright.operators.joins import lookup, lookup_common, one_side, stack_sides
 from ratewright.operators.ranking import number_rows
 from ratewright.operators.totals import overall_mean, rating_moments, rating_totals, shrunk_offset
+from ratewright.sources.hot_keys import pieces_per_key
 from ratewright.sources.store import Version
 from ratewright.sources.workspace import materialize
 
@@ -68,6 +70,18 @@ class EffectModel:
         movies = materialize(self.movies.join(movies, "movie_id", "left"), free_shuffles=True)
         return replace(self, users=self.users.join(users, "user_id", "left"), movies=movies)
 
+    def by_pair(self, ratings: DataFrame, summarize: Callable[..., DataFrame]) -> DataFrame:
+        """``summarize(rows, *keys)`` for each rated pair, with its effects, labels and ``user_n``.
+
+        Unless a user is hot, one shuffle serves both the grouping and the lookup of the users.
+        """
+        rows = lookup_common(ratings.select(*PAIR, "rating"), self.movies, "movie_id")
+        keys = rows.drop("rating").columns
+        users = self.users.drop("raw_offset").withColumnRenamed("n", "user_n")
+        if pieces_per_key(rows, "user_id") is not None:
+            return lookup(summarize(rows, *keys), users, "user_id")
+        return summarize(rows.repartition("user_id"), *keys).join(users, "user_id", "left")
+
     def residual_matrix(self, ratings: DataFrame) -> DataFrame:
         """Each rated pair's mean residual, as the ``value`` of a sparse matrix."""
         pairs = ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ratewright.functions.metrics import squared
 from ratewright.functions.ratings import PAIR
 from ratewright.models.effects import EffectModel, fit_effects, fit_users
-from ratewright.operators.joins import lookup
 from ratewright.operators.linear_systems import EXACT, Convergence, conjugate_gradients
 from ratewright.operators.sparse_matrix import NotConverged, SparseMatrix
 from ratewright.operators.totals import rating_moments
@@ -72,15 +71,13 @@ def fit_jointly(
 
 def _weighted_pairs(ratings: DataFrame, start: EffectModel) -> DataFrame:
     """Each pair's ``value`` in W, and the sums of its residuals and of their squares."""
-    pairs = rating_moments(ratings, *PAIR).withColumnRenamed("n", "copies")
-    pairs = lookup(pairs, start.movies.select("movie_id", "b_i"), "movie_id")
-    pairs = lookup(pairs, start.users.select("user_id", "n", "b_u"), "user_id")
+    pairs = start.by_pair(ratings, rating_moments).withColumnRenamed("n", "copies")
     copies = F.col("copies")
     residual = F.col("total") - copies * start.baseline
     return materialize(
         pairs.select(
             *PAIR,
-            (copies / F.sqrt(F.col("n") + start.penalty)).alias("value"),
+            (copies / F.sqrt(F.col("user_n") + start.penalty)).alias("value"),
             residual.alias("residual"),
             (squared(residual) / copies + F.col("scatter")).alias("squared_error"),
         )
