@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.operators.joins import gather_by, lookup
+from ratewright.operators.joins import gather_by, lookup, lookup_common
 from ratewright.operators.totals import combine_totals, rating_moments
 from ratewright.sources.workspace import materialize
 
@@ -113,7 +113,8 @@ def fit_family(ratings: DataFrame, movie_penalties: Sequence[float]) -> EffectFa
     mu = F.lit(None if total is None else total / n_ratings).cast("double")
     movies = movie_sums(totals, mu).withColumnRenamed("scatter", "movie_scatter")
     penalties = tuple(dict.fromkeys(movie_penalties))
-    by_user = gather_by(lookup(ratings, movies, "movie_id"), "user_id", n_ratings or 0)
+    rows = lookup_common(ratings, movies.withColumn("n", F.col("movie_n")), "movie_id")
+    by_user = gather_by(rows, "user_id", n_ratings or 0)
     users = user_sums(by_user, ["user_id"], mu, penalties)
     return EffectFamily(mu, movies, users, penalties)
 
