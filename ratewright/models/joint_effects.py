@@ -74,13 +74,13 @@ def _weighted_pairs(ratings: DataFrame, start: EffectModel) -> DataFrame:
     pairs = start.by_pair(ratings, rating_moments).withColumnRenamed("n", "copies")
     copies = F.col("copies")
     residual = F.col("total") - copies * start.baseline
-    return materialize(
-        pairs.select(
-            *PAIR,
-            (copies / F.sqrt(F.col("user_n") + start.penalty)).alias("value"),
-            residual.alias("residual"),
-            (squared(residual) / copies + F.col("scatter")).alias("squared_error"),
-        )
+    # Counts and mostly zero scatters take next to no room, unlike the values that follow from them.
+    kept = pairs.select(*PAIR, "copies", "user_n", "scatter", residual.alias("residual"))
+    return materialize(kept, free_shuffles=True).select(
+        *PAIR,
+        (copies / F.sqrt(F.col("user_n") + start.penalty)).alias("value"),
+        "residual",
+        (squared(F.col("residual")) / copies + F.col("scatter")).alias("squared_error"),
     )
 
 
