@@ -28,6 +28,9 @@ from ratewright.sources.workspace import materialize
 
 ROWS_PER_BLOCK = 2_000_000
 
+# Each row may bring its block a movie with a total for every part, so many parts need more blocks.
+TOTALS_PER_BLOCK = 20_000_000
+
 # A user with more than this share of a block's rows is not put into one.
 _MAX_SHARE_OF_BLOCK = 0.25
 
@@ -62,6 +65,7 @@ class ScenarioFamily:
     by_part: DataFrame
     scenarios: tuple[Scenario, ...]
     penalties: tuple[float, ...]
+    n_parts: int
 
     def training_sizes(self) -> DataFrame:
         """``(scenario, n_train)``."""
@@ -80,6 +84,7 @@ class ScenarioFamily:
         rows, on_holdout = self.ratings, holdout is not None
         if on_holdout:
             rows = rows.unionByName(holdout.select(*PAIR, "rating"), allowMissingColumns=True)
+        rows_per_block = min(rows_per_block, max(TOTALS_PER_BLOCK // max(self.n_parts, 1), 1))
         n_blocks = task_count(rows.sparkSession, rows.count(), rows_per_block)
         too_many = F.col("count") > _MAX_SHARE_OF_BLOCK * rows_per_block
         heavy = materialize(rows.groupBy("user_id").count().where(too_many).drop("count"))
@@ -169,7 +174,8 @@ def fit_scenarios(
         if n_train := sum(row.n for row in own):
             mu = sum(row.total for row in own) / n_train
             fitted.append(Scenario(number, [row.part for row in own], n_train, mu))
-    return ScenarioFamily(ratings, by_part, tuple(fitted), tuple(dict.fromkeys(penalties)))
+    penalties = tuple(dict.fromkeys(penalties))
+    return ScenarioFamily(ratings, by_part, tuple(fitted), penalties, len(parts))
 
 
 def _block_errors(

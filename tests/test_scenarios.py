@@ -68,3 +68,14 @@ def test_the_blocks_that_need_a_movie_are_found_in_the_shuffle_of_its_join(spark
     with shuffle_meter(spark):
         errors.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(movie_id") == 2
+
+
+def test_more_years_make_smaller_blocks_with_the_same_errors(spark, monkeypatch):
+    ratings = random_ratings(spark, 2_000, 500, 90).withColumn("part", F.expr("int(ts % 10)"))
+    family = fit_scenarios(ratings, lambda scenario, part: part < scenario, [3])
+    expected = family.errors().groupBy("scenario").agg(F.sum("n"), family.rmse(3))
+
+    monkeypatch.setattr("ratewright.models.scenarios.TOTALS_PER_BLOCK", 4_000)
+    errors = family.errors()
+    assert errors.select(F.spark_partition_id()).distinct().count() == 5
+    assert_same_rows(errors.groupBy("scenario").agg(F.sum("n"), family.rmse(3)), expected)
